@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.times import day_of, period_start, wall_clock
 from playledger.operators.rows import stack
-from playledger.plans.stages import side_by_side
+from playledger.session import side_by_side
 from playledger.sources.readers import read_table
 from playledger.sources.schemas import EVENTS, PLAN_HISTORY, SESSIONS, TableSpec
 from playledger.sources.tables import Table

@@ -10,7 +10,7 @@ from playledger.engagement.plays import build_plays, play_totals
 from playledger.functions.columns import is_event
 from playledger.functions.times import day_of
 from playledger.operators.summaries import add_up, fill_calendar, running_total
-from playledger.plans.stages import side_by_side
+from playledger.session import side_by_side
 from playledger.sources.readers import read_tables
 from playledger.sources.schemas import EVENTS, PLAN_HISTORY, SESSIONS, USERS
 from playledger.sources.scratch import stage

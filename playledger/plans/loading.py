@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from playledger.functions.bands import first_match
 from playledger.operators.rows import stack
 from playledger.plans.screening import as_stored, rejected, screen, winners
-from playledger.plans.stages import side_by_side
 from playledger.quality.constraints import (
     ConstraintViolation,
     constraint_report,
@@ -16,6 +15,7 @@ from playledger.quality.constraints import (
     require_clean,
 )
 from playledger.quality.inspection import catalog_profile, first_rows, table_summary
+from playledger.session import side_by_side
 from playledger.sources.readers import read_checked
 from playledger.sources.schemas import (
     CONTENT,

@@ -1,21 +1,13 @@
-"""Run the steps of a job that makes several writes."""
+"""Resume a job of several writes where it stopped."""
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
-
-from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from collections.abc import Callable, Mapping
 
 from playledger.sources.files import Folder
 from playledger.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 
 def run_stages(warehouse: Warehouse, run: str, stages: Mapping[str, Callable[[], object]]) -> None:
     """Do the stages in order, skipping those that an earlier attempt at this run finished.
@@ -30,12 +22,3 @@ def run_stages(warehouse: Warehouse, run: str, stages: Mapping[str, Callable[[],
         work()
         finished.create_text(name, "")
         logger.info("%s: finished %s", run, name)
-
-
-def side_by_side(
-    spark: SparkSession, write: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Submit independent writes together, so that the cluster is not idle at the end of each."""
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(write), item) for item in items]
-        return [job.result() for job in running]
