@@ -94,7 +94,8 @@ class OrderedGroups:
         frame = self._frame.repartition(*partition).withColumns(local)
         merged = {name: c.merge(F.col(name), F.col("_carry")[name]) for name, c in columns.items()}
         carry = F.broadcast(self._carry(columns, backward))
-        frame = frame.join(carry, partition, "left").withColumns(merged).select(*frame.columns)
+        same_piece = [F.col(name).eqNullSafe(F.col("_into")[name]) for name in partition]
+        frame = frame.join(carry, same_piece, "left").withColumns(merged).select(*frame.columns)
         return replace(self, _frame=frame)
 
     def _carry(self, columns: Mapping[str, Running], backward: bool) -> DataFrame:
@@ -122,7 +123,8 @@ class OrderedGroups:
         )
         window = _rows_passed(self._keys, [PIECE], backward)
         carried = (c.aggregate(F.col(name)).over(window).alias(name) for name, c in columns.items())
-        return stage(per_piece.select(*self._keys, PIECE, F.struct(*carried).alias("_carry")))
+        into = F.struct(*self._keys, PIECE).alias("_into")
+        return stage(per_piece.select(into, F.struct(*carried).alias("_carry")))
 
 
 def ordered(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playledger.sources.scratch import stage
 from playledger.sources.tables import Table
 
 MAX_SMALL_PARTS = 24
@@ -31,10 +32,12 @@ def start_stream(
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def append_batch(table: Table, rows: DataFrame, batch: int | str, cluster_by: str) -> str:
-    """Add a batch's rows to a table unless they are there already, and return their part's name.
+def write_batch(table: Table, rows: DataFrame, batch: int | str, cluster_by: str) -> str:
+    """Store a batch's rows as a part of a table, and return the part's name.
 
-    Small parts are merged every so often, ordered by the column that `matching_rows` filters on.
+    A replayed batch replaces its earlier attempt. It cannot simply be skipped, because a stateful
+    query commits its state only when the batch is read to the end. Small parts are merged every
+    so often, ordered by the column that `matching_rows` filters on.
     """
     part = f"{_BATCH_PREFIX}{batch}"
     small = [name for name in table.parts() if name.startswith(_BATCH_PREFIX) and name != part]
@@ -42,11 +45,12 @@ def append_batch(table: Table, rows: DataFrame, batch: int | str, cluster_by: st
         merged = table.read(only=small)
         merged = merged.orderBy(cluster_by, F.xxhash64(*merged.columns))
         table.put(merged, f"{_MERGED_PREFIX}{batch}", replacing=small)
-    return table.append(rows, part)
+    table.put(rows, part)
+    return part
 
 
 def streamed_parts(table: Table) -> list[str]:
-    """The parts of a table that `append_batch` wrote."""
+    """The parts of a table that `write_batch` wrote."""
     return [name for name in table.parts() if name.startswith((_BATCH_PREFIX, _MERGED_PREFIX))]
 
 
@@ -61,3 +65,10 @@ def matching_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
     if size <= MAX_BROADCAST_KEYS:
         wanted = F.broadcast(wanted)
     return stored.where(F.col(keys[0]).between(low, high)).join(wanted, list(keys), "left_semi")
+
+
+def unseen_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of the batch whose keys are not stored yet."""
+    batch = stage(batch)
+    unseen = batch.join(matching_rows(stored, batch, keys), list(keys), "left_anti")
+    return unseen.select(*batch.columns)

@@ -17,9 +17,8 @@ from playledger.operators.rows import first_per_key
 from playledger.plans.screening import MISSING_VALUE
 from playledger.quality.constraints import required_columns
 from playledger.sources.schemas import EVENT_FEED, EVENTS, TEXT
-from playledger.sources.scratch import stage
 from playledger.sources.tables import Table
-from playledger.streaming.batches import append_batch, matching_rows, start_stream, streamed_parts
+from playledger.streaming.batches import start_stream, streamed_parts, unseen_rows, write_batch
 from playledger.subscriptions.lifecycle import recovered_history
 from playledger.vocabulary import SUBSCRIPTION_UPGRADE
 
@@ -47,18 +46,15 @@ class EventIngest:
             self.log.create(EVENT_FEED.schema)
         return start_stream(deliveries, self.handle, self._checkpoint, every)
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
+    def handle(self, batch: DataFrame, _batch_id: int) -> None:
         """Take in one micro-batch."""
         faults = [(F.isnull(name), MISSING_VALUE) for name in required_columns(batch, EVENTS)]
         faults.append((F.col("received_at") - F.col("event_time") > self._max_delay, LATE))
         reason = first_match(faults)
         faulty = batch.where(reason.isNotNull()).distinct().withColumn("reason", reason)
-        append_batch(self.set_aside, faulty, batch_id, "feed_id")
-
-        accepted = stage(first_per_key(batch.where(reason.isNull()), ["event_id"], ["feed_id"]))
-        logged = matching_rows(self.log.read(), accepted, ["event_id"])
-        new = accepted.join(logged, "event_id", "left_anti").select(*batch.columns)
-        append_batch(self.log, new, batch_id, "event_id")
+        accepted = first_per_key(batch.where(reason.isNull()), ["event_id"], ["feed_id"])
+        for table, rows, key in ((self.set_aside, faulty, "feed_id"), (self.log, accepted, "event_id")):
+            write_batch(table, unseen_rows(table.read(), rows, [key]), uuid4().hex, key)
 
 
 class PlanHistoryRecorder:
@@ -77,12 +73,10 @@ class PlanHistoryRecorder:
     def handle(self, batch: DataFrame, _batch_id: int) -> None:
         """Take in one micro-batch of upgrades."""
         keys = ["user_id", "event_time"]
-        upgrades = stage(first_per_key(batch, keys, ["event_id"]))
         history = self.history.read()
-        recorded = matching_rows(history.withColumnRenamed("change_time", keys[1]), upgrades, keys)
-        rows = recovered_history(upgrades.join(recorded, keys, "left_anti"), history)
-        # The history outlives any one checkpoint, so its parts cannot be named by batch number.
-        append_batch(self.history, rows, uuid4().hex, "user_id")
+        recorded = history.withColumnRenamed("change_time", "event_time")
+        new = unseen_rows(recorded, first_per_key(batch, keys, ["event_id"]), keys)
+        write_batch(self.history, recovered_history(new, history), uuid4().hex, "user_id")
 
     def recorded(self) -> DataFrame:
         """The rows that streams have added to the history."""

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from playledger.operators.rows import last_per_key, stack
 from playledger.sources.tables import Table
-from playledger.streaming.batches import append_batch, matching_rows, start_stream
+from playledger.streaming.batches import matching_rows, start_stream, write_batch
 
 
 class LiveReport(ABC):
@@ -53,8 +53,8 @@ class LiveReport(ABC):
         return start_stream(self.prepare(stream), self.handle, self._checkpoint, every)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in one micro-batch. Both writes are named after it, so a replay repeats neither."""
-        part = append_batch(self._condensed, self.condense(batch), batch_id, self.scope[0])
+        """Take in one micro-batch. Both writes are named after it, so a replay adds nothing."""
+        part = write_batch(self._condensed, self.condense(batch), batch_id, self.scope[0])
         touched = self._condensed.read(only=[part])
         if earlier := self._condensed.parts().keys() - {part}:
             older = matching_rows(self._condensed.read(only=earlier), touched, self.scope)
@@ -67,4 +67,4 @@ class LiveReport(ABC):
 
     def _revise(self, rows: DataFrame, batch_id: int) -> None:
         stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        append_batch(self._revisions, stamped, batch_id, self.keys[0])
+        write_batch(self._revisions, stamped, batch_id, self.keys[0])
