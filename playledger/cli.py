@@ -21,6 +21,7 @@ COMMAND_MODULES = (
     "quality.queries",
     "sampling.queries",
     "models.queries",
+    "models.commands",
     "streaming.queries",
     "plans.queries",
     "plans.commands",
@@ -89,4 +90,5 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument(parameter.name, **options)
     else:
         flag = f"--{parameter.name.replace('_', '-')}"
-        command.add_argument(flag, default=parameter.default, help="default: %(default)s", **options)
+        options |= {"default": parameter.default, "help": "default: %(default)s"}
+        command.add_argument(flag, **options)

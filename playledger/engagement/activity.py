@@ -146,7 +146,9 @@ def user_engagement_profile(
         sessions.groupBy("user_id", "device_type")
         .count()
         .groupBy("user_id")
-        .agg(F.sum("count").alias("sessions"), commonest("device_type", "count").alias("main_device"))
+        .agg(
+            F.sum("count").alias("sessions"), commonest("device_type", "count").alias("main_device")
+        )
     )
     activity = (
         events.groupBy("user_id", day_of("event_time"))

@@ -63,7 +63,9 @@ def session_length_bands(sessions: DataFrame) -> DataFrame:
     band = bucket_label("session_duration_seconds", LENGTH_BANDS, BEYOND_LENGTH_BANDS)
     return (
         sessions.groupBy("device_type", band.alias("band"))
-        .agg(F.count("*").alias("sessions"), F.sum("session_duration_seconds").alias("total_seconds"))
+        .agg(
+            F.count("*").alias("sessions"), F.sum("session_duration_seconds").alias("total_seconds")
+        )
         .withColumn("device_share", share_of_total("sessions", "device_type"))
     )
 

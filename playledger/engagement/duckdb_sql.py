@@ -29,11 +29,12 @@ LOG_DAYS = """
                                       INTERVAL 1 DAY))::DATE AS day
         FROM app_events)"""
 
-# The percentage of an audience segment, looked up by device for Premium and for other plans.
-SEGMENT_PERCENT = """
-    if(current_plan = 'Premium',
-       coalesce(MAP {'TV': 55}[device_type], 60),
-       coalesce(MAP {'TV': 65, 'Mobile': 75}[device_type], 70))"""
+# The percentage of each audience segment. The first rule that fits applies; NULL fits anything.
+SEGMENT_PERCENT = """(
+    SELECT arg_min(percent, rule)
+    FROM (VALUES (1, 'Premium', 'TV', 55), (2, 'Premium', NULL, 60), (3, NULL, 'TV', 65),
+                 (4, NULL, 'Mobile', 75), (5, NULL, NULL, 70)) rules (rule, plan, device, percent)
+    WHERE coalesce(plan = current_plan, true) AND coalesce(device = device_type, true))"""
 
 PLAY_FACTS = f"""
     WITH {PLAYS}
@@ -88,6 +89,19 @@ COMPLETION_RATE = f"""
            completed_plays / count(*) AS completion_rate
     FROM labelled GROUP BY dimension, segment"""
 
+WATCH_DEPTH_CURVE = f"""
+    WITH {PLAYS},
+    labelled AS (
+        SELECT watch_percent, unnest(['all', 'device', 'genre']) AS dimension,
+               unnest(['all', device_type, genre]) AS label
+        FROM plays LEFT JOIN app_sessions USING (session_id) LEFT JOIN films USING (content_id)
+        WHERE watch_percent IS NOT NULL)
+    SELECT dimension, coalesce(label, 'unknown') AS segment, count(*) AS plays, percent_mark,
+           count(*) FILTER (watch_percent >= percent_mark) AS reached,
+           reached / count(*) AS reach_rate
+    FROM (SELECT *, unnest(range(10, 101, 10))::INT AS percent_mark FROM labelled)
+    GROUP BY dimension, segment, percent_mark"""
+
 AD_EXPOSURE_RATE = f"""
     WITH {_PLANNED_PLAYS},
     free AS (
@@ -191,7 +205,8 @@ USER_ENGAGEMENT_PROFILE = f"""
            (SELECT count(*) FROM plays p WHERE p.user_id = u.user_id) AS plays,
            (SELECT count(*) FROM plays p WHERE p.user_id = u.user_id AND completed)
                AS completed_plays,
-           coalesce((SELECT sum(p.watch_seconds) FROM plays p WHERE p.user_id = u.user_id), 0)::BIGINT
+           coalesce((SELECT sum(p.watch_seconds)::BIGINT FROM plays p
+                     WHERE p.user_id = u.user_id), 0)
                AS watch_seconds,
            (SELECT genre FROM plays p JOIN films USING (content_id) WHERE p.user_id = u.user_id
             GROUP BY genre ORDER BY count(*) DESC, genre LIMIT 1) AS top_genre
@@ -243,7 +258,8 @@ DEVICE_SWITCHING = """
     WITH steps AS (
         SELECT user_id, device_type AS from_device, lead(device_type) OVER visits AS to_device,
                date_diff('second', session_start, lead(session_start) OVER visits) AS gap
-        FROM app_sessions WINDOW visits AS (PARTITION BY user_id ORDER BY session_start, session_id))
+        FROM app_sessions
+        WINDOW visits AS (PARTITION BY user_id ORDER BY session_start, session_id))
     SELECT from_device, to_device, count(*) AS moves, count(DISTINCT user_id) AS users,
            moves / sum(moves) OVER (PARTITION BY from_device) AS share, avg(gap) AS mean_gap_seconds
     FROM steps WHERE to_device IS NOT NULL GROUP BY from_device, to_device"""
@@ -318,7 +334,8 @@ RELATED_TITLE_GROUPS = f"""
     reach (content_id, reached) AS (
         SELECT content_id, content_id FROM titles
         UNION
-        SELECT reach.content_id, other_content_id FROM reach JOIN linked ON linked.content_id = reached)
+        SELECT reach.content_id, other_content_id
+        FROM reach JOIN linked ON linked.content_id = reached)
     SELECT content_id, viewers,
            (SELECT count(*) FROM linked WHERE linked.content_id = titles.content_id) AS links,
            group_id, count(*) OVER (PARTITION BY group_id) AS group_size

@@ -39,9 +39,10 @@ def daily_user_sketches(events: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def estimate_active_users(sketches: DataFrame) -> DataFrame:
     """Roll daily sketches up to days, weeks and months, per device and over all devices."""
+    own_and_all_devices = F.array_distinct(F.array("device_type", F.lit(EVERY)))
     return (
         sketches.select("*", each_grain("day"))
-        .withColumn("device_type", F.explode(F.array_distinct(F.array("device_type", F.lit(EVERY)))))
+        .withColumn("device_type", F.explode(own_and_all_devices))
         .groupBy("grain", "period_start", "device_type")
         .agg(
             F.sum("events").alias("events"),

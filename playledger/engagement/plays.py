@@ -56,7 +56,8 @@ def plays_with_ad_count(events: DataFrame, threshold: int = COMPLETION_PERCENT)
     """Plays with `ads`: how many ran on them at or after their first start."""
     rows = title_events(events, PLAY_START, PLAY_COMPLETE, AD_START)
     rows = rows.withColumn("is_ad", is_event(AD_START))
-    marked = ordered(rows, ["session_id", "content_id"], ["event_time", "is_ad", "event_id"]).earlier(
+    order = ["event_time", "is_ad", "event_id"]
+    marked = ordered(rows, ["session_id", "content_id"], order).earlier(
         started=smallest(_start_time())
     )
     ads = F.count_if(F.col("is_ad") & F.col("started").isNotNull()).alias("ads")
@@ -123,6 +124,26 @@ def completion_rate(
     return counts.where(F.col("plays") > 0).withColumn("completion_rate", rate)
 
 
+def watch_depth_curve(plays: DataFrame, sessions: DataFrame, films: DataFrame) -> DataFrame:
+    """The share of plays that reach each tenth of their film: overall, by device and by genre.
+
+    Plays that reported no progress at all are left out.
+    """
+    marks = range(10, 101, 10)
+    measured = plays.where(F.col("watch_percent").isNotNull())
+    counts = count_by_segment(
+        with_genre(with_device(measured, sessions), films),
+        {"device": "device_type", "genre": "genre"},
+        {"plays": F.lit(True)} | {str(mark): F.col("watch_percent") >= mark for mark in marks},
+    )
+    return (
+        counts.where(F.col("plays") > 0)
+        .unpivot(["dimension", "segment", "plays"], None, "percent_mark", "reached")
+        .withColumn("percent_mark", F.col("percent_mark").cast("int"))
+        .withColumn("reach_rate", F.col("reached") / F.col("plays"))
+    )
+
+
 def segment_rules() -> list[tuple[Column, int]]:
     """`SEGMENT_PERCENTS` as conditions on `current_plan` and `device_type`."""
 

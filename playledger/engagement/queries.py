@@ -25,7 +25,8 @@ def play_facts(spark: SparkSession, data_dir: str, location: str | None = None)
 
 def enriched_play_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every play start with its plan, device, film length and segment threshold."""
-    return plays.enriched_play_starts(*read_tables(spark, data_dir, EVENTS, USERS, SESSIONS, CONTENT))
+    tables = read_tables(spark, data_dir, EVENTS, USERS, SESSIONS, CONTENT)
+    return plays.enriched_play_starts(*tables)
 
 
 def watch_progress_recompute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +40,12 @@ def completion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return plays.completion_rate(events, sessions, films, _timeline(spark, data_dir, events))
 
 
+def watch_depth_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where in a film viewers stop: the share of plays that reach each tenth of it."""
+    events, sessions, films = read_tables(spark, data_dir, EVENTS, SESSIONS, CONTENT)
+    return plays.watch_depth_curve(build_plays(events), sessions, films)
+
+
 def ad_exposure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of Free plays that were shown an ad, overall and by device."""
     events, sessions = read_tables(spark, data_dir, EVENTS, SESSIONS)

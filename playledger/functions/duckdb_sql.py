@@ -11,4 +11,5 @@ def nearest_second(time: str) -> str:
     return f"date_trunc('second', {time} + INTERVAL 500 MILLISECOND)"
 
 
-SEARCH_TERM = r"coalesce(trim(regexp_replace(lower(search_query), '[ \t\r\n]+', ' ', 'g'), ' '), '')"
+SEARCH_TERM = r"""
+    coalesce(trim(regexp_replace(lower(search_query), '[ \t\r\n]+', ' ', 'g'), ' '), '')"""

@@ -13,7 +13,6 @@ from pyspark.sql.types import TimestampNTZType
 
 from playledger.functions.columns import ColumnOrName, as_column
 
-SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 GRAINS = ("day", "week", "month")
 

@@ -52,6 +52,17 @@ FUNNEL_BY_SEGMENT = f"""
            completed / nullif(opened, 0) AS rate_from_top
     FROM labelled GROUP BY CUBE (device, area) HAVING sessions > 0"""
 
+FUNNEL_BY_DISCOVERY = f"""
+    WITH {SESSION_FUNNEL}
+    SELECT first_action, count(*) AS sessions, count(t1) AS opened, count(t2) AS discovered,
+           count(t3) AS viewed, count(t4) AS started, count(t5) AS completed,
+           viewed / nullif(discovered, 0) AS view_rate,
+           completed / nullif(discovered, 0) AS finish_rate
+    FROM (SELECT session_id, first(event_type ORDER BY event_time, event_id) AS first_action
+          FROM app_events WHERE event_type IN ('browse', 'search') GROUP BY session_id)
+    LEFT JOIN funnel USING (session_id)
+    GROUP BY first_action"""
+
 FUNNEL_STEP_DELAYS = f"""
     WITH {SESSION_FUNNEL},
     delays AS (
@@ -94,7 +105,8 @@ FIRST_ENGAGEMENT = """
     SELECT session_id, user_id, event_time AS first_action_time, event_type AS first_action_type,
            count(*) OVER (PARTITION BY session_id, user_id) AS actions
     FROM app_events WHERE event_type IN ('browse', 'search')
-    QUALIFY row_number() OVER (PARTITION BY session_id, user_id ORDER BY event_time, event_id) = 1"""
+    QUALIFY row_number()
+        OVER (PARTITION BY session_id, user_id ORDER BY event_time, event_id) = 1"""
 
 EVENT_TRANSITIONS = """
     WITH steps AS (
@@ -139,7 +151,8 @@ _USER_TITLES = """
     user_titles AS (
         SELECT *, EXISTS (FROM app_events e
                           WHERE e.user_id = p.user_id AND e.content_id = p.content_id
-                            AND e.event_type = 'play_start' AND e.event_time >= first_added) AS played
+                            AND e.event_type = 'play_start'
+                            AND e.event_time >= first_added) AS played
         FROM (SELECT user_id, content_id, bool_or(event_type = 'content_view') AS viewed,
                      count(*) FILTER (event_type = 'add_watchlist') AS adds,
                      min(event_time) FILTER (event_type = 'add_watchlist') AS first_added
@@ -162,7 +175,8 @@ WATCHLIST_INTENT = f"""
 WATCHLIST_BACKLOG = f"""
     WITH {_USER_TITLES}
     SELECT user_id, content_id, title, first_added, adds,
-           ((SELECT max(event_time)::DATE FROM app_events) - first_added::DATE)::INT AS days_waiting,
+           date_diff('day', first_added, (SELECT max(event_time) FROM app_events))::INT
+               AS days_waiting,
            row_number() OVER (PARTITION BY user_id ORDER BY first_added, content_id)::INT
                AS list_position
     FROM user_titles LEFT JOIN films USING (content_id) WHERE adds > 0 AND NOT played"""

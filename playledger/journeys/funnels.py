@@ -1,10 +1,14 @@
 """Funnels per session, per title and per user."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.bands import first_match
+from playledger.functions.columns import is_event
 from playledger.functions.times import SECONDS_PER_DAY, seconds_between
+from playledger.operators.rows import first_per_key
 from playledger.operators.sequences import furthest_step, step_column, step_times
 from playledger.operators.summaries import value_distribution
 from playledger.vocabulary import (
@@ -57,10 +61,7 @@ def funnel_by_segment(events: DataFrame, sessions: DataFrame, users: DataFrame)
         sessions.join(users, "user_id", "left")
         .join(session_steps(events), "session_id", "left")
         .groupBy("device_type", F.coalesce("region", F.lit(UNKNOWN)).alias("region"))
-        .agg(
-            F.count("*").alias("sessions"),
-            *(F.count(step_column(step)).alias(name) for step, name in enumerate(REACHED_NAMES, 1)),
-        )
+        .agg(F.count("*").alias("sessions"), *_step_counts(REACHED_NAMES))
     )
     levels = enumerate(("device_region", "device", "region", "total"))
     level = first_match((F.grouping_id() == grouping, name) for grouping, name in levels)
@@ -79,6 +80,20 @@ def funnel_by_segment(events: DataFrame, sessions: DataFrame, users: DataFrame)
     )
 
 
+def funnel_by_discovery(events: DataFrame) -> DataFrame:
+    """The funnel of the sessions that first browsed, and of those that first searched."""
+    order = ["event_time", "event_id"]
+    actions = events.where(is_event(BROWSE, SEARCH)).select("session_id", "event_type", *order)
+    return (
+        session_steps(events)
+        .join(first_per_key(actions, ["session_id"], order), "session_id")
+        .groupBy(F.col("event_type").alias("first_action"))
+        .agg(F.count("*").alias("sessions"), *_step_counts(REACHED_NAMES))
+        .withColumn("view_rate", F.try_divide("viewed", "discovered"))
+        .withColumn("finish_rate", F.try_divide("completed", "discovered"))
+    )
+
+
 def funnel_step_delays(events: DataFrame) -> DataFrame:
     """For each step after the first, how many seconds sessions take to get there."""
     steps = range(2, len(SESSION_STEPS) + 1)
@@ -114,7 +129,7 @@ def title_funnel(events: DataFrame, films: DataFrame) -> DataFrame:
     counts = (
         step_times(titled, ["session_id", "content_id"], TITLE_STEPS)
         .groupBy("content_id")
-        .agg(*(F.count(step_column(step)).alias(name) for step, name in enumerate(names, 1)))
+        .agg(*_step_counts(names))
     )
     return (
         films.join(counts, "content_id", "left")
@@ -134,4 +149,9 @@ def user_upgrade_funnel(events: DataFrame, within_days: int = 7) -> DataFrame:
     """How far each user in the log got from viewing a title to upgrading, within the time limit."""
     reached = step_times(events, ["user_id"], UPGRADE_STEPS, within_days * SECONDS_PER_DAY)
     everyone = events.select("user_id").distinct()
-    return everyone.join(reached, "user_id", "left").select("user_id", *furthest_step(UPGRADE_STEPS))
+    progress = everyone.join(reached, "user_id", "left")
+    return progress.select("user_id", *furthest_step(UPGRADE_STEPS))
+
+
+def _step_counts(names: Sequence[str]) -> list[Column]:
+    return [F.count(step_column(step)).alias(name) for step, name in enumerate(names, 1)]

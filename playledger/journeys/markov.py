@@ -15,8 +15,8 @@ from playledger.sources.readers import inline_table
 from playledger.sources.scratch import stage
 from playledger.vocabulary import SUBSCRIPTION_UPGRADE
 
-# The tracker has nine event types. This many still make a matrix of only 32 MB.
-MAX_STATES = 2_000
+# The tracker has nine event types. This many still make a matrix of only 128 MB.
+MAX_STATES = 4_000
 
 _RESULT = (
     "event_type string, visits long, upgrade_probability double, conversion double, "

@@ -17,6 +17,11 @@ def funnel_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnels.funnel_by_segment(*read_tables(spark, data_dir, EVENTS, SESSIONS, USERS))
 
 
+def funnel_by_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether sessions that begin with a search convert better than those that browse."""
+    return funnels.funnel_by_discovery(read_table(spark, data_dir, EVENTS))
+
+
 def funnel_step_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long sessions take from each funnel step to the next."""
     return funnels.funnel_step_delays(read_table(spark, data_dir, EVENTS))

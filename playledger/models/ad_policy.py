@@ -29,7 +29,7 @@ from playledger.vocabulary import FREE, MOBILE, TV, WEB
 # A segment is a main device and a level of usage. Regular viewers have this many plays or more.
 DEVICES = (MOBILE, WEB, TV)
 OTHER_DEVICE = "other"
-USAGES = ("light", "regular")
+LIGHT, REGULAR = "light", "regular"
 REGULAR_PLAYS = 5
 
 # A load is only recommended if this many of the segment's users have actually had it.
@@ -52,7 +52,7 @@ def ad_load_policy(
     cutoff: date,
     prices: Prices = Prices(),
 ) -> DataFrame:
-    """Per segment and ad load: the expected outcomes and value per user, and the `recommended` load.
+    """Per segment and ad load: the expected outcomes and value, and whether it is `recommended`.
 
     Where no load has been observed enough, the segment keeps its most common one.
     """
@@ -91,14 +91,15 @@ def _free_viewers(
     """The users who are Free at the cutoff and played before it: segment, load and outcomes."""
     day = F.datediff(day_of("play_time"), F.lit(cutoff))
     before, after = day < 0, day.between(0, HORIZON_DAYS - 1)
-    device = F.when(F.col("device_type").isin(*DEVICES), F.col("device_type")).otherwise(OTHER_DEVICE)
+    device = F.col("device_type")
+    device = F.when(device.isin(*DEVICES), device).otherwise(OTHER_DEVICE)
     watched = F.greatest("watch_seconds", F.lit(0))
     viewing = (
         with_device(free_plays_with_ad_load(events, timeline), sessions)
         .groupBy("user_id")
         .agg(
             F.mode(F.when(before, device), deterministic=True).alias("device_type"),
-            F.when(F.count_if(before) < REGULAR_PLAYS, USAGES[0]).otherwise(USAGES[1]).alias("usage"),
+            F.when(F.count_if(before) < REGULAR_PLAYS, LIGHT).otherwise(REGULAR).alias("usage"),
             F.avg(F.when(before, F.col("ad_load"))).alias("ad_load"),
             F.log1p(F.avg(F.when(before, watched))).alias("log_watch_seconds"),
             F.count_if(after).alias("later_plays"),
@@ -118,7 +119,7 @@ def _free_viewers(
 def _segment_terms() -> dict[str, Column]:
     """An intercept and a slope on the load per device and usage. Rare devices share the rest."""
     terms = {}
-    for column, labels in (("device_type", DEVICES), ("usage", USAGES)):
+    for column, labels in (("device_type", DEVICES), ("usage", (LIGHT, REGULAR))):
         for label in labels:
             member = (F.col(column) == label).cast("double")
             terms |= {f"is_{label}": member, f"load_if_{label}": member * F.col("ad_load")}
@@ -138,5 +139,7 @@ def _fit_outcomes(viewers: DataFrame) -> dict[str, ProbabilityModel]:
         "retention_rate": (users, features, "retained"),
         "upgrade_rate": (users, features, "upgraded"),
     }
-    fitted = side_by_side(viewers.sparkSession, lambda task: ProbabilityModel.fit(*task), tasks.values())
+    fitted = side_by_side(
+        viewers.sparkSession, lambda task: ProbabilityModel.fit(*task), tasks.values()
+    )
     return dict(zip(tasks, fitted))

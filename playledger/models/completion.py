@@ -97,7 +97,8 @@ def _fold_records(plays: DataFrame, key: str, overall: float) -> DataFrame:
         return (completed - played * overall) / (played + _PRIOR_PLAYS)
 
     played, completed = F.col("played"), F.col("completions")
-    all_played, all_completed = (F.sum(c).over(Window.partitionBy(key)) for c in (played, completed))
+    all_folds = Window.partitionBy(key)
+    all_played, all_completed = F.sum(played).over(all_folds), F.sum(completed).over(all_folds)
     return (
         plays.groupBy(key, "fold")
         .agg(F.count("*").alias("played"), F.count_if("completed").alias("completions"))

@@ -54,7 +54,7 @@ def viewer_segments(events: DataFrame, segments: int = 4) -> DataFrame:
 
 
 def _best_clustering(points: DataFrame, k: int) -> KMeansModel:
-    """K-means can end in a poor optimum or with an empty cluster, so it is started several times."""
+    """K-means can end in a poor optimum or with an empty cluster, so it gets several starts."""
 
     def fit(seed: int) -> KMeansModel | None:
         model = KMeans(k=k, seed=seed, maxIter=30, tol=1e-3).fit(points)

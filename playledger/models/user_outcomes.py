@@ -100,7 +100,8 @@ def _history(events: DataFrame, cutoff: date) -> DataFrame:
         "ads": AD_START,
         "upgrades": SUBSCRIPTION_UPGRADE,
     }
-    days = events.groupBy("user_id", F.datediff(F.lit(cutoff), day_of("event_time")).alias("ago")).agg(
+    days_ago = F.datediff(F.lit(cutoff), day_of("event_time")).alias("ago")
+    days = events.groupBy("user_id", days_ago).agg(
         F.count("*").alias("events"),
         *(F.count_if(is_event(kind)).alias(name) for name, kind in counted.items()),
     )

@@ -32,7 +32,8 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Point every link at the lowest neighbour of its lower end."""
     # Staged so that the join is between two plain shuffles, which Spark can split on a hub.
     lowest = stage(_lowest_neighbours(links).withColumnRenamed("high", "low"))
-    return links.join(lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
+    joined = links.join(lowest, "low", "left")
+    return joined.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -101,7 +101,7 @@ class OrderedGroups:
     def _carry(self, columns: Mapping[str, Running], backward: bool) -> DataFrame:
         """What each piece inherits from the rest of its group. `Cuts` bounds the row count."""
         values = (
-            self._frame.where(F.col(PIECE).isNotNull())
+            self._frame.where(self._cuts.covers())
             .where(reduce(or_, (c.value.isNotNull() for c in columns.values())))
             .select(
                 *self._keys,
@@ -137,7 +137,7 @@ def ordered(
     and a similar spread of values.
     """
     cuts = find_cuts(rows if like is None else like, keys, order)
-    return OrderedGroups(rows.withColumn(PIECE, cuts.piece()) if cuts else rows, keys, order, cuts)
+    return OrderedGroups(cuts.assign(rows) if cuts else rows, keys, order, cuts)
 
 
 def _rows_passed(partition: Sequence[str], order: Sequence[str], backward: bool) -> WindowSpec:

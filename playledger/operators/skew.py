@@ -16,11 +16,11 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 PIECE = "_piece"
 
-# Groups below this many rows are never cut. The session setting overrides the default.
+# Groups below about this many rows are not cut. The session setting overrides the default.
 MIN_PIECE_ROWS_SETTING = "spark.playledger.minPieceRows"
 _MIN_PIECE_ROWS = 75_000
 
@@ -31,55 +31,74 @@ _SAMPLES_PER_PIECE = 16
 
 @dataclass(frozen=True)
 class Cuts:
-    """The points at which oversized groups are cut: fewer than `2 * _MAX_PIECES` at any size."""
+    """The points at which oversized groups are cut: at most `2 * _MAX_PIECES`, at any size.
+
+    `points` are JSON records of the key and sort columns, in ascending order.
+    """
 
     keys: Sequence[str]
-    order: Sequence[str]
-    points: Column
-    count: int
+    point_type: StructType
+    points: Sequence[str]
     group_hashes: frozenset[int]
 
-    def piece(self) -> Column:
-        """A number that rises along the sort order of a cut group, and is null in other groups."""
-        position = F.struct(*self.keys, *self.order)
-        strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(self.count.bit_length()))))
-
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.get(self.points, passed + stride - 1) <= position
-            return F.when(reached, passed + stride).otherwise(passed)
-
-        points_passed = F.aggregate(strides, F.lit(0), advance)
-        return F.when(_group_hash(self.keys).isin(*self.group_hashes), points_passed)
+    def covers(self) -> Column:
+        """Whether a row belongs to a group that is cut."""
+        return _group_hash(self.keys).isin(*self.group_hashes)
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add `PIECE`: the number of points up to a row, or null if its group is not cut."""
+        reached = F.lit(True)
+        for name in reversed(self.point_type.names):
+            value, limit = F.col(name), F.col("_point")[name]
+            reached = F.when(value.eqNullSafe(limit), reached).otherwise(
+                limit.isNull() | (value > limit)
+            )
+        narrowed = F.col(PIECE) * 2 + F.when(F.isnotnull("_point") & reached, 1).otherwise(0)
+
+        # A binary search that settles one bit per projection, and so stays in generated code.
+        rows = rows.withColumn(PIECE, F.when(self.covers(), 0))
+        for bit in reversed(range(len(self.points).bit_length())):
+            midpoints = self._literal(self.points[2**bit - 1 :: 2 ** (bit + 1)])
+            rows = rows.withColumn("_point", F.get(midpoints, PIECE)).withColumn(PIECE, narrowed)
+        return rows.drop("_point")
 
     def pieces(self, spark: SparkSession) -> DataFrame:
-        """The key and number of the piece on each side of every cut."""
-        points = spark.range(0, 1, 1, 1).select(F.posexplode(self.points).alias("at", "point"))
-        return points.select(
-            *(F.col("point")[key].alias(key) for key in self.keys),
-            F.explode(F.array("at", F.col("at") + 1)).alias(PIECE),
+        """The key and number of the piece on each side of every point."""
+        points = F.posexplode(self._literal(self.points)).alias("below", "point")
+        return (
+            spark.range(0, 1, 1, 1)
+            .select(points)
+            .select(
+                *(F.col("point")[key].alias(key) for key in self.keys),
+                F.explode(F.array("below", F.col("below") + 1)).alias(PIECE),
+            )
         )
 
+    def _literal(self, points: Sequence[str]) -> Column:
+        listed = F.lit(f"[{','.join(points)}]")
+        return F.from_json(listed, ArrayType(self.point_type), {"mode": "FAILFAST"})
+
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
     """Where to cut the oversized groups of `rows`, or None if there are none.
 
-    This counts and samples `rows`, reading only `keys` and `order` and shuffling nothing.
+    This counts and samples `rows`, reading only `keys` and `order` and shuffling none of them.
     """
     conf = rows.sparkSession.conf
-    most_pieces = _PIECES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
-    most_pieces = min(most_pieces, _MAX_PIECES)
+    partitions = int(conf.get("spark.sql.shuffle.partitions"))
+    most_pieces = min(_PIECES_PER_PARTITION * partitions, _MAX_PIECES)
+    fewest_rows = int(conf.get(MIN_PIECE_ROWS_SETTING, str(_MIN_PIECE_ROWS)))
     total = rows.count()
-    piece_rows = max(int(conf.get(MIN_PIECE_ROWS_SETTING, str(_MIN_PIECE_ROWS))), total / most_pieces)
+    piece_rows = max(fewest_rows, total / most_pieces)
     if total <= piece_rows:
         return None
 
     positions = rows.select(*keys, *order)
-    point = F.to_json(F.struct(*keys, *order))
     sample = (
         positions.sample(min(1.0, _SAMPLES_PER_PIECE / piece_rows), seed=0)
         .orderBy(*keys, *order)
         .limit(2 * _SAMPLES_PER_PIECE * most_pieces)
-        .select(_group_hash(keys).alias("group"), point.alias("point"))
+        .select(_group_hash(keys).alias("group"), F.to_json(F.struct("*")).alias("point"))
         .collect()
     )
     chosen = [
@@ -89,9 +108,8 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     ]
     if not chosen:
         return None
-    listed = F.lit(f"[{','.join(row.point for row in chosen)}]")
-    points = F.from_json(listed, ArrayType(positions.schema), {"mode": "FAILFAST"})
-    return Cuts(keys, order, points, len(chosen), frozenset(row.group for row in chosen))
+    groups, points = zip(*chosen)
+    return Cuts(keys, positions.schema, points, frozenset(groups))
 
 
 def _group_hash(keys: Sequence[str]) -> Column:

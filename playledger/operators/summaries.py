@@ -1,4 +1,4 @@
-"""Shapes that many reports share: shares, running totals, segments, calendars and percentiles."""
+"""Shapes that many reports share: shares, running totals, segments, calendars and curves."""
 
 from collections.abc import Mapping, Sequence
 
@@ -80,6 +80,24 @@ def fill_calendar(counts: DataFrame, date: str, step_days: int = 1) -> DataFrame
     )
 
 
+def survival_curve(
+    subjects: DataFrame, duration: str, ended: str, surviving: str
+) -> DataFrame:
+    """The Kaplan-Meier estimate, as `surviving`, at each `duration` that occurs.
+
+    A subject whose boolean column `ended` is false was only observed that long: it is censored.
+    Durations should be coarse, such as days.
+    """
+    counts = subjects.groupBy(duration).agg(
+        F.count_if(ended).alias(ended), F.count_if(~F.col(ended)).alias("censored")
+    )
+    at_risk = running_total(F.col(ended) + F.col("censored"), F.desc(duration))
+    survived = F.product(1 - F.col(ended) / F.col("at_risk")).over(Window.orderBy(duration))
+    return counts.select(duration, at_risk.alias("at_risk"), ended, "censored").withColumn(
+        surviving, survived
+    )
+
+
 def value_distribution(
     rows: DataFrame, keys: Sequence[str], value: str, percentiles: Mapping[str, int]
 ) -> DataFrame:

@@ -36,11 +36,12 @@ def insert_rows(
     warehouse: str,
     table: Literal["content", "users", "sessions", "plan_history", "events"],
     parquet: str,
+    replace: bool = False,
 ) -> DataFrame:
-    """Append the rows of a Parquet path to a table, or none if any breaks a constraint."""
+    """Add the rows of a Parquet path to a table, or none if any breaks a constraint."""
     spec = next(spec for spec in TABLES if spec.name == table)
     rows = spark.read.parquet(parquet)
-    loading.insert_rows(Warehouse(spark, warehouse), spec, rows)
+    loading.insert_rows(Warehouse(spark, warehouse), spec, rows, replace)
     return rows.groupBy().count()
 
 
@@ -53,7 +54,11 @@ def merge_users(
 
 
 def append_events(
-    spark: SparkSession, warehouse: str, feed_dir: str, load: str = LATEST_LOAD, strict: bool = False
+    spark: SparkSession,
+    warehouse: str,
+    feed_dir: str,
+    load: str = LATEST_LOAD,
+    strict: bool = False,
 ) -> DataFrame:
     """Append the tracker's new, valid events to the log."""
     feed = read_checked(spark, feed_dir, EVENT_FEED)
@@ -61,6 +66,11 @@ def append_events(
     return outcomes.groupBy("outcome").count()
 
 
+def dedupe_events(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Remove the events that were fired twice from the log."""
+    return event_log.remove_double_fired(Warehouse(spark, warehouse))
+
+
 def rebuild_events(spark: SparkSession, warehouse: str) -> DataFrame:
     """Rebuild the log with one opening event per session and gap-free ids."""
     return event_log.rebuild_log(Warehouse(spark, warehouse)).groupBy("event_type").count()
@@ -74,12 +84,17 @@ def add_completions(spark: SparkSession, warehouse: str, seed: int = DEFAULT_SEE
 def run_upgrades(
     spark: SparkSession,
     warehouse: str,
-    run_time: datetime,
+    run_time: datetime | None = None,
     percent: int = UPGRADE_PERCENT,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Upgrade a sample of Free users who finished a film. Repeat the arguments to resume."""
-    return upgrades.run_upgrades(Warehouse(spark, warehouse), run_time, percent, seed).groupBy().count()
+    """Upgrade a sample of the Free users who finished a film.
+
+    The run time defaults to now. To resume a stopped run, pass the time in its logged name.
+    """
+    run_time = run_time or datetime.now().replace(microsecond=0)
+    written = upgrades.run_upgrades(Warehouse(spark, warehouse), run_time, percent, seed)
+    return written.groupBy("change_time").count()
 
 
 def backfill_history(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.times import day_of
+from playledger.operators.lookup import ids_in_use
 from playledger.operators.rows import first_per_key, stack
 from playledger.sources.scratch import stage
 from playledger.sources.tables import Table
@@ -34,15 +35,17 @@ class DailyActivity:
         to restate are then those whose recorded events the table does not count yet, so a refresh
         also finishes whatever a stopped one left undone.
         """
-        known = stack([events.select("event_id"), self._added.read().select("event_id")])
-        firsts = first_per_key(event_feed.select("feed_id", *_NEEDED).dropna(), ["event_id"], ["feed_id"])
-        self._added.append(firsts.join(known, "event_id", "left_anti").select(*_NEEDED))
+        complete = event_feed.select("feed_id", *_NEEDED).dropna()
+        known = stack(ids_in_use(log, complete, "event_id") for log in (events, self._added.read()))
+        firsts = first_per_key(complete, ["event_id"], ["feed_id"])
+        new = firsts.join(known, "event_id", "left_anti")
+        self._added.append(new.select(*_NEEDED))
 
         added = self._added.read()
         recorded = added.groupBy(day_of("event_time").alias("day")).count()
         counted = self.table.read().groupBy("day").agg(F.sum("added_events").alias("count"))
         # One row per date at most, so the calendar bounds this broadcast.
-        stale = F.broadcast(stage(recorded.join(counted, ["day", "count"], "left_anti").select("day")))
+        stale = F.broadcast(stage(recorded.join(counted, ["day", "count"], "left_anti")))
 
         def on_stale_days(rows: DataFrame) -> DataFrame:
             return rows.withColumn("day", day_of("event_time")).join(stale, "day", "left_semi")

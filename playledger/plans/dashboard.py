@@ -29,7 +29,8 @@ def daily_overview(
 ) -> DataFrame:
     """The headline numbers for every day from the log's first to its last."""
     activity = events.groupBy(day_of("event_time").alias("day")).agg(
-        F.count_distinct("user_id").alias("active_users"), F.count_if(is_event(AD_START)).alias("ads")
+        F.count_distinct("user_id").alias("active_users"),
+        F.count_if(is_event(AD_START)).alias("ads"),
     )
     viewing = plays.groupBy(day_of("play_time").alias("day")).agg(*play_totals())
     logged = fill_calendar(add_up(["day"], activity, viewing, daily_first_upgrades(events)), "day")

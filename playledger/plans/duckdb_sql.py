@@ -28,7 +28,8 @@ COMPLETE_EVENT = """(
 
 _EVENT_IN_LIMITS = f"""(
     length(event_type) <= 30 AND coalesce(length(search_query), 0) <= 200
-    AND coalesce(watch_time_seconds, 0) {_FITS_INT} AND coalesce(abs(percent_watched), 0) < 999.995)"""
+    AND coalesce(watch_time_seconds, 0) {_FITS_INT}
+    AND coalesce(abs(percent_watched), 0) < 999.995)"""
 
 _LAST_EVENT_ID = "(SELECT coalesce(max(event_id), 0) FROM app_events)"
 _LAST_CHANGE_ID = "(SELECT coalesce(max(plan_change_id), 0) FROM plan_history)"
@@ -120,7 +121,8 @@ EVENT_LOG_APPEND = f"""
         FROM screened)
     SELECT feed_id, event_id, outcome,
            if(outcome = 'appended', {nearest_second("event_time")}, NULL) AS event_time,
-           if(outcome = 'appended', round(percent_watched, 2), NULL)::DECIMAL(5, 2) AS percent_watched
+           if(outcome = 'appended', round(percent_watched, 2), NULL)::DECIMAL(5, 2)
+               AS percent_watched
     FROM judged"""
 
 WAREHOUSE_FULL_RUN = f"""
@@ -150,6 +152,13 @@ WAREHOUSE_FULL_RUN = f"""
     )
 )
 
+EVENT_LOG_DEDUPE = """
+    SELECT event_type, count(*) AS logged,
+           count(DISTINCT (user_id, session_id, event_time, content_id, watch_time_seconds,
+                           percent_watched, search_query)) AS kept,
+           logged - kept AS removed
+    FROM app_events GROUP BY event_type"""
+
 EVENT_LOG_REBUILD = """
     WITH combined AS (
         SELECT * EXCLUDE (event_id), event_id AS source_event_id
@@ -191,7 +200,8 @@ PLANNED_AD_BREAKS = f"""
 SUBSCRIPTION_UPGRADE_RUN = f"""
     SELECT {_LAST_EVENT_ID} + number AS event_id, user_id, session_id, anchor_time,
            upgrade_time AS event_time, {_LAST_CHANGE_ID} + number AS plan_change_id,
-           TIMESTAMP '2025-04-07 03:00:00' AS change_time, 'Free' AS from_plan, 'Premium' AS to_plan,
+           TIMESTAMP '2025-04-07 03:00:00' AS change_time,
+           'Free' AS from_plan, 'Premium' AS to_plan,
            'Engagement Upgrade' AS change_reason, 'Premium' AS current_plan
     FROM (SELECT *, row_number() OVER (ORDER BY user_id, anchor_time, session_id) AS number
           FROM ({UPGRADE_CANDIDATES}))"""
@@ -216,7 +226,8 @@ CURRENT_PLAN_REPAIR = """
            coalesce(plan <> u.current_plan, false) AS changed
     FROM app_users u LEFT JOIN clues USING (user_id)
     QUALIFY row_number() OVER (
-        PARTITION BY user_id ORDER BY evidence_time DESC, source = 'event', plan_change_id DESC) = 1"""
+        PARTITION BY user_id
+        ORDER BY evidence_time DESC, source = 'event', plan_change_id DESC) = 1"""
 
 DASHBOARD_REFRESH = f"""
     WITH {LOG_DAYS}, {PLAYS}, {FIRST_UPGRADES},
@@ -242,7 +253,8 @@ INCREMENTAL_KPI_REFRESH = f"""
         FROM event_feed ANTI JOIN app_events USING (event_id)
         WHERE {COMPLETE_EVENT}
         QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY feed_id) = 1)
-    SELECT event_time::DATE AS day, event_type, count(*) AS events, count(DISTINCT user_id) AS users,
+    SELECT event_time::DATE AS day, event_type,
+           count(*) AS events, count(DISTINCT user_id) AS users,
            count(DISTINCT session_id) AS sessions, count(feed_id) AS added_events
     FROM (FROM app_events UNION ALL BY NAME FROM new_events)
     GROUP BY day, event_type"""

@@ -1,4 +1,4 @@
-"""Jobs on the event log: append deliveries, rebuild it, and add events that follow from others."""
+"""Jobs on the event log: append to it, clean it, rebuild it, and derive events from others."""
 
 from collections.abc import Mapping, Sequence
 
@@ -10,9 +10,11 @@ from playledger.functions.bands import first_match
 from playledger.functions.columns import is_event
 from playledger.functions.draws import DEFAULT_SEED, draw_between
 from playledger.functions.times import round_to_second, shift_time
+from playledger.operators.lookup import ids_in_use
 from playledger.operators.numbering import continue_ids, number_rows
 from playledger.operators.rows import stack
 from playledger.operators.sampling import bernoulli_sample
+from playledger.operators.summaries import add_up
 from playledger.plans.loading import LATEST_LOAD
 from playledger.plans.screening import as_stored, screen
 from playledger.quality.constraints import ConstraintViolation
@@ -66,18 +68,20 @@ def delivery_outcomes(
 ) -> DataFrame:
     """Each delivery once, as screened, with the `outcome` that appending it to `events` has."""
     screened = stage(screen(event_feed.distinct(), EVENTS, parents))
-    ids = stage(
-        screened.where(F.col("reason").isNull())
-        .groupBy("event_id")
-        .agg(F.min("feed_id").alias("first_feed_id"))
-        .join(events.select("event_id", F.lit(True).alias("is_stored")), "event_id", "left")
-    )
-    valid_outcome = first_match(
-        [(F.col("is_stored"), ALREADY_STORED), (F.col("feed_id") > F.col("first_feed_id"), DUPLICATE)],
+    valid = screened.where(F.col("reason").isNull())
+    stored = ids_in_use(events, valid, "event_id").withColumn("is_stored", F.lit(True))
+    firsts = valid.groupBy("event_id").agg(F.min("feed_id").alias("first_feed_id"))
+    ids = stage(firsts.join(stored, "event_id", "left"))
+    outcome = first_match(
+        [
+            (F.col("reason").isNotNull(), F.col("reason")),
+            (F.col("is_stored"), ALREADY_STORED),
+            (F.col("feed_id") > F.col("first_feed_id"), DUPLICATE),
+        ],
         APPENDED,
     )
-    outcome = F.coalesce("reason", valid_outcome).alias("outcome")
-    return screened.join(ids, "event_id", "left").select(*screened.columns, outcome)
+    judged = screened.join(ids, "event_id", "left")
+    return judged.select(*screened.columns, outcome.alias("outcome"))
 
 
 def append_deliveries(
@@ -96,13 +100,27 @@ def append_deliveries(
     appended = F.col("outcome") == APPENDED
     warehouse.quarantine(EVENT_FEED).put(outcomes.where(~appended), load)
     warehouse.table(EVENTS).append(as_stored(outcomes.where(appended), EVENTS))
+    stored_percent = F.col("percent_watched").try_cast(EVENTS.schema["percent_watched"].dataType)
     return outcomes.select(
         "feed_id",
         "event_id",
         "outcome",
         F.when(appended, round_to_second("event_time")).alias("event_time"),
-        F.when(appended, F.col("percent_watched").try_cast("decimal(5,2)")).alias("percent_watched"),
+        F.when(appended, stored_percent).alias("percent_watched"),
+    )
+
+
+def remove_double_fired(warehouse: Warehouse) -> DataFrame:
+    """Of events that differ only in their id, keep the lowest. Returns the counts by type."""
+    log = warehouse.table(EVENTS)
+    before = log.read()
+    log.replace(before.groupBy(*before.columns[1:]).agg(F.min("event_id").alias("event_id")))
+    counts = add_up(
+        ["event_type"],
+        before.select("event_type", F.lit(1).alias("logged")),
+        log.read().select("event_type", F.lit(1).alias("kept")),
     )
+    return counts.withColumn("removed", F.col("logged") - F.col("kept"))
 
 
 def session_open_events(sessions: DataFrame) -> DataFrame:
@@ -124,7 +142,8 @@ def rebuilt_log(sessions: DataFrame, events: DataFrame) -> DataFrame:
     stages = [(is_event(*types), place) for place, types in enumerate(REBUILD_STAGES)]
     rows = stack([session_open_events(sessions), carried])
     rows = rows.withColumn("stage", first_match(stages, len(stages)))
-    numbered = number_rows(rows, "event_id", ["stage", "session_id", "event_time", "source_event_id"])
+    order = ["stage", "session_id", "event_time", "source_event_id"]
+    numbered = number_rows(rows, "event_id", order)
     return numbered.select(*events.columns, "source_event_id")
 
 
@@ -179,7 +198,9 @@ def missing_completions(events: DataFrame, seed: int = DEFAULT_SEED) -> DataFram
         .join(title_events(events, PLAY_COMPLETE), ["session_id", "content_id"], "left_anti")
     )
     payload = ("content_id", "watch_time_seconds", "percent_watched")
-    return derive_events(parents, events, PLAY_COMPLETE, COMPLETION_DELAY, "complete", payload, seed)
+    return derive_events(
+        parents, events, PLAY_COMPLETE, COMPLETION_DELAY, "complete", payload, seed
+    )
 
 
 def append_missing_completions(warehouse: Warehouse, seed: int = DEFAULT_SEED) -> DataFrame:

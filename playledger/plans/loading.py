@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.bands import first_match
+from playledger.operators.lookup import ids_in_use
 from playledger.operators.rows import stack
 from playledger.plans.screening import as_stored, rejected, screen, winners
 from playledger.quality.constraints import (
@@ -67,16 +68,23 @@ def describe_tables(warehouse: Warehouse) -> DataFrame:
     return stack(map(describe, TABLES))
 
 
-def insert_rows(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> None:
-    """Append rows as a database would: all of them, or none if any breaks a constraint.
+def insert_rows(
+    warehouse: Warehouse, spec: TableSpec, rows: DataFrame, replace: bool = False
+) -> None:
+    """Add rows as a database would: all of them, or none if any breaks a constraint.
 
-    An omitted column takes its default or null, and times are rounded to the second.
+    An omitted column takes its default or null, and times are rounded to the second. With
+    `replace`, the rows take the place of all stored ones.
     """
+    table = warehouse.table(spec)
     rows = stage(spec.complete(rows))
     require_clean(constraint_report(rows, spec, warehouse.parents_of(spec)))
-    if taken := rows.join(warehouse.read(spec), spec.key, "left_semi").count():
+    if replace:
+        table.replace(as_stored(rows, spec))
+    elif taken := ids_in_use(table.read(), rows, spec.key).count():
         raise ConstraintViolation(f"{taken} rows have a {spec.key} that is in {spec.name} already")
-    warehouse.table(spec).append(as_stored(rows, spec))
+    else:
+        table.append(as_stored(rows, spec))
 
 
 def load_feed(
@@ -108,7 +116,9 @@ def reload_table(
 
 def write_reports(warehouse: Warehouse, reports: Mapping[str, DataFrame]) -> None:
     """Replace some of the warehouse's reports."""
-    side_by_side(warehouse.spark, lambda name: warehouse.report(name).replace(reports[name]), reports)
+    side_by_side(
+        warehouse.spark, lambda name: warehouse.report(name).replace(reports[name]), reports
+    )
 
 
 def upsert_users(warehouse: Warehouse, user_feed: DataFrame, load: str = LATEST_LOAD) -> DataFrame:

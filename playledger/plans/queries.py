@@ -77,6 +77,11 @@ def event_log_append(spark: SparkSession, data_dir: str, strict: bool = False) -
     return event_log.append_deliveries(warehouse, feed, strict=strict)
 
 
+def event_log_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the log without its double-fired events, and count what that removed."""
+    return event_log.remove_double_fired(Warehouse.copy_of(spark, data_dir, EVENTS))
+
+
 def event_log_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log rebuilt with one opening event per session and gap-free ids."""
     return event_log.rebuild_log(Warehouse.copy_of(spark, data_dir, SESSIONS, EVENTS))
@@ -137,7 +142,9 @@ def incremental_kpi_refresh(
     return activity.table.read()
 
 
-def access_path_layout(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def access_path_layout(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Store the five lookup copies, and summarize what each holds per day."""
     store = AccessPathStore(spark, location or scratch_folder(spark, "access-paths"))
     store.write(data_dir)

@@ -19,6 +19,6 @@ def run_stages(warehouse: Warehouse, run: str, stages: Mapping[str, Callable[[],
         if finished.has(name):
             logger.info("%s: %s was finished earlier", run, name)
             continue
+        logger.info("%s: starting %s", run, name)
         work()
         finished.create_text(name, "")
-        logger.info("%s: finished %s", run, name)

@@ -72,7 +72,8 @@ def repair_current_plans(warehouse: Warehouse) -> DataFrame:
         lifecycle.latest_plan_evidence(warehouse.read(PLAN_HISTORY), warehouse.read(EVENTS))
     )
     judged = before.join(evidence, "user_id", "left")
-    warehouse.table(USERS).replace(judged.withColumn("current_plan", F.coalesce("plan", "current_plan")))
+    repaired = judged.withColumn("current_plan", F.coalesce("plan", "current_plan"))
+    warehouse.table(USERS).replace(repaired)
     return (
         judged.withColumnRenamed("current_plan", "previous_plan")
         .join(warehouse.read(USERS).select("user_id", "current_plan"), "user_id")

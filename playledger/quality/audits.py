@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playledger.functions.bands import bucket_label, first_match
 from playledger.functions.columns import is_event
 from playledger.functions.times import day_of, seconds_between
-from playledger.operators.ordered import largest, ordered
+from playledger.operators.ordered import largest, nearest, ordered
 from playledger.operators.rows import stack
 from playledger.operators.summaries import add_up, share_of_total
 from playledger.vocabulary import (
@@ -84,15 +84,36 @@ def session_timeline_audit(sessions: DataFrame, events: DataFrame, users: DataFr
         "event_after_session": seconds_between("session_end", "event_time"),
     }
     in_sessions = events.join(sessions.withColumnRenamed("user_id", "owner"), "session_id")
-    wrong_owner = F.col("user_id") != F.col("owner")
+    event_faults = {"event_user_mismatch": F.col("user_id") != F.col("owner")}
     return stack(
         [
             _failed_checks(placed, "session_id", session_gaps, {}),
-            _failed_checks(in_sessions, "event_id", event_gaps, {"event_user_mismatch": wrong_owner}),
+            _failed_checks(in_sessions, "event_id", event_gaps, event_faults),
         ]
     )
 
 
+def plan_history_audit(history: DataFrame, users: DataFrame) -> DataFrame:
+    """One row for each way in which a plan change disagrees with the rest of its user's record."""
+    changes = (
+        ordered(history, ["user_id"], ["change_time", "plan_change_id"])
+        .earlier(held=nearest("to_plan"), held_since=nearest("change_time"))
+        .later(next_change=nearest("plan_change_id"))
+        .rows.join(users, "user_id", "left")
+    )
+    is_latest = F.col("next_change").isNull()
+    faults = {
+        "broken_chain": F.col("from_plan") != F.col("held"),
+        "recorded_twice": F.col("to_plan") == F.col("held"),
+        "same_second": F.col("change_time") == F.col("held_since"),
+        "before_signup": F.col("change_time") < F.col("signup_datetime"),
+        "not_current_plan": is_latest & (F.col("to_plan") != F.col("current_plan")),
+    }
+    failed = F.array(*(F.when(fault, name) for name, fault in faults.items()))
+    checked = changes.select(F.explode(failed).alias("check_name"), "plan_change_id", "user_id")
+    return checked.where(F.col("check_name").isNotNull())
+
+
 def event_grammar_audit(events: DataFrame) -> DataFrame:
     """Per event type: the rows without a parent event, without their payload, or fired twice."""
     lacks_payload = first_match(
@@ -183,6 +204,7 @@ def _without_parent(
         **{name: largest(is_event(*needed)) for needed, name in needs.items()}
     )
     orphaned = first_match(
-        (is_event(kind), ~F.coalesce(needs[needed], F.lit(False))) for kind, needed in parents.items()
+        (is_event(kind), ~F.coalesce(needs[needed], F.lit(False)))
+        for kind, needed in parents.items()
     )
     return seen.rows.where(orphaned).select("event_type", F.lit(1).alias("without_parent"))

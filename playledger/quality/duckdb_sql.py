@@ -129,7 +129,8 @@ SESSION_TIMELINE_AUDIT = """
                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS busy
         FROM app_sessions),
     placed AS (
-        SELECT event_id, event_time, session_start, session_end, e.user_id <> s.user_id AS foreign_user
+        SELECT event_id, event_time, session_start, session_end,
+               e.user_id <> s.user_id AS foreign_user
         FROM app_events e JOIN app_sessions s USING (session_id)),
     out_of_order (check_name, row_id, earlier, later) AS (
         SELECT 'ends_before_start', session_id, session_end, session_start FROM visits
@@ -147,6 +148,21 @@ SESSION_TIMELINE_AUDIT = """
     UNION ALL
     SELECT 'event_user_mismatch', event_id, NULL FROM placed WHERE foreign_user"""
 
+PLAN_HISTORY_AUDIT = """
+    WITH checks AS (
+        SELECT plan_change_id, user_id,
+               from_plan <> lag(to_plan) OVER changes AS broken_chain,
+               to_plan = lag(to_plan) OVER changes AS recorded_twice,
+               change_time = lag(change_time) OVER changes AS same_second,
+               change_time < signup_datetime AS before_signup,
+               lead(to_plan) OVER changes IS NULL AND to_plan <> current_plan AS not_current_plan
+        FROM plan_history LEFT JOIN app_users USING (user_id)
+        WINDOW changes AS (PARTITION BY user_id ORDER BY change_time, plan_change_id))
+    SELECT check_name, plan_change_id, user_id
+    FROM (UNPIVOT checks ON COLUMNS(* EXCLUDE (plan_change_id, user_id))
+          INTO NAME check_name VALUE failed)
+    WHERE failed"""
+
 EVENT_GRAMMAR_AUDIT = """
     WITH grammar (event_type, parents, same_title) AS (
         VALUES ('app_open', [], false),

@@ -20,14 +20,12 @@ CATEGORY_COLUMNS = {
 
 def catalog_profile(films: DataFrame) -> DataFrame:
     """One row: the number of films, and their ranges of running time and release year."""
-    ranges = {"duration": "duration_minutes", "year": "release_year"}
     return films.agg(
         F.count("*").alias("movie_count"),
-        *(
-            extreme(column).alias(f"{end}_{name}")
-            for name, column in ranges.items()
-            for end, extreme in (("min", F.min), ("max", F.max))
-        ),
+        F.min("duration_minutes").alias("min_duration"),
+        F.max("duration_minutes").alias("max_duration"),
+        F.min("release_year").alias("min_year"),
+        F.max("release_year").alias("max_year"),
     )
 
 

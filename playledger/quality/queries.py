@@ -68,6 +68,11 @@ def session_timeline_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.session_timeline_audit(*read_tables(spark, data_dir, SESSIONS, EVENTS, USERS))
 
 
+def plan_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan changes that contradict the change before them, the signup or the current plan."""
+    return audits.plan_history_audit(*read_tables(spark, data_dir, PLAN_HISTORY, USERS))
+
+
 def event_grammar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracking faults per event type."""
     return audits.event_grammar_audit(read_table(spark, data_dir, EVENTS))

@@ -2,14 +2,17 @@
 
 from playledger.engagement.duckdb_sql import SEGMENT_PERCENT
 from playledger.functions.duckdb_sql import draw
+from playledger.sampling.experiments import FEATURED_GENRE_WEIGHTS
+
+_GENRE_WEIGHTS = ", ".join(map(str, FEATURED_GENRE_WEIGHTS.items()))
 
 WEIGHTED_USER_ASSIGNMENT = f"""
-    WITH last_rolls (featured_genre, last_roll) AS (
-        VALUES ('Action', 14), ('Animation', 19), ('Comedy', 35), ('Crime', 38), ('Documentary', 44),
-               ('Drama', 62), ('Horror', 69), ('Romance', 78), ('Sci-Fi', 88), ('Thriller', 100))
+    WITH tickets AS (
+        SELECT featured_genre, row_number() OVER (ORDER BY featured_genre)::INT AS roll
+        FROM (SELECT featured_genre, unnest(range(weight))
+              FROM (VALUES {_GENRE_WEIGHTS}) weights (featured_genre, weight)))
     SELECT user_id, roll, featured_genre
-    FROM (SELECT user_id, (1 + {draw("genre", "user_id", 100)})::INT AS roll FROM app_users)
-    ASOF JOIN last_rolls ON roll <= last_roll"""
+    FROM app_users JOIN tickets ON roll = 1 + {draw("genre", "user_id", 100)}"""
 
 FEATURED_TITLE_ASSIGNMENT = f"""
     WITH tickets AS (
@@ -30,10 +33,12 @@ SESSION_HOLDOUT_SAMPLE = f"""
     SELECT * FROM app_events WHERE {draw("holdout", "session_id", 100)} < 25"""
 
 STRATIFIED_PLAY_SAMPLE = f"""
-    SELECT event_id, e.user_id, session_id, content_id, current_plan, device_type,
-           {SEGMENT_PERCENT} AS sample_percent, 100 / sample_percent AS sample_weight
-    FROM app_events e JOIN app_users USING (user_id) JOIN app_sessions USING (session_id)
-    WHERE event_type = 'play_start' AND {draw("stratum", "event_id", 100)} < sample_percent"""
+    SELECT *, 100 / sample_percent AS sample_weight
+    FROM (SELECT event_id, e.user_id, session_id, content_id, current_plan, device_type,
+                 {SEGMENT_PERCENT} AS sample_percent
+          FROM app_events e JOIN app_users USING (user_id) JOIN app_sessions USING (session_id)
+          WHERE event_type = 'play_start')
+    WHERE {draw("stratum", "event_id", 100)} < sample_percent"""
 
 MASK_EVENT_TIMES = f"""
     SELECT event_id, user_id, session_id, event_type,
@@ -42,7 +47,8 @@ MASK_EVENT_TIMES = f"""
     FROM app_events"""
 
 IMPUTE_WATCH_TIME = f"""
-    WITH bands (first_draw, low, width) AS (VALUES (0, 300, 900), (500, 900, 1800), (925, 1800, 3600))
+    WITH bands (first_draw, low, width) AS (
+        VALUES (0, 300, 900), (500, 900, 1800), (925, 1800, 3600))
     SELECT event_id,
            coalesce(logged, low + {draw("value", "event_id", "width")})::INT AS watch_time_seconds,
            logged IS NULL AS imputed
@@ -63,7 +69,8 @@ FILL_CATALOG_GAPS = f"""
     SELECT content_id, name AS title,
            coalesce(release_year, y.low + {draw("year", "content_id", "(y.high - y.low + 1)")})
                AS release_year,
-           coalesce(duration_minutes, m.low + {draw("minutes", "content_id", "(m.high - m.low + 1)")})
+           coalesce(duration_minutes,
+                    m.low + {draw("minutes", "content_id", "(m.high - m.low + 1)")})
                AS duration_minutes,
            name || ' / ' || coalesce(genre, '') AS label
     FROM latest

@@ -38,7 +38,12 @@ def fill_catalog_gaps(film_feed: DataFrame, seed: int = DEFAULT_SEED) -> DataFra
         films, "release_year", "content_id", RELEASE_YEAR_BANDS, ("year_band", "year"), seed
     )
     films = impute_from_bands(
-        films, "duration_minutes", "content_id", FILM_MINUTES_BANDS, ("minutes_band", "minutes"), seed
+        films,
+        "duration_minutes",
+        "content_id",
+        FILM_MINUTES_BANDS,
+        ("minutes_band", "minutes"),
+        seed,
     )
     title = F.coalesce("title", concat_label(F.lit("Movie "), zero_pad("content_id")))
     return films.select(

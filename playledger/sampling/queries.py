@@ -33,9 +33,11 @@ def featured_title_assignment(
 ) -> DataFrame:
     """A featured film for every user, drawn in proportion to how often each film is started."""
     users, events, films = read_tables(spark, data_dir, USERS, EVENTS, CONTENT)
-    starts = title_events(events, PLAY_START).groupBy("content_id").agg(F.count("*").alias("weight"))
+    by_title = title_events(events, PLAY_START).groupBy("content_id")
+    starts = by_title.agg(F.count("*").alias("weight"))
     weights = starts.join(films, "content_id", "left_semi")
-    return assign_from_table(users.select("user_id"), "user_id", weights, "content_id", "title", seed)
+    user_ids = users.select("user_id")
+    return assign_from_table(user_ids, "user_id", weights, "content_id", "title", seed)
 
 
 def uniform_session_groups(

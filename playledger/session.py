@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keeps a year of per-day, per-device sketches in memory before falling back to a sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Streams and iterative jobs repeat more than the default 100 pieces of generated code.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording a Python call site for every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -13,6 +13,10 @@ class Folder:
         self._path = self._new_path(location)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """The location with its scheme, independent of the working directory."""
+        return self._fs.makeQualified(self._path).toString()
+
     def is_file(self) -> bool:
         """Whether the location is in fact a single file."""
         return self._fs.isFile(self._path)

@@ -22,6 +22,8 @@ from pyspark.sql.types import StructType
 from playledger.sources.files import Folder
 from playledger.sources.schemas import TableSpec
 
+_DATA = "data/"
+
 
 class Table:
     """Named Parquet folders, its *parts*, read as one. With a `spec`, writes conform to it."""
@@ -87,7 +89,7 @@ class Table:
 
         With `split_by`, each value of that column names a part and the column is not stored.
         """
-        folder = f"{self.location}/data/{uuid4().hex}"
+        folder = f"{self.location}/{_DATA}{uuid4().hex}"
         if split_by is None:
             (self._spec.conform(rows) if self._spec else rows).write.parquet(folder)
             return self._spec.schema if self._spec else rows.schema, {part: folder}
@@ -99,7 +101,13 @@ class Table:
 
     def publish(self, schema: StructType | None, parts: Mapping[str, str]) -> None:
         """Switch readers to these folders."""
-        version = {"schema": schema.jsonValue() if schema else None, "parts": parts}
+        own = f"{self.location}/{_DATA}"
+        # A table's own folders are listed relative to it, so that it can be moved or copied.
+        listed = {
+            name: _DATA + at.removeprefix(own) if at.startswith(own) else self._absolute(at)
+            for name, at in parts.items()
+        }
+        version = {"schema": schema.jsonValue() if schema else None, "parts": listed}
         self._versions.create_text(f"{self._version_count()}.json", json.dumps(version))
 
     def _version_count(self) -> int:
@@ -114,9 +122,18 @@ class Table:
         return bisect_left(range(high), True, low, key=is_unused)
 
     def _current(self) -> dict:
-        if count := self._version_count():
-            return json.loads(self._versions.read_text(f"{count - 1}.json"))
-        return {"schema": None, "parts": {}}
+        count = self._version_count()
+        if not count:
+            return {"schema": None, "parts": {}}
+        version = json.loads(self._versions.read_text(f"{count - 1}.json"))
+        version["parts"] = {
+            name: f"{self.location}/{at}" if at.startswith(_DATA) else at
+            for name, at in version["parts"].items()
+        }
+        return version
+
+    def _absolute(self, folder: str) -> str:
+        return Folder(self.spark, folder).absolute()
 
     def _schema_of(self, version: dict) -> StructType:
         if version["schema"] is None:

@@ -1,16 +1,14 @@
-"""What all streaming jobs share: starting, writing a micro-batch once, and looking back."""
+"""What all streaming jobs share: starting a query, and writing each micro-batch once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playledger.sources.scratch import stage
 from playledger.sources.tables import Table
 
 MAX_SMALL_PARTS = 24
-MAX_BROADCAST_KEYS = 2_000_000
 
 _BATCH_PREFIX = "batch-"
 _MERGED_PREFIX = "merged-"
@@ -32,17 +30,26 @@ def start_stream(
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def write_batch(table: Table, rows: DataFrame, batch: int | str, cluster_by: str) -> str:
+def write_batch(
+    table: Table,
+    rows: DataFrame,
+    batch: int | str,
+    cluster_by: str,
+    compact: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> str:
     """Store a batch's rows as a part of a table, and return the part's name.
 
     A replayed batch replaces its earlier attempt. It cannot simply be skipped, because a stateful
-    query commits its state only when the batch is read to the end. Small parts are merged every
-    so often, ordered by the column that `matching_rows` filters on.
+    query commits its state only when the batch is read to the end.
+
+    Every so often the small parts are passed through `compact` and merged, ordered by the column
+    that later batches look rows up by.
     """
     part = f"{_BATCH_PREFIX}{batch}"
     small = [name for name in table.parts() if name.startswith(_BATCH_PREFIX) and name != part]
     if len(small) >= MAX_SMALL_PARTS:
-        merged = table.read(only=small)
+        merged = compact(table.read(only=small))
+        # The hash spreads a value that fills many rows over several tasks.
         merged = merged.orderBy(cluster_by, F.xxhash64(*merged.columns))
         table.put(merged, f"{_MERGED_PREFIX}{batch}", replacing=small)
     table.put(rows, part)
@@ -52,23 +59,3 @@ def write_batch(table: Table, rows: DataFrame, batch: int | str, cluster_by: str
 def streamed_parts(table: Table) -> list[str]:
     """The parts of a table that `write_batch` wrote."""
     return [name for name in table.parts() if name.startswith((_BATCH_PREFIX, _MERGED_PREFIX))]
-
-
-def matching_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows that share their keys with a row of the batch.
-
-    The batch's range of the first key is pushed down, so that Parquet skips files outside it. A
-    batch that is small enough is broadcast, and then the stored rows are not shuffled.
-    """
-    size, low, high = batch.agg(F.count("*"), F.min(keys[0]), F.max(keys[0])).first()
-    wanted = batch.select(*keys).distinct()
-    if size <= MAX_BROADCAST_KEYS:
-        wanted = F.broadcast(wanted)
-    return stored.where(F.col(keys[0]).between(low, high)).join(wanted, list(keys), "left_semi")
-
-
-def unseen_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of the batch whose keys are not stored yet."""
-    batch = stage(batch)
-    unseen = batch.join(matching_rows(stored, batch, keys), list(keys), "left_anti")
-    return unseen.select(*batch.columns)

@@ -49,7 +49,8 @@ STREAM_AD_EXPOSURE = """
            count(ad.event_id) AS ads, min(ad.event_time) AS first_ad_time
     FROM app_events s
     LEFT JOIN app_events ad
-      ON ad.event_type = 'ad_start' AND ad.session_id = s.session_id AND ad.content_id = s.content_id
+      ON ad.event_type = 'ad_start'
+     AND ad.session_id = s.session_id AND ad.content_id = s.content_id
      AND date_diff('second', s.event_time, ad.event_time) BETWEEN 0 AND 419
     WHERE s.event_type = 'play_start' AND s.content_id IS NOT NULL
     GROUP BY ALL"""

@@ -13,12 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playledger.functions.bands import first_match
 from playledger.functions.columns import is_event
+from playledger.operators.lookup import unseen_rows
 from playledger.operators.rows import first_per_key
 from playledger.plans.screening import MISSING_VALUE
 from playledger.quality.constraints import required_columns
 from playledger.sources.schemas import EVENT_FEED, EVENTS, TEXT
+from playledger.sources.scratch import stage
 from playledger.sources.tables import Table
-from playledger.streaming.batches import start_stream, streamed_parts, unseen_rows, write_batch
+from playledger.streaming.batches import start_stream, streamed_parts, write_batch
 from playledger.subscriptions.lifecycle import recovered_history
 from playledger.vocabulary import SUBSCRIPTION_UPGRADE
 
@@ -53,8 +55,8 @@ class EventIngest:
         reason = first_match(faults)
         faulty = batch.where(reason.isNotNull()).distinct().withColumn("reason", reason)
         accepted = first_per_key(batch.where(reason.isNull()), ["event_id"], ["feed_id"])
-        for table, rows, key in ((self.set_aside, faulty, "feed_id"), (self.log, accepted, "event_id")):
-            write_batch(table, unseen_rows(table.read(), rows, [key]), uuid4().hex, key)
+        _append_unseen(self.set_aside, faulty, "feed_id")
+        _append_unseen(self.log, accepted, "event_id")
 
 
 class PlanHistoryRecorder:
@@ -75,9 +77,13 @@ class PlanHistoryRecorder:
         keys = ["user_id", "event_time"]
         history = self.history.read()
         recorded = history.withColumnRenamed("change_time", "event_time")
-        new = unseen_rows(recorded, first_per_key(batch, keys, ["event_id"]), keys)
+        new = unseen_rows(recorded, stage(first_per_key(batch, keys, ["event_id"])), keys)
         write_batch(self.history, recovered_history(new, history), uuid4().hex, "user_id")
 
     def recorded(self) -> DataFrame:
         """The rows that streams have added to the history."""
         return self.history.read(only=streamed_parts(self.history))
+
+
+def _append_unseen(table: Table, rows: DataFrame, key: str) -> None:
+    write_batch(table, unseen_rows(table.read(), stage(rows), [key]), uuid4().hex, key)

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from playledger.operators.lookup import matching_rows
 from playledger.operators.rows import last_per_key, stack
 from playledger.sources.tables import Table
-from playledger.streaming.batches import matching_rows, start_stream, write_batch
+from playledger.streaming.batches import start_stream, write_batch
 
 
 class LiveReport(ABC):
@@ -63,8 +64,11 @@ class LiveReport(ABC):
 
     def read(self) -> DataFrame:
         """The report as of the last finished batch: the latest revision of each row."""
-        return last_per_key(self._revisions.read(), self.keys, ["batch_id"]).drop("batch_id")
+        return self._latest(self._revisions.read()).drop("batch_id")
 
     def _revise(self, rows: DataFrame, batch_id: int) -> None:
         stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        write_batch(self._revisions, stamped, batch_id, self.keys[0])
+        write_batch(self._revisions, stamped, batch_id, self.keys[0], compact=self._latest)
+
+    def _latest(self, revisions: DataFrame) -> DataFrame:
+        return last_per_key(revisions, self.keys, ["batch_id"])

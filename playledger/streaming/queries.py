@@ -1,19 +1,13 @@
-"""Each stream run over the files now in a data folder, returning its result at the end.
+"""Each stream run on a data folder, returning its result at the end.
 
-Given a `location`, a later call resumes there and takes in only the files that are new.
+A stream takes in the files that are there and stops. Given a `location`, a later call resumes
+there with the files that are new. Given `every`, such as "1 minute", it runs until interrupted.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playledger.sources.readers import read_stream, read_table
-from playledger.sources.schemas import (
-    CONTENT,
-    EVENT_FEED,
-    EVENTS,
-    PLAN_HISTORY,
-    SESSIONS,
-    USERS,
-)
+from playledger.sources.schemas import CONTENT, EVENT_FEED, EVENTS, PLAN_HISTORY, SESSIONS, USERS
 from playledger.sources.scratch import scratch_folder
 from playledger.sources.warehouse import Warehouse
 from playledger.streaming import reports
@@ -21,65 +15,73 @@ from playledger.streaming.ingest import EventIngest, PlanHistoryRecorder
 from playledger.streaming.live import LiveReport
 
 
-def stream_event_ingest(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def stream_event_ingest(
+    spark: SparkSession, data_dir: str, location: str | None = None, every: str | None = None
+) -> DataFrame:
     """The log of the tracker's deliveries, without redeliveries and late or incomplete rows."""
     ingest = EventIngest(spark, location or scratch_folder(spark, "ingest"))
-    ingest.follow(read_stream(spark, data_dir, EVENT_FEED)).awaitTermination()
+    ingest.follow(read_stream(spark, data_dir, EVENT_FEED), every).awaitTermination()
     log = ingest.log.read()
     return log.select("event_id", *log.drop("event_id").columns)
 
 
-def stream_plan_history(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def stream_plan_history(
+    spark: SparkSession, data_dir: str, location: str | None = None, every: str | None = None
+) -> DataFrame:
     """The rows that the upgrade events add to a copy of the plan history."""
     warehouse = Warehouse(spark, location or scratch_folder(spark, "plan-history"))
     history = warehouse.table(PLAN_HISTORY)
     if not history.exists():
         warehouse.adopt(data_dir, PLAN_HISTORY)
     recorder = PlanHistoryRecorder(history, warehouse.run_folder("record-upgrades"))
-    recorder.follow(read_stream(spark, data_dir, EVENTS)).awaitTermination()
+    recorder.follow(read_stream(spark, data_dir, EVENTS), every).awaitTermination()
     return recorder.recorded()
 
 
-def stream_current_plan(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def stream_current_plan(
+    spark: SparkSession, data_dir: str, location: str | None = None, every: str | None = None
+) -> DataFrame:
     """Every user's plan after a stream of plan changes, with the change that decided it."""
     users = read_table(spark, data_dir, USERS)
     report = reports.CurrentPlans(spark, location or scratch_folder(spark, "plans"), users)
-    merged = _catch_up(report, read_stream(spark, data_dir, PLAN_HISTORY))
+    merged = _run(report, read_stream(spark, data_dir, PLAN_HISTORY), every)
     return merged.select("user_id", "current_plan", "last_change_id", "last_change_time")
 
 
 def stream_hourly_engagement(
-    spark: SparkSession, data_dir: str, location: str | None = None
+    spark: SparkSession, data_dir: str, location: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Hourly counts of activity, plays, ads and upgrades per device."""
     sessions = read_table(spark, data_dir, SESSIONS)
     report = reports.HourlyEngagement(spark, location or scratch_folder(spark, "hourly"), sessions)
-    return _catch_up(report, read_stream(spark, data_dir, EVENTS))
+    return _run(report, read_stream(spark, data_dir, EVENTS), every)
 
 
 def stream_session_funnel(
-    spark: SparkSession, data_dir: str, location: str | None = None
+    spark: SparkSession, data_dir: str, location: str | None = None, every: str | None = None
 ) -> DataFrame:
     """How far each session has come through the funnel."""
     report = reports.SessionProgress(spark, location or scratch_folder(spark, "progress"))
-    return _catch_up(report, read_stream(spark, data_dir, EVENTS))
+    return _run(report, read_stream(spark, data_dir, EVENTS), every)
 
 
-def stream_ad_exposure(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def stream_ad_exposure(
+    spark: SparkSession, data_dir: str, location: str | None = None, every: str | None = None
+) -> DataFrame:
     """Every play start with the ads that follow it within seven minutes."""
     report = reports.AdMatches(spark, location or scratch_folder(spark, "ad-matches"))
-    return _catch_up(report, read_stream(spark, data_dir, EVENTS))
+    return _run(report, read_stream(spark, data_dir, EVENTS), every)
 
 
 def stream_trending_titles(
-    spark: SparkSession, data_dir: str, location: str | None = None
+    spark: SparkSession, data_dir: str, location: str | None = None, every: str | None = None
 ) -> DataFrame:
     """The ten most started films of every sliding 24-hour window."""
     films = read_table(spark, data_dir, CONTENT)
     report = reports.TrendingTitles(spark, location or scratch_folder(spark, "trending"), films)
-    return _catch_up(report, read_stream(spark, data_dir, EVENTS))
+    return _run(report, read_stream(spark, data_dir, EVENTS), every)
 
 
-def _catch_up(report: LiveReport, stream: DataFrame) -> DataFrame:
-    report.follow(stream).awaitTermination()
+def _run(report: LiveReport, stream: DataFrame, every: str | None) -> DataFrame:
+    report.follow(stream, every).awaitTermination()
     return report.read()

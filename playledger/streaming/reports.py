@@ -8,11 +8,11 @@ from playledger.engagement.plays import title_events, with_device
 from playledger.functions.columns import is_event, sum_or_zero
 from playledger.functions.times import day_of, hour_start, shift_time
 from playledger.journeys.funnels import SESSION_STEPS, session_steps
+from playledger.operators.lookup import matching_rows
 from playledger.operators.ordered import ordered, smallest, total
 from playledger.operators.rows import last_per_key, stack
 from playledger.operators.sequences import furthest_step
 from playledger.sources.schemas import USERS
-from playledger.streaming.batches import matching_rows
 from playledger.streaming.live import LiveReport
 from playledger.vocabulary import (
     AD_START,
@@ -149,7 +149,10 @@ class TrendingTitles(LiveReport):
     grows with the calendar and the catalog but not with traffic, and needs no watermark.
     """
 
-    schema = "window_start timestamp_ntz, title_rank int, content_id long, title string, play_starts long"
+    schema = (
+        "window_start timestamp_ntz, title_rank int, content_id long, title string, "
+        "play_starts long"
+    )
     keys = ("window_start", "title_rank")
     scope = ("day", "window_start")
 
@@ -164,10 +167,12 @@ class TrendingTitles(LiveReport):
 
     def condense(self, batch: DataFrame) -> DataFrame:
         start = F.col("window.start")
-        return batch.select(day_of(start).alias("day"), start.alias("window_start"), "content_id", "count")
+        return batch.withColumns({"day": day_of(start), "window_start": start}).drop("window")
 
     def restate(self, condensed: DataFrame) -> DataFrame:
-        most_started = Window.partitionBy("window_start").orderBy(F.desc("play_starts"), "content_id")
+        most_started = Window.partitionBy("window_start").orderBy(
+            F.desc("play_starts"), "content_id"
+        )
         return (
             # Each batch reports the counts so far, which never fall.
             condensed.groupBy("window_start", "content_id")

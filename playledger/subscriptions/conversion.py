@@ -1,13 +1,19 @@
 """Who upgrades, when, and after watching what."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.columns import is_event
 from playledger.functions.times import day_of, seconds_between
 from playledger.operators.ordered import ordered, smallest
 from playledger.operators.rows import stack
-from playledger.operators.summaries import add_up, count_by_segment, fill_calendar, running_total
+from playledger.operators.summaries import (
+    add_up,
+    count_by_segment,
+    fill_calendar,
+    running_total,
+    survival_curve,
+)
 from playledger.subscriptions.lifecycle import first_upgrades
 from playledger.subscriptions.timeline import PlanTimeline
 from playledger.vocabulary import AD_START, FREE, PLAY_COMPLETE, PREMIUM, SUBSCRIPTION_UPGRADE
@@ -120,23 +126,31 @@ def time_to_upgrade_curve(events: DataFrame, timeline: PlanTimeline) -> DataFram
     last_day = events.select(day_of(F.max("event_time"))).scalar()
     signup_day = day_of("signup_datetime")
     days = F.datediff(F.coalesce(day_of("upgrade_time"), last_day), signup_day)
-    outcomes = (
+    followed = (
         _began_on_free(timeline)
         .where(signup_day.between(first_day, last_day))
         .join(first_upgrades(events), "user_id", "left")
-        .withColumn("days_since_signup", F.greatest(days, F.lit(0)))
-        .groupBy("days_since_signup")
-        .agg(F.count("*").alias("users"), F.count("upgrade_time").alias("upgraded"))
-        .withColumn("at_risk", running_total("users", F.desc("days_since_signup")))
+        .select(
+            F.greatest(days, F.lit(0)).alias("days_since_signup"),
+            F.col("upgrade_time").isNotNull().alias("upgraded"),
+        )
     )
-    stayed = 1 - F.col("upgraded") / F.col("at_risk")
-    return outcomes.select(
-        "days_since_signup",
-        "at_risk",
-        "upgraded",
-        (F.col("users") - F.col("upgraded")).alias("censored"),
-        F.product(stayed).over(Window.orderBy("days_since_signup")).alias("still_free"),
+    return survival_curve(followed, "days_since_signup", "upgraded", "still_free")
+
+
+def premium_tenure_curve(events: DataFrame, timeline: PlanTimeline) -> DataFrame:
+    """The Kaplan-Meier estimate of the share of Premium spells that are still running.
+
+    Spells that have not ended by the log's last day are censored on it.
+    """
+    spells = timeline.intervals().where(F.col("plan") == PREMIUM)
+    spells = spells.withColumn("last_day", events.select(day_of(F.max("event_time"))).scalar())
+    first_day, end_day, last_day = day_of("valid_from"), day_of("valid_to"), F.col("last_day")
+    followed = spells.where(first_day <= last_day).select(
+        F.datediff(F.least(end_day, last_day), first_day).alias("days_on_premium"),
+        F.coalesce(end_day <= last_day, F.lit(False)).alias("ended"),
     )
+    return survival_curve(followed, "days_on_premium", "ended", "still_premium")
 
 
 def _began_on_free(timeline: PlanTimeline) -> DataFrame:

@@ -3,7 +3,8 @@
 from playledger.functions.duckdb_sql import draw
 
 _RECORDED_CHANGES = """
-    changes AS (SELECT user_id, change_time, plan_change_id, from_plan, to_plan FROM plan_history)"""
+    changes AS (
+        SELECT user_id, change_time, plan_change_id, from_plan, to_plan FROM plan_history)"""
 
 _ALL_CHANGES = """
     changes AS (
@@ -135,7 +136,8 @@ UPGRADE_ATTRIBUTION = f"""
 TIME_TO_UPGRADE_CURVE = f"""
     WITH {PLAN_CHANGES}, {FIRST_UPGRADES},
     span AS (
-        SELECT min(event_time)::DATE AS first_day, max(event_time)::DATE AS last_day FROM app_events),
+        SELECT min(event_time)::DATE AS first_day, max(event_time)::DATE AS last_day
+        FROM app_events),
     followed AS (
         SELECT greatest(0, coalesce(upgrade_time::DATE, (SELECT last_day FROM span))
                            - signup_datetime::DATE)::INT AS days_since_signup,
@@ -152,3 +154,17 @@ TIME_TO_UPGRADE_CURVE = f"""
         FROM followed GROUP BY days_since_signup)
     SELECT *, product(1 - upgraded / at_risk) OVER (ORDER BY days_since_signup) AS still_free
     FROM counted"""
+
+PREMIUM_TENURE_CURVE = f"""
+    WITH {PLAN_CHANGES}, {_PLAN_STARTS},
+    spells AS (
+        SELECT moment::DATE AS began, (SELECT max(event_time)::DATE FROM app_events) AS last_day,
+               lead(moment) OVER (PARTITION BY user_id ORDER BY moment)::DATE AS stopped
+        FROM plan_starts QUALIFY plan = 'Premium'),
+    counted AS (
+        SELECT (least(stopped, last_day) - began)::INT AS days_on_premium,
+               sum(count(*)) OVER (ORDER BY days_on_premium DESC)::BIGINT AS at_risk,
+               count(*) FILTER (stopped <= last_day) AS ended, count(*) - ended AS censored
+        FROM spells WHERE began <= last_day GROUP BY days_on_premium)
+    SELECT *, product(1 - ended / at_risk) OVER (ORDER BY days_on_premium) AS still_premium
+    FROM counted"""

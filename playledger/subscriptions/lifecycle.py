@@ -121,7 +121,8 @@ def latest_plan_evidence(history: DataFrame, events: DataFrame) -> DataFrame:
         F.lit("event").alias("evidence"),
     )
     # An event has no plan_change_id, and nulls sort first.
-    latest = last_per_key(stack([recorded, logged]), ["user_id"], ["evidence_time", "plan_change_id"])
+    order = ["evidence_time", "plan_change_id"]
+    latest = last_per_key(stack([recorded, logged]), ["user_id"], order)
     return latest.drop("plan_change_id")
 
 

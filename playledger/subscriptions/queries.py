@@ -26,7 +26,8 @@ def upgrade_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upgrades_without_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the backfill: the logged upgrades of users who have no plan history."""
-    missing = lifecycle.upgrades_without_history(*read_tables(spark, data_dir, EVENTS, PLAN_HISTORY))
+    events, history = read_tables(spark, data_dir, EVENTS, PLAN_HISTORY)
+    missing = lifecycle.upgrades_without_history(events, history)
     return missing.select("event_id", "user_id", "session_id", "event_time")
 
 
@@ -51,3 +52,9 @@ def time_to_upgrade_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of new Free users still on Free, by days since signup."""
     events, users, history = read_tables(spark, data_dir, EVENTS, USERS, PLAN_HISTORY)
     return conversion.time_to_upgrade_curve(events, PlanTimeline(users, history, events))
+
+
+def premium_tenure_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of Premium subscriptions still running, by days since they began."""
+    events, users, history = read_tables(spark, data_dir, EVENTS, USERS, PLAN_HISTORY)
+    return conversion.premium_tenure_curve(events, PlanTimeline(users, history, events))

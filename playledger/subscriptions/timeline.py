@@ -12,7 +12,7 @@ can therefore stand in as a change from Free to Premium.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.columns import is_event
@@ -20,6 +20,11 @@ from playledger.operators.ordered import nearest, ordered
 from playledger.operators.rows import stack
 from playledger.vocabulary import FREE, PREMIUM, SUBSCRIPTION_UPGRADE
 
+# Where an opening plan can be read from, best source first.
+_HISTORY, _LOG, _ACCOUNT = 1, 2, 3
+
+_POSITION = ("_at", "_is_row", "_id")
+
 
 @dataclass(frozen=True)
 class PlanTimeline:
@@ -30,43 +35,35 @@ class PlanTimeline:
     events: DataFrame | None = None
 
     def openings(self) -> DataFrame:
-        """Per user: `opening_plan`, held before any change, and `logged_upgrade` if one stands in."""
-        claims = [
-            self.history.select(
-                "user_id",
-                F.lit(1).alias("rank"),
-                "change_time",
-                "plan_change_id",
-                F.col("from_plan").alias("plan"),
-            ),
-            self.users.select("user_id", F.lit(3).alias("rank"), F.col("current_plan").alias("plan")),
-        ]
+        """Per user: `opening_plan`, held before any change, and a `logged_upgrade` standing in."""
+        claims = {
+            _HISTORY: self.history.withColumnRenamed("from_plan", "plan"),
+            _ACCOUNT: self.users.withColumnRenamed("current_plan", "plan"),
+        }
         if self.events is not None:
-            upgrades = self.events.where(is_event(SUBSCRIPTION_UPGRADE))
-            claims.append(
-                upgrades.select(
-                    "user_id",
-                    F.lit(2).alias("rank"),
-                    F.col("event_time").alias("change_time"),
-                    F.lit(FREE).alias("plan"),
-                )
+            claims[_LOG] = self.events.where(is_event(SUBSCRIPTION_UPGRADE)).select(
+                "user_id", F.col("event_time").alias("change_time"), F.lit(FREE).alias("plan")
             )
-        best = F.min(F.struct("rank", "change_time", "plan_change_id", "plan"))
+        best = F.min(F.struct("source", "change_time", "plan_change_id", "plan"))
         return (
-            stack(claims)
+            stack(rows.withColumn("source", F.lit(source)) for source, rows in claims.items())
             .groupBy("user_id")
             .agg(
                 best["plan"].alias("opening_plan"),
-                F.when(best["rank"] == 2, best["change_time"]).alias("logged_upgrade"),
+                F.when(best["source"] == _LOG, best["change_time"]).alias("logged_upgrade"),
             )
         )
 
     def entries(self) -> DataFrame:
         """`plan` holds from `change_time` on. A user's opening plan has a null time."""
-        opening = F.struct(F.lit(None).alias("change_time"), F.col("opening_plan").alias("plan"))
-        upgrade = F.struct(F.col("logged_upgrade").alias("change_time"), F.lit(PREMIUM).alias("plan"))
-        unrecorded = F.when(F.col("logged_upgrade").isNull(), F.array(opening)).otherwise(
-            F.array(opening, upgrade)
+
+        def entry(time: Column, plan: Column) -> Column:
+            return F.struct(time.alias("change_time"), plan.alias("plan"))
+
+        upgraded = F.col("logged_upgrade")
+        opening = entry(F.lit(None), F.col("opening_plan"))
+        unrecorded = F.when(upgraded.isNull(), F.array(opening)).otherwise(
+            F.array(opening, entry(upgraded, F.lit(PREMIUM)))
         )
         return stack([self._recorded(), self.openings().select("user_id", F.inline(unrecorded))])
 
@@ -84,18 +81,20 @@ class PlanTimeline:
         scanned in its place to find the busiest users.
         """
 
-        def placed(frame: DataFrame, at: str, tiebreak: str, is_row: bool) -> DataFrame:
-            return frame.withColumns({"_at": F.col(at), "_is_row": F.lit(is_row), "_id": F.col(tiebreak)})
+        def placed(frame: DataFrame, at: str, is_row: bool, tiebreak: str) -> DataFrame:
+            """Within one second, changes sort ahead of the rows that they apply to."""
+            position = (F.col(at), F.lit(is_row), F.col(tiebreak))
+            return frame.withColumns(dict(zip(_POSITION, position)))
 
-        probes = placed(rows, time, row_id, True)
-        entries = placed(self.entries(), "change_time", "plan_change_id", False)
+        probes = placed(rows, time, True, row_id)
+        entries = placed(self.entries(), "change_time", False, "plan_change_id")
         scans = [
-            probes if made_from is None else placed(made_from, "event_time", "event_id", True),
-            placed(self._recorded(), "change_time", "plan_change_id", False),
+            probes if made_from is None else placed(made_from, "event_time", True, "event_id"),
+            placed(self.history, "change_time", False, "plan_change_id"),
         ]
         entry = F.when(~F.col("_is_row"), F.struct("plan", "plan_change_id"))
         return (
-            ordered(stack([probes, entries]), ["user_id"], ["_at", "_is_row", "_id"], stack(scans))
+            ordered(stack([probes, entries]), ["user_id"], _POSITION, like=stack(scans))
             .earlier(_in_force=nearest(entry))
             .rows.where("_is_row")
             .select(*rows.columns, "_in_force.*")

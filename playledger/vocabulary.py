@@ -1,4 +1,4 @@
-"""The labels that the service writes. They are always compared exactly, case and spaces included."""
+"""The labels that the service writes. They are compared exactly, case and spaces included."""
 
 # Event types, in the order of a typical visit.
 APP_OPEN = "app_open"

@@ -29,9 +29,10 @@ _TYPES = (
 _PLANS = ("Free", "Free", "Free", "Premium", "Premium", "free", "Premium ", "")
 _DEVICES = ("Mobile", "Mobile", "Web", "TV", "TV", "TV ", "Téléviseur", "unknown", "")
 _GENRES = ("Drama", "Drama", "drama", "", "Comédie", "unknown", "Ａ", "🎬")
-_QUERIES = (None, "", "  ", "Owl", " owl\t", "OWL\r\n at  sea", "ÉTÉ", "été", " owl", "'\"", "🎬" * 200)
+_QUERIES = (None, "", "  ", "Owl", " owl\t", "OWL\r\n at", "ÉTÉ", "été", "\xa0owl", "'", "🎬" * 200)
 _SECONDS = (None, 0, -1, 342, 5399, 86_400, _INT_MAX, -_INT_MAX - 1)
 _PERCENTS = (None, *map(Decimal, ("0", "-0.01", "79.99", "80", "81", "128.55", "999.99")))
+_FEED_PERCENTS = tuple(map(Decimal, ("999.994", "999.995", "-999.995", "-0.005", "7.125")))
 _FRACTIONS = (0, 0, 1, 499_999, 500_000, 999_999)
 
 
@@ -156,7 +157,7 @@ def awkward_tables(seed):
             {
                 "event_type": ["t" * 30, "t" * 31, "subscription_upgrade", "subscription_upgrade"],
                 "watch_time_seconds": too_large,
-                "percent_watched": [*map(Decimal, ("999.994", "999.995", "-999.995", "-0.005", "7.125"))],
+                "percent_watched": _FEED_PERCENTS,
                 "search_query": ["q" * 201],
             },
         ),

@@ -13,7 +13,6 @@ from tests.support import write_tables
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
         # Clocks jump here on 2025-03-09, in the middle of the data. No result may notice.
         "spark.sql.session.timeZone": "America/New_York",
     }

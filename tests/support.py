@@ -21,7 +21,12 @@ def at(seconds=0, **more):
 
 
 def event(event_type, seconds=0, **values):
-    return {"user_id": 1, "session_id": 1, "event_type": event_type, "event_time": at(seconds)} | values
+    return {
+        "user_id": 1,
+        "session_id": 1,
+        "event_type": event_type,
+        "event_time": at(seconds),
+    } | values
 
 
 def user(user_id, plan="Free", **values):

@@ -18,12 +18,14 @@ def test_a_warehouse_is_built_changed_and_queried_from_the_command_line(spark, t
     main(["reload_table", warehouse, "content", data])
     main(["merge_users", warehouse, data])
     main(["append_events", warehouse, data, "--strict"])
-    main(["run_upgrades", warehouse, "2025-04-07T03:00", "--percent", "100"])
-    for command in ("rebuild_events", "add_completions", "backfill_history", "repair_plans"):
+    main(["run_upgrades", warehouse, "--run-time", "2025-04-07T03:00", "--percent", "100"])
+    maintenance = "dedupe_events rebuild_events add_completions backfill_history repair_plans"
+    for command in maintenance.split():
         main([command, warehouse])
     assert "Engagement Upgrade" in capsys.readouterr().out
 
-    statement = "SELECT event_type FROM events JOIN users USING (user_id) WHERE current_plan = :plan"
+    statement = """
+        SELECT event_type FROM events JOIN users USING (user_id) WHERE current_plan = :plan"""
     main(["run_sql", warehouse, statement, "--bind", '{"plan": "Premium"}', "--output", output])
     assert tuples(spark.read.parquet(output)) == [
         ("app_open",),

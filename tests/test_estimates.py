@@ -32,7 +32,8 @@ def test_active_users(spark, data_dir):
         SELECT grain, date_trunc(grain, event_time)::DATE, device, count(*), count(DISTINCT user_id)
         FROM (SELECT *, unnest(['day', 'week', 'month']) AS grain FROM by_device) GROUP BY ALL"""
     estimated = tuples(approx_active_users(spark, data_dir))
-    for (*got, estimate), (*wanted, users) in zip(estimated, tuples(duck(data_dir, exact)), strict=True):
+    counted = tuples(duck(data_dir, exact))
+    for (*got, estimate), (*wanted, users) in zip(estimated, counted, strict=True):
         assert got == wanted and abs(estimate - users) <= max(2, 0.05 * users)
 
 
@@ -49,7 +50,7 @@ def test_genre_overlap(spark, data_dir):
 
 
 def test_sketches_beyond_their_exact_range(spark):
-    """300,000 users start film 0 on one day; a third of them and 200,000 others, film 1 the next."""
+    """300,000 users start film 0; a day later, a third of them and 200,000 others start film 1."""
     events = spark.range(600_000).selectExpr(
         "id div 300000 AS content_id",
         "id - content_id * 100000 AS user_id",
@@ -81,7 +82,7 @@ def test_watch_time_quantiles(spark, data_dir):
                      unnest(['all', coalesce(genre, 'unknown')]) AS segment
               FROM plays LEFT JOIN films USING (content_id) WHERE watch_seconds IS NOT NULL)
         GROUP BY ALL"""
-    groups = {(dimension, segment): values for dimension, segment, values in tuples(duck(data_dir, times))}
+    groups = {row[:2]: row[2] for row in tuples(duck(data_dir, times))}
     rows = tuples(approx_watch_time_quantiles(spark, data_dir))
     assert [row[:3] for row in rows] == [(*g, p) for g in groups for p in (25, 50, 75, 90, 99)]
     for dimension, segment, percentile, plays, seconds in rows:
@@ -99,7 +100,8 @@ def test_frequent_searches(spark, data_dir):
     counts = dict(tuples(duck(data_dir, terms)))
     total = sum(counts.values())
     reported = tuples(approx_frequent_searches(spark, data_dir))
-    assert {term for term, n in counts.items() if n >= 0.005 * total} <= {row[0] for row in reported}
+    frequent = {term for term, count in counts.items() if count >= 0.005 * total}
+    assert frequent <= {row[0] for row in reported}
     for term, estimate, searches in reported:
         assert searches == total and counts[term] >= 0.004 * total
         assert abs(estimate - counts[term]) <= 0.001 * total

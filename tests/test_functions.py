@@ -88,7 +88,9 @@ def test_percent_watched(value, seconds, minutes, percent):
 
 
 def test_percent_watched_is_exact_for_every_usual_film(spark):
-    pairs = spark.range(6_000 * 180).selectExpr("id % 6000 AS seconds", "id div 6000 + 1 AS minutes")
+    pairs = spark.range(6_000 * 180).selectExpr(
+        "id % 6000 AS seconds", "id div 6000 + 1 AS minutes"
+    )
     hundredths = F.expr("(1000 * seconds + 3 * minutes) div (6 * minutes)")
     agrees = (percent_watched("seconds", "minutes") * 100).eqNullSafe(hundredths)
     assert pairs.where((hundredths < 100_000) & ~agrees).isEmpty()

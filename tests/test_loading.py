@@ -120,7 +120,8 @@ def test_named_loads_keep_their_own_rejected_rows(spark, warehouse):
 
 def test_a_failed_reload_leaves_the_old_table(spark, warehouse):
     feed = deliveries(spark, FILM_FEED, film(7))
-    unreadable = feed.repartition(2).withColumn("title", F.raise_error(F.lit("unreadable")).cast("string"))
+    failure = F.raise_error(F.lit("unreadable")).cast("string")
+    unreadable = feed.repartition(2).withColumn("title", failure)
     with pytest.raises(Exception, match="unreadable"):
         loading.reload_table(warehouse, FILM_FEED, unreadable)
     assert tuples(warehouse.read(CONTENT), "content_id") == [(1,), (2,)]
@@ -144,7 +145,13 @@ def test_merging_users_twice_changes_nothing_more(spark, warehouse):
 
 def test_an_insert_fills_in_the_default(spark, warehouse):
     loading.insert_rows(warehouse, USERS, frame(spark, USERS, [user(3)]).drop("is_active"))
-    assert tuples(warehouse.read(USERS), "user_id", "is_active") == [(1, True), (2, False), (3, True)]
+    stored = tuples(warehouse.read(USERS), "user_id", "is_active")
+    assert stored == [(1, True), (2, False), (3, True)]
+
+
+def test_an_insert_can_replace_the_stored_rows(spark, warehouse):
+    loading.insert_rows(warehouse, USERS, frame(spark, USERS, [user(2, "Premium")]), replace=True)
+    assert tuples(warehouse.read(USERS), "user_id", "current_plan") == [(2, "Premium")]
 
 
 @pytest.mark.parametrize(
@@ -164,7 +171,10 @@ def test_one_bad_row_stops_a_whole_insert(spark, warehouse, rows, complaint):
 
 
 def test_the_integrity_report_counts_planted_faults(spark, warehouse):
-    planted = [event("x" * 31, event_id=2, content_id=404), event("browse", event_id=3, user_id=None)]
+    planted = [
+        event("x" * 31, event_id=2, content_id=404),
+        event("browse", event_id=3, user_id=None),
+    ]
     warehouse.table(EVENTS).append(frame(spark, EVENTS, planted))
     report = warehouse_integrity(spark, warehouse.location)
     assert tuples(report.where("violations > 0")) == [
@@ -229,6 +239,13 @@ def test_a_rebuild_replaces_the_log_only_when_it_has_succeeded(spark, warehouse,
     assert counts == [("*", 3), ("app_open", 2), ("content_view", 1)]
 
 
+def test_of_double_fired_events_the_first_stays(spark, warehouse):
+    again = [event("app_open", event_id=0), event("app_open", 1, event_id=5)]
+    warehouse.table(EVENTS).append(frame(spark, EVENTS, again))
+    event_log.remove_double_fired(warehouse)
+    assert tuples(warehouse.read(EVENTS), "event_id") == [(0,), (2,), (5,)]
+
+
 def test_missing_completions_are_appended_once(spark, warehouse):
     start = event("play_start", event_id=9, content_id=1, percent_watched=Decimal(80))
     warehouse.table(EVENTS).append(frame(spark, EVENTS, [start | {"search_query": "owl"}]))
@@ -251,7 +268,8 @@ def test_a_build_resumes_after_each_stop(spark, awkward_dir, tmp_path, monkeypat
     assert warehouse.table(CONTENT).parts() == catalog_files
     upgraded = warehouse.read(USERS).join(warehouse.read(PLAN_HISTORY), "user_id")
     assert set(tuples(upgraded, "current_plan")) == {("Premium",)}
-    for start, end, seconds in tuples(warehouse.read(SESSIONS).drop("session_id", "user_id", "device_type")):
+    times = ("session_start", "session_end", "session_duration_seconds")
+    for start, end, seconds in tuples(warehouse.read(SESSIONS), *times):
         assert start.microsecond == 0 and (end - start).total_seconds() == seconds
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playledger.engagement.duckdb_sql import PLAYS
 from playledger.engagement.plays import build_plays
 from playledger.functions.times import day_of
-from playledger.models import ad_policy, queries, segments
+from playledger.models import ad_policy, commands, queries, segments
 from playledger.models.completion import CompletionModel
 from playledger.models.logistic import ProbabilityModel
 from playledger.models.user_outcomes import user_snapshot
@@ -28,7 +28,7 @@ USER_FACTS = f"""
            count(*) FILTER (day BETWEEN -28 AND -1) AS recent_events,
            count(DISTINCT day) FILTER (day BETWEEN -28 AND -1) AS recent_days,
            count(*) FILTER (day < 0 AND event_type = 'subscription_upgrade') AS upgrades,
-           count(*) FILTER (day BETWEEN 0 AND 27 AND event_type = 'subscription_upgrade') > 0 AS upgraded,
+           bool_or(day BETWEEN 0 AND 27 AND event_type = 'subscription_upgrade') AS upgraded,
            count(*) FILTER (day BETWEEN 0 AND 27) = 0 AS churned
     FROM (SELECT *, event_time::DATE - DATE '{CUTOFF}' AS day FROM app_events)
     SEMI JOIN app_users USING (user_id) GROUP BY user_id"""
@@ -54,7 +54,8 @@ def log_loss(outcomes, scores):
 def test_user_models(spark, large_dir, tmp_path, query, outcome, population, simple_rule):
     location = str(tmp_path / "model")
     scores = query(spark, large_dir, location=location)
-    facts = duck(large_dir, f"SELECT *, {simple_rule} AS rule FROM ({USER_FACTS}) WHERE {population}")
+    known = f"SELECT *, {simple_rule} AS rule FROM ({USER_FACTS}) WHERE {population}"
+    facts = duck(large_dir, known)
     assert_same(scores.drop("score"), facts.select(["user_id", "holdout", outcome]))
 
     rows = scores.toArrow().to_pandas().merge(facts.to_pandas())
@@ -64,9 +65,14 @@ def test_user_models(spark, large_dir, tmp_path, query, outcome, population, sim
 
     # The saved model gives the same scores without any knowledge of what came later.
     events, users = read_tables(spark, large_dir, EVENTS, USERS)
-    past, accounts = events.where(day_of("event_time") < CUTOFF), users.drop("current_plan", "is_active")
+    past = events.where(day_of("event_time") < CUTOFF)
+    accounts = users.drop("current_plan", "is_active")
     again = ProbabilityModel.load(location).score(user_snapshot(past, accounts, CUTOFF))
     assert set(tuples(scores, "user_id", "score")) <= set(tuples(again, "user_id", "score"))
+    assert_same(
+        commands.score_users(spark, large_dir, location, CUTOFF),
+        again.select("user_id", "score").toArrow(),
+    )
 
 
 def test_the_completion_model_beats_each_films_own_rate(spark, large_dir, tmp_path):
@@ -86,6 +92,7 @@ def test_the_completion_model_beats_each_films_own_rate(spark, large_dir, tmp_pa
     just_started = build_plays(events).withColumn("completed", F.lit(False))
     again = CompletionModel.load(spark, location).score(just_started, sessions, films)
     assert set(tuples(scores.drop("completed"))) <= set(tuples(again.drop("completed")))
+    assert_same(commands.score_plays(spark, large_dir, location, CUTOFF), scores.toArrow())
 
 
 def recommended_lists(spark, data_dir):
@@ -192,7 +199,8 @@ def test_each_awkward_segment_gets_one_ad_load(spark, awkward_dir):
 
 
 @pytest.mark.parametrize(
-    "query", [*SCORING, queries.title_recommendations, queries.viewer_segments, queries.ad_load_policy]
+    "query",
+    [*SCORING, queries.title_recommendations, queries.viewer_segments, queries.ad_load_policy],
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()

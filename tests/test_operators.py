@@ -5,6 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from playledger.operators import lookup
 from playledger.operators.components import connected_components
 from playledger.operators.overlap import set_overlaps
 from playledger.operators.rows import first_per_key, last_per_key, stack, top_n, update_from
@@ -27,7 +28,8 @@ def test_stacking_fills_missing_columns_and_keeps_repeats(spark):
 
 
 def test_picking_whole_rows(spark):
-    rows = inline_table(spark, [("x", 1, 2), (None, 1, 3), ("z", 2, 1)], "name string, key int, at int")
+    values = [("x", 1, 2), (None, 1, 3), ("z", 2, 1)]
+    rows = inline_table(spark, values, "name string, key int, at int")
     assert tuples(first_per_key(rows, ["key"], ["at"])) == [("x", 1, 2), ("z", 2, 1)]
     assert tuples(last_per_key(rows, ["key"], ["at"])) == [(None, 1, 3), ("z", 2, 1)]
     assert tuples(top_n(rows, [F.desc("at")], 2, "place"), "place", "at") == [(1, 3), (2, 2)]
@@ -39,8 +41,22 @@ def test_an_update_with_several_matches_changes_a_row_once(spark):
     assert tuples(update_from(target, source, ["id"], {"state": "new"})) == [(1, "new"), (2, "old")]
 
 
+@pytest.mark.parametrize(("most_keys", "is_broadcast"), [(3, False), (4, True)])
+def test_a_batch_is_broadcast_only_if_it_is_small(
+    spark, settings, monkeypatch, most_keys, is_broadcast
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_KEYS", most_keys)
+    stored, batch = spark.range(0, 100, 2), spark.range(95, 105, 3)
+    matched = lookup.matching_rows(stored, batch, ["id"])
+    assert tuples(matched) == tuples(lookup.ids_in_use(stored, batch, "id")) == [(98,)]
+    assert ("Broadcast" in physical_plan(matched)) == is_broadcast
+    assert tuples(lookup.unseen_rows(stored, batch, ["id"])) == [(95,), (101,), (104,)]
+
+
 def test_a_calendar_gains_its_quiet_periods(spark):
-    weeks = inline_table(spark, [(date(2025, 3, 3), 4), (date(2025, 3, 24), 1)], "week date, n long")
+    counts = [(date(2025, 3, 3), 4), (date(2025, 3, 24), 1)]
+    weeks = inline_table(spark, counts, "week date, n long")
     filled = tuples(fill_calendar(weeks, "week", step_days=7))
     assert [(week.day, n) for week, n in filled] == [(3, 4), (10, 0), (17, 0), (24, 1)]
 
@@ -76,7 +92,8 @@ def test_labels_take_their_rolls_in_sorted_order(spark):
 
 
 def test_table_weights_may_exceed_32_bits(spark):
-    weights = inline_table(spark, [("a", 2**40), ("b", 0), ("c", 3 * 2**40)], "label string, weight long")
+    values = [("a", 2**40), ("b", 0), ("c", 3 * 2**40)]
+    weights = inline_table(spark, values, "label string, weight long")
     assigned = assign_from_table(spark.range(8_000), "id", weights, "label", "test")
     counts = dict(assigned.groupBy("label").count().collect())
     assert counts == pytest.approx({"a": 2_000, "c": 6_000}, rel=0.1)
@@ -90,7 +107,8 @@ def test_band_lookup_is_an_equi_join_that_keeps_unmatched_rows(spark):
         "value",
         inline_table(spark, bands, "band string, low long, high long"),
     )
-    assert [band for _, band in tuples(found)] == [None, None, "low", "low", "zero", None, "high", "high"]
+    labels = [band for _, band in tuples(found)]
+    assert labels == [None, None, "low", "low", "zero", None, "high", "high"]
     assert "NestedLoop" not in physical_plan(found)
 
 
@@ -124,4 +142,6 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
         (9_999, 9_999),
     ]
     found = connected_components(inline_table(spark, edges, "a long, b long"), "a", "b")
-    assert tuples(found) == sorted((node, min(part)) for part in (chain, hub, ring) for node in part)
+    assert tuples(found) == sorted(
+        (node, min(part)) for part in (chain, hub, ring) for node in part
+    )

@@ -1,5 +1,8 @@
 """Running aggregates and numbering give the results of one big window, whatever the cuts."""
 
+import json
+from bisect import bisect_right
+from itertools import product
 from random import Random
 
 import pytest
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playledger.operators.numbering import continue_ids, high_water_mark, number_rows
 from playledger.operators.ordered import largest, nearest, ordered, smallest, total
-from playledger.operators.skew import find_cuts
+from playledger.operators.skew import PIECE, Cuts, find_cuts
 from playledger.sources.readers import inline_table
 from tests.support import physical_plan, tuples
 
@@ -32,7 +35,8 @@ def by_hand(rows, backward):
     passed, expected = {}, []
     for key, _, number, value in in_order:
         seen = passed.setdefault(key, [])
-        expected.append((number, *((max(seen), min(seen), sum(seen), seen[-1]) if seen else [None] * 4)))
+        aggregates = (max(seen), min(seen), sum(seen), seen[-1]) if seen else [None] * 4
+        expected.append((number, *aggregates))
         if value is not None:
             seen.append(value)
     return sorted(expected)
@@ -55,6 +59,17 @@ def test_running_aggregates(spark, request, backward, sparseness, cut):
     assert tuples(result, "id", "a", "b", "c", "d") == by_hand(rows, backward)
 
 
+@pytest.mark.parametrize("count", [1, 2, 5, 8, 11])
+def test_a_piece_is_the_number_of_cut_points_up_to_a_row(spark, count):
+    positions = list(product([None, -1, 0, 7], [None, 1, 2, 3]))
+    rows = inline_table(spark, positions, "time long, id long")
+    places = sorted(Random(count).sample(range(len(positions)), count))
+    points = [json.dumps(dict(zip(rows.columns, positions[place]))) for place in places]
+    cuts = Cuts([], rows.schema, points, frozenset([0]))
+    pieces = [piece for _, _, piece in tuples(cuts.assign(rows))]
+    assert pieces == [bisect_right(places, place) for place in range(len(positions))]
+
+
 def test_cuts_from_unrelated_rows_change_nothing(spark, tiny_pieces):
     rows = skewed_rows(4, 0.5)
     other = inline_table(spark, skewed_rows(5, 0.5), SCHEMA).withColumn("time", F.col("id") % 7)
@@ -74,7 +89,7 @@ def test_a_third_of_the_rows_in_one_key_and_second_is_spread_out(spark, tiny_pie
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     rows = spark.range(90_000).select(key.alias("key"), F.lit(0).alias("time"), "id")
     cuts = find_cuts(rows, ["key"], ["time", "id"])
-    largest_piece = rows.groupBy("key", cuts.piece()).count().agg(F.max("count")).first()[0]
+    largest_piece = cuts.assign(rows).groupBy("key", PIECE).count().agg(F.max("count")).first()[0]
     assert largest_piece < 90_000 / 12
 
 

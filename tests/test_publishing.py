@@ -42,7 +42,11 @@ def test_the_dashboard_feeds_change_together_or_not_at_all(
 
 def test_a_refresh_rewrites_only_the_days_that_gained_events(spark, tmp_path, monkeypatch):
     events = log(spark, event("browse"), event("browse", DAY))
-    late = [event("browse", DAY, event_id=7), event("browse", 9 * DAY, event_id=8), event("x", event_id=1)]
+    late = [
+        event("browse", DAY, event_id=7),
+        event("browse", 9 * DAY, event_id=8),
+        event("search", event_id=1),
+    ]
     feed = frame(spark, EVENT_FEED, numbered(late, "feed_id"))
     activity = DailyActivity(spark, str(tmp_path))
     activity.build(events)
@@ -53,7 +57,8 @@ def test_a_refresh_rewrites_only_the_days_that_gained_events(spark, tmp_path, mo
         activity.refresh(events, feed)
     activity.refresh(events, feed)
     refreshed = activity.table.parts()
-    assert {day for day in refreshed if refreshed[day] != built.get(day)} == {"2025-03-04", "2025-03-12"}
+    rewritten = {day for day in refreshed if refreshed[day] != built.get(day)}
+    assert rewritten == {"2025-03-04", "2025-03-12"}
 
     activity.refresh(events, feed)
     assert activity.table.parts() == refreshed

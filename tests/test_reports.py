@@ -50,7 +50,7 @@ def test_the_upgrade_funnel_equals_a_search_of_all_chains(spark, tiny_pieces):
 
     def best_chain(user_id):
         per_step = [
-            {row["event_time"] for row in rows if (row["user_id"], row["event_type"]) == (user_id, kind)}
+            {r["event_time"] for r in rows if r["user_id"] == user_id and r["event_type"] == kind}
             for kind in kinds
         ]
         for length in (4, 3, 2, 1):
@@ -88,7 +88,8 @@ def test_watch_time_is_a_maximum_and_silent_sessions_count(spark):
 
 def test_without_free_plays_there_is_no_exposure_rate(spark):
     events = log(spark, event("play_start", content_id=1), event("ad_start", content_id=1))
-    timeline = PlanTimeline(frame(spark, USERS, [user(1, "Premium")]), frame(spark, PLAN_HISTORY, []))
+    users = frame(spark, USERS, [user(1, "Premium")])
+    timeline = PlanTimeline(users, frame(spark, PLAN_HISTORY, []))
     report = ads.ad_exposure_rate(events, frame(spark, SESSIONS, []), timeline)
     assert tuples(report) == [("all", "all", 0, 0, None)]
 
@@ -127,7 +128,11 @@ def test_the_catalog_profile(spark):
 
 def test_titles_are_grouped_through_chains_of_links(spark):
     audiences = {30: range(0, 4), 10: range(0, 8), 20: range(4, 8), 5: range(7, 12)}
-    starts = (event("play_start", content_id=c, user_id=u) for c, us in audiences.items() for u in us)
+    starts = (
+        event("play_start", content_id=content_id, user_id=user_id)
+        for content_id, viewers in audiences.items()
+        for user_id in viewers
+    )
     assert tuples(titles.related_title_groups(log(spark, *starts))) == [
         (5, 5, 0, 5, 1),
         (10, 8, 2, 10, 3),
@@ -147,12 +152,14 @@ def test_overlong_paths_are_spelled_out_when_they_reach_the_chart(spark, top):
     chart = paths.top_session_paths(log(spark, *events), top, usual_steps=3)
     expected = [("ab", 3), ("ababa", 2), ("abababab", 1), ("ababc", 1), ("b", 1)]
     assert tuples(chart) == [
-        (rank, ">".join(path), count, count / 8) for rank, (path, count) in enumerate(expected[:top], 1)
+        (rank, ">".join(path), count, count / 8)
+        for rank, (path, count) in enumerate(expected[:top], 1)
     ]
 
 
 def test_the_markov_chain_equals_the_limit_of_long_walks(spark, awkward_dir):
-    in_order = "SELECT list(event_type ORDER BY event_time, event_id) FROM app_events GROUP BY session_id"
+    in_order = """
+        SELECT list(event_type ORDER BY event_time, event_id) FROM app_events GROUP BY session_id"""
     moves = {}
     for (walk,) in tuples(duck(awkward_dir, in_order)):
         walk = walk[: walk.index(UPGRADE) + 1] if UPGRADE in walk else [*walk, "left"]

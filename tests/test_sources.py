@@ -1,3 +1,5 @@
+import shutil
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -50,8 +52,14 @@ def test_replacing_parts_leaves_the_others(spark, table):
 
 def test_the_latest_of_many_versions_is_found(table):
     for number in range(20):
-        table.publish(USERS.schema, {"part": str(number)})
-        assert table.parts() == {"part": str(number)}
+        table.publish(USERS.schema, {str(number): "elsewhere"})
+        assert list(table.parts()) == [str(number)]
+
+
+def test_a_copied_table_reads_its_own_files(spark, table, tmp_path):
+    table.replace(spark.range(2))
+    copy = Table(spark, shutil.copytree(table.location, str(tmp_path / "copy"))).read()
+    assert copy.count() == 2 and all("/copy/" in name for name in copy.inputFiles())
 
 
 def test_dropping_hides_a_table_but_deletes_nothing(spark, table, tmp_path):
@@ -86,7 +94,8 @@ def test_a_warehouse_reads_like_a_data_folder(spark, awkward_dir):
     copy = Warehouse.copy_of(spark, awkward_dir, CONTENT)
     copy.table(CONTENT).append(frame(spark, CONTENT, [film(77)]))
     original = read_table(spark, awkward_dir, CONTENT)
-    assert tuples(read_table(spark, copy.location, CONTENT).exceptAll(original), "content_id") == [(77,)]
+    added = read_table(spark, copy.location, CONTENT).exceptAll(original)
+    assert tuples(added, "content_id") == [(77,)]
 
 
 @pytest.mark.parametrize(

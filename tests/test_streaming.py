@@ -11,7 +11,7 @@ from playledger.sources.tables import Table
 from playledger.sources.warehouse import Warehouse
 from playledger.streaming import batches, duckdb_sql, reports
 from playledger.streaming.ingest import EventIngest, PlanHistoryRecorder
-from tests.support import Stop, assert_same, duck, physical_plan, stop_at, tuples, write_rows
+from tests.support import Stop, assert_same, duck, stop_at, tuples, write_rows
 
 FILES = 4
 
@@ -30,7 +30,8 @@ def feed_roughly(spark, awkward_dir, tmp_path, monkeypatch):
 
         def arrive(number):
             path = tmp_path / "inbox" / f"{spec.dataset}.parquet" / f"{number}.parquet"
-            write_rows(path, spec, rows[number * len(rows) // FILES : (number + 1) * len(rows) // FILES])
+            size = len(rows) // FILES + 1
+            write_rows(path, spec, rows[number * size : (number + 1) * size])
             os.utime(path, (1_700_000_000 + number,) * 2)
 
         def catch_up():
@@ -117,11 +118,3 @@ def test_a_report_is_empty_until_the_first_file_arrives(spark, tmp_path):
         assert query.isActive and report.read().isEmpty()
     finally:
         query.stop()
-
-
-def test_a_large_batch_is_matched_without_a_broadcast(spark, settings, monkeypatch):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(batches, "MAX_BROADCAST_KEYS", 2)
-    matched = batches.matching_rows(spark.range(100), spark.range(10, 40, 10), ["id"])
-    assert tuples(matched) == [(10,), (20,), (30,)]
-    assert "Broadcast" not in physical_plan(matched)

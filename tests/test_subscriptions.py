@@ -28,7 +28,13 @@ def timeline_of(spark, users, history, events=None):
 
 
 def test_a_change_applies_from_its_own_second(spark):
-    events = log(spark, event("browse", 99), event("browse", 100), *(event("browse", user_id=n) for n in (2, 3)))
+    events = log(
+        spark,
+        event("browse", 99),
+        event("browse", 100),
+        event("browse", user_id=2),
+        event("browse", user_id=3),
+    )
     timeline = timeline_of(spark, [user(1, "Premium"), user(2, "Premium")], [change(7, 100)])
     assert tuples(timeline.attach(events), "event_id", "plan", "plan_change_id") == [
         (1, "Free", None),
@@ -70,7 +76,7 @@ def test_repeated_and_undone_changes_start_no_interval(spark):
 def test_the_upgrade_curve_allows_for_censoring(spark):
     day = 86_400
     events = log(spark, event("browse"), event(UPGRADE, day), event(UPGRADE, 4 * day, user_id=2))
-    users = [user(n, signup_datetime=at()) for n in (1, 2, 3)] + [user(4, signup_datetime=at(days=2))]
+    users = [user(n, signup_datetime=at(days=days)) for n, days in enumerate((0, 0, 0, 2), 1)]
     curve = conversion.time_to_upgrade_curve(events, timeline_of(spark, users, [], events))
     assert tuples(curve) == [(1, 4, 1, 0, 0.75), (2, 3, 0, 1, 0.75), (4, 2, 1, 1, 0.375)]
 
