@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from playledger.engagement.plays import with_device
 from playledger.models.logistic import ProbabilityModel
+from playledger.operators.lookup import broadcast_if_small
 from playledger.sources.scratch import stage
 from playledger.vocabulary import MOBILE, TV, WEB
 
@@ -48,8 +49,8 @@ class CompletionModel:
         for key, feature in _RECORD_FEATURES.items():
             by_fold = stage(_fold_records(described, key, overall))
             unseen = by_fold.select(key, "fold", F.col("from_other_folds").alias(feature))
-            examples = examples.join(unseen, [key, "fold"])
-            records[key] = by_fold.groupBy(key).agg(F.max("from_all_folds").alias(feature))
+            examples = examples.join(broadcast_if_small(unseen), [key, "fold"])
+            records[key] = stage(by_fold.groupBy(key).agg(F.max("from_all_folds").alias(feature)))
         return cls(ProbabilityModel.fit(examples, _FEATURES, "completed"), records)
 
     @classmethod
@@ -67,7 +68,7 @@ class CompletionModel:
         """Each play with its `score`. A user or film without a record counts as average."""
         rows = _describe(plays, sessions, films)
         for key, records in self.records.items():
-            rows = rows.join(records, key, "left")
+            rows = rows.join(broadcast_if_small(records), key, "left")
         scored = self.regression.score(rows.fillna(0.0, list(_RECORD_FEATURES.values())))
         return scored.select("session_id", "content_id", "completed", "score")
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.engagement.plays import title_events
+from playledger.operators.lookup import broadcast_if_small
 from playledger.operators.numbering import number_rows
 from playledger.operators.overlap import set_overlaps
 from playledger.operators.rows import stack
@@ -66,12 +67,13 @@ class Recommender:
 
     def recommend(self, seen: DataFrame, top: int = 10) -> DataFrame:
         """The `top` unseen films for each user of `seen`, or all that are left."""
+        neighbours, popularity = map(broadcast_if_small, (self.neighbours, self.popularity))
         # Whatever a user has seen, this many of the most popular films include `top` unseen ones.
         enough = F.sequence(F.lit(1).cast("long"), F.col("count") + top)
         popular = seen.groupBy("user_id").count().withColumn("place", F.explode(enough))
         candidates = [
-            seen.join(self.neighbours, "content_id").select("user_id", "candidate", "affinity"),
-            popular.join(self.popularity, "place").select("user_id", "candidate"),
+            seen.join(neighbours, "content_id").select("user_id", "candidate", "affinity"),
+            popular.join(popularity, "place").select("user_id", "candidate"),
             seen.select("user_id", F.col("content_id").alias("candidate"), F.lit(1).alias("seen")),
         ]
         best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "candidate")
@@ -80,7 +82,7 @@ class Recommender:
             .groupBy("user_id", "candidate")
             .agg(F.sum("affinity").alias("votes"), F.count("seen").alias("seen"))
             .where(F.col("seen") == 0)
-            .join(self.popularity, "candidate")
+            .join(popularity, "candidate")
             .withColumn("score", F.coalesce("votes", F.lit(0.0)) + F.col("share"))
             .withColumn("title_rank", F.row_number().over(best_first))
             .where(F.col("title_rank") <= top)

@@ -1,4 +1,4 @@
-"""Look up a batch of new rows in a much larger stored table, without shuffling that table."""
+"""Joins between a large table and a smaller one that spare the large one a shuffle if they can."""
 
 from collections.abc import Sequence
 
@@ -6,20 +6,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.numbering import high_water_mark
+from playledger.sources.scratch import stage
 
-MAX_BROADCAST_KEYS = 2_000_000
+# For rows of a few numbers each, this is some 100 MB.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(rows: DataFrame, size: int | None = None) -> DataFrame:
+    """Mark narrow rows for broadcast if there are few enough; otherwise their join shuffles.
+
+    This is for computed rows, whose size Spark overestimates. They are counted unless `size` is
+    known.
+    """
+    size = rows.count() if size is None else size
+    return F.broadcast(rows) if size <= MAX_BROADCAST_ROWS else rows
+
+
+def without_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An anti-join that stays parallel when one key dominates either side.
+
+    The other side is reduced to its distinct keys. Those are staged, because Spark can split a
+    skewed join only where neither side comes straight out of an aggregation on the join key.
+    """
+    return rows.join(stage(others.select(*keys).distinct()), list(keys), "left_anti")
 
 
 def matching_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows that share their keys with a row of the batch, which is read twice.
 
     The batch's range of the first key is pushed down, so that Parquet skips files outside it.
-    Its keys are broadcast if it is small enough; beyond that this is an ordinary shuffled join.
     """
     size, low, high = batch.agg(F.count("*"), F.min(keys[0]), F.max(keys[0])).first()
-    wanted = batch.select(*keys).distinct()
-    if size <= MAX_BROADCAST_KEYS:
-        wanted = F.broadcast(wanted)
+    wanted = broadcast_if_small(batch.select(*keys).distinct(), size)
     return stored.where(F.col(keys[0]).between(low, high)).join(wanted, list(keys), "left_semi")
 
 

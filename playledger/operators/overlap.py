@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playledger.operators.lookup import broadcast_if_small
 from playledger.operators.numbering import number_rows
 from playledger.sources.scratch import stage
 
@@ -37,14 +38,15 @@ def set_overlaps(
     incidence = stage(memberships.select(set_id, member).distinct())
     sizes = stage(incidence.groupBy(set_id).agg(F.count("*").alias("size")))
     eligible = sizes.where(F.col("size") >= min_shared)
-    numbered = number_rows(eligible, "index", [set_id], start=0)
+    set_count = eligible.count()
+    numbered = broadcast_if_small(number_rows(eligible, "index", [set_id], start=0), set_count)
 
     lists = (
         incidence.join(numbered, set_id)
         .groupBy(member, F.floor(F.col("index") / block_size).alias("block"))
         .agg(F.collect_list((F.col("index") % block_size).cast("int")).alias("offsets"))
     )
-    tiles = _tile_inputs(lists, member, several_blocks=eligible.count() > block_size)
+    tiles = _tile_inputs(lists, member, several_blocks=set_count > block_size)
     cells = (
         tiles.mapInArrow(_tile_counter(block_size), "row long, column long, shared long")
         .groupBy("row", "column")
@@ -65,14 +67,12 @@ def _tile_inputs(lists: DataFrame, member: str, several_blocks: bool) -> DataFra
     right = [F.col("block").alias("column_block"), F.col("offsets").alias("columns")]
     if not several_blocks:
         return lists.select(*left, *right)
-    # A tile is shared among at most this many tasks, which spreads a popular tile over the
-    # cluster and a member of many blocks over many tasks, yet keeps partial tiles few.
-    shards = int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         lists.select(member, *left)
         .join(lists.select(member, *right), member)
         .where(F.col("row_block") <= F.col("column_block"))
-        .repartition("row_block", "column_block", F.pmod(F.xxhash64(member), F.lit(shards)))
+        # This spreads both a popular tile and the many tiles of one member over the cluster.
+        .repartition("row_block", "column_block", member)
         .drop(member)
         .sortWithinPartitions("row_block", "column_block")
     )
@@ -84,7 +84,9 @@ def _tile_counter(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
     def runs_of_one_tile(batches):
         for batch in batches:
             blocks = np.column_stack([batch["row_block"], batch["column_block"]])
-            tiles, starts, lengths = np.unique(blocks, True, return_counts=True, axis=0)
+            tiles, starts, lengths = np.unique(
+                blocks, return_index=True, return_counts=True, axis=0
+            )
             for tile, start, length in zip(tiles.tolist(), starts, lengths):
                 yield tile, batch.slice(start, length)
 

@@ -19,6 +19,7 @@ from playledger.functions.draws import (
     keyed_draw,
 )
 from playledger.functions.times import shift_time
+from playledger.operators.lookup import broadcast_if_small
 from playledger.operators.ordered import ordered, total
 from playledger.sources.scratch import stage
 
@@ -83,14 +84,16 @@ def band_lookup(rows: DataFrame, value: str, bands: DataFrame) -> DataFrame:
     those it touches, which turns a range join into an equi-join and spreads out a wide band.
     """
     low, high, count = bands.agg(F.min("low"), F.max("high"), F.count("*")).first()
-    width = (high - low) // max(count, _MIN_LOOKUP_CELLS) + 1 if count else 1
+    cells = max(count, _MIN_LOOKUP_CELLS)
+    width = (high - low) // cells + 1 if count else 1
 
     def cell(column: str) -> Column:
         return F.call_function("div", F.col(column), F.lit(width))
 
     listed = bands.withColumn("_cell", F.explode(F.sequence(cell("low"), cell("high"))))
     inside = (cell(value) == F.col("_cell")) & F.col(value).between(F.col("low"), F.col("high"))
-    return rows.join(listed, inside, "left").drop("_cell", "low", "high")
+    found = rows.join(broadcast_if_small(listed, count + cells), inside, "left")
+    return found.drop("_cell", "low", "high")
 
 
 def bernoulli_sample(

@@ -10,7 +10,7 @@ from playledger.functions.bands import first_match
 from playledger.functions.columns import is_event
 from playledger.functions.draws import DEFAULT_SEED, draw_between
 from playledger.functions.times import round_to_second, shift_time
-from playledger.operators.lookup import ids_in_use
+from playledger.operators.lookup import ids_in_use, without_match
 from playledger.operators.numbering import continue_ids, number_rows
 from playledger.operators.rows import stack
 from playledger.operators.sampling import bernoulli_sample
@@ -71,6 +71,7 @@ def delivery_outcomes(
     valid = screened.where(F.col("reason").isNull())
     stored = ids_in_use(events, valid, "event_id").withColumn("is_stored", F.lit(True))
     firsts = valid.groupBy("event_id").agg(F.min("feed_id").alias("first_feed_id"))
+    # Staged so that Spark can split the join below on an id that is delivered over and over.
     ids = stage(firsts.join(stored, "event_id", "left"))
     outcome = first_match(
         [
@@ -192,11 +193,9 @@ def derive_events(
 
 def missing_completions(events: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """A completion for each start that got far enough, in plays for which none was logged."""
-    parents = (
-        title_events(events, PLAY_START)
-        .where(F.col("percent_watched") >= COMPLETION_PERCENT)
-        .join(title_events(events, PLAY_COMPLETE), ["session_id", "content_id"], "left_anti")
-    )
+    starts = title_events(events, PLAY_START).where(F.col("percent_watched") >= COMPLETION_PERCENT)
+    completions = title_events(events, PLAY_COMPLETE)
+    parents = without_match(starts, completions, ["session_id", "content_id"])
     payload = ("content_id", "watch_time_seconds", "percent_watched")
     return derive_events(
         parents, events, PLAY_COMPLETE, COMPLETION_DELAY, "complete", payload, seed

@@ -75,12 +75,10 @@ class Table:
         kept = {name: at for name, at in self.parts().items() if name not in replacing}
         self.publish(schema, kept | written)
 
-    def append(self, rows: DataFrame, part: str | None = None) -> str:
-        """Add rows as a new part and return its name. A named part is only ever added once."""
-        part = part or uuid4().hex
+    def append(self, rows: DataFrame, part: str | None = None) -> None:
+        """Add rows as a new part. A part that is given a name is only ever added once."""
         if part not in self.parts():
-            self.put(rows, part)
-        return part
+            self.put(rows, part or uuid4().hex)
 
     def draft(
         self, rows: DataFrame, part: str = "base", split_by: str | None = None

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from playledger.functions.columns import ColumnOrName, as_column, is_event
 from playledger.functions.draws import DEFAULT_SEED, draw_between
 from playledger.functions.times import round_to_second, shift_time, wall_clock
+from playledger.operators.lookup import without_match
 from playledger.operators.numbering import continue_ids, high_water_mark, number_rows
 from playledger.operators.rows import last_per_key, stack, update_from
 from playledger.operators.sampling import bernoulli_sample
@@ -91,8 +92,7 @@ def apply_upgrades(users: DataFrame, upgraded: DataFrame) -> DataFrame:
 
 def upgrades_without_history(events: DataFrame, history: DataFrame) -> DataFrame:
     """The upgrade events of users who have no history row at all."""
-    upgrades = events.where(is_event(SUBSCRIPTION_UPGRADE))
-    return upgrades.join(history.select("user_id").distinct(), "user_id", "left_anti")
+    return without_match(events.where(is_event(SUBSCRIPTION_UPGRADE)), history, ["user_id"])
 
 
 def recovered_history(upgrades: DataFrame, history: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def test_a_batch_is_broadcast_only_if_it_is_small(
     spark, settings, monkeypatch, most_keys, is_broadcast
 ):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(lookup, "MAX_BROADCAST_KEYS", most_keys)
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", most_keys)
     stored, batch = spark.range(0, 100, 2), spark.range(95, 105, 3)
     matched = lookup.matching_rows(stored, batch, ["id"])
     assert tuples(matched) == tuples(lookup.ids_in_use(stored, batch, "id")) == [(98,)]

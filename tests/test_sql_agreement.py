@@ -1,38 +1,51 @@
 """Every query returns what its DuckDB statement says, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from playledger.cli import public_functions
+from playledger.operators.skew import MIN_PIECE_ROWS_SETTING
 from tests.support import assert_same, duck, physical_plan
 
 PACKAGES = ("quality", "sampling", "subscriptions", "engagement", "journeys", "plans", "streaming")
 
-every_stated_query = pytest.mark.parametrize(
-    ("query", "sql"),
-    [
-        pytest.param(query, sql, id=name)
-        for package in PACKAGES
-        for name, query in public_functions(f"{package}.queries").items()
-        if (sql := getattr(import_module(f"playledger.{package}.duckdb_sql"), name.upper(), None))
-    ],
-)
-
-
-@every_stated_query
-def test_on_sample_tables(spark, sample_dir, query, sql):
-    result = query(spark, sample_dir)
-    assert_same(result, duck(sample_dir, sql))
-    for slow_path in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert slow_path not in physical_plan(result)
+STATED_QUERIES = {
+    name: (query, sql)
+    for package in PACKAGES
+    for name, query in public_functions(f"{package}.queries").items()
+    if (sql := getattr(import_module(f"playledger.{package}.duckdb_sql"), name.upper(), None))
+}
 
 
-@every_stated_query
-def test_on_awkward_tables_with_large_groups_cut(spark, awkward_dir, tiny_pieces, query, sql):
-    assert_same(query(spark, awkward_dir), duck(awkward_dir, sql))
+def compare(name, session, data_dir):
+    query, sql = STATED_QUERIES[name]
+    result = query(session, data_dir)
+    assert_same(result, duck(data_dir, sql))
+    for slow_path in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert slow_path not in physical_plan(result)
 
 
-@every_stated_query
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_same(query(spark, empty_dir), duck(empty_dir, sql))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+    """The selected comparisons, run a few at a time because planning leaves most cores idle."""
+    # On the awkward tables even small groups count as oversized, so that the code for them runs.
+    cutting = spark.newSession()
+    cutting.conf.set(MIN_PIECE_ROWS_SETTING, "1")
+    inputs = {
+        "sample": (spark, sample_dir),
+        "awkward": (cutting, awkward_dir),
+        "empty": (spark, empty_dir),
+    }
+    items = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in items]
+    pool = ThreadPoolExecutor(4)
+    yield {(name, tables): pool.submit(compare, name, *inputs[tables]) for name, tables in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATED_QUERIES)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_a_query_agrees_with_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
