@@ -64,7 +64,7 @@ def monetization_metrics(events: DataFrame, plays: DataFrame, timeline: PlanTime
     ]
     planned = timeline.attach(
         stack(frame.toDF(*columns) for frame in moments),
-        made_from=events.where(is_event(AD_START, PLAY_START)),
+        like=events.where(is_event(AD_START, PLAY_START)),
     )
     ads = F.count_if("is_ad")
     free_users = (

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from playledger.functions.bands import first_match
 from playledger.functions.columns import is_event, sum_or_zero
 from playledger.functions.progress import percent_watched, watch_seconds
+from playledger.operators.as_of import Moment
 from playledger.operators.ordered import ordered, smallest
 from playledger.operators.summaries import count_by_segment
 from playledger.subscriptions.timeline import PlanTimeline
@@ -75,8 +76,9 @@ def play_totals() -> list[Column]:
 
 def with_plan(plays: DataFrame, events: DataFrame, timeline: PlanTimeline) -> DataFrame:
     """Add the `plan` that the user was on when the play began. `events` is the plays' source."""
-    starts = title_events(events, PLAY_START)
-    return timeline.attach(plays, "play_time", "start_id", made_from=starts).drop("plan_change_id")
+    began = Moment("play_time", "start_id")
+    starts = title_events(events, PLAY_START).select("user_id", "event_time", "event_id")
+    return timeline.attach(plays, began, like=starts.toDF("user_id", *began)).drop("plan_change_id")
 
 
 def with_device(rows: DataFrame, sessions: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from playledger.engagement.plays import with_device
 from playledger.functions.times import day_of, midnight
 from playledger.models.logistic import ProbabilityModel
 from playledger.models.user_outcomes import ACTIVITY_FEATURES, HORIZON_DAYS, user_snapshot
+from playledger.operators.as_of import Moment
 from playledger.session import side_by_side
 from playledger.sources.scratch import stage
 from playledger.subscriptions.timeline import PlanTimeline
@@ -108,9 +109,9 @@ def _free_viewers(
         .where(F.col("ad_load").isNotNull())
     )
     at_cutoff = timeline.users.select("user_id", midnight(F.lit(cutoff)).alias("cutoff"))
-    still_free = timeline.attach(at_cutoff, "cutoff", "user_id").where(F.col("plan") == FREE)
+    plans = timeline.attach(at_cutoff, Moment("cutoff", "user_id"))
     return (
-        viewing.join(still_free, "user_id", "left_semi")
+        viewing.join(plans.where(F.col("plan") == FREE), "user_id", "left_semi")
         .join(user_snapshot(events, timeline.users, cutoff), "user_id")
         .withColumn("retained", ~F.col("churned"))
     )

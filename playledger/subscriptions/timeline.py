@@ -11,19 +11,23 @@ can therefore stand in as a change from Free to Premium.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.columns import is_event
+from playledger.operators.as_of import Moment, as_of_join
 from playledger.operators.ordered import nearest, ordered
 from playledger.operators.rows import stack
+from playledger.sources.scratch import stage
 from playledger.vocabulary import FREE, PREMIUM, SUBSCRIPTION_UPGRADE
 
 # Where an opening plan can be read from, best source first.
 _HISTORY, _LOG, _ACCOUNT = 1, 2, 3
 
-_POSITION = ("_at", "_is_row", "_id")
+_EVENT = Moment("event_time", "event_id")
+_CHANGE = Moment("change_time", "plan_change_id")
 
 
 @dataclass(frozen=True)
@@ -54,6 +58,7 @@ class PlanTimeline:
             )
         )
 
+    @cached_property
     def entries(self) -> DataFrame:
         """`plan` holds from `change_time` on. A user's opening plan has a null time."""
 
@@ -65,51 +70,28 @@ class PlanTimeline:
         unrecorded = F.when(upgraded.isNull(), F.array(opening)).otherwise(
             F.array(opening, entry(upgraded, F.lit(PREMIUM)))
         )
-        return stack([self._recorded(), self.openings().select("user_id", F.inline(unrecorded))])
+        recorded = self.history.select("user_id", F.col("to_plan").alias("plan"), *_CHANGE)
+        return stage(stack([recorded, self.openings().select("user_id", F.inline(unrecorded))]))
 
     def attach(
-        self,
-        rows: DataFrame,
-        time: str = "event_time",
-        row_id: str = "event_id",
-        made_from: DataFrame | None = None,
+        self, rows: DataFrame, at: Moment = _EVENT, like: DataFrame | None = None
     ) -> DataFrame:
-        """Add the `plan` of each row's user at `time`, and the `plan_change_id` that set it.
+        """Add the `plan` of each row's user at its time, and the `plan_change_id` that set it.
 
-        This as-of join sorts rows and changes together, so it is linear even for a user with many
-        of both. If `rows` is costly to compute, name the events it is `made_from`; those are then
-        scanned in its place to find the busiest users.
+        If `rows` is costly to compute, pass a plain scan with similar users and times as `like`.
         """
-
-        def placed(frame: DataFrame, at: str, is_row: bool, tiebreak: str) -> DataFrame:
-            """Within one second, changes sort ahead of the rows that they apply to."""
-            position = (F.col(at), F.lit(is_row), F.col(tiebreak))
-            return frame.withColumns(dict(zip(_POSITION, position)))
-
-        probes = placed(rows, time, True, row_id)
-        entries = placed(self.entries(), "change_time", False, "plan_change_id")
-        scans = [
-            probes if made_from is None else placed(made_from, "event_time", True, "event_id"),
-            placed(self.history, "change_time", False, "plan_change_id"),
-        ]
-        entry = F.when(~F.col("_is_row"), F.struct("plan", "plan_change_id"))
-        return (
-            ordered(stack([probes, entries]), ["user_id"], _POSITION, like=stack(scans))
-            .earlier(_in_force=nearest(entry))
-            .rows.where("_is_row")
-            .select(*rows.columns, "_in_force.*")
-        )
+        return as_of_join(rows, at, self.entries, _CHANGE, "user_id", like)
 
     def intervals(self) -> DataFrame:
         """The longest stretches that each known user spent on one plan, from signup onwards.
 
         `valid_from` is included and `valid_to` excluded; the last stretch has no end.
         """
-        entries = self.entries().join(self.users.select("user_id", "signup_datetime"), "user_id")
+        entries = self.entries.join(self.users.select("user_id", "signup_datetime"), "user_id")
         entries = entries.withColumn("valid_from", F.greatest("change_time", "signup_datetime"))
         lasted = F.col("replaced_at").isNull() | (F.col("replaced_at") > F.col("valid_from"))
         return (
-            ordered(entries, ["user_id"], ["change_time", "plan_change_id"], like=self.history)
+            ordered(entries, ["user_id"], _CHANGE, like=self.history)
             .later(replaced_at=nearest("valid_from"))
             .where(lasted)
             .earlier(previous_plan=nearest("plan"))
@@ -117,8 +99,3 @@ class PlanTimeline:
             .later(valid_to=nearest("valid_from"))
             .rows.select("user_id", "plan", "valid_from", "valid_to")
         )
-
-    def _recorded(self) -> DataFrame:
-        return self.history.select(
-            "user_id", "change_time", "plan_change_id", F.col("to_plan").alias("plan")
-        )

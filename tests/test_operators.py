@@ -5,7 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from playledger.operators import lookup
+from playledger.operators import as_of, lookup
 from playledger.operators.components import connected_components
 from playledger.operators.overlap import set_overlaps
 from playledger.operators.rows import first_per_key, last_per_key, stack, top_n, update_from
@@ -54,6 +54,31 @@ def test_a_batch_is_broadcast_only_if_it_is_small(
     assert tuples(lookup.unseen_rows(stored, batch, ["id"])) == [(95,), (101,), (104,)]
 
 
+@pytest.mark.parametrize("versions_to_try", [0, 1_000], ids=["sorted", "broadcast"])
+def test_both_ways_of_the_as_of_join(spark, tiny_pieces, monkeypatch, versions_to_try):
+    monkeypatch.setattr(as_of, "MAX_VERSIONS_TO_TRY", versions_to_try)
+    random = Random(5)
+
+    def moments(count):
+        keys = [0, 0, 0, *range(9)]
+        return [(random.choice(keys), random.randrange(30), number) for number in range(count)]
+
+    rows, versions = moments(300), [*moments(25), (0, None, -1), (8, None, -2)]
+
+    def in_force(key, time):
+        begun = [(t or 0, n) for k, t, n in versions if k == key and (t is None or t <= time)]
+        return max(begun)[1] if begun else None
+
+    joined = as_of.as_of_join(
+        inline_table(spark, rows, "key long, time long, id long"),
+        as_of.Moment("time", "id"),
+        inline_table(spark, versions, "key long, since long, version long"),
+        as_of.Moment("since", "version"),
+        "key",
+    )
+    assert tuples(joined) == sorted((*row, in_force(*row[:2])) for row in rows)
+
+
 def test_a_calendar_gains_its_quiet_periods(spark):
     counts = [(date(2025, 3, 3), 4), (date(2025, 3, 24), 1)]
     weeks = inline_table(spark, counts, "week date, n long")
