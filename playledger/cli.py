@@ -50,7 +50,8 @@ def build_parser() -> argparse.ArgumentParser:
             command = commands.add_parser(name, help=about.splitlines()[0], description=about)
             for parameter in list(inspect.signature(function).parameters.values())[1:]:
                 _add_parameter(command, parameter)
-            command.add_argument("--output", help="write the result to this new Parquet folder")
+            command.add_argument("--output", help="write the result to this new folder")
+            command.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
             command.add_argument("--show", type=int, default=50, help="rows to print otherwise")
             command.set_defaults(function=function)
     return parser
@@ -58,12 +59,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
-    function, output, show = (arguments.pop(name) for name in ("function", "output", "show"))
+    function = arguments.pop("function")
+    output, output_format, show = map(arguments.pop, ("output", "format", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("playledger").setLevel(logging.INFO)
     result = function(build_session(), **arguments)
     if output:
-        result.write.parquet(output)
+        result.write.save(output, output_format, header=True)
     else:
         result.show(show, truncate=False)
 

@@ -6,13 +6,13 @@ estimate whatever order the rows arrive in, and they can be intersected.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.engagement.activity import each_grain
 from playledger.engagement.plays import title_events, with_device, with_genre
 from playledger.functions.times import day_of
-from playledger.operators.summaries import segments
+from playledger.operators.summaries import merge_group, segments, value_distribution
 from playledger.sources.scratch import stage
 from playledger.vocabulary import EVERY, PLAY_START, UNKNOWN
 
@@ -20,20 +20,17 @@ from playledger.vocabulary import EVERY, PLAY_START, UNKNOWN
 # has a standard error of 0.8 percent.
 _LOG_SKETCH_SIZE = 14
 
-# A percentile is off by at most 1/10,000 of the rows.
-_PERCENTILE_ACCURACY = 10_000
-
 
 def daily_user_sketches(events: DataFrame, sessions: DataFrame) -> DataFrame:
     """Per day and device: the number of `events`, and a sketch of their `users`."""
     visits = events.groupBy("session_id", "user_id", day_of("event_time").alias("day")).count()
     return (
         with_device(visits, sessions)
-        .groupBy("day", F.coalesce("device_type", F.lit(UNKNOWN)).alias("device_type"))
-        .agg(
-            F.sum("count").alias("events"),
-            F.theta_sketch_agg("user_id", _LOG_SKETCH_SIZE).alias("users"),
-        )
+        .fillna(UNKNOWN, "device_type")
+        .groupBy("day", "device_type", merge_group())
+        .agg(F.sum("count").alias("events"), _sketch_users())
+        .groupBy("day", "device_type")
+        .agg(F.sum("events").alias("events"), _merge_users())
     )
 
 
@@ -46,9 +43,7 @@ def estimate_active_users(sketches: DataFrame) -> DataFrame:
         .groupBy("grain", "period_start", "device_type")
         .agg(
             F.sum("events").alias("events"),
-            F.theta_sketch_estimate(F.theta_union_agg("users", _LOG_SKETCH_SIZE)).alias(
-                "estimated_users"
-            ),
+            F.theta_sketch_estimate(_merge_users()).alias("estimated_users"),
         )
     )
 
@@ -56,19 +51,23 @@ def estimate_active_users(sketches: DataFrame) -> DataFrame:
 def watch_time_quantiles(
     plays: DataFrame, films: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Percentiles of the watch time per play, overall and by genre."""
-    timed = with_genre(plays.where(F.col("watch_seconds").isNotNull()), films)
-    fractions = [percentile / 100 for percentile in percentiles]
-    values = F.percentile_approx("watch_seconds", fractions, _PERCENTILE_ACCURACY)
+    """Percentiles of the watch time per play, overall and by genre.
+
+    The summary here is a histogram. Watch times are whole seconds and take few distinct values,
+    so it is no larger than a quantile sketch and has no error.
+    """
+    timed = with_genre(plays, films).select(segments({"genre": "genre"}), "watch_seconds")
+    columns = {str(percentile): percentile for percentile in percentiles}
     return (
-        timed.select(segments({"genre": "genre"}), "watch_seconds")
-        .groupBy("dimension", "segment")
-        .agg(
-            F.count("*").alias("plays"),
-            F.map_from_arrays(F.lit(list(percentiles)), values).alias("values"),
+        value_distribution(timed, ["dimension", "segment"], "watch_seconds", columns)
+        .unpivot(["dimension", "segment", "count"], list(columns), "percentile", "watch_seconds")
+        .select(
+            "dimension",
+            "segment",
+            F.col("percentile").cast("int"),
+            F.col("count").alias("plays"),
+            "watch_seconds",
         )
-        .select("*", F.explode("values").alias("percentile", "watch_seconds"))
-        .select("dimension", "segment", "percentile", "plays", "watch_seconds")
     )
 
 
@@ -80,8 +79,10 @@ def genre_audience_overlap(events: DataFrame, films: DataFrame) -> DataFrame:
     audiences = stage(
         title_events(events, PLAY_START)
         .join(films, "content_id")
+        .groupBy("genre", merge_group())
+        .agg(_sketch_users())
         .groupBy("genre")
-        .agg(F.theta_sketch_agg("user_id", _LOG_SKETCH_SIZE).alias("users"))
+        .agg(_merge_users())
         .withColumn("place", F.row_number().over(Window.orderBy("genre")))
     )
     first = audiences.toDF("genre_a", "users_a", "place")
@@ -98,3 +99,11 @@ def genre_audience_overlap(events: DataFrame, films: DataFrame) -> DataFrame:
         either.alias("estimated_either"),
         F.least(both, either).alias("estimated_both"),
     )
+
+
+def _sketch_users() -> Column:
+    return F.theta_sketch_agg("user_id", _LOG_SKETCH_SIZE).alias("users")
+
+
+def _merge_users() -> Column:
+    return F.theta_union_agg("users", _LOG_SKETCH_SIZE).alias("users")

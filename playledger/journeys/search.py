@@ -9,6 +9,7 @@ from playledger.functions.columns import is_event
 from playledger.functions.text import search_term
 from playledger.functions.times import seconds_between
 from playledger.operators.ordered import ordered, smallest
+from playledger.operators.summaries import merge_group
 from playledger.vocabulary import CONTENT_VIEW, PLAY_START, SEARCH
 
 # The most seconds after a search at which a view, or a play, is still put down to it.
@@ -50,11 +51,17 @@ def frequent_searches(events: DataFrame, share: float = 0.005, error: float = 0.
         raise ValueError("error must lie between 0 and share")
     terms = events.where(is_event(SEARCH)).select(search_term("search_query").alias("term"))
     # A sketch of m counters is off by at most 3.5 / m of its input.
-    counters = math.ceil(3.5 / error)
-    sketch = F.call_function("approx_top_k", F.col("term"), F.lit(counters), F.lit(counters))
+    counters = F.lit(math.ceil(3.5 / error))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("term"), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), counters)
     return (
         terms.where(F.col("term") != "")
-        .agg(sketch.alias("frequent"), F.count("*").alias("total_searches"))
-        .select(F.inline("frequent").alias("term", "estimated_searches"), "total_searches")
+        .groupBy(merge_group())
+        .agg(sketch.alias("sketch"), F.count("*").alias("searches"))
+        # Without a key, an empty partition would yield an empty sketch, which Spark cannot combine.
+        .groupBy(F.lit(True))
+        .agg(merged.alias("sketch"), F.sum("searches").alias("total_searches"))
+        .select(F.inline(frequent).alias("term", "estimated_searches"), "total_searches")
         .where(F.col("estimated_searches") >= F.col("total_searches") * (share - error))
     )

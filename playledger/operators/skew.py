@@ -25,7 +25,7 @@ MIN_PIECE_ROWS_SETTING = "spark.playledger.minPieceRows"
 _MIN_PIECE_ROWS = 75_000
 
 _PIECES_PER_PARTITION = 4
-_MAX_PIECES = 16_384
+_MAX_PIECES = 65_536
 _SAMPLES_PER_PIECE = 16
 
 

@@ -13,6 +13,8 @@ from playledger.vocabulary import UNKNOWN
 
 OVERALL = "all"
 
+TASKS_PER_MERGE = 256
+
 
 def grand_total(column: ColumnOrName, *within: str) -> Column:
     """The sum over all rows, or over the row's group. For summaries, not for fact tables."""
@@ -40,6 +42,15 @@ def add_up(keys: Sequence[str], *frames: DataFrame) -> DataFrame:
     return rows.groupBy(*keys).agg(*(sum_or_zero(name).alias(name) for name in measures))
 
 
+def merge_group() -> Column:
+    """An extra grouping key that makes an aggregate of sketches merge in two levels.
+
+    Every task builds a sketch per key, and one reducer would have to merge them all. Grouped by
+    this as well, a reducer merges those of a few hundred tasks, and a second aggregate the rest.
+    """
+    return F.floor(F.spark_partition_id() / TASKS_PER_MERGE)
+
+
 def segments(dimensions: Mapping[str, str]) -> Column:
     """Repeat a row as `dimension` and `segment`: once overall, and once for each dimension.
 

@@ -10,13 +10,15 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# These only affect speed. Results are the same in any session, whatever its time zone.
+# Results are the same in any session, whatever its settings and time zone.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keeps a year of per-day, per-device sketches in memory before falling back to a sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Lets Spark discard the checkpoints it wrote once nothing uses them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams and iterative jobs repeat more than the default 100 pieces of generated code.
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording a Python call site for every expression makes plans several times slower to build.

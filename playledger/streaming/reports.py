@@ -52,15 +52,15 @@ class HourlyEngagement(LiveReport):
         return stream.select("session_id", "user_id", "event_type", hour)
 
     def condense(self, batch: DataFrame) -> DataFrame:
+        visits = batch.groupBy("session_id", "user_id", "hour_start").agg(
+            F.count("*").alias("events"),
+            *(F.count_if(is_event(kind)).alias(name) for name, kind in self._COUNTED.items()),
+        )
         return (
-            with_device(batch, matching_rows(self._sessions, batch, ["session_id"]))
+            with_device(visits, matching_rows(self._sessions, batch, ["session_id"]))
             .fillna(UNKNOWN, "device_type")
-            .groupBy(*self.keys, "user_id")
-            .agg(
-                F.count("*").alias("events"),
-                *(F.count_if(is_event(kind)).alias(name) for name, kind in self._COUNTED.items()),
-            )
             .withColumn("day", day_of("hour_start"))
+            .drop("session_id")
         )
 
     def restate(self, condensed: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from playledger.engagement.queries import (
 from playledger.functions.duckdb_sql import SEARCH_TERM
 from playledger.journeys.queries import approx_frequent_searches
 from playledger.journeys.search import frequent_searches
+from playledger.operators import summaries
 from playledger.sources.schemas import CONTENT, SESSIONS
 from tests.support import duck, film, frame, tuples
 
@@ -24,6 +25,13 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(autouse=True)
+def several_merge_groups(monkeypatch, settings):
+    """Sketches are merged as on a cluster: in groups, and past partitions that are empty."""
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(summaries, "TASKS_PER_MERGE", 2)
+
+
 def test_active_users(spark, data_dir):
     exact = """
         WITH by_device AS (
