@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.times import day_of
-from playledger.operators.lookup import ids_in_use
+from playledger.operators.lookup import broadcast_if_small, ids_in_use
 from playledger.operators.rows import first_per_key, stack
+from playledger.sources.readers import locate
+from playledger.sources.schemas import EVENTS
 from playledger.sources.scratch import stage
 from playledger.sources.tables import Table
 
@@ -17,52 +19,59 @@ _NEEDED = ["event_id", "user_id", "session_id", "event_time", "event_type"]
 
 
 class DailyActivity:
-    """The daily table under `location`, and the events it has taken in beyond the stored log."""
+    """The daily `table` under `location`.
+
+    It remembers the log as it was built from, and the events taken in since. So it does not
+    matter whether a feed has also been appended to the warehouse in the meantime.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.table = Table(spark, f"{location}/daily")
+        self._log = Table(spark, f"{location}/stored_events")
         self._added = Table(spark, f"{location}/added_events")
 
-    def build(self, events: DataFrame) -> None:
-        """Write every day from the stored log."""
-        self._added.create(events.select(*_NEEDED).schema)
-        self.table.replace(self._count(events, self._added.read()), split_by="part")
+    def build(self, data_dir: str) -> None:
+        """Write every day from the log of a data folder or warehouse."""
+        self._log.publish(EVENTS.schema, locate(self._log.spark, data_dir, EVENTS))
+        stored = self._log.read().select(*_NEEDED)
+        self._added.create(stored.schema)
+        self.table.replace(_count(stored, self._added.read()), split_by="part")
 
-    def refresh(self, events: DataFrame, event_feed: DataFrame) -> None:
+    def refresh(self, event_feed: DataFrame) -> None:
         """Take in the feed's new events and restate the days they fall on.
 
-        `events` is the log that the table was built from. New events are recorded first. The days
-        to restate are then those whose recorded events the table does not count yet, so a refresh
-        also finishes whatever a stopped one left undone.
+        New events are recorded first. The days to restate are then those whose recorded events
+        the table does not count yet, so a refresh also finishes what a stopped one left undone.
         """
-        complete = event_feed.select("feed_id", *_NEEDED).dropna()
-        known = stack(ids_in_use(log, complete, "event_id") for log in (events, self._added.read()))
-        firsts = first_per_key(complete, ["event_id"], ["feed_id"])
-        new = firsts.join(known, "event_id", "left_anti")
-        self._added.append(new.select(*_NEEDED))
-
+        self._record_new(event_feed)
         added = self._added.read()
         recorded = added.groupBy(day_of("event_time").alias("day")).count()
         counted = self.table.read().groupBy("day").agg(F.sum("added_events").alias("count"))
-        # One row per date at most, so the calendar bounds this broadcast.
-        stale = F.broadcast(stage(recorded.join(counted, ["day", "count"], "left_anti")))
+        stale = broadcast_if_small(stage(recorded.join(counted, ["day", "count"], "left_anti")))
 
         def on_stale_days(rows: DataFrame) -> DataFrame:
             return rows.withColumn("day", day_of("event_time")).join(stale, "day", "left_semi")
 
-        self.table.replace_parts(self._count(on_stale_days(events), on_stale_days(added)), "part")
-
-    @staticmethod
-    def _count(stored: DataFrame, added: DataFrame) -> DataFrame:
-        return (
-            stack([stored, added.withColumn("is_added", F.lit(True))])
-            .groupBy(day_of("event_time").alias("day"), "event_type")
-            .agg(
-                F.count("*").alias("events"),
-                F.count_distinct("user_id").alias("users"),
-                F.count_distinct("session_id").alias("sessions"),
-                F.count("is_added").alias("added_events"),
-            )
-            .withColumn("part", F.col("day"))
-            .repartition("part")
+        restated = _count(on_stale_days(self._log.read()), on_stale_days(added))
+        self.table.replace_parts(restated, split_by="part")
+
+    def _record_new(self, event_feed: DataFrame) -> None:
+        complete = event_feed.select("feed_id", *_NEEDED).dropna()
+        known = ids_in_use(stack([self._log.read(), self._added.read()]), complete, "event_id")
+        firsts = first_per_key(complete, ["event_id"], ["feed_id"])
+        self._added.append(firsts.join(known, "event_id", "left_anti").select(*_NEEDED))
+
+
+def _count(stored: DataFrame, added: DataFrame) -> DataFrame:
+    return (
+        stack([stored, added.withColumn("is_added", F.lit(True))])
+        .groupBy(day_of("event_time").alias("day"), "event_type")
+        .agg(
+            F.count("*").alias("events"),
+            F.count_distinct("user_id").alias("users"),
+            F.count_distinct("session_id").alias("sessions"),
+            F.count("is_added").alias("added_events"),
         )
+        .withColumn("part", F.col("day"))
+        .repartition("part")
+    )

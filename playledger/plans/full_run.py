@@ -1,5 +1,6 @@
 """The whole build, from raw feeds to a warehouse that keeps all its constraints."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,21 +8,22 @@ from pyspark.sql import functions as F
 
 from playledger.operators.summaries import add_up
 from playledger.plans.loading import load_feed
-from playledger.plans.stages import run_stages
+from playledger.plans.stages import open_run, run_stages
 from playledger.plans.upgrades import backfill_plan_history
 from playledger.quality.constraints import integrity_report, require_clean
 from playledger.sources.readers import read_checked
-from playledger.sources.schemas import FEEDS, PLAN_HISTORY, TABLES, USERS
+from playledger.sources.schemas import FEEDS, PLAN_HISTORY, TABLES, USERS, FeedSpec
 from playledger.sources.warehouse import Warehouse
 from playledger.subscriptions.lifecycle import apply_upgrades
 
 
-def build_warehouse(warehouse: Warehouse, data_dir: str, run: str = "build") -> DataFrame:
+def build_warehouse(warehouse: Warehouse, data_dir: str) -> DataFrame:
     """Load the four feeds into empty tables, derive the plan history and check the result.
 
-    Returns, per table, what became of its deliveries. Called again with the same `run`, the build
-    resumes at the first unfinished stage; a new name builds from the start.
+    A build that was stopped resumes at its first unfinished stage. After one that finished, the
+    warehouse is built from the start. Returns, per table, what became of its deliveries.
     """
+    run = open_run(warehouse, "build", last_stage="verify")
     feeds = {feed: read_checked(warehouse.spark, data_dir, feed) for feed in FEEDS}
 
     def upgrade_users() -> None:
@@ -39,7 +41,10 @@ def build_warehouse(warehouse: Warehouse, data_dir: str, run: str = "build") ->
         "verify": verify,
     }
     run_stages(warehouse, run, stages)
+    return _account_for(feeds, warehouse, run)
 
+
+def _account_for(feeds: Mapping[FeedSpec, DataFrame], warehouse: Warehouse, run: str) -> DataFrame:
     def count(rows: DataFrame, table: str, *names: str) -> DataFrame:
         return rows.agg(F.lit(table).alias("table_name"), *(F.count("*").alias(n) for n in names))
 

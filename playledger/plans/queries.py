@@ -14,7 +14,7 @@ from playledger.plans.access_paths import AccessPathStore
 from playledger.plans.daily_activity import DailyActivity
 from playledger.plans.dashboard import DAILY_TABLE, refresh_dashboard
 from playledger.plans.full_run import build_warehouse
-from playledger.sources.readers import read_checked, read_table, read_tables
+from playledger.sources.readers import read_checked, read_tables
 from playledger.sources.schemas import (
     EVENT_FEED,
     EVENTS,
@@ -42,11 +42,11 @@ def warehouse_create_and_load(
 
 
 def warehouse_full_run(
-    spark: SparkSession, data_dir: str, location: str | None = None, run: str = "build"
+    spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Build a warehouse from the raw feeds, and account for every delivery."""
     warehouse = Warehouse(spark, location or scratch_folder(spark, "warehouse"))
-    return build_warehouse(warehouse, data_dir, run)
+    return build_warehouse(warehouse, data_dir)
 
 
 def film_catalog_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,11 +134,10 @@ def incremental_kpi_refresh(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """The daily activity table, built if need be and brought up to date with the event feed."""
-    events = read_table(spark, data_dir, EVENTS)
     activity = DailyActivity(spark, location or scratch_folder(spark, "daily-activity"))
     if not activity.table.exists():
-        activity.build(events)
-    activity.refresh(events, read_checked(spark, data_dir, EVENT_FEED))
+        activity.build(data_dir)
+    activity.refresh(read_checked(spark, data_dir, EVENT_FEED))
     return activity.table.read()
 
 

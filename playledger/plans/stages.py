@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping
+from itertools import count
 
 from playledger.sources.files import Folder
 from playledger.sources.warehouse import Warehouse
@@ -14,7 +15,7 @@ def run_stages(warehouse: Warehouse, run: str, stages: Mapping[str, Callable[[],
 
     A stop can fall between a stage and its marker, so each stage must be safe to repeat at once.
     """
-    finished = Folder(warehouse.spark, f"{warehouse.run_folder(run)}/finished")
+    finished = _markers(warehouse, run)
     for name, work in stages.items():
         if finished.has(name):
             logger.info("%s: %s was finished earlier", run, name)
@@ -22,3 +23,13 @@ def run_stages(warehouse: Warehouse, run: str, stages: Mapping[str, Callable[[],
         logger.info("%s: starting %s", run, name)
         work()
         finished.create_text(name, "")
+
+
+def open_run(warehouse: Warehouse, job: str, last_stage: str) -> str:
+    """The name of the job's run that stopped before its last stage, or else of a new one."""
+    runs = (f"{job}-{number}" for number in count(1))
+    return next(run for run in runs if not _markers(warehouse, run).has(last_stage))
+
+
+def _markers(warehouse: Warehouse, run: str) -> Folder:
+    return Folder(warehouse.spark, f"{warehouse.run_folder(run)}/finished")

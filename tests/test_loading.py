@@ -255,7 +255,7 @@ def test_missing_completions_are_appended_once(spark, warehouse):
     assert tuples(completions, "event_id", "content_id", "search_query") == [(10, 1, None)]
 
 
-def test_a_build_resumes_after_each_stop(spark, awkward_dir, tmp_path, monkeypatch):
+def test_a_build_resumes_after_each_stop(spark, awkward_dir, empty_dir, tmp_path, monkeypatch):
     warehouse = Warehouse(spark, str(tmp_path))
     for publishes_until_stop in (3, 8, 4, 4):
         with monkeypatch.context() as patch, pytest.raises(Stop):
@@ -272,6 +272,10 @@ def test_a_build_resumes_after_each_stop(spark, awkward_dir, tmp_path, monkeypat
     for start, end, seconds in tuples(warehouse.read(SESSIONS), *times):
         assert start.microsecond == 0 and (end - start).total_seconds() == seconds
 
+    # That build is finished, so the next one starts over.
+    full_run.build_warehouse(warehouse, empty_dir)
+    assert all(warehouse.read(spec).isEmpty() for spec in TABLES)
+
 
 def test_a_build_fails_if_its_tables_break_a_constraint(spark, empty_dir, tmp_path, monkeypatch):
     def plant_orphan(warehouse):

@@ -11,10 +11,21 @@ from playledger.plans import dashboard
 from playledger.plans.access_paths import ACCESS_PATHS, AccessPathStore
 from playledger.plans.daily_activity import DailyActivity
 from playledger.sources.readers import read_table
-from playledger.sources.schemas import EVENT_FEED
+from playledger.sources.schemas import EVENT_FEED, EVENTS
 from playledger.sources.tables import Table
+from playledger.sources.warehouse import Warehouse
 from playledger.subscriptions.duckdb_sql import SUBSCRIPTION_GROWTH
-from tests.support import Stop, assert_same, duck, event, frame, log, numbered, stop_at, tuples
+from tests.support import (
+    Stop,
+    assert_same,
+    duck,
+    event,
+    frame,
+    numbered,
+    stop_at,
+    tuples,
+    write_tables,
+)
 
 DAY = 86_400
 
@@ -41,7 +52,8 @@ def test_the_dashboard_feeds_change_together_or_not_at_all(
 
 
 def test_a_refresh_rewrites_only_the_days_that_gained_events(spark, tmp_path, monkeypatch):
-    events = log(spark, event("browse"), event("browse", DAY))
+    events = numbered([event("browse"), event("browse", DAY)])
+    warehouse = Warehouse.copy_of(spark, write_tables(tmp_path / "data", app_events=events), EVENTS)
     late = [
         event("browse", DAY, event_id=7),
         event("browse", 9 * DAY, event_id=8),
@@ -49,18 +61,19 @@ def test_a_refresh_rewrites_only_the_days_that_gained_events(spark, tmp_path, mo
     ]
     feed = frame(spark, EVENT_FEED, numbered(late, "feed_id"))
     activity = DailyActivity(spark, str(tmp_path))
-    activity.build(events)
+    activity.build(warehouse.location)
     built = activity.table.parts()
+    warehouse.table(EVENTS).append(feed.where("event_id = 7"))
 
     stop_at(monkeypatch, Table, "replace_parts", call=1)
     with pytest.raises(Stop):
-        activity.refresh(events, feed)
-    activity.refresh(events, feed)
+        activity.refresh(feed)
+    activity.refresh(feed)
     refreshed = activity.table.parts()
     rewritten = {day for day in refreshed if refreshed[day] != built.get(day)}
     assert rewritten == {"2025-03-04", "2025-03-12"}
 
-    activity.refresh(events, feed)
+    activity.refresh(feed)
     assert activity.table.parts() == refreshed
     counts = tuples(activity.table.read(), "day", "events", "users", "added_events")
     assert [row[1:] for row in counts] == [(1, 1, 0), (2, 1, 1), (1, 1, 1)]
