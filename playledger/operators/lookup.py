@@ -1,9 +1,12 @@
 """Joins between a large table and a smaller one that spare the large one a shuffle if they can."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from playledger.operators.numbering import high_water_mark
 from playledger.sources.scratch import stage
@@ -11,6 +14,8 @@ from playledger.sources.scratch import stage
 # For rows of a few numbers each, this is some 100 MB.
 MAX_BROADCAST_ROWS = 2_000_000
 
+_KEY_RANGES = 16
+
 
 def broadcast_if_small(rows: DataFrame, size: int | None = None) -> DataFrame:
     """Mark narrow rows for broadcast if there are few enough; otherwise their join shuffles.
@@ -32,13 +37,23 @@ def without_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Da
 
 
 def matching_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows that share their keys with a row of the batch, which is read twice.
+    """The stored rows that share their keys with a row of the batch, which is read repeatedly.
 
-    The batch's range of the first key is pushed down, so that Parquet skips files outside it.
+    The first key must be an integer or a date. The ranges that the batch covers of it are pushed
+    down, so that Parquet skips the stored rows between them.
     """
-    size, low, high = batch.agg(F.count("*"), F.min(keys[0]), F.max(keys[0])).first()
+    key = F.col(keys[0])
+    is_date = batch.schema[keys[0]].dataType == DateType()
+    place = (F.unix_date(key) if is_date else key).cast("double")
+    size, low, high = batch.agg(F.count("*"), F.min(place), F.max(place)).first()
+
+    # Several tight ranges, because one stray old key would stretch a single one over everything.
+    stretch = F.width_bucket(place, F.lit(low), F.lit(high), _KEY_RANGES)
+    ranges = batch.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+    covered = reduce(or_, (key.between(first, last) for _, first, last in ranges), F.lit(False))
+
     wanted = broadcast_if_small(batch.select(*keys).distinct(), size)
-    return stored.where(F.col(keys[0]).between(low, high)).join(wanted, list(keys), "left_semi")
+    return stored.where(covered).join(wanted, list(keys), "left_semi")
 
 
 def unseen_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

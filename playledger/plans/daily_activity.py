@@ -73,5 +73,5 @@ def _count(stored: DataFrame, added: DataFrame) -> DataFrame:
             F.count("is_added").alias("added_events"),
         )
         .withColumn("part", F.col("day"))
-        .repartition("part")
+        .repartition(stored.sparkSession.sparkContext.defaultParallelism, "part")
     )

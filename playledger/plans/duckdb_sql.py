@@ -114,7 +114,7 @@ EVENT_LOG_APPEND = f"""
                        WHEN event_id IN (SELECT event_id FROM app_events) THEN 'already_stored'
                   END AS refusal
         FROM (SELECT DISTINCT * FROM event_feed)),
-    judged AS (
+    outcomes AS (
         SELECT *, coalesce(refusal,
                            if(feed_id = min(feed_id) OVER (PARTITION BY event_id, refusal),
                               'appended', 'duplicate')) AS outcome
@@ -123,7 +123,7 @@ EVENT_LOG_APPEND = f"""
            if(outcome = 'appended', {nearest_second("event_time")}, NULL) AS event_time,
            if(outcome = 'appended', round(percent_watched, 2), NULL)::DECIMAL(5, 2)
                AS percent_watched
-    FROM judged"""
+    FROM outcomes"""
 
 WAREHOUSE_FULL_RUN = f"""
     WITH valid_content AS (FROM film_feed WHERE {_VALID_FILM}),

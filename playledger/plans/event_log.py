@@ -10,7 +10,7 @@ from playledger.functions.bands import first_match
 from playledger.functions.columns import is_event
 from playledger.functions.draws import DEFAULT_SEED, draw_between
 from playledger.functions.times import round_to_second, shift_time
-from playledger.operators.lookup import ids_in_use, without_match
+from playledger.operators.lookup import broadcast_if_small, ids_in_use, without_match
 from playledger.operators.numbering import continue_ids, number_rows
 from playledger.operators.rows import stack
 from playledger.operators.sampling import bernoulli_sample
@@ -70,9 +70,13 @@ def delivery_outcomes(
     screened = stage(screen(event_feed.distinct(), EVENTS, parents))
     valid = screened.where(F.col("reason").isNull())
     stored = ids_in_use(events, valid, "event_id").withColumn("is_stored", F.lit(True))
-    firsts = valid.groupBy("event_id").agg(F.min("feed_id").alias("first_feed_id"))
-    # Staged so that Spark can split the join below on an id that is delivered over and over.
-    ids = stage(firsts.join(stored, "event_id", "left"))
+    deliveries = valid.groupBy("event_id").agg(
+        F.min("feed_id").alias("first_feed_id"), (F.count("*") > 1).alias("is_repeated")
+    )
+    # Most ids are new and delivered once. Only the others need to be joined back to the feed.
+    contested = stage(
+        deliveries.join(stored, "event_id", "left").where(F.col("is_stored") | F.col("is_repeated"))
+    )
     outcome = first_match(
         [
             (F.col("reason").isNotNull(), F.col("reason")),
@@ -81,8 +85,8 @@ def delivery_outcomes(
         ],
         APPENDED,
     )
-    judged = screened.join(ids, "event_id", "left")
-    return judged.select(*screened.columns, outcome.alias("outcome"))
+    marked = screened.join(broadcast_if_small(contested), "event_id", "left")
+    return marked.select(*screened.columns, outcome.alias("outcome"))
 
 
 def append_deliveries(

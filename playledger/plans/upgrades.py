@@ -71,11 +71,11 @@ def repair_current_plans(warehouse: Warehouse) -> DataFrame:
     evidence = stage(
         lifecycle.latest_plan_evidence(warehouse.read(PLAN_HISTORY), warehouse.read(EVENTS))
     )
-    judged = before.join(evidence, "user_id", "left")
-    repaired = judged.withColumn("current_plan", F.coalesce("plan", "current_plan"))
+    with_evidence = before.join(evidence, "user_id", "left")
+    repaired = with_evidence.withColumn("current_plan", F.coalesce("plan", "current_plan"))
     warehouse.table(USERS).replace(repaired)
     return (
-        judged.withColumnRenamed("current_plan", "previous_plan")
+        with_evidence.withColumnRenamed("current_plan", "previous_plan")
         .join(warehouse.read(USERS).select("user_id", "current_plan"), "user_id")
         .select(
             "user_id",

@@ -174,7 +174,7 @@ EVENT_GRAMMAR_AUDIT = """
                ('ad_start', ['play_start'], true),
                ('play_complete', ['play_start'], true),
                ('subscription_upgrade', ['play_complete'], false)),
-    judged AS (
+    checked AS (
         SELECT *,
                EXISTS (FROM app_events p
                        WHERE p.session_id = e.session_id AND p.event_time <= e.event_time
@@ -190,7 +190,7 @@ EVENT_GRAMMAR_AUDIT = """
                             OR (same_title OR event_type = 'content_view') AND content_id IS NULL)
                AS without_payload,
            count(*) FILTER (firing > 1) AS double_fired
-    FROM judged GROUP BY event_type"""
+    FROM checked GROUP BY event_type"""
 
 FEED_LATENESS_REPORT = """
     WITH arrivals AS (

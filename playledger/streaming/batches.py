@@ -42,8 +42,8 @@ def write_batch(
     A replayed batch replaces its earlier attempt. It cannot simply be skipped, because a stateful
     query commits its state only when the batch is read to the end.
 
-    Every so often the small parts are passed through `compact` and merged, ordered by the column
-    that later batches look rows up by.
+    Rows are ordered by `cluster_by`, the column that later batches look them up by. Every so often
+    the small parts are passed through `compact` and merged.
     """
     part = f"{_BATCH_PREFIX}{batch}"
     small = [name for name in table.parts() if name.startswith(_BATCH_PREFIX) and name != part]
@@ -52,7 +52,7 @@ def write_batch(
         # The hash spreads a value that fills many rows over several tasks.
         merged = merged.orderBy(cluster_by, F.xxhash64(*merged.columns))
         table.put(merged, f"{_MERGED_PREFIX}{batch}", replacing=small)
-    table.put(rows, part)
+    table.put(rows.sortWithinPartitions(cluster_by), part)
     return part
 
 

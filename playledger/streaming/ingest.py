@@ -86,4 +86,6 @@ class PlanHistoryRecorder:
 
 
 def _append_unseen(table: Table, rows: DataFrame, key: str) -> None:
-    write_batch(table, unseen_rows(table.read(), stage(rows), [key]), uuid4().hex, key)
+    if table.parts():
+        rows = unseen_rows(table.read(), stage(rows), [key])
+    write_batch(table, rows, uuid4().hex, key)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playledger.engagement import queries as engagement
 from playledger.journeys import queries as journeys
-from playledger.operators.lookup import without_match
+from playledger.operators.lookup import matching_rows, without_match
 from playledger.operators.skew import PIECE
 from playledger.quality import queries as quality
 from playledger.sampling import queries as sampling
@@ -81,6 +81,16 @@ def test_spark_can_split_an_anti_join_on_a_dominant_key(spark, settings):
     assert "skew=true" in physical_plan(unmatched)
 
 
+def test_one_old_key_does_not_make_a_lookup_read_the_whole_table(spark, settings, tmp_path):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    spark.range(0, 20_000, 1, 20).write.parquet(str(tmp_path / "stored"))
+    batch = spark.range(19_990, 20_010).union(spark.range(1))
+    matched = matching_rows(spark.read.parquet(str(tmp_path / "stored")), batch, ["id"])
+    assert len(matched.collect()) == 11
+    scan = matched._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 2_000
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
