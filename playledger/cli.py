@@ -40,6 +40,7 @@ def public_functions(module_name: str) -> dict[str, Callable[..., DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with a subcommand for each public function of `COMMAND_MODULES`."""
     parser = argparse.ArgumentParser(
         prog="playledger", description="Viewer behaviour and subscription analytics."
     )
@@ -58,6 +59,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and print or write its result."""
     arguments = vars(build_parser().parse_args(argv))
     function = arguments.pop("function")
     output, output_format, show = map(arguments.pop, ("output", "format", "show"))

@@ -3,6 +3,7 @@
 Training sees only what was known before `cutoff`. Give a new `location` to keep the saved model.
 """
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,9 +66,19 @@ def viewer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.viewer_segments(read_table(spark, data_dir, EVENTS))
 
 
-def ad_load_policy(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """The expected outcomes of each ad load per segment of Free viewers, and the best load."""
+def ad_load_policy(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = DEFAULT_CUTOFF,
+    prices: Mapping[str, float] | None = None,
+) -> DataFrame:
+    """The expected outcomes of each ad load per segment of Free viewers, and the best load.
+
+    `prices` may set the worth of a completed_play, a retained_user and an upgrade, in ads.
+    """
     events, sessions, users, history = read_tables(
         spark, data_dir, EVENTS, SESSIONS, USERS, PLAN_HISTORY
     )
-    return ad_policy.ad_load_policy(events, sessions, PlanTimeline(users, history, events), cutoff)
+    timeline = PlanTimeline(users, history, events)
+    worth = ad_policy.Prices(**(prices or {}))
+    return ad_policy.ad_load_policy(events, sessions, timeline, cutoff, worth)

@@ -41,6 +41,7 @@ class Recommender:
 
     @classmethod
     def fit(cls, seen: DataFrame, films: DataFrame, neighbours: int = NEIGHBOURS) -> Recommender:
+        """Learn from the rows of `seen_films`."""
         sizes, overlaps = set_overlaps(seen, "content_id", "user_id", min_shared=2)
         directions = (
             F.struct(

@@ -14,7 +14,7 @@ from playledger.functions.times import day_of
 from playledger.models import ad_policy, commands, queries, segments
 from playledger.models.completion import CompletionModel
 from playledger.models.logistic import ProbabilityModel
-from playledger.models.user_outcomes import user_snapshot
+from playledger.models.user_outcomes import churn_risk, user_snapshot
 from playledger.sources.readers import read_tables
 from playledger.sources.schemas import CONTENT, EVENTS, PLAN_HISTORY, SESSIONS, USERS
 from playledger.subscriptions.timeline import PlanTimeline
@@ -75,6 +75,15 @@ def test_user_models(spark, large_dir, tmp_path, query, outcome, population, sim
     )
 
 
+def test_the_outcomes_of_holdout_users_do_not_reach_the_model(spark, sample_dir):
+    events, users = read_tables(spark, sample_dir, EVENTS, USERS)
+    holdouts_vanish = events.where((day_of("event_time") < CUTOFF) | (F.col("user_id") % 5 != 0))
+    _, scores = churn_risk(events, users, CUTOFF)
+    _, altered = churn_risk(holdouts_vanish, users, CUTOFF)
+    assert altered.where("churned").count() > scores.where("churned").count()
+    assert_same(altered.drop("churned"), scores.drop("churned").toArrow())
+
+
 def test_the_completion_model_beats_each_films_own_rate(spark, large_dir, tmp_path):
     location = str(tmp_path / "model")
     scores = queries.play_completion_model(spark, large_dir, location=location)
