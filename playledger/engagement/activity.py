@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.engagement.plays import play_totals, with_genre
+from playledger.functions.columns import sum_or_zero
 from playledger.functions.times import GRAINS, day_of, period_start
-from playledger.operators.summaries import add_up, fill_calendar, running_total
+from playledger.operators.summaries import add_up, date_span, fill_calendar, running_total
+from playledger.sources.scratch import stage
+from playledger.subscriptions.lifecycle import first_upgrades
 
 # The trailing windows of `rolling_active_users`, in days.
 ROLLING_WINDOWS = {"daily_users": 1, "weekly_users": 7, "monthly_users": 28}
@@ -104,7 +107,7 @@ def weekly_user_lifecycle(events: DataFrame) -> DataFrame:
 def cohort_retention(users: DataFrame, events: DataFrame) -> DataFrame:
     """The share of each weekly signup cohort that is active in every week up to the log's last."""
     members = users.select("user_id", period_start("signup_datetime", "week").alias("cohort_week"))
-    last_week = events.select(period_start(F.max("event_time"), "week")).scalar()
+    _, last_day = date_span(events, "event_time")
 
     def weeks_until(week: Column) -> Column:
         return (F.datediff(week, "cohort_week") / 7).cast("int")
@@ -112,7 +115,7 @@ def cohort_retention(users: DataFrame, events: DataFrame) -> DataFrame:
     grid = (
         members.groupBy("cohort_week")
         .agg(F.count("*").alias("cohort_size"))
-        .withColumn("age", weeks_until(last_week))
+        .withColumn("age", weeks_until(period_start(last_day, "week")))
         .where(F.col("age") >= 0)
         .withColumn("weeks_since", F.explode(F.sequence(F.lit(0), "age")))
     )
@@ -133,6 +136,46 @@ def cohort_retention(users: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def viewing_around_upgrade(
+    events: DataFrame, plays: DataFrame, users: DataFrame, weeks: int = 4
+) -> DataFrame:
+    """Plays and watch time per upgrader in each week before and after their first upgrade.
+
+    Week 1 begins the day after the upgrade and week -1 ends the day before it. The day itself is
+    left out, since an upgrade usually follows a play. A user counts in a week only if the log
+    covers all of it and they had signed up by its start.
+    """
+    first_day, last_day = date_span(events, "event_time")
+    upgraders = stage(
+        first_upgrades(events).join(users.select("user_id", "signup_datetime"), "user_id")
+    )
+    upgrade_day, week = day_of("upgrade_time"), F.col("week")
+    starts = F.date_add(upgrade_day, F.when(week > 0, 7 * week - 6).otherwise(7 * week))
+    observed = (
+        upgraders.withColumn("week", F.explode(F.sequence(F.lit(-weeks), F.lit(weeks))))
+        .where((week != 0) & (starts >= day_of("signup_datetime")))
+        .where((starts >= first_day) & (F.date_add(starts, 6) <= last_day))
+    )
+    days = F.datediff("day", upgrade_day)
+    watched = (
+        plays.groupBy("user_id", day_of("play_time").alias("day"))
+        .agg(F.count("*").alias("plays"), F.sum("watch_seconds").alias("seconds"))
+        .join(upgraders, "user_id")
+        .groupBy("user_id", (F.signum(days) * F.ceil(F.abs(days) / 7)).cast("int").alias("week"))
+        .agg(F.sum("plays").alias("plays"), F.sum("seconds").alias("seconds"))
+    )
+    return (
+        observed.join(watched, ["user_id", "week"], "left")
+        .groupBy("week")
+        .agg(
+            F.count("*").alias("users"),
+            F.count("plays").alias("viewers"),
+            (sum_or_zero("plays") / F.count("*")).alias("plays_per_user"),
+            (sum_or_zero("seconds") / F.count("*")).alias("watch_seconds_per_user"),
+        )
+    )
+
+
 def user_engagement_profile(
     users: DataFrame, sessions: DataFrame, events: DataFrame, plays: DataFrame, films: DataFrame
 ) -> DataFrame:

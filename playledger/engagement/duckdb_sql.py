@@ -192,6 +192,22 @@ COHORT_RETENTION = f"""
     FROM member_weeks m LEFT JOIN active_weeks a ON a.user_id = m.user_id AND a.week = m.week
     GROUP BY cohort_week, m.week"""
 
+VIEWING_AROUND_UPGRADE = f"""
+    WITH {PLAYS}, {FIRST_UPGRADES}, {LOG_DAYS},
+    user_weeks AS (
+        SELECT user_id, signup_datetime, unnest([-4, -3, -2, -1, 1, 2, 3, 4]) AS week,
+               upgrade_time::DATE + unnest([-28, -21, -14, -7, 1, 8, 15, 22]) AS first_day
+        FROM first_upgrades JOIN app_users USING (user_id))
+    SELECT week, count(DISTINCT w.user_id) AS users, count(DISTINCT p.user_id) AS viewers,
+           count(play_time) / users AS plays_per_user,
+           coalesce(sum(watch_seconds), 0) / users AS watch_seconds_per_user
+    FROM user_weeks w
+    LEFT JOIN plays p
+      ON p.user_id = w.user_id AND play_time::DATE BETWEEN first_day AND first_day + 6
+    WHERE first_day >= signup_datetime::DATE
+      AND first_day IN (FROM log_days) AND first_day + 6 IN (FROM log_days)
+    GROUP BY week"""
+
 USER_ENGAGEMENT_PROFILE = f"""
     WITH {PLAYS}
     SELECT user_id,

@@ -85,6 +85,12 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.cohort_retention(*read_tables(spark, data_dir, USERS, EVENTS))
 
 
+def viewing_around_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much upgraders watch in the four weeks before and after their first upgrade."""
+    events, users = read_tables(spark, data_dir, EVENTS, USERS)
+    return activity.viewing_around_upgrade(events, build_plays(events), users)
+
+
 def user_engagement_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One engagement record per user."""
     users, sessions, events, films = read_tables(spark, data_dir, USERS, SESSIONS, EVENTS, CONTENT)

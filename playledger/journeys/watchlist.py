@@ -7,7 +7,7 @@ from playledger.engagement.plays import title_events, with_genre
 from playledger.functions.columns import is_event
 from playledger.functions.times import day_of
 from playledger.operators.numbering import number_rows
-from playledger.operators.summaries import count_by_segment
+from playledger.operators.summaries import count_by_segment, date_span
 from playledger.vocabulary import ADD_WATCHLIST, CONTENT_VIEW, PLAY_START
 
 
@@ -47,7 +47,7 @@ def watchlist_backlog(events: DataFrame, films: DataFrame) -> DataFrame:
         within=["user_id"],
         like=title_events(events, ADD_WATCHLIST).withColumnRenamed("event_time", "first_added"),
     )
-    last_day = events.select(day_of(F.max("event_time"))).scalar()
+    _, last_day = date_span(events, "event_time")
     return waiting.join(films, "content_id", "left").select(
         "user_id",
         "content_id",

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.columns import ColumnOrName, sum_or_zero
+from playledger.functions.times import day_of
 from playledger.operators.ordered import ordered, total
 from playledger.operators.rows import stack
 from playledger.sources.scratch import stage
@@ -79,6 +80,11 @@ def count_by_segment(
     return add_up(["dimension", "segment"], cells.select(segments(dimensions), *counts), overall)
 
 
+def date_span(rows: DataFrame, time: str) -> tuple[Column, Column]:
+    """The first and the last date in a column, as subqueries for use on other rows."""
+    return rows.select(day_of(F.min(time))).scalar(), rows.select(day_of(F.max(time))).scalar()
+
+
 def fill_calendar(counts: DataFrame, date: str, step_days: int = 1) -> DataFrame:
     """Add rows of zeros for the dates missing between the first and last of a per-date summary."""
     following = F.lead(date).over(Window.orderBy(date))
@@ -91,9 +97,7 @@ def fill_calendar(counts: DataFrame, date: str, step_days: int = 1) -> DataFrame
     )
 
 
-def survival_curve(
-    subjects: DataFrame, duration: str, ended: str, surviving: str
-) -> DataFrame:
+def survival_curve(subjects: DataFrame, duration: str, ended: str, surviving: str) -> DataFrame:
     """The Kaplan-Meier estimate, as `surviving`, at each `duration` that occurs.
 
     A subject whose boolean column `ended` is false was only observed that long: it is censored.

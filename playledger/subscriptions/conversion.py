@@ -10,6 +10,7 @@ from playledger.operators.rows import stack
 from playledger.operators.summaries import (
     add_up,
     count_by_segment,
+    date_span,
     fill_calendar,
     running_total,
     survival_curve,
@@ -122,8 +123,7 @@ def time_to_upgrade_curve(events: DataFrame, timeline: PlanTimeline) -> DataFram
     It follows those who signed up while the log was running. Users without an upgrade are
     censored on the log's last day.
     """
-    first_day = events.select(day_of(F.min("event_time"))).scalar()
-    last_day = events.select(day_of(F.max("event_time"))).scalar()
+    first_day, last_day = date_span(events, "event_time")
     signup_day = day_of("signup_datetime")
     days = F.datediff(F.coalesce(day_of("upgrade_time"), last_day), signup_day)
     followed = (
@@ -144,7 +144,8 @@ def premium_tenure_curve(events: DataFrame, timeline: PlanTimeline) -> DataFrame
     Spells that have not ended by the log's last day are censored on it.
     """
     spells = timeline.intervals().where(F.col("plan") == PREMIUM)
-    spells = spells.withColumn("last_day", events.select(day_of(F.max("event_time"))).scalar())
+    _, log_end = date_span(events, "event_time")
+    spells = spells.withColumn("last_day", log_end)
     first_day, end_day, last_day = day_of("valid_from"), day_of("valid_to"), F.col("last_day")
     followed = spells.where(first_day <= last_day).select(
         F.datediff(F.least(end_day, last_day), first_day).alias("days_on_premium"),
