@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.llm import mixing, packing, simhash
+from playledger.llm import language, mixing, packing, pu_quality, simhash, vector_search
 from playledger.llm.columns import word_count
 from playledger.llm.host_rules import judge_documents
 from playledger.llm.joins import look_up
@@ -11,10 +11,37 @@ from playledger.llm.pii.detector import find_personal_data
 from playledger.llm.pii.labelers import FORMATS, is_certain
 from playledger.llm.pii.spans import listing
 from playledger.llm.tables import read_dataset
+from playledger.llm.text_density import extract_main_text
 from playledger.llm.tokens import word_encoder
+from playledger.llm.training import fold
+from playledger.operators.lookup import broadcast_if_small
 from playledger.sources.scratch import stage
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    pages = read_dataset(spark, data_dir, "pages", "page_id", "url", "html")
+    return extract_main_text(pages).drop("html")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document, with a quarter of them held out of training."""
+    docs = read_dataset(spark, data_dir, "documents").withColumn("held_out", fold("doc_id", 4) == 2)
+    model = language.fit_language_model(docs.where(~F.col("held_out")))
+    return language.identify_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document, learning from good examples only and with a third held out."""
+    docs = read_dataset(spark, data_dir, "documents").select(
+        "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "text"
+    )
+    training = docs.where(~F.col("held_out"))
+    good = read_dataset(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id")
+    trusted = training.join(broadcast_if_small(good), "doc_id", "left_semi")
+    return pu_quality.score_quality(docs, pu_quality.fit_quality_model(trusted, training)).drop("text")
+
+
 def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and keep those that pass the rules and whose source is not blocked.
 
@@ -73,3 +100,12 @@ def packed_pieces(
     """Pack all documents into sequences of 4,096 tokens, and list where each piece lies."""
     docs = read_dataset(spark, data_dir, "documents")
     return packing.manifest(packing.pack_documents(docs, word_encoder(tokenizer_dir)))
+
+
+def embedding_neighbours(
+    spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50
+) -> DataFrame:
+    """Find the nearest embeddings of each row whose id is divisible by `query_every`."""
+    vectors = read_dataset(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % query_every == 0)
+    return vector_search.nearest_neighbours(vector_search.build_index(vectors), queries, k)
