@@ -41,6 +41,8 @@ _PROSE_TAGS = HEADINGS | set("blockquote dd dl figure li ol p pre tbody ul".spli
 
 # How much more a density sum counts inside `<article>` or `<main>`, and right above a headline.
 _DECLARED_BONUS, _HEADLINE_BONUS = 4, 2
+# An element holds more than a headline if it has this many times the headline's text.
+_BEYOND_HEADLINE = 3
 # A further part of an article has at least this much of the text of the part beside it.
 _PART_SHARE = 0.25
 # A block under the threshold goes if less than this share of its text lies outside links.
@@ -95,18 +97,14 @@ def main_text(html: str) -> str:
             bonus *= _HEADLINE_BONUS
         return bonus * tallies[node].density_sum
 
-    path = list(_up_to_body(max(nodes, key=merit)))
+    path = list(_up_to_body(max(_around_headline(nodes, tallies), key=merit)))
     threshold = min(tallies[node].density for node in path)
-    chosen, blocks = set(_article_parts(path, tallies, threshold)), []
-    for node in nodes:
-        tally = tallies[node]
-        linked = tally.plain < _PLAIN_SHARE * (tally.plain + tally.link_chars)
-        is_headline = (node.tag or node.parent.tag) == "h1"
-        is_link_list = linked and tally.density <= threshold and not is_headline
-        if tally.furniture_chars == tally.chars or (is_link_list and not tally.plain):
-            chosen.discard(node)
-        elif node in chosen or (node.parent in chosen and not is_link_list):
-            chosen.add(node)
+    parts, kept, blocks = set(_article_parts(path, tallies, threshold)), set(), []
+    for node, tally in tallies.items():
+        is_part = node in parts and (tally.plain or node.tag == "h1")
+        belongs = is_part or (node.parent in kept and not _falls_short(node, tally, threshold))
+        if belongs and tally.furniture_chars < tally.chars:
+            kept.add(node)
             blocks.append(tally.text)
     return " ".join(filter(None, blocks))
 
@@ -154,6 +152,29 @@ def composite_density(
     return chars / tags * log((chars + 1) / link_chars * tags / links, base)
 
 
+def _around_headline(nodes: list[Node], tallies: dict[Node, Tally]) -> list[Node]:
+    """The nodes of the `<article>` or `<main>` that has the headline and more, or else all."""
+    visible = (n for n, own in tallies.items() if n.tag == "h1" and own.furniture_chars < own.chars)
+    headline = next((node for node in visible if tallies[node].declared), None)
+    for holder in filter(_declares_content, _up_to_body(headline)):
+        if tallies[holder].plain > _BEYOND_HEADLINE * tallies[headline].chars:
+            inside = {holder: None}
+            for node in nodes:
+                if node.parent in inside:
+                    inside[node] = None
+            return list(inside)
+    return nodes
+
+
+def _falls_short(node: Node, tally: Tally, threshold: float) -> bool:
+    """Whether a node inside the article is a link list, or a thin box right under the body."""
+    if tally.density > threshold or (node.tag or node.parent.tag) == "h1":
+        return False
+    if node.tag == "div" and node.parent.parent is None:
+        return tally.density <= threshold / 2
+    return tally.plain < _PLAIN_SHARE * (tally.plain + tally.link_chars)
+
+
 def _article_parts(path: list[Node], tallies: dict[Node, Tally], threshold: float) -> list[Node]:
     """The subtree at the start of the path, widened to the whole article."""
     for at, node in enumerate(path):
