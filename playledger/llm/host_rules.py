@@ -36,7 +36,7 @@ class Rules:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    max_symbols_per_word: float = 0.5
+    max_symbols_per_word: float = 0.25
     max_repeated_line_share: float = 0.6
     max_exclamations_per_word: float = 0.5
     max_host_failure_rate: float = 0.5
