@@ -47,12 +47,13 @@ class QualityModel:
     scale: np.ndarray
     weights: np.ndarray
 
+    def chances(self, features: np.ndarray) -> np.ndarray:
+        """The chance that each row of features belongs to a good text."""
+        return _sigmoid(_deviations(features, self.centre, self.scale) @ self.weights)
+
     def score(self, text: str) -> float:
         """The chance that a text is good; 0 if it is blank."""
-        if not text.strip():
-            return 0.0
-        inputs = _deviations(np.array([text_features(text)]), self.centre, self.scale)
-        return float(_sigmoid(inputs @ self.weights)[0])
+        return float(self.chances(np.array([text_features(text)]))[0]) if text.strip() else 0.0
 
 
 def fit_quality_model(
