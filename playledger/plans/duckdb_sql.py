@@ -186,17 +186,6 @@ DERIVE_COMPLETION_EVENTS = f"""
     ANTI JOIN (FROM app_events WHERE event_type = 'play_complete') USING (session_id, content_id)
     WHERE e.event_type = 'play_start' AND content_id IS NOT NULL AND percent_watched >= 80"""
 
-PLANNED_AD_BREAKS = f"""
-    SELECT e.event_id AS parent_event_id,
-           {_LAST_EVENT_ID} + row_number() OVER (ORDER BY session_id, e.event_time, e.event_id)
-               AS event_id,
-           user_id, session_id,
-           e.event_time + to_seconds(120 + {draw("ad_delay", "e.event_id", 300)}) AS event_time,
-           'ad_start' AS event_type, content_id
-    FROM app_events e JOIN app_users USING (user_id)
-    WHERE e.event_type = 'play_start' AND current_plan = 'Free'
-      AND {draw("ad", "e.event_id", 100)} < 60"""
-
 SUBSCRIPTION_UPGRADE_RUN = f"""
     SELECT {_LAST_EVENT_ID} + number AS event_id, user_id, session_id, anchor_time,
            upgrade_time AS event_time, {_LAST_CHANGE_ID} + number AS plan_change_id,

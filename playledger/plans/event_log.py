@@ -13,7 +13,6 @@ from playledger.functions.times import round_to_second, shift_time
 from playledger.operators.lookup import broadcast_if_small, ids_in_use, without_match
 from playledger.operators.numbering import continue_ids, number_rows
 from playledger.operators.rows import stack
-from playledger.operators.sampling import bernoulli_sample
 from playledger.operators.summaries import add_up
 from playledger.plans.loading import LATEST_LOAD
 from playledger.plans.screening import as_stored, screen
@@ -23,7 +22,6 @@ from playledger.sources.schemas import EVENT_FEED, EVENTS, SESSIONS, TableSpec
 from playledger.sources.scratch import stage
 from playledger.sources.tables import Table
 from playledger.sources.warehouse import Warehouse
-from playledger.subscriptions.lifecycle import events_for_plan
 from playledger.vocabulary import (
     AD_START,
     ADD_WATCHLIST,
@@ -31,7 +29,6 @@ from playledger.vocabulary import (
     BROWSE,
     COMPLETION_PERCENT,
     CONTENT_VIEW,
-    FREE,
     PLAY_COMPLETE,
     PLAY_START,
     SEARCH,
@@ -55,12 +52,8 @@ REBUILD_STAGES = (
     (SUBSCRIPTION_UPGRADE,),
 )
 
-# Seconds from a play's start to a derived completion, and to a planned ad.
+# Seconds from a play's start to a derived completion.
 COMPLETION_DELAY = (600, 4199)
-AD_DELAY = (120, 419)
-
-# The percentage of Free play starts that are given an ad.
-AD_PERCENT = 60
 
 
 def delivery_outcomes(
@@ -211,12 +204,3 @@ def append_missing_completions(warehouse: Warehouse, seed: int = DEFAULT_SEED) -
     completions = missing_completions(warehouse.read(EVENTS), seed)
     warehouse.table(EVENTS).append(completions)
     return completions
-
-
-def planned_ad_breaks(
-    events: DataFrame, users: DataFrame, percent: int = AD_PERCENT, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """The ad events that showing one ad in `percent` of Free users' play starts would add."""
-    starts = events_for_plan(events, users, PLAY_START, FREE)
-    chosen = bernoulli_sample(starts, "event_id", percent, "ad", seed)
-    return derive_events(chosen, events, AD_START, AD_DELAY, "ad_delay", seed=seed)

@@ -92,13 +92,6 @@ def derive_completion_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_log.append_missing_completions(Warehouse.copy_of(spark, data_dir, EVENTS))
 
 
-def planned_ad_breaks(
-    spark: SparkSession, data_dir: str, percent: int = event_log.AD_PERCENT
-) -> DataFrame:
-    """The ad events that a given ad rate would add to the play starts of Free users."""
-    return event_log.planned_ad_breaks(*read_tables(spark, data_dir, EVENTS, USERS), percent)
-
-
 def subscription_upgrade_run(
     spark: SparkSession,
     data_dir: str,
