@@ -10,6 +10,9 @@ This is a window function that stays parallel when one key dominates::
 Ordinary groups go through a plain window. An oversized group is cut into pieces (see `skew`),
 each piece gets its own window, and a table with one row per piece carries in what the other
 pieces contribute. The rows are shuffled once, however many steps are chained.
+
+Each step reads the oversized groups once more to build its table. Begin a chain of several steps
+with `staged()`, and they are read from a copy instead of being filtered out of the whole input.
 """
 
 from __future__ import annotations
@@ -65,12 +68,17 @@ class OrderedGroups:
     _keys: Sequence[str]
     _order: Sequence[str]
     _cuts: Cuts | None
+    _oversized: DataFrame | None
 
     @property
     def rows(self) -> DataFrame:
         """The rows, with the columns added so far."""
         return self._frame.drop(PIECE) if self._cuts else self._frame
 
+    def staged(self) -> OrderedGroups:
+        """Copy the oversized groups, if any, with all their columns, for the steps that follow."""
+        return replace(self, _oversized=stage(self._oversized)) if self._cuts else self
+
     def earlier(self, **columns: Running) -> OrderedGroups:
         """Add aggregates over the rows that come strictly before each row in its group."""
         return self._add(columns, backward=False)
@@ -81,28 +89,34 @@ class OrderedGroups:
 
     def where(self, condition: Column) -> OrderedGroups:
         """Keep some rows. Further aggregates see only those."""
-        return replace(self, _frame=self._frame.where(condition))
+        return self._apply(lambda rows: rows.where(condition))
+
+    def _apply(self, step: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
+        oversized = step(self._oversized) if self._cuts else None
+        return replace(self, _frame=step(self._frame), _oversized=oversized)
 
     def _add(self, columns: Mapping[str, Running], backward: bool) -> OrderedGroups:
         partition = [*self._keys, PIECE] if self._cuts else self._keys
         window = _rows_passed(partition, self._order, backward)
         local = {name: c.aggregate(c.value).over(window) for name, c in columns.items()}
         if not self._cuts:
-            return replace(self, _frame=self._frame.withColumns(local))
+            return self._apply(lambda rows: rows.withColumns(local))
 
-        # Without the repartition, Spark would settle for rows already clustered by key alone.
-        frame = self._frame.repartition(*partition).withColumns(local)
         merged = {name: c.merge(F.col(name), F.col("_carry")[name]) for name, c in columns.items()}
         carry = F.broadcast(self._carry(columns, backward))
         same_piece = [F.col(name).eqNullSafe(F.col("_into")[name]) for name in partition]
-        frame = frame.join(carry, same_piece, "left").withColumns(merged).select(*frame.columns)
-        return replace(self, _frame=frame)
+
+        def in_pieces(rows: DataFrame) -> DataFrame:
+            # Without the repartition, Spark would settle for rows already clustered by key alone.
+            rows = rows.repartition(*partition).withColumns(local)
+            return rows.join(carry, same_piece, "left").withColumns(merged).select(*rows.columns)
+
+        return self._apply(in_pieces)
 
     def _carry(self, columns: Mapping[str, Running], backward: bool) -> DataFrame:
         """What each piece inherits from the rest of its group. `Cuts` bounds the row count."""
         values = (
-            self._frame.where(self._cuts.covers())
-            .where(reduce(or_, (c.value.isNotNull() for c in columns.values())))
+            self._oversized.where(reduce(or_, (c.value.isNotNull() for c in columns.values())))
             .select(
                 *self._keys,
                 PIECE,
@@ -137,7 +151,10 @@ def ordered(
     and a similar spread of values.
     """
     cuts = find_cuts(rows if like is None else like, keys, order)
-    return OrderedGroups(cuts.assign(rows) if cuts else rows, keys, order, cuts)
+    if not cuts:
+        return OrderedGroups(rows, keys, order, None, None)
+    pieces = cuts.assign(rows)
+    return OrderedGroups(pieces, keys, order, cuts, pieces.where(cuts.covers()))
 
 
 def _rows_passed(partition: Sequence[str], order: Sequence[str], backward: bool) -> WindowSpec:

@@ -65,4 +65,4 @@ def _in_funnel_order(events: DataFrame, keys: Sequence[str], steps: Steps) -> Or
     rows = events.where(is_event(*types)).select(
         *keys, "event_time", number.alias("step"), "event_id"
     )
-    return ordered(rows, keys, ["event_time", "step", "event_id"])
+    return ordered(rows, keys, ["event_time", "step", "event_id"]).staged()

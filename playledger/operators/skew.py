@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from playledger.sources.scratch import stage
+
 PIECE = "_piece"
 
 # Groups below about this many rows are not cut. The session setting overrides the default.
@@ -82,20 +84,21 @@ class Cuts:
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
     """Where to cut the oversized groups of `rows`, or None if there are none.
 
-    This counts and samples `rows`, reading only `keys` and `order` and shuffling none of them.
+    This reads `keys` and `order` once and shuffles nothing. The sample is dense enough for the
+    smallest pieces, and is thinned if its size shows that they must be larger.
     """
     conf = rows.sparkSession.conf
     partitions = int(conf.get("spark.sql.shuffle.partitions"))
     most_pieces = min(_PIECES_PER_PARTITION * partitions, _MAX_PIECES)
     fewest_rows = int(conf.get(MIN_PIECE_ROWS_SETTING, str(_MIN_PIECE_ROWS)))
-    total = rows.count()
-    piece_rows = max(fewest_rows, total / most_pieces)
-    if total <= piece_rows:
+    positions = rows.select(*keys, *order)
+    dense = stage(positions.sample(min(1.0, _SAMPLES_PER_PIECE / fewest_rows), seed=0))
+    sampled = dense.count()
+    if sampled <= _SAMPLES_PER_PIECE:
         return None
 
-    positions = rows.select(*keys, *order)
     sample = (
-        positions.sample(min(1.0, _SAMPLES_PER_PIECE / piece_rows), seed=0)
+        dense.sample(min(1.0, _SAMPLES_PER_PIECE * most_pieces / sampled), seed=1)
         .orderBy(*keys, *order)
         .limit(2 * _SAMPLES_PER_PIECE * most_pieces)
         .select(_group_hash(keys).alias("group"), F.to_json(F.struct("*")).alias("point"))

@@ -97,6 +97,7 @@ def plan_history_audit(history: DataFrame, users: DataFrame) -> DataFrame:
     """One row for each way in which a plan change disagrees with the rest of its user's record."""
     changes = (
         ordered(history, ["user_id"], ["change_time", "plan_change_id"])
+        .staged()
         .earlier(held=nearest("to_plan"), held_since=nearest("change_time"))
         .later(next_change=nearest("plan_change_id"))
         .rows.join(users, "user_id", "left")

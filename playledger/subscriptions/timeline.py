@@ -92,6 +92,7 @@ class PlanTimeline:
         lasted = F.col("replaced_at").isNull() | (F.col("replaced_at") > F.col("valid_from"))
         return (
             ordered(entries, ["user_id"], _CHANGE, like=self.history)
+            .staged()
             .later(replaced_at=nearest("valid_from"))
             .where(lasted)
             .earlier(previous_plan=nearest("plan"))
