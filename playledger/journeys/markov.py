@@ -1,27 +1,24 @@
 """The journey map as an absorbing Markov chain that ends in an upgrade or in leaving.
 
-Spark reduces the log to one count per pair of event types. The chain itself is as small as the
-tracker's vocabulary, so its linear system is solved exactly with numpy.
+The log is reduced to one count per pair of event types. With Q the shares of those moves, cell
+(i, j) of the inverse of I - Q says how often a walk from i is in j. Three lines of that inverse
+give every chance in the report, and Spark computes them for any number of types.
 """
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.columns import is_event
 from playledger.journeys.paths import in_session_order
+from playledger.operators.inverse import TILE_SIZE, inverse_cells
+from playledger.operators.numbering import number_rows
 from playledger.operators.ordered import largest, nearest
-from playledger.sources.readers import inline_table
+from playledger.operators.rows import stack
 from playledger.sources.scratch import stage
 from playledger.vocabulary import SUBSCRIPTION_UPGRADE
 
-# The tracker has nine event types. This many still make a matrix of only 128 MB.
-MAX_STATES = 4_000
-
-_RESULT = (
-    "event_type string, visits long, upgrade_probability double, conversion double, "
-    "conversion_without double"
-)
+# The numbers of the two states that frame a walk. The event types follow.
+_START, _SUCCESS = 0, 1
 
 
 def journey_moves(events: DataFrame) -> DataFrame:
@@ -38,37 +35,57 @@ def journey_moves(events: DataFrame) -> DataFrame:
     )
 
 
-def journey_upgrade_probability(events: DataFrame) -> DataFrame:
+def journey_upgrade_probability(events: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     """Per event type: the chance that a walk from it upgrades, and the conversion without it."""
     moves = stage(journey_moves(events))
-    types = moves.where(~is_event(SUBSCRIPTION_UPGRADE)).select("event_type").distinct()
-    states = sorted(row.event_type for row in types.take(MAX_STATES + 1))
-    if len(states) > MAX_STATES:
-        raise ValueError(f"the log has over {MAX_STATES} event types; map them to fewer first")
-
-    # The last row holds the moves that open a session, and the last column those that upgrade.
-    index = {state: place for place, state in enumerate(states)}
-    counts = np.zeros((len(states) + 1, len(states) + 1), dtype=np.int64)
-    for from_type, to_type, count in moves.collect():
-        counts[index.get(from_type, -1), index.get(to_type, -1)] = count
-    rows = zip(states, *(column.tolist() for column in _solve(counts))) if states else []
-    return inline_table(events.sparkSession, rows, _RESULT)
-
-
-def _solve(counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    visits = counts[:, :-1].sum(axis=0)
-    shares = counts[:-1] / visits[:, None]
-    opening = counts[-1] / counts[-1].sum()
-    # expected_visits[i, j]: how often a walk that starts in i is in j.
-    expected_visits = np.linalg.inv(np.eye(len(visits)) - shares[:, :-1])
-    success = expected_visits @ shares[:, -1]
-    conversion = opening[:-1] @ success + opening[-1]
-    # Without a state, exactly those upgrades are lost whose walks pass through it.
-    ever_visited = opening[:-1] @ expected_visits / expected_visits.diagonal()
-    without = conversion - ever_visited * success
+    arrivals = moves.where(~is_event(SUBSCRIPTION_UPGRADE)).groupBy("event_type")
+    visited = arrivals.agg(F.sum("moves").alias("visits"))
+    states = stage(number_rows(visited, "state", ["event_type"], start=_SUCCESS + 1))
+    size = states.count() + 2
+
+    every = events.sparkSession.range(size)
+    identity = every.select(_cell("id", "id", F.lit(1.0)))
+    lines = [(F.lit(_START), "id"), ("id", F.lit(_SUCCESS)), ("id", "id")]
+    wanted = stack(every.select(*line).toDF("row", "column") for line in lines)
+    inverse = stage(inverse_cells(identity.union(_less_moves(moves, states)), size, wanted, tile_size))
+
+    def value_where(condition: Column) -> Column:
+        return F.max(F.when(condition, F.col("value")))
 
-    def tidy(chance: np.ndarray, ceiling: float) -> np.ndarray:
+    from_start, to_success = F.col("row") == _START, F.col("column") == _SUCCESS
+    chances = inverse.groupBy(F.greatest("row", "column").alias("state")).agg(
+        value_where(to_success).alias("success"),
+        (value_where(from_start) / value_where(F.col("row") == F.col("column"))).alias("reached"),
+    )
+    overall = inverse.select(F.least(value_where(from_start & to_success), F.lit(1.0))).scalar()
+    conversion = F.col("conversion")
+
+    def tidy(chance: Column, ceiling: Column) -> Column:
         """Remove floating-point noise at both ends of the range."""
-        return np.where(chance < 1e-12 * conversion, 0.0, np.clip(chance, 0.0, ceiling))
+        return F.when(chance <= 1e-12 * conversion, 0.0).otherwise(F.least(chance, ceiling))
+
+    # Without a state, exactly those upgrades are lost whose walks pass through it.
+    without = conversion - F.col("reached") * F.col("success")
+    return states.join(chances.withColumn("conversion", overall), "state").select(
+        "event_type",
+        "visits",
+        tidy(F.col("success"), F.lit(1.0)).alias("upgrade_probability"),
+        "conversion",
+        tidy(without, conversion).alias("conversion_without"),
+    )
+
+
+def _less_moves(moves: DataFrame, states: DataFrame) -> DataFrame:
+    """The cells of -Q."""
+    sessions = moves.where(F.isnull("from_type")).select(F.sum("moves")).scalar()
+    share = F.col("moves") / F.coalesce("leaving", sessions)
+    return (
+        moves.join(states.toDF("from_type", "leaving", "origin"), "from_type", "left")
+        .join(states, "event_type", "left")
+        .fillna({"origin": _START, "state": _SUCCESS})
+        .select(_cell("origin", "state", -share))
+    )
+
 
-    return visits, tidy(success, 1.0), np.full(len(visits), conversion), tidy(without, conversion)
+def _cell(row: str, column: str, value: Column) -> list[Column]:
+    return [F.col(row).alias("row"), F.col(column).alias("column"), value.alias("value")]
