@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.engagement.plays import title_events
-from playledger.operators.lookup import broadcast_if_small
-from playledger.operators.numbering import number_rows
 from playledger.operators.overlap import set_overlaps
 from playledger.operators.rows import stack
 from playledger.sources.scratch import stage
 from playledger.vocabulary import PLAY_START
 
-# The size of the model: each film votes for this many others.
-NEIGHBOURS = 12
+# A task holds about this many affinities, and as many rows of seen films.
+TASK_CELLS = 4_200_000
 
 # Added to a film's audience, so that two shared viewers out of two do not look like certainty.
 _PRIOR_VIEWERS = 10
@@ -30,19 +31,20 @@ def seen_films(events: DataFrame, films: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Recommender:
-    """Item-based neighbours by conditional probability (Deshpande and Karypis, 2004).
+    """Item-based votes by conditional probability (Deshpande and Karypis, 2004).
 
-    `neighbours` gives, for a film, the share of its viewers who also started a `candidate`.
-    `popularity` ranks the whole catalog; it breaks ties and fills up short lists.
+    `affinities` gives, for a film, the share of its viewers who also started a `candidate`, for
+    every two films with a viewer in common. `popularity` has each catalog film's share of all
+    viewing; it breaks ties and fills up short lists.
     """
 
-    neighbours: DataFrame
+    affinities: DataFrame
     popularity: DataFrame
 
     @classmethod
-    def fit(cls, seen: DataFrame, films: DataFrame, neighbours: int = NEIGHBOURS) -> Recommender:
+    def fit(cls, seen: DataFrame, films: DataFrame) -> Recommender:
         """Learn from the rows of `seen_films`."""
-        sizes, overlaps = set_overlaps(seen, "content_id", "user_id", min_shared=2)
+        sizes, overlaps = set_overlaps(seen, "content_id", "user_id")
         directions = (
             F.struct(
                 F.col(film).alias("content_id"),
@@ -51,41 +53,61 @@ class Recommender:
             )
             for film, other in (("a", "b"), ("b", "a"))
         )
-        strongest = Window.partitionBy("content_id").orderBy(F.desc("affinity"), "candidate")
-        closest = (
-            overlaps.select(F.inline(F.array(*directions)))
-            .withColumn("place", F.row_number().over(strongest))
-            .where(F.col("place") <= neighbours)
-            .drop("place")
-        )
-
         share = F.coalesce(F.col("size") / sizes.select(F.sum("size")).scalar(), F.lit(0.0))
         shares = films.join(sizes, "content_id", "left").select(
-            F.col("content_id").alias("candidate"), share.alias("share"), (-share).alias("rarity")
+            F.col("content_id").alias("candidate"), share.alias("share")
         )
-        ranked = number_rows(stage(shares), "place", ["rarity", "candidate"])
-        return cls(stage(closest), ranked.drop("rarity"))
-
-    def recommend(self, seen: DataFrame, top: int = 10) -> DataFrame:
-        """The `top` unseen films for each user of `seen`, or all that are left."""
-        neighbours, popularity = map(broadcast_if_small, (self.neighbours, self.popularity))
-        # Whatever a user has seen, this many of the most popular films include `top` unseen ones.
-        enough = F.sequence(F.lit(1).cast("long"), F.col("count") + top)
-        popular = seen.groupBy("user_id").count().withColumn("place", F.explode(enough))
-        candidates = [
-            seen.join(neighbours, "content_id").select("user_id", "candidate", "affinity"),
-            popular.join(popularity, "place").select("user_id", "candidate"),
-            seen.select("user_id", F.col("content_id").alias("candidate"), F.lit(1).alias("seen")),
-        ]
-        best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "candidate")
+        return cls(overlaps.select(F.inline(F.array(*directions))), stage(shares))
+
+    def recommend(self, seen: DataFrame, top: int = 10, task_cells: int = TASK_CELLS) -> DataFrame:
+        """The `top` unseen films for each user of `seen`, or all that are left.
+
+        Every film that a user saw votes with all its affinities. A task adds up the votes of a
+        shard of users for a block of candidates, and only each user's best few leave it.
+        """
+        catalog = self.popularity.count()
+        blocks = max(1, ceil(catalog * catalog / task_cells))
+        shards = max(1, ceil(seen.count() / task_cells))
+
+        def one_of(parts: int, key: str) -> Column:
+            return F.pmod(F.hash(key), F.lit(parts))
+
+        def each_of(parts: int) -> Column:
+            return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+
+        def best_in_block(viewed: pa.Table, model: pa.Table) -> pa.Table:
+            is_vote = model["content_id"].is_valid().to_numpy()
+            base, votes = model.filter(~is_vote).sort_by("candidate"), model.filter(is_vote)
+            viewed = viewed.sort_by([("user_id", "ascending"), ("content_id", "ascending")])
+            candidates, shares = base["candidate"].to_numpy(), base["share"].to_numpy()
+            voters = np.union1d(votes["content_id"], viewed["content_id"])
+
+            matrix = np.zeros((len(voters), len(candidates)))
+            rows = np.searchsorted(voters, votes["content_id"])
+            matrix[rows, np.searchsorted(candidates, votes["candidate"])] = votes["affinity"]
+            matrix[np.intersect1d(voters, candidates, return_indices=True)[1:]] = -np.inf
+
+            users, starts = np.unique(viewed["user_id"], return_index=True)
+            places = min(top, len(candidates))
+            chosen, scores = np.zeros((len(users), places), int), np.zeros((len(users), places))
+            histories = np.split(np.searchsorted(voters, viewed["content_id"]), starts)[1:]
+            for user, history in enumerate(histories if places else ()):
+                totals = shares + matrix[history].sum(axis=0)
+                leading = np.flatnonzero(totals >= np.partition(totals, -places)[-places])
+                best = leading[np.argsort(-totals[leading], kind="stable")[:places]]
+                chosen[user], scores[user] = candidates[best], totals[best]
+            found = [users.repeat(places), chosen.ravel(), scores.ravel()]
+            return pa.table(found, ["user_id", "content_id", "score"]).filter(found[2] > -np.inf)
+
+        viewers = seen.withColumn("shard", one_of(shards, "user_id"))
+        model = stack([self.affinities, self.popularity]).withColumn("shard", each_of(shards))
+        best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "content_id")
         return (
-            stack(candidates)
-            .groupBy("user_id", "candidate")
-            .agg(F.sum("affinity").alias("votes"), F.count("seen").alias("seen"))
-            .where(F.col("seen") == 0)
-            .join(popularity, "candidate")
-            .withColumn("score", F.coalesce("votes", F.lit(0.0)) + F.col("share"))
+            viewers.withColumn("block", each_of(blocks))
+            .groupBy("shard", "block")
+            .cogroup(model.withColumn("block", one_of(blocks, "candidate")).groupBy("shard", "block"))
+            .applyInArrow(best_in_block, "user_id long, content_id long, score double")
             .withColumn("title_rank", F.row_number().over(best_first))
             .where(F.col("title_rank") <= top)
-            .select("user_id", "title_rank", F.col("candidate").alias("content_id"), "score")
+            .select("user_id", "title_rank", "content_id", "score")
         )
