@@ -180,3 +180,17 @@ WATCHLIST_BACKLOG = f"""
            row_number() OVER (PARTITION BY user_id ORDER BY first_added, content_id)::INT
                AS list_position
     FROM user_titles LEFT JOIN films USING (content_id) WHERE adds > 0 AND NOT played"""
+
+VISIT_RECONSTRUCTION = """
+    WITH spaced AS (
+        SELECT *, date_diff('second', lag(event_time) OVER by_time, event_time) AS pause
+        FROM app_events WINDOW by_time AS (PARTITION BY user_id ORDER BY event_time, event_id)),
+    numbered AS (
+        SELECT *, count(*) FILTER (coalesce(pause > 1800, true)) OVER by_time AS visit_number
+        FROM spaced WINDOW by_time AS (PARTITION BY user_id ORDER BY event_time, event_id))
+    SELECT user_id, visit_number, min(event_time) AS visit_start, max(event_time) AS visit_end,
+           first(event_type ORDER BY event_time, event_id) AS entry_type,
+           last(event_type ORDER BY event_time, event_id) AS exit_type,
+           count(*) AS events, count(DISTINCT session_id) AS logged_sessions,
+           first(pause ORDER BY event_time, event_id) AS seconds_away
+    FROM numbered GROUP BY user_id, visit_number"""

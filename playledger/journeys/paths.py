@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.columns import is_event
@@ -61,37 +61,58 @@ def top_session_paths(
 ) -> DataFrame:
     """The most common whole paths through a session. A run of one event type is one step.
 
-    A looping device can make a path too long to hold in memory, and such a path is hardly ever
-    among the most common. So sessions of more than `usual_steps` steps are at first only counted,
-    by their length, which bounds how common any of their paths can be. They are spelled out only
-    if that bound reaches the chart. The result is exact either way.
+    A looping device can make a path too long to hold in memory. So a path is counted by its first
+    `usual_steps` steps and a 128-bit fingerprint of the rest, which adds up piece by piece. Only
+    the paths that can reach the chart are then spelled out, from one session each.
     """
-    steps = (
-        in_session_order(events)
-        .earlier(previous_type=nearest("event_type"))
-        .where(~F.col("event_type").eqNullSafe(F.col("previous_type")))
-        .earlier(steps_before=total(F.lit(1)))
-        .rows.withColumn("steps_before", F.coalesce("steps_before", F.lit(0)))
+    steps = _path_steps(events)
+    place, in_head = F.col("place"), F.col("place") < usual_steps
+    digests = (F.when(~in_head, F.xxhash64(F.lit(seed), place, "step")) for seed in (1, 2))
+    head = F.concat(_spell(in_head), F.when(F.max(place) >= usual_steps, ">").otherwise(""))
+    paths = stage(
+        steps.groupBy("session_id")
+        .agg(head.alias("head"), F.array(*map(F.bit_xor, digests)).alias("rest"))
+        .groupBy("head", "rest")
+        .agg(F.count("*").alias("sessions"), F.min("session_id").alias("session_id"))
     )
-    spell_up_to = usual_steps
-    while True:
-        paths = stage(_count_paths(steps, spell_up_to))
-        # A path that is not spelled out is null, and so wins every tie.
-        chart = top_n(paths, [F.desc("sessions"), "path"], top, "path_rank")
-        longest = chart.agg(F.max("steps")).first()[0] or 0
-        if longest <= spell_up_to:
-            break
-        spell_up_to = longest
+
+    # Heads order paths as their whole texts do, except among paths with the same head.
+    leading = paths.orderBy(F.desc("sessions"), "head").limit(top)
+    contenders = stage(paths.join(F.broadcast(leading), ["sessions", "head"], "left_semi"))
+    unfinished = contenders.where(F.get("rest", 0).isNotNull())
+    spelled = contenders.withColumn("path", F.col("head"))
+    if not unfinished.isEmpty():
+        tails = (
+            steps.where(~in_head)
+            .join(unfinished, "session_id", "left_semi")
+            .groupBy("session_id", F.floor(place / usual_steps).alias("place"))
+            .agg(_spell().alias("step"))
+            .groupBy("session_id")
+            .agg(_spell().alias("tail"))
+        )
+        whole = F.concat_ws("", "head", "tail")
+        spelled = contenders.join(tails, "session_id", "left").withColumn("path", whole)
+
     share = F.col("sessions") / paths.select(F.sum("sessions")).scalar()
+    chart = top_n(spelled, [F.desc("sessions"), "path"], top, "path_rank")
     return chart.select("path_rank", "path", "sessions", share.alias("share"))
 
 
-def _count_paths(steps: DataFrame, spell_up_to: int) -> DataFrame:
-    step = F.when(F.col("steps_before") < spell_up_to, F.struct("steps_before", "event_type"))
-    path = F.array_join(F.sort_array(F.collect_list(step))["event_type"], ">")
+def _path_steps(events: DataFrame) -> DataFrame:
+    """Each `step` of a session at its `place`. A type that holds the separator is several steps."""
+    parts = F.split("event_type", ">")
     return (
-        steps.groupBy("session_id")
-        .agg(F.count("*").alias("steps"), F.when(F.count("*") <= spell_up_to, path).alias("path"))
-        .groupBy("path", F.when(F.col("path").isNull(), F.col("steps")).alias("unspelled_steps"))
-        .agg(F.count("*").alias("sessions"), F.max("steps").alias("steps"))
+        in_session_order(events.select("session_id", "event_time", "event_id", "event_type"))
+        .staged()
+        .earlier(previous_type=nearest("event_type"))
+        .where(~F.col("event_type").eqNullSafe(F.col("previous_type")))
+        .earlier(before=total(F.size(parts)))
+        .rows.select("session_id", "before", F.posexplode(parts).alias("part", "step"))
+        .withColumn("place", F.coalesce("before", F.lit(0)) + F.col("part"))
     )
+
+
+def _spell(condition: Column | None = None) -> Column:
+    step = F.struct("place", "step")
+    listed = F.collect_list(step if condition is None else F.when(condition, step))
+    return F.array_join(F.sort_array(listed)["step"], ">")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playledger.journeys import funnels, markov, paths, search, watchlist
+from playledger.journeys import funnels, markov, paths, search, visits, watchlist
 from playledger.sources.readers import read_table, read_tables
 from playledger.sources.schemas import CONTENT, EVENTS, SESSIONS, USERS
 
@@ -75,3 +75,10 @@ def watchlist_intent(spark: SparkSession, data_dir: str) -> DataFrame:
 def watchlist_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles still waiting on each user's watchlist."""
     return watchlist.watchlist_backlog(*read_tables(spark, data_dir, EVENTS, CONTENT))
+
+
+def visit_reconstruction(
+    spark: SparkSession, data_dir: str, pause_seconds: int = visits.PAUSE_SECONDS
+) -> DataFrame:
+    """Each user's visits as their activity shows them, to hold against the reported sessions."""
+    return visits.reconstruct_visits(read_table(spark, data_dir, EVENTS), pause_seconds)

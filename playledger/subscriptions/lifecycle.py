@@ -31,11 +31,14 @@ UPGRADE_PERCENT = 5
 UPGRADE_DELAY = (300, 899)
 
 
-def events_for_plan(events: DataFrame, users: DataFrame, event_type: str, plan: str) -> DataFrame:
-    """The events of one type whose user is on `plan` now."""
+def events_for_plan(events: DataFrame, users: DataFrame, plan: str) -> DataFrame:
+    """The events whose user is on `plan` now.
+
+    Aggregate before this join, not after it: an aggregate that can reuse the join's partitions
+    stops Spark from splitting a busy user's.
+    """
     on_plan = users.where(F.col("current_plan") == plan)
-    kept = events.where(is_event(event_type)).join(on_plan, "user_id", "left_semi")
-    return kept.select(*events.columns)
+    return events.join(on_plan, "user_id", "left_semi").select(*events.columns)
 
 
 def first_upgrades(events: DataFrame) -> DataFrame:
@@ -52,14 +55,15 @@ def upgrade_candidates(
     One row per user, session and `anchor_time`, with the `upgrade_time` that follows it.
     Completions are sampled one by one, so a user can be picked more than once.
     """
-    completions = events_for_plan(events, users, PLAY_COMPLETE, FREE)
+    completions = events.where(is_event(PLAY_COMPLETE))
     delay = draw_between(F.min("event_id"), "delay", *UPGRADE_DELAY, seed)
-    return (
+    moments = (
         bernoulli_sample(completions, "event_id", percent, "upgrade", seed)
         .withColumnRenamed("event_time", "anchor_time")
         .groupBy("user_id", "session_id", "anchor_time")
         .agg(shift_time("anchor_time", "second", delay).alias("upgrade_time"))
     )
+    return events_for_plan(moments, users, FREE)
 
 
 def number_candidates(candidates: DataFrame) -> DataFrame:
