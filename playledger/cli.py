@@ -84,7 +84,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     elif get_origin(kind) is Literal:
         options = {"choices": get_args(kind)}
     elif get_origin(kind) is Sequence:
-        options = {"nargs": "+"}
+        (item,) = get_args(kind)
+        options = {"nargs": "+"} | ({"choices": get_args(item)} if get_args(item) else {"type": item})
     elif get_origin(kind) is Mapping:
         options = {"type": json.loads, "metavar": "JSON"}
     else:

@@ -4,12 +4,13 @@ The log is first reduced to one row per user and date. From there even the busie
 more rows than the calendar has days, so a window per user is safe.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.engagement.plays import play_totals, with_genre
-from playledger.functions.columns import sum_or_zero
-from playledger.functions.times import GRAINS, day_of, period_start
+from playledger.functions.times import GRAINS, Grain, day_of, period_start, periods_between
 from playledger.operators.summaries import add_up, date_span, fill_calendar, running_total
 from playledger.sources.scratch import stage
 from playledger.subscriptions.lifecycle import first_upgrades
@@ -99,37 +100,35 @@ def weekly_user_lifecycle(events: DataFrame) -> DataFrame:
         )
     )
     last_week = F.lag("active_users", default=0).over(Window.orderBy("week_start"))
-    return fill_calendar(weeks, "week_start", step_days=7).withColumn(
+    return fill_calendar(weeks, "week_start", "week").withColumn(
         "lapsed_users", last_week - F.col("retained_users")
     )
 
 
-def cohort_retention(users: DataFrame, events: DataFrame) -> DataFrame:
-    """The share of each weekly signup cohort that is active in every week up to the log's last."""
-    members = users.select("user_id", period_start("signup_datetime", "week").alias("cohort_week"))
+def cohort_retention(users: DataFrame, events: DataFrame, grain: Grain = "week") -> DataFrame:
+    """The share of each signup cohort that is active in every period up to the log's last."""
+    cohort, since = f"cohort_{grain}", f"{grain}s_since"
+    members = users.select("user_id", period_start("signup_datetime", grain).alias(cohort))
     _, last_day = date_span(events, "event_time")
-
-    def weeks_until(week: Column) -> Column:
-        return (F.datediff(week, "cohort_week") / 7).cast("int")
-
     grid = (
-        members.groupBy("cohort_week")
+        members.groupBy(cohort)
         .agg(F.count("*").alias("cohort_size"))
-        .withColumn("age", weeks_until(period_start(last_day, "week")))
+        .withColumn("last", period_start(last_day, grain))
+        .withColumn("age", periods_between(cohort, "last", grain))
         .where(F.col("age") >= 0)
-        .withColumn("weeks_since", F.explode(F.sequence(F.lit(0), "age")))
+        .withColumn(since, F.explode(F.sequence(F.lit(0), "age")))
     )
     active = (
-        events.select("user_id", period_start("event_time", "week").alias("week"))
+        events.select("user_id", period_start("event_time", grain).alias("period"))
         .distinct()
         .join(members, "user_id")
-        .groupBy("cohort_week", weeks_until(F.col("week")).alias("weeks_since"))
+        .groupBy(cohort, periods_between(cohort, "period", grain).alias(since))
         .count()
     )
     active_users = F.coalesce("count", F.lit(0))
-    return grid.join(active, ["cohort_week", "weeks_since"], "left").select(
-        "cohort_week",
-        "weeks_since",
+    return grid.join(active, [cohort, since], "left").select(
+        cohort,
+        since,
         "cohort_size",
         active_users.alias("active_users"),
         (active_users / F.col("cohort_size")).alias("retention_rate"),
@@ -137,14 +136,23 @@ def cohort_retention(users: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def viewing_around_upgrade(
-    events: DataFrame, plays: DataFrame, users: DataFrame, weeks: int = 4
+    events: DataFrame,
+    plays: DataFrame,
+    users: DataFrame,
+    weeks: int = 4,
+    shared_accounts: Sequence[int] = (),
 ) -> DataFrame:
     """Plays and watch time per upgrader in each week before and after their first upgrade.
 
     Week 1 begins the day after the upgrade and week -1 ends the day before it. The day itself is
     left out, since an upgrade usually follows a play. A user counts in a week only if the log
     covers all of it and they had signed up by its start.
+
+    One shared account can outweigh all others in a mean, as `largest_user_share` shows. So read
+    the trend from `relative_viewing`, in which every viewer has one voice: their plays in the week
+    over those of their own average week. Only the `shared_accounts` named are left out.
     """
+    users = users.where(~F.col("user_id").isin(*shared_accounts))
     first_day, last_day = date_span(events, "event_time")
     upgraders = stage(
         first_upgrades(events).join(users.select("user_id", "signup_datetime"), "user_id")
@@ -164,14 +172,20 @@ def viewing_around_upgrade(
         .groupBy("user_id", (F.signum(days) * F.ceil(F.abs(days) / 7)).cast("int").alias("week"))
         .agg(F.sum("plays").alias("plays"), F.sum("seconds").alias("seconds"))
     )
+    usual = F.avg("plays").over(Window.partitionBy("user_id"))
     return (
         observed.join(watched, ["user_id", "week"], "left")
+        .fillna(0, ["plays", "seconds"])
+        .withColumn("relative", F.try_divide("plays", usual))
         .groupBy("week")
         .agg(
             F.count("*").alias("users"),
-            F.count("plays").alias("viewers"),
-            (sum_or_zero("plays") / F.count("*")).alias("plays_per_user"),
-            (sum_or_zero("seconds") / F.count("*")).alias("watch_seconds_per_user"),
+            F.count_if(F.col("plays") > 0).alias("viewers"),
+            F.avg("relative").alias("relative_viewing"),
+            F.median("plays").alias("median_plays"),
+            F.avg("plays").alias("plays_per_user"),
+            F.avg("seconds").alias("watch_seconds_per_user"),
+            F.try_divide(F.max("plays"), F.sum("plays")).alias("largest_user_share"),
         )
     )
 

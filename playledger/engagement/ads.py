@@ -10,7 +10,7 @@ from playledger.engagement.plays import (
     with_plan,
 )
 from playledger.functions.columns import is_event
-from playledger.functions.times import day_of
+from playledger.functions.times import Grain, period_start
 from playledger.operators.rows import stack
 from playledger.operators.summaries import add_up, count_by_segment
 from playledger.subscriptions.lifecycle import first_upgrades
@@ -32,31 +32,31 @@ def ad_exposure_rate(events: DataFrame, sessions: DataFrame, timeline: PlanTimel
     return counts.withColumn("exposure_rate", F.try_divide("exposed_plays", "free_plays"))
 
 
-def free_plays_with_ad_load(events: DataFrame, timeline: PlanTimeline) -> DataFrame:
-    """The Free plays, with their number of `ads` and the `ad_load` that it falls under."""
-    plays = with_plan(plays_with_ad_count(events), events, timeline)
-    ad_load = F.least("ads", F.lit(TOP_AD_LOAD)).cast("int")
-    return plays.where(F.col("plan") == FREE).withColumn("ad_load", ad_load)
+def free_plays_with_ads(events: DataFrame, timeline: PlanTimeline) -> DataFrame:
+    """The Free plays, with their number of `ads`."""
+    return with_plan(plays_with_ad_count(events), events, timeline).where(F.col("plan") == FREE)
 
 
 def ad_load_vs_completion(events: DataFrame, timeline: PlanTimeline) -> DataFrame:
     """The completion rate of Free plays by the number of ads they were shown."""
     return (
-        free_plays_with_ad_load(events, timeline)
-        .groupBy("ad_load")
+        free_plays_with_ads(events, timeline)
+        .groupBy(F.least("ads", F.lit(TOP_AD_LOAD)).cast("int").alias("ad_load"))
         .agg(F.count("*").alias("plays"), F.count_if("completed").alias("completed_plays"))
         .withColumn("completion_rate", F.col("completed_plays") / F.col("plays"))
     )
 
 
-def daily_first_upgrades(events: DataFrame) -> DataFrame:
-    """Per day, the users whose earliest logged upgrade falls on it."""
-    by_day = first_upgrades(events).groupBy(day_of("upgrade_time").alias("day"))
-    return by_day.agg(F.count("*").alias("first_upgrades"))
+def count_first_upgrades(events: DataFrame, grain: Grain = "day") -> DataFrame:
+    """Per period, the users whose earliest logged upgrade falls in it."""
+    by_period = first_upgrades(events).groupBy(period_start("upgrade_time", grain).alias(grain))
+    return by_period.agg(F.count("*").alias("first_upgrades"))
 
 
-def monetization_metrics(events: DataFrame, plays: DataFrame, timeline: PlanTimeline) -> DataFrame:
-    """Per day with any event: ads shown to Free users, their reach, Free plays, first upgrades."""
+def monetization_metrics(
+    events: DataFrame, plays: DataFrame, timeline: PlanTimeline, grain: Grain = "day"
+) -> DataFrame:
+    """Per period with an event: ads shown to Free users, their reach, Free plays, first upgrades."""
     columns = ("user_id", "event_time", "event_id", "is_ad")
     moments = [
         events.where(is_event(AD_START)).select("user_id", "event_time", "event_id", F.lit(True)),
@@ -69,7 +69,7 @@ def monetization_metrics(events: DataFrame, plays: DataFrame, timeline: PlanTime
     ads = F.count_if("is_ad")
     free_users = (
         planned.where(F.col("plan") == FREE)
-        .groupBy(day_of("event_time").alias("day"), "user_id")
+        .groupBy(period_start("event_time", grain).alias(grain), "user_id")
         .agg(
             ads.alias("free_ads"),
             (ads > 0).cast("int").alias("free_users_reached"),
@@ -77,9 +77,9 @@ def monetization_metrics(events: DataFrame, plays: DataFrame, timeline: PlanTime
         )
         .drop("user_id")
     )
-    days = events.select(day_of("event_time").alias("day"))
-    return add_up(["day"], days, free_users, daily_first_upgrades(events)).select(
-        "day",
+    periods = events.select(period_start("event_time", grain).alias(grain))
+    return add_up([grain], periods, free_users, count_first_upgrades(events, grain)).select(
+        grain,
         "free_ads",
         "free_users_reached",
         "free_plays",

@@ -197,16 +197,22 @@ VIEWING_AROUND_UPGRADE = f"""
     user_weeks AS (
         SELECT user_id, signup_datetime, unnest([-4, -3, -2, -1, 1, 2, 3, 4]) AS week,
                upgrade_time::DATE + unnest([-28, -21, -14, -7, 1, 8, 15, 22]) AS first_day
-        FROM first_upgrades JOIN app_users USING (user_id))
-    SELECT week, count(DISTINCT w.user_id) AS users, count(DISTINCT p.user_id) AS viewers,
-           count(play_time) / users AS plays_per_user,
-           coalesce(sum(watch_seconds), 0) / users AS watch_seconds_per_user
-    FROM user_weeks w
-    LEFT JOIN plays p
-      ON p.user_id = w.user_id AND play_time::DATE BETWEEN first_day AND first_day + 6
-    WHERE first_day >= signup_datetime::DATE
-      AND first_day IN (FROM log_days) AND first_day + 6 IN (FROM log_days)
-    GROUP BY week"""
+        FROM first_upgrades JOIN app_users USING (user_id)),
+    viewing AS (
+        SELECT week, count(play_time) AS played, coalesce(sum(watch_seconds), 0) AS seconds,
+               avg(count(play_time)) OVER (PARTITION BY w.user_id) AS usual
+        FROM user_weeks w
+        LEFT JOIN plays p
+          ON p.user_id = w.user_id AND play_time::DATE BETWEEN first_day AND first_day + 6
+        WHERE first_day >= signup_datetime::DATE
+          AND first_day IN (FROM log_days) AND first_day + 6 IN (FROM log_days)
+        GROUP BY w.user_id, week)
+    SELECT week, count(*) AS users, count(*) FILTER (played > 0) AS viewers,
+           avg(played / nullif(usual, 0)) AS relative_viewing,
+           median(played)::DOUBLE AS median_plays, avg(played) AS plays_per_user,
+           avg(seconds) AS watch_seconds_per_user,
+           max(played) / nullif(sum(played), 0) AS largest_user_share
+    FROM viewing GROUP BY week"""
 
 USER_ENGAGEMENT_PROFILE = f"""
     WITH {PLAYS}

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from playledger.engagement import activity, ads, devices, estimates, plays, titles
 from playledger.engagement.event_report import events_by_region
 from playledger.engagement.plays import build_plays
+from playledger.functions.times import Grain
 from playledger.sources.readers import read_table, read_tables
 from playledger.sources.schemas import CONTENT, EVENTS, PLAN_HISTORY, SESSIONS, USERS
 from playledger.sources.scratch import scratch_folder
 from playledger.sources.tables import Table
 from playledger.subscriptions.timeline import PlanTimeline
-from playledger.vocabulary import ADD_WATCHLIST, CONTENT_VIEW, FREE, PLAY_START
+from playledger.vocabulary import ADD_WATCHLIST, COMPLETION_PERCENT, CONTENT_VIEW, FREE, PLAY_START
 
 
 def play_facts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -34,10 +35,13 @@ def watch_progress_recompute(spark: SparkSession, data_dir: str) -> DataFrame:
     return plays.recompute_progress(*read_tables(spark, data_dir, EVENTS, CONTENT))
 
 
-def completion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of plays watched to 80 percent, overall and by plan, device and genre."""
+def completion_rate(
+    spark: SparkSession, data_dir: str, threshold: int = COMPLETION_PERCENT
+) -> DataFrame:
+    """The share of plays watched to `threshold` percent, overall and by plan, device and genre."""
     events, sessions, films = read_tables(spark, data_dir, EVENTS, SESSIONS, CONTENT)
-    return plays.completion_rate(events, sessions, films, _timeline(spark, data_dir, events))
+    timeline = _timeline(spark, data_dir, events)
+    return plays.completion_rate(events, sessions, films, timeline, threshold)
 
 
 def watch_depth_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,10 +62,11 @@ def ad_load_vs_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     return ads.ad_load_vs_completion(events, _timeline(spark, data_dir, events))
 
 
-def monetization_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily ad volume and reach on the Free plan, and first upgrades."""
+def monetization_metrics(spark: SparkSession, data_dir: str, grain: Grain = "day") -> DataFrame:
+    """Ad volume and reach on the Free plan, and first upgrades, per day, week or month."""
     events = read_table(spark, data_dir, EVENTS)
-    return ads.monetization_metrics(events, build_plays(events), _timeline(spark, data_dir, events))
+    timeline = _timeline(spark, data_dir, events)
+    return ads.monetization_metrics(events, build_plays(events), timeline, grain)
 
 
 def engagement_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,15 +85,18 @@ def weekly_user_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.weekly_user_lifecycle(read_table(spark, data_dir, EVENTS))
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each weekly signup cohort that is active in each later week."""
-    return activity.cohort_retention(*read_tables(spark, data_dir, USERS, EVENTS))
+def cohort_retention(spark: SparkSession, data_dir: str, grain: Grain = "week") -> DataFrame:
+    """The share of each daily, weekly or monthly signup cohort that is active later on."""
+    return activity.cohort_retention(*read_tables(spark, data_dir, USERS, EVENTS), grain)
 
 
-def viewing_around_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much upgraders watch in the four weeks before and after their first upgrade."""
+def viewing_around_upgrade(
+    spark: SparkSession, data_dir: str, weeks: int = 4, shared_accounts: Sequence[int] = ()
+) -> DataFrame:
+    """How much upgraders watch in the weeks before and after their first upgrade."""
     events, users = read_tables(spark, data_dir, EVENTS, USERS)
-    return activity.viewing_around_upgrade(events, build_plays(events), users)
+    watched = build_plays(events)
+    return activity.viewing_around_upgrade(events, watched, users, weeks, shared_accounts)
 
 
 def user_engagement_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +185,8 @@ def parameterized_event_report(
     until: datetime = datetime(2025, 4, 1),
 ) -> DataFrame:
     """Events, users and titles by region, for chosen event types, plan and period."""
-    events, users = read_tables(spark, data_dir, EVENTS, USERS)
+    events = read_table(spark, data_dir, EVENTS, lambda day: after.date() <= day <= until.date())
+    users = read_table(spark, data_dir, USERS)
     return events_by_region(events, users, event_types, plan, after, until)
 
 

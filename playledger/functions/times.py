@@ -6,6 +6,7 @@ changes. The expressions here never do.
 """
 
 from datetime import datetime
+from typing import Literal, get_args
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,7 +15,9 @@ from pyspark.sql.types import TimestampNTZType
 from playledger.functions.columns import ColumnOrName, as_column
 
 SECONDS_PER_DAY = 86_400
-GRAINS = ("day", "week", "month")
+
+Grain = Literal["day", "week", "month"]
+GRAINS = get_args(Grain)
 
 
 def wall_clock(moment: datetime) -> Column:
@@ -56,8 +59,22 @@ def hour_start(time: ColumnOrName) -> Column:
     return shift_time(midnight(day_of(time)), "hour", F.hour(time))
 
 
-def period_start(time: ColumnOrName, grain: str) -> Column:
+def period_start(time: ColumnOrName, grain: Grain) -> Column:
     """The first date of the day, week or month that holds a time. Weeks start on Monday."""
     if grain not in GRAINS:
         raise ValueError(f"grain must be one of {GRAINS}, got {grain!r}")
     return day_of(time) if grain == "day" else F.trunc(day_of(time), grain)
+
+
+def add_periods(start: ColumnOrName, count: ColumnOrName, grain: Grain) -> Column:
+    """The first date of the period that lies `count` periods after the one beginning at `start`."""
+    if grain == "month":
+        return F.add_months(start, count)
+    return F.date_add(start, as_column(count) * (7 if grain == "week" else 1))
+
+
+def periods_between(first: ColumnOrName, last: ColumnOrName, grain: Grain) -> Column:
+    """How many periods after `first` the date `last` lies. Both begin a period."""
+    if grain == "month":
+        return 12 * (F.year(last) - F.year(first)) + F.month(last) - F.month(first)
+    return (F.datediff(last, first) / (7 if grain == "week" else 1)).cast("int")

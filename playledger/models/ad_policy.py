@@ -2,27 +2,32 @@
 
 Within one play, more ads go with more completions, simply because a longer watch passes more ad
 breaks. So the ad load is measured per user *before* a cutoff, and its consequences in the weeks
-*after* it: completing plays, coming back and upgrading. Each outcome is regressed on the load,
-with a slope per segment, while holding the user's earlier activity and watch time fixed. Every
-user is then scored under every load, and the averages are priced.
+*after* it: playing, completing, coming back and upgrading. Per segment, each outcome gets a curve
+that may bend at every whole load, with the user's earlier activity held fixed. The curves are
+priced, and every load is compared with the present one.
+
+Half the users propose the best load, and it is recommended only if the other half confirm its
+gain. A load that few users have had has a wide interval, and so is not confirmed.
 
 This adjusts for what the log shows and for nothing else. Treat the policy as the candidate for
 an experiment, not as a measured effect.
 """
 
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.engagement.ads import TOP_AD_LOAD, free_plays_with_ad_load
+from playledger.engagement.ads import free_plays_with_ads
 from playledger.engagement.plays import with_device
 from playledger.functions.times import day_of, midnight
-from playledger.models.logistic import ProbabilityModel
-from playledger.models.user_outcomes import ACTIVITY_FEATURES, HORIZON_DAYS, user_snapshot
+from playledger.models.user_outcomes import HORIZON_DAYS, user_snapshot
 from playledger.operators.as_of import Moment
-from playledger.session import side_by_side
+from playledger.sources.readers import inline_table
 from playledger.sources.scratch import stage
 from playledger.subscriptions.timeline import PlanTimeline
 from playledger.vocabulary import FREE, MOBILE, TV, WEB
@@ -33,8 +38,19 @@ OTHER_DEVICE = "other"
 LIGHT, REGULAR = "light", "regular"
 REGULAR_PLAYS = 5
 
-# A load is only recommended if this many of the segment's users have actually had it.
-MIN_OBSERVED_USERS = 30
+HIGHEST_LOAD = 4
+
+# Intervals reach this many standard errors to each side, and so cover 95 percent.
+_REACH = 1.96
+_RIDGE = 1e-4
+
+_CONTROLS = ("log_days_28", "log_days", "log_days_since_last", "log_tenure", "log_watch_seconds")
+_OUTCOMES = ("played", "finished", "retained", "upgraded")
+_RESULT = """
+    device_type string, usage string, ad_load int, users long, observed_users double,
+    completion_rate double, retention_rate double, upgrade_rate double, value_per_user double,
+    gain double, gain_low double, gain_high double, holdout_gain double, holdout_gain_low double,
+    is_present boolean, recommended boolean"""
 
 
 @dataclass(frozen=True)
@@ -52,38 +68,26 @@ def ad_load_policy(
     timeline: PlanTimeline,
     cutoff: date,
     prices: Prices = Prices(),
+    highest_load: int = HIGHEST_LOAD,
 ) -> DataFrame:
     """Per segment and ad load: the expected outcomes and value, and whether it is `recommended`.
 
-    Where no load has been observed enough, the segment keeps its most common one.
+    The loads on offer are 0 to `highest_load` and the present one, the segment's rounded mean.
+    Users who had more count with their true load. `gain` is the value per user over that of the
+    present load, with its interval, and `observed_users` how many users had about that load.
     """
     viewers = stage(_free_viewers(events, sessions, timeline, cutoff))
-    scenarios = viewers.withColumn("observed_load", F.round("ad_load")).withColumn(
-        "ad_load", F.explode(F.sequence(F.lit(0), F.lit(TOP_AD_LOAD)))
-    )
-    scenarios = scenarios.withColumns(_segment_terms())
-    models = _fit_outcomes(viewers)
-    for name, model in models.items():
-        scenarios = model.score(scenarios, name)
-
-    per_play = F.col("ad_load") + prices.completed_play * F.col("completion_rate")
-    if_retained = F.col("plays_if_retained") * per_play + prices.retained_user
-    value = F.col("retention_rate") * if_retained + F.col("upgrade_rate") * prices.upgrade
-    supported_value = F.when(F.col("observed_users") >= MIN_OBSERVED_USERS, value)
-    best_first = Window.partitionBy("device_type", "usage").orderBy(
-        supported_value.desc_nulls_last(), F.desc("observed_users"), "ad_load"
-    )
-    later_plays = F.avg(F.when(F.col("retained"), F.col("later_plays")))
-    return (
-        scenarios.groupBy("device_type", "usage", "ad_load")
-        .agg(
-            F.count("*").alias("users"),
-            F.count_if(F.col("observed_load") == F.col("ad_load")).alias("observed_users"),
-            F.coalesce(later_plays, F.lit(0.0)).alias("plays_if_retained"),
-            *(F.avg(name).alias(name) for name in models),
-        )
-        .withColumns({"value_per_user": value, "recommended": F.row_number().over(best_first) == 1})
+    products = _cross_products(viewers, highest_load)
+    segments = viewers.groupBy("device_type", "usage").agg(
+        F.round(F.avg("ad_load")).cast("int"),
+        F.coalesce(F.avg(F.when(F.col("played"), F.col("later_plays"))), F.lit(0.0)),
     )
+    rows = [
+        (device, usage, *row)
+        for device, usage, present, plays in segments.collect()
+        for row in _weigh_loads(products[device, usage], present, plays, prices, highest_load)
+    ]
+    return inline_table(events.sparkSession, rows, _RESULT)
 
 
 def _free_viewers(
@@ -95,16 +99,17 @@ def _free_viewers(
     device = F.col("device_type")
     device = F.when(device.isin(*DEVICES), device).otherwise(OTHER_DEVICE)
     watched = F.greatest("watch_seconds", F.lit(0))
+    finished = F.avg(F.when(after, F.col("completed").cast("double")))
     viewing = (
-        with_device(free_plays_with_ad_load(events, timeline), sessions)
+        with_device(free_plays_with_ads(events, timeline), sessions)
         .groupBy("user_id")
         .agg(
             F.mode(F.when(before, device), deterministic=True).alias("device_type"),
             F.when(F.count_if(before) < REGULAR_PLAYS, LIGHT).otherwise(REGULAR).alias("usage"),
-            F.avg(F.when(before, F.col("ad_load"))).alias("ad_load"),
+            F.avg(F.when(before, F.col("ads"))).alias("ad_load"),
             F.log1p(F.avg(F.when(before, watched))).alias("log_watch_seconds"),
             F.count_if(after).alias("later_plays"),
-            F.count_if(after & F.col("completed")).alias("later_completions"),
+            F.coalesce(finished, F.lit(0.0)).alias("finished"),
         )
         .where(F.col("ad_load").isNotNull())
     )
@@ -113,34 +118,80 @@ def _free_viewers(
     return (
         viewing.join(plans.where(F.col("plan") == FREE), "user_id", "left_semi")
         .join(user_snapshot(events, timeline.users, cutoff), "user_id")
-        .withColumn("retained", ~F.col("churned"))
+        .withColumns({"retained": ~F.col("churned"), "played": F.col("later_plays") > 0})
     )
 
 
-def _segment_terms() -> dict[str, Column]:
-    """An intercept and a slope on the load per device and usage. Rare devices share the rest."""
-    terms = {}
-    for column, labels in (("device_type", DEVICES), ("usage", (LIGHT, REGULAR))):
-        for label in labels:
-            member = (F.col(column) == label).cast("double")
-            terms |= {f"is_{label}": member, f"load_if_{label}": member * F.col("ad_load")}
-    return terms
-
-
-def _fit_outcomes(viewers: DataFrame) -> dict[str, ProbabilityModel]:
-    terms = _segment_terms()
-    features = [*ACTIVITY_FEATURES, "log_watch_seconds", "ad_load", *terms]
-    users = viewers.withColumns(terms)
-    # Each user with later plays weighs one, divided between completed and abandoned plays.
-    finished = F.col("later_completions") / F.col("later_plays")
-    split = F.explode(F.create_map(F.lit(True), finished, F.lit(False), 1 - finished))
-    plays = users.where(F.col("later_plays") > 0).select("*", split.alias("completed", "weight"))
-    tasks = {
-        "completion_rate": (plays, features, "completed", "weight"),
-        "retention_rate": (users, features, "retained"),
-        "upgrade_rate": (users, features, "upgraded"),
-    }
-    fitted = side_by_side(
-        viewers.sparkSession, lambda task: ProbabilityModel.fit(*task), tasks.values()
+def _cross_products(viewers: DataFrame, highest_load: int) -> dict[tuple[str, str], np.ndarray]:
+    """Per segment and half, the summed products of every two terms, which is all that least
+    squares needs. The terms are the curve's, then `_CONTROLS`, then `_OUTCOMES`.
+
+    A load is shared between the two whole loads around it, and a last term is its excess over
+    the highest. Eight segments and a few hundred sums for each are collected.
+    """
+    within = F.least("ad_load", F.lit(highest_load))
+    curve = [F.greatest(1 - F.abs(within - load), F.lit(0)) for load in range(highest_load + 1)]
+    terms = [*curve, F.log1p(F.col("ad_load") - within), *map(F.col, (*_CONTROLS, *_OUTCOMES))]
+    half = F.pmod(F.xxhash64("user_id"), F.lit(2)).alias("half")
+    listed = F.array(*(term.cast("double") for term in terms)).alias("terms")
+    sums = (
+        viewers.select("device_type", "usage", half, listed)
+        .select("*", F.posexplode("terms"))
+        .groupBy("device_type", "usage", "half", "pos")
+        .agg(F.array(*(F.sum(F.col("col") * F.get("terms", n)) for n in range(len(terms)))))
     )
-    return dict(zip(tasks, fitted))
+    products = defaultdict(lambda: np.zeros((2, len(terms), len(terms))))
+    for device, usage, number, term, values in sums.collect():
+        products[device, usage][number, term] = values
+    return products
+
+
+def _weigh_loads(
+    halves: np.ndarray, present: int, plays: float, prices: Prices, highest_load: int
+) -> Iterator[Sequence[object]]:
+    """The rows of one segment. `plays` is how many a user makes who plays at all."""
+    whole, knots = halves.sum(axis=0), highest_load + 1
+    totals = whole[:knots].sum(axis=0)[: -len(_OUTCOMES)]
+    users = round(totals[:knots].sum())
+    loads = sorted({*range(knots), present})
+    base = loads.index(present)
+
+    # The terms of the segment's average user under each load, and what each outcome earns there.
+    terms = np.tile(totals / users, (len(loads), 1))
+    terms[:, :knots] = np.eye(knots)[np.minimum(loads, highest_load)]
+    terms[:, knots] = np.log1p(np.maximum(np.array(loads) - highest_load, 0))
+    fixed = (plays * prices.completed_play, prices.retained_user, prices.upgrade)
+    worth = np.array([(plays * load, *fixed) for load in loads])
+    contrast = terms[:, :, None] * worth[:, None, :]
+    contrast = contrast - contrast[base]
+
+    def assess(products: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        slopes, spread, noise = _least_squares(products, knots)
+        variance = np.einsum("lik,ij,km,ljm->l", contrast, spread, noise, contrast)
+        return terms @ slopes, (contrast * slopes).sum(axis=(1, 2)), _REACH * np.sqrt(variance)
+
+    (_, proposed, doubt), (_, confirmed, holdout_doubt) = map(assess, halves)
+    best = int(np.argmax(proposed - doubt))
+    choice = best if confirmed[best] > holdout_doubt[best] else base
+
+    rates, gains, margins = assess(whole)
+    for at, load in enumerate(loads):
+        played, finished, retained, upgraded = np.clip(rates[at], 0, 1)
+        yield (
+            *(load, users, totals[min(load, highest_load)]),
+            *(min(finished / played, 1.0) if played else None, retained, upgraded),
+            *(rates[at] @ worth[at], gains[at], gains[at] - margins[at], gains[at] + margins[at]),
+            *(confirmed[at], confirmed[at] - holdout_doubt[at], at == base, at == choice),
+        )
+
+
+def _least_squares(products: np.ndarray, knots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The coefficients, and the two factors of their covariance: by term and by outcome."""
+    inputs, outputs = slice(None, -len(_OUTCOMES)), slice(-len(_OUTCOMES), None)
+    gram = products[inputs, inputs]
+    spread = np.linalg.inv(gram + _RIDGE * np.eye(len(gram)))
+    slopes = spread @ products[inputs, outputs]
+    residual = products[outputs, outputs] - products[outputs, inputs] @ slopes
+    freedom = max(gram[:knots, :knots].sum() - len(gram), 0)
+    # One imagined user with outcomes as uncertain as they can be keeps a tiny segment in doubt.
+    return slopes, spread, (residual + np.eye(len(_OUTCOMES)) / 4) / (freedom + 1)

@@ -71,6 +71,7 @@ def ad_load_policy(
     data_dir: str,
     cutoff: date = DEFAULT_CUTOFF,
     prices: Mapping[str, float] | None = None,
+    highest_load: int = ad_policy.HIGHEST_LOAD,
 ) -> DataFrame:
     """The expected outcomes of each ad load per segment of Free viewers, and the best load.
 
@@ -81,4 +82,4 @@ def ad_load_policy(
     )
     timeline = PlanTimeline(users, history, events)
     worth = ad_policy.Prices(**(prices or {}))
-    return ad_policy.ad_load_policy(events, sessions, timeline, cutoff, worth)
+    return ad_policy.ad_load_policy(events, sessions, timeline, cutoff, worth, highest_load)

@@ -1,20 +1,19 @@
 """Joins between a large table and a smaller one that spare the large one a shuffle if they can."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from playledger.operators.numbering import high_water_mark
 from playledger.sources.scratch import stage
 
 # For rows of a few numbers each, this is some 100 MB.
 MAX_BROADCAST_ROWS = 2_000_000
 
-_KEY_RANGES = 16
+# A batch's keys are pushed down as up to this many ranges. Two that nearly touch become one.
+_KEY_RANGES = 256
+_NEGLIGIBLE_GAP = 1 / 4_096
 
 
 def broadcast_if_small(rows: DataFrame, size: int | None = None) -> DataFrame:
@@ -44,13 +43,21 @@ def matching_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
     """
     key = F.col(keys[0])
     is_date = batch.schema[keys[0]].dataType == DateType()
-    place = (F.unix_date(key) if is_date else key).cast("double")
+    place = F.unix_date(key) if is_date else key
     size, low, high = batch.agg(F.count("*"), F.min(place), F.max(place)).first()
-
-    # Several tight ranges, because one stray old key would stretch a single one over everything.
-    stretch = F.width_bucket(place, F.lit(low), F.lit(high), _KEY_RANGES)
-    ranges = batch.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
-    covered = reduce(or_, (key.between(first, last) for _, first, last in ranges), F.lit(False))
+    if low is None:
+        return stored.limit(0)
+
+    # Many tight ranges, because a few stray old keys would stretch a single one over everything.
+    stretch = F.width_bucket(place.cast("double"), F.lit(low), F.lit(high), _KEY_RANGES)
+    found = batch.where(key.isNotNull()).groupBy(stretch).agg(F.min(place), F.max(place))
+    ranges = []
+    for first, last in sorted(row[1:] for row in found.collect()):
+        if ranges and first - ranges[-1][1] <= 1 + (high - low) * _NEGLIGIBLE_GAP:
+            first = ranges.pop()[0]
+        ranges.append((first, last))
+    literal = "date_from_unix_date({})" if is_date else "{}L"
+    covered = F.expr(_within(f"`{keys[0]}` >= {literal} AND `{keys[0]}` <= {literal}", ranges))
 
     wanted = broadcast_if_small(batch.select(*keys).distinct(), size)
     return stored.where(covered).join(wanted, list(keys), "left_semi")
@@ -63,10 +70,13 @@ def unseen_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def ids_in_use(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Those ids of the batch that are stored already.
+    """Those ids of the batch that are stored already. New ones lie beyond the stored files."""
+    return matching_rows(stored.select(key), batch, [key])
 
-    Most new ids lie above the table's high-water mark. Only the others are looked up, so even a
-    large batch usually needs no shuffle of the table.
-    """
-    doubtful = batch.where(F.col(key) <= high_water_mark(stored, key))
-    return matching_rows(stored.select(key), doubtful, [key])
+
+def _within(test: str, ranges: Sequence[tuple[int, int]]) -> str:
+    """SQL for "in one of the sorted ranges", nested so that a row needs few comparisons."""
+    whole, middle = test.format(ranges[0][0], ranges[-1][1]), len(ranges) // 2
+    if not middle:
+        return whole
+    return f"{whole} AND ({_within(test, ranges[:middle])} OR {_within(test, ranges[middle:])})"

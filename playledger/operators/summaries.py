@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.columns import ColumnOrName, sum_or_zero
-from playledger.functions.times import day_of
+from playledger.functions.times import Grain, add_periods, day_of, periods_between
 from playledger.operators.ordered import ordered, total
 from playledger.operators.rows import stack
 from playledger.sources.scratch import stage
@@ -85,14 +85,13 @@ def date_span(rows: DataFrame, time: str) -> tuple[Column, Column]:
     return rows.select(day_of(F.min(time))).scalar(), rows.select(day_of(F.max(time))).scalar()
 
 
-def fill_calendar(counts: DataFrame, date: str, step_days: int = 1) -> DataFrame:
-    """Add rows of zeros for the dates missing between the first and last of a per-date summary."""
+def fill_calendar(counts: DataFrame, date: str, grain: Grain = "day") -> DataFrame:
+    """Add rows of zeros for the periods missing between the first and last of a summary."""
     following = F.lead(date).over(Window.orderBy(date))
-    spans = counts.withColumn("_until", F.coalesce(F.date_sub(following, 1), date))
-    offsets = F.sequence(F.lit(0), F.datediff("_until", date), F.lit(step_days))
+    spans = counts.withColumn("_span", F.coalesce(periods_between(date, following, grain), F.lit(1)))
     given = F.col("_offset") == 0
-    return spans.withColumn("_offset", F.explode(offsets)).select(
-        F.date_add(date, "_offset").alias(date),
+    return spans.withColumn("_offset", F.explode(F.sequence(F.lit(0), F.col("_span") - 1))).select(
+        add_periods(date, "_offset", grain).alias(date),
         *(F.when(given, F.col(c)).otherwise(0).alias(c) for c in counts.columns if c != date),
     )
 

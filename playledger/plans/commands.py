@@ -3,15 +3,16 @@
 Each returns a short summary of what it did.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playledger.functions.draws import DEFAULT_SEED
-from playledger.plans import event_log, loading, upgrades
-from playledger.plans.loading import LATEST_LOAD
-from playledger.sources.readers import read_checked
+from playledger.plans import batch_insert, erasure, event_log, loading, nightly, upgrades
+from playledger.sources.readers import inline_table, read_checked
 from playledger.sources.schemas import EVENT_FEED, FEEDS, PLAN_HISTORY, TABLES, USER_FEED
 from playledger.sources.warehouse import Warehouse
 from playledger.subscriptions.lifecycle import UPGRADE_PERCENT
@@ -22,7 +23,7 @@ def reload_table(
     warehouse: str,
     table: Literal["content", "users", "sessions"],
     feed_dir: str,
-    load: str = LATEST_LOAD,
+    load: str | None = None,
 ) -> DataFrame:
     """Replace a table with the valid rows of its feed."""
     feed = next(feed for feed in FEEDS if feed.table.name == table)
@@ -45,8 +46,33 @@ def insert_rows(
     return rows.groupBy().count()
 
 
+def insert_batches(
+    spark: SparkSession, warehouse: str, feed_dir: str, batch_size: int = batch_insert.BATCH_SIZE
+) -> DataFrame:
+    """Insert the new films, users and sessions of the feeds, each batch whole or not at all."""
+    account = batch_insert.insert_batches(Warehouse(spark, warehouse), feed_dir, batch_size)
+    return account.groupBy("table_name", "inserted", "problem").count()
+
+
+def run_nightly(spark: SparkSession, warehouse: str, feed_dir: str) -> DataFrame:
+    """Merge all four feeds into the warehouse, and count what became of their deliveries."""
+    outcomes = nightly.run_nightly(Warehouse(spark, warehouse), feed_dir)
+    return outcomes.groupBy("table_name", "outcome").count()
+
+
+def erase_accounts(
+    spark: SparkSession, warehouse: str, user_ids: Sequence[int] = (), inactive: bool = False
+) -> DataFrame:
+    """Erase the listed accounts, or all inactive ones, with their sessions, events and history."""
+    if bool(user_ids) == inactive:
+        raise ValueError("name the accounts to erase, or ask for all inactive ones, but not both")
+    accounts = None if inactive else inline_table(spark, zip(user_ids), "user_id long")
+    report = erasure.erase_accounts(Warehouse(spark, warehouse), accounts)
+    return report.groupBy("table_name").agg(F.sum("rows_removed").alias("rows_removed"))
+
+
 def merge_users(
-    spark: SparkSession, warehouse: str, feed_dir: str, load: str = LATEST_LOAD
+    spark: SparkSession, warehouse: str, feed_dir: str, load: str | None = None
 ) -> DataFrame:
     """Update and insert users from the account export."""
     feed = read_checked(spark, feed_dir, USER_FEED)
@@ -57,13 +83,13 @@ def append_events(
     spark: SparkSession,
     warehouse: str,
     feed_dir: str,
-    load: str = LATEST_LOAD,
+    load: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Append the tracker's new, valid events to the log."""
+    """Append the tracker's new, valid events to the log, and count the outcomes and id clashes."""
     feed = read_checked(spark, feed_dir, EVENT_FEED)
     outcomes = event_log.append_deliveries(Warehouse(spark, warehouse), feed, load, strict)
-    return outcomes.groupBy("outcome").count()
+    return outcomes.groupBy("outcome", "id_clash").count()
 
 
 def dedupe_events(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -90,9 +116,8 @@ def run_upgrades(
 ) -> DataFrame:
     """Upgrade a sample of the Free users who finished a film.
 
-    The run time defaults to now. To resume a stopped run, pass the time in its logged name.
+    The run time defaults to now. If the last run was stopped, the same command finishes it.
     """
-    run_time = run_time or datetime.now().replace(microsecond=0)
     written = upgrades.run_upgrades(Warehouse(spark, warehouse), run_time, percent, seed)
     return written.groupBy("change_time").count()
 

@@ -1,18 +1,18 @@
 """A stored table of activity per day and event type, kept current as new and late events come in.
 
 Distinct counts cannot be topped up, so a day that gains events is computed again in full. Each
-day is a part of its own, and the other days are left as they are.
+day is a part of its own, and the other days are left as they are. Of a warehouse's log, a refresh
+reads only those days, and of the other days only the files whose range of ids meets the feed's.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.times import day_of
-from playledger.operators.lookup import broadcast_if_small, ids_in_use
+from playledger.operators.lookup import matching_rows
 from playledger.operators.rows import first_per_key, stack
 from playledger.sources.readers import locate
 from playledger.sources.schemas import EVENTS
-from playledger.sources.scratch import stage
 from playledger.sources.tables import Table
 
 _NEEDED = ["event_id", "user_id", "session_id", "event_time", "event_type"]
@@ -47,17 +47,17 @@ class DailyActivity:
         added = self._added.read()
         recorded = added.groupBy(day_of("event_time").alias("day")).count()
         counted = self.table.read().groupBy("day").agg(F.sum("added_events").alias("count"))
-        stale = broadcast_if_small(stage(recorded.join(counted, ["day", "count"], "left_anti")))
+        stale = {row.day for row in recorded.join(counted, ["day", "count"], "left_anti").collect()}
 
-        def on_stale_days(rows: DataFrame) -> DataFrame:
-            return rows.withColumn("day", day_of("event_time")).join(stale, "day", "left_semi")
-
-        restated = _count(on_stale_days(self._log.read()), on_stale_days(added))
+        is_stale = day_of("event_time").isin(*stale)
+        stored = self._log.read(days=stale.__contains__)
+        restated = _count(stored.where(is_stale), added.where(is_stale))
         self.table.replace_parts(restated, split_by="part")
 
     def _record_new(self, event_feed: DataFrame) -> None:
         complete = event_feed.select("feed_id", *_NEEDED).dropna()
-        known = ids_in_use(stack([self._log.read(), self._added.read()]), complete, "event_id")
+        taken = stack([self._log.read(), self._added.read()]).select("event_id")
+        known = matching_rows(taken, complete, ["event_id"])
         firsts = first_per_key(complete, ["event_id"], ["feed_id"])
         self._added.append(firsts.join(known, "event_id", "left_anti").select(*_NEEDED))
 

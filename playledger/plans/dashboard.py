@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.engagement.activity import engagement_kpis
-from playledger.engagement.ads import daily_first_upgrades, monetization_metrics
+from playledger.engagement.ads import count_first_upgrades, monetization_metrics
 from playledger.engagement.devices import device_breakdown
 from playledger.engagement.plays import build_plays, play_totals
 from playledger.functions.columns import is_event
 from playledger.functions.times import day_of
 from playledger.operators.summaries import add_up, fill_calendar, running_total
-from playledger.session import side_by_side
+from playledger.plans.report_sets import ReportSet
 from playledger.sources.readers import read_tables
 from playledger.sources.schemas import EVENTS, PLAN_HISTORY, SESSIONS, USERS
-from playledger.sources.scratch import stage
-from playledger.sources.tables import Table
+from playledger.sources.scratch import stage, work_sets
 from playledger.subscriptions.conversion import subscription_growth
 from playledger.subscriptions.timeline import PlanTimeline
 from playledger.vocabulary import AD_START, MOBILE, TV, WEB
@@ -33,7 +32,7 @@ def daily_overview(
         F.count_if(is_event(AD_START)).alias("ads"),
     )
     viewing = plays.groupBy(day_of("play_time").alias("day")).agg(*play_totals())
-    logged = fill_calendar(add_up(["day"], activity, viewing, daily_first_upgrades(events)), "day")
+    logged = fill_calendar(add_up(["day"], activity, viewing, count_first_upgrades(events)), "day")
 
     visits = sessions.groupBy(day_of("session_start").alias("day")).agg(
         F.count("*").alias("sessions"),
@@ -59,25 +58,23 @@ def daily_overview(
     )
 
 
-def refresh_dashboard(spark: SparkSession, data_dir: str, output: str) -> dict[str, Table]:
-    """Replace the daily table and the four feeds under `output`, and return them by name.
-
-    All five are written before any is published, so a failed refresh leaves the previous ones.
-    """
+def refresh_dashboard(spark: SparkSession, data_dir: str, output: str) -> ReportSet:
+    """Replace the daily table and the four feeds under `output`, all at once or not at all."""
     events, sessions, users, history = read_tables(
         spark, data_dir, EVENTS, SESSIONS, USERS, PLAN_HISTORY
     )
-    plays = stage(build_plays(events))
-    timeline = PlanTimeline(users, history, events)
-    reports = {
-        DAILY_TABLE: lambda: daily_overview(events, plays, sessions, users),
-        "engagement_kpis": lambda: engagement_kpis(events, plays),
-        "subscription_growth": lambda: subscription_growth(timeline),
-        "device_breakdown": lambda: device_breakdown(sessions),
-        "monetization_metrics": lambda: monetization_metrics(events, plays, timeline),
-    }
-    tables = {name: Table(spark, f"{output}/{name}") for name in reports}
-    drafts = side_by_side(spark, lambda name: tables[name].draft(reports[name]()), reports)
-    for table, draft in zip(tables.values(), drafts):
-        table.publish(*draft)
-    return tables
+    published = ReportSet(spark, output)
+    with work_sets():
+        plays = stage(build_plays(events))
+        timeline = PlanTimeline(users, history, events)
+        growth = subscription_growth(timeline)
+        published.replace(
+            {
+                DAILY_TABLE: lambda: daily_overview(events, plays, sessions, users),
+                "engagement_kpis": lambda: engagement_kpis(events, plays),
+                "subscription_growth": lambda: growth,
+                "device_breakdown": lambda: device_breakdown(sessions),
+                "monetization_metrics": lambda: monetization_metrics(events, plays, timeline),
+            }
+        )
+    return published

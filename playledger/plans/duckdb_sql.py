@@ -4,8 +4,10 @@ from playledger.engagement.duckdb_sql import LOG_DAYS, PLAYS
 from playledger.functions.duckdb_sql import draw, nearest_second
 from playledger.subscriptions.duckdb_sql import (
     FIRST_UPGRADES,
+    PLAN_CHANGES,
     UPGRADE_CANDIDATES,
     UPGRADES_WITHOUT_HISTORY,
+    plan_at,
 )
 
 _FITS_INT = "BETWEEN -2147483648 AND 2147483647"
@@ -19,8 +21,8 @@ _VALID_USER = """
     AND length(age_group) <= 20 AND length(region) <= 50 AND length(current_plan) <= 10"""
 
 _VALID_SESSION = f"""
-    session_id IS NOT NULL AND session_start IS NOT NULL AND length(device_type) <= 10
-    AND session_duration_seconds {_FITS_INT}"""
+    session_id IS NOT NULL AND user_id IS NOT NULL AND session_start IS NOT NULL
+    AND length(device_type) <= 10 AND session_duration_seconds {_FITS_INT}"""
 
 COMPLETE_EVENT = """(
     event_id IS NOT NULL AND user_id IS NOT NULL AND session_id IS NOT NULL
@@ -152,6 +154,148 @@ WAREHOUSE_FULL_RUN = f"""
     )
 )
 
+
+def _merge_outcomes(feed: str, table: str, key: str, valid: str, parented: str, same: str) -> str:
+    counts, differs = ("min", "conflict") if feed == "event_feed" else ("max", "updated")
+    return f"""
+    SELECT '{feed}' AS table_name, feed_id, f.{key} AS key_value,
+           CASE WHEN refusal IS NOT NULL THEN refusal
+                WHEN feed_id <> {counts}(feed_id) OVER (PARTITION BY f.{key}, refusal)
+                    THEN 'superseded'
+                WHEN t.{key} IS NULL THEN 'inserted'
+                WHEN {same} THEN 'unchanged' ELSE '{differs}' END AS outcome
+    FROM (SELECT DISTINCT *, CASE WHEN ({valid}) IS NOT TRUE THEN 'invalid'
+                                  WHEN NOT ({parented}) THEN 'unknown_parent' END AS refusal
+          FROM {feed}) f
+    LEFT JOIN {table} t ON t.{key} = f.{key}"""
+
+
+def _same(*columns: str, **delivered: str) -> str:
+    values = {name: f"f.{name}" for name in columns} | delivered
+    return " AND ".join(f"(t.{name} IS NOT DISTINCT FROM ({v}))" for name, v in values.items())
+
+
+_SESSION_BEGAN = nearest_second("f.session_start")
+_SESSION_ENDED = f"{_SESSION_BEGAN} + to_seconds(try_cast(f.session_duration_seconds AS INT))"
+
+_MERGES = (
+    (
+        *("film_feed", "films", "content_id", _VALID_FILM, "true"),
+        _same("title", "genre", "release_year", "duration_minutes"),
+    ),
+    (
+        *("user_feed", "app_users", "user_id", _VALID_USER, "true"),
+        _same("age_group", "region", "current_plan", is_active="ifnull(f.is_active, t.is_active)"),
+    ),
+    (
+        *("session_feed", "app_sessions", "session_id", _VALID_SESSION, "user_id IN (FROM users)"),
+        _same(
+            *("user_id", "device_type", "session_duration_seconds"),
+            session_start=_SESSION_BEGAN,
+            session_end=_SESSION_ENDED,
+        ),
+    ),
+    (
+        *("event_feed", "app_events", "event_id", f"{COMPLETE_EVENT} AND {_EVENT_IN_LIMITS}"),
+        _parents_in("users", "sessions", "content"),
+        _same(
+            *("user_id", "session_id", "event_type", "content_id"),
+            *("watch_time_seconds", "search_query"),
+            event_time=nearest_second("f.event_time"),
+            percent_watched="round(f.percent_watched, 2)",
+        ),
+    ),
+)
+
+WAREHOUSE_NIGHTLY_RUN = f"""
+    WITH content AS (
+        SELECT content_id FROM films UNION SELECT content_id FROM film_feed WHERE {_VALID_FILM}),
+    users AS (
+        SELECT user_id FROM app_users UNION SELECT user_id FROM user_feed WHERE {_VALID_USER}),
+    sessions AS (
+        SELECT session_id FROM app_sessions
+        UNION
+        SELECT session_id FROM session_feed SEMI JOIN users USING (user_id) WHERE {_VALID_SESSION})
+    {" UNION ALL ".join(_merge_outcomes(*merge) for merge in _MERGES)}"""
+
+
+def _batches(feed: str, table: str, required: str, valid: str, parented: str = "true") -> str:
+    key = required.split()[0]
+    return f"""
+        SELECT *, count(problem) OVER (PARTITION BY batch) = 0 AS inserted
+        FROM (SELECT *, '{feed}' AS table_name, {key} AS key_value,
+                     floor(feed_id / 20)::BIGINT AS batch,
+                     CASE WHEN {" IS NULL OR ".join(required.split())} IS NULL THEN 'missing_value'
+                          WHEN NOT ({valid}) THEN 'over_limit'
+                          WHEN NOT ({parented}) THEN 'unknown_parent'
+                          WHEN feed_id > min(feed_id) OVER (PARTITION BY {key})
+                              THEN 'duplicate_key' END AS problem
+              FROM (SELECT DISTINCT * FROM {feed} ANTI JOIN {table} USING ({key})))"""
+
+
+_FILM_VALUES = "content_id title genre release_year duration_minutes"
+_USER_VALUES = "user_id signup_datetime age_group region current_plan"
+_SESSION_VALUES = "session_id user_id session_start device_type session_duration_seconds"
+_KNOWN_USER = """
+    user_id IN (SELECT user_id FROM app_users UNION SELECT user_id FROM users WHERE inserted)"""
+
+ATOMIC_BATCH_INSERT = f"""
+    WITH content AS ({_batches("film_feed", "films", _FILM_VALUES, _VALID_FILM)}),
+    users AS ({_batches("user_feed", "app_users", _USER_VALUES, _VALID_USER)}),
+    sessions AS (
+        {_batches("session_feed", "app_sessions", _SESSION_VALUES, _VALID_SESSION, _KNOWN_USER)})
+    SELECT table_name, feed_id, key_value, batch, problem, inserted,
+           if(inserted AND table_name = 'user_feed', ifnull(f.is_active, true), NULL) AS is_active,
+           if(inserted, {_SESSION_ENDED}, NULL) AS session_end
+    FROM (FROM content UNION ALL BY NAME FROM users UNION ALL BY NAME FROM sessions) f"""
+
+ACCOUNT_ERASURE = """
+    WITH accounts AS (SELECT user_id FROM app_users WHERE NOT is_active),
+    stored AS (
+        SELECT 'app_users' AS table_name, user_id, false AS in_erased_session FROM app_users
+        UNION ALL SELECT 'app_sessions', user_id, false FROM app_sessions
+        UNION ALL SELECT 'plan_history', user_id, false FROM plan_history
+        UNION ALL
+        SELECT 'app_events', user_id,
+               session_id IN (SELECT session_id FROM app_sessions SEMI JOIN accounts USING (user_id))
+        FROM app_events)
+    SELECT table_name, user_id, erased, count(*) AS rows_before,
+           count(*) FILTER (erased OR in_erased_session) AS rows_removed,
+           rows_before - rows_removed AS rows_after
+    FROM (SELECT *, user_id IN (FROM accounts) AS erased FROM stored)
+    GROUP BY table_name, user_id, erased"""
+
+
+def _subscribed_before(boundary: str) -> str:
+    moment = f"{boundary} - INTERVAL 1 MICROSECOND"
+    return f"(u.signup_datetime <= {moment} AND {plan_at('u.user_id', moment)} = 'Premium')"
+
+
+BUSINESS_REVIEW = f"""
+    WITH {PLAN_CHANGES}, {LOG_DAYS},
+    periods AS (
+        SELECT DISTINCT grain, date_trunc(grain, day)::TIMESTAMP AS opens, opens + span AS closes
+        FROM log_days, (VALUES ('week', INTERVAL 7 DAY), ('month', INTERVAL 1 MONTH)) g(grain, span)),
+    bases AS (
+        SELECT grain, opens, count(*) FILTER (was) AS opening_base,
+               count(*) FILTER (stays AND NOT was) AS gained,
+               count(*) FILTER (was AND NOT stays) AS lost, count(*) FILTER (stays) AS closing_base
+        FROM (SELECT grain, opens, {_subscribed_before("p.opens")} AS was,
+                     {_subscribed_before("p.closes")} AS stays
+              FROM periods p LEFT JOIN app_users u ON true)
+        GROUP BY grain, opens),
+    free_events AS (FROM app_events e WHERE {plan_at("e.user_id", "e.event_time")} = 'Free'),
+    reach AS (
+        SELECT grain, opens, count(DISTINCT user_id) AS free_users,
+               count(*) FILTER (event_type = 'ad_start') AS free_ads,
+               count(DISTINCT user_id) FILTER (event_type = 'ad_start') AS free_users_reached
+        FROM periods LEFT JOIN free_events ON event_time >= opens AND event_time < closes
+        GROUP BY grain, opens)
+    SELECT grain, opens::DATE AS period_start, opening_base, gained, lost, closing_base,
+           lost / nullif(opening_base, 0) AS churn_rate, free_users, free_ads, free_users_reached,
+           free_users_reached / nullif(free_users, 0) AS ad_reach
+    FROM bases JOIN reach USING (grain, opens)"""
+
 EVENT_LOG_DEDUPE = """
     SELECT event_type, count(*) AS logged,
            count(DISTINCT (user_id, session_id, event_time, content_id, watch_time_seconds,

@@ -1,8 +1,9 @@
 """Jobs on the event log: append to it, clean it, rebuild it, and derive events from others."""
 
+import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.engagement.plays import title_events
@@ -10,17 +11,16 @@ from playledger.functions.bands import first_match
 from playledger.functions.columns import is_event
 from playledger.functions.draws import DEFAULT_SEED, draw_between
 from playledger.functions.times import round_to_second, shift_time
-from playledger.operators.lookup import broadcast_if_small, ids_in_use, without_match
+from playledger.operators.lookup import broadcast_if_small, matching_rows, without_match
 from playledger.operators.numbering import continue_ids, number_rows
 from playledger.operators.rows import stack
 from playledger.operators.summaries import add_up
-from playledger.plans.loading import LATEST_LOAD
+from playledger.plans.loading import load_name
 from playledger.plans.screening import as_stored, screen
 from playledger.quality.constraints import ConstraintViolation
 from playledger.quality.inspection import table_summary
 from playledger.sources.schemas import EVENT_FEED, EVENTS, SESSIONS, TableSpec
 from playledger.sources.scratch import stage
-from playledger.sources.tables import Table
 from playledger.sources.warehouse import Warehouse
 from playledger.vocabulary import (
     AD_START,
@@ -35,6 +35,8 @@ from playledger.vocabulary import (
     SUBSCRIPTION_UPGRADE,
 )
 
+logger = logging.getLogger(__name__)
+
 # What can become of a delivery that passes screening.
 APPENDED = "appended"
 ALREADY_STORED = "already_stored"
@@ -55,49 +57,69 @@ REBUILD_STAGES = (
 # Seconds from a play's start to a derived completion.
 COMPLETION_DELAY = (600, 4199)
 
+_IDENTITY = ("user_id", "session_id", "event_type")
+
+
+def describes_other_event(stored: str) -> Column:
+    """Whether a delivery differs in user, session or type from the `stored` event with its id.
+
+    Jobs that add events take the ids after the log's highest, which the tracker may use next. Its
+    real event then looks like a redelivery, and this tells the two apart.
+    """
+    differences = (F.col(stored)[name] != F.col(name) for name in _IDENTITY)
+    return first_match(((differs, True) for differs in differences), False)
+
 
 def delivery_outcomes(
     event_feed: DataFrame, events: DataFrame, parents: Mapping[TableSpec, DataFrame]
 ) -> DataFrame:
-    """Each delivery once, as screened, with the `outcome` that appending it to `events` has."""
+    """Each delivery once, as screened, with the `outcome` that appending it to `events` has.
+
+    `id_clash` marks those that are left out only because another event has their id.
+    """
     screened = stage(screen(event_feed.distinct(), EVENTS, parents))
     valid = screened.where(F.col("reason").isNull())
-    stored = ids_in_use(events, valid, "event_id").withColumn("is_stored", F.lit(True))
+    identities = events.select("event_id", F.struct(*_IDENTITY).alias("stored"))
+    stored, is_stored = matching_rows(identities, valid, ["event_id"]), F.isnotnull("stored")
     deliveries = valid.groupBy("event_id").agg(
         F.min("feed_id").alias("first_feed_id"), (F.count("*") > 1).alias("is_repeated")
     )
     # Most ids are new and delivered once. Only the others need to be joined back to the feed.
     contested = stage(
-        deliveries.join(stored, "event_id", "left").where(F.col("is_stored") | F.col("is_repeated"))
+        deliveries.join(stored, "event_id", "left").where(is_stored | F.col("is_repeated"))
     )
     outcome = first_match(
         [
             (F.col("reason").isNotNull(), F.col("reason")),
-            (F.col("is_stored"), ALREADY_STORED),
+            (is_stored, ALREADY_STORED),
             (F.col("feed_id") > F.col("first_feed_id"), DUPLICATE),
         ],
         APPENDED,
     )
     marked = screened.join(broadcast_if_small(contested), "event_id", "left")
-    return marked.select(*screened.columns, outcome.alias("outcome"))
+    clash = F.isnull("reason") & describes_other_event("stored")
+    return stage(marked.select(*screened.columns, outcome.alias("outcome"), clash.alias("id_clash")))
 
 
 def append_deliveries(
-    warehouse: Warehouse, event_feed: DataFrame, load: str = LATEST_LOAD, strict: bool = False
+    warehouse: Warehouse, event_feed: DataFrame, load: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Append the new, valid events of a feed, and quarantine all other deliveries.
 
     Returns each delivery's outcome, with the time and percentage stored for it if it was
     appended. With `strict`, a single invalid delivery stops the load before anything is written.
-    A repeated event is not invalid, so a strict load can be run again too.
+    A repeated event is not invalid, so a strict load can be run again too. Id clashes are marked
+    in the result and in the quarantine, and their count is logged as a warning.
     """
     outcomes = delivery_outcomes(event_feed, warehouse.read(EVENTS), warehouse.parents_of(EVENTS))
     if strict and (invalid := outcomes.where(F.col("reason").isNotNull()).count()):
         raise ConstraintViolation(f"{invalid} deliveries are invalid, so none was appended")
 
     appended = F.col("outcome") == APPENDED
-    warehouse.quarantine(EVENT_FEED).put(outcomes.where(~appended), load)
+    warehouse.quarantine(EVENT_FEED).put(outcomes.where(~appended), load or load_name(event_feed))
     warehouse.table(EVENTS).append(as_stored(outcomes.where(appended), EVENTS))
+    if clashes := outcomes.where("id_clash").count():
+        logger.warning("%d deliveries were quarantined because other events have their ids", clashes)
     stored_percent = F.col("percent_watched").try_cast(EVENTS.schema["percent_watched"].dataType)
     return outcomes.select(
         "feed_id",
@@ -105,6 +127,7 @@ def append_deliveries(
         "outcome",
         F.when(appended, round_to_second("event_time")).alias("event_time"),
         F.when(appended, stored_percent).alias("percent_watched"),
+        "id_clash",
     )
 
 
@@ -146,16 +169,18 @@ def rebuilt_log(sessions: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def rebuild_log(warehouse: Warehouse) -> DataFrame:
-    """Replace the log with `rebuilt_log`, report its counts as `events_summary`, and return it."""
-    log = warehouse.table(EVENTS)
-    rows = rebuilt_log(warehouse.read(SESSIONS), log.read())
-    # One set of files serves twice: as the log, and with the old ids as the record of the rebuild.
-    schema, parts = Table(warehouse.spark, log.location).draft(rows)
-    record = warehouse.report("events_rebuild")
+    """Replace the log with `rebuilt_log`, and return that.
+
+    The log gets only its declared columns. The old ids stay in the report `events_rebuild` and the
+    counts in `events_summary`; both are published last, so neither can describe an absent log.
+    """
+    log, record = warehouse.table(EVENTS), warehouse.report("events_rebuild")
+    schema, parts = record.draft(rebuilt_log(warehouse.read(SESSIONS), log.read()))
+    rebuilt = warehouse.spark.read.schema(schema).parquet(*parts.values())
+    log.replace(rebuilt)
     record.publish(schema, parts)
-    warehouse.report("events_summary").replace(table_summary(record.read(), EVENTS))
-    log.publish(EVENTS.schema, parts)
-    return record.read()
+    warehouse.report("events_summary").replace(table_summary(rebuilt, EVENTS))
+    return rebuilt
 
 
 def derive_events(

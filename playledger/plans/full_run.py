@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playledger.operators.summaries import add_up
 from playledger.plans.loading import load_feed
-from playledger.plans.stages import open_run, run_stages
+from playledger.plans.stages import Run
 from playledger.plans.upgrades import backfill_plan_history
 from playledger.quality.constraints import integrity_report, require_clean
 from playledger.sources.readers import read_checked
@@ -23,8 +23,8 @@ def build_warehouse(warehouse: Warehouse, data_dir: str) -> DataFrame:
     A build that was stopped resumes at its first unfinished stage. After one that finished, the
     warehouse is built from the start. Returns, per table, what became of its deliveries.
     """
-    run = open_run(warehouse, "build", last_stage="verify")
     feeds = {feed: read_checked(warehouse.spark, data_dir, feed) for feed in FEEDS}
+    (run,) = Run.due(warehouse, "build")
 
     def upgrade_users() -> None:
         upgraded = apply_upgrades(warehouse.read(USERS), warehouse.read(PLAN_HISTORY))
@@ -35,13 +35,13 @@ def build_warehouse(warehouse: Warehouse, data_dir: str) -> DataFrame:
 
     stages = {
         "create": warehouse.create_tables,
-        **{f.table.name: partial(load_feed, warehouse, f, rows, run) for f, rows in feeds.items()},
+        **{f.table.name: partial(load_feed, warehouse, f, feeds[f], run.name) for f in FEEDS},
         "plan_history": partial(backfill_plan_history, warehouse),
         "current_plans": upgrade_users,
         "verify": verify,
     }
-    run_stages(warehouse, run, stages)
-    return _account_for(feeds, warehouse, run)
+    run.finish(stages)
+    return _account_for(feeds, warehouse, run.name)
 
 
 def _account_for(feeds: Mapping[FeedSpec, DataFrame], warehouse: Warehouse, run: str) -> DataFrame:

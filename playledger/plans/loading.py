@@ -30,8 +30,14 @@ from playledger.sources.schemas import (
 from playledger.sources.scratch import stage
 from playledger.sources.warehouse import Warehouse
 
-# The name under which a load keeps its rejected rows, unless it is given one of its own.
-LATEST_LOAD = "latest"
+
+def load_name(rows: DataFrame) -> str:
+    """A name that depends only on which rows were delivered.
+
+    A load keeps its rejected rows under it, so a rerun replaces them and another feed adds its own.
+    """
+    size, digest = rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38)"))).first()
+    return f"load-{size}-{int(digest or 0) % 2**64:016x}"
 
 
 def create_and_load(warehouse: Warehouse, data_dir: str) -> None:
@@ -88,7 +94,7 @@ def insert_rows(
 
 
 def load_feed(
-    warehouse: Warehouse, feed: FeedSpec, rows: DataFrame, load: str = LATEST_LOAD
+    warehouse: Warehouse, feed: FeedSpec, rows: DataFrame, load: str | None = None
 ) -> None:
     """Replace a table with the valid rows of its feed, and quarantine the others."""
     screened = _quarantine(warehouse, feed, rows, load)
@@ -96,7 +102,7 @@ def load_feed(
 
 
 def reload_table(
-    warehouse: Warehouse, feed: FeedSpec, rows: DataFrame, load: str = LATEST_LOAD
+    warehouse: Warehouse, feed: FeedSpec, rows: DataFrame, load: str | None = None
 ) -> None:
     """`load_feed`, followed by reports on the new table and on the rows that lost their parent.
 
@@ -121,7 +127,7 @@ def write_reports(warehouse: Warehouse, reports: Mapping[str, DataFrame]) -> Non
     )
 
 
-def upsert_users(warehouse: Warehouse, user_feed: DataFrame, load: str = LATEST_LOAD) -> DataFrame:
+def upsert_users(warehouse: Warehouse, user_feed: DataFrame, load: str | None = None) -> DataFrame:
     """Merge an account export into the users, and return them with the `action` taken on each.
 
     A stored user keeps their signup time, and their `is_active` if the export leaves it null.
@@ -146,10 +152,12 @@ def upsert_users(warehouse: Warehouse, user_feed: DataFrame, load: str = LATEST_
     return compared.select(*after.columns, action.alias("action"))
 
 
-def _quarantine(warehouse: Warehouse, feed: FeedSpec, rows: DataFrame, load: str) -> DataFrame:
+def _quarantine(
+    warehouse: Warehouse, feed: FeedSpec, rows: DataFrame, load: str | None
+) -> DataFrame:
     """Screen a feed and set its invalid rows aside. Returns all rows as screened."""
     screened = screen(rows, feed.table, warehouse.parents_of(feed.table))
     if feed.table.parents:
         screened = stage(screened)
-    warehouse.quarantine(feed).put(rejected(screened), load)
+    warehouse.quarantine(feed).put(rejected(screened), load or load_name(rows))
     return screened

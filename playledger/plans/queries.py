@@ -4,12 +4,14 @@ The folder itself is never changed. Jobs that alter tables work on a scratch cop
 makes these functions a safe way to see what a job would do.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playledger.functions.draws import DEFAULT_SEED
-from playledger.plans import event_log, loading, upgrades
+from playledger.functions.times import Grain
+from playledger.plans import batch_insert, erasure, event_log, loading, nightly, review, upgrades
 from playledger.plans.access_paths import AccessPathStore
 from playledger.plans.daily_activity import DailyActivity
 from playledger.plans.dashboard import DAILY_TABLE, refresh_dashboard
@@ -22,6 +24,7 @@ from playledger.sources.schemas import (
     PLAN_HISTORY,
     SESSION_FEED,
     SESSIONS,
+    TABLES,
     USER_FEED,
     USERS,
     FeedSpec,
@@ -30,6 +33,7 @@ from playledger.sources.schemas import (
 from playledger.sources.scratch import scratch_folder
 from playledger.sources.warehouse import Warehouse
 from playledger.subscriptions.lifecycle import UPGRADE_PERCENT
+from playledger.vocabulary import COMPLETION_PERCENT
 
 
 def warehouse_create_and_load(
@@ -49,6 +53,25 @@ def warehouse_full_run(
     return build_warehouse(warehouse, data_dir)
 
 
+def warehouse_nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all four feeds into the stored tables, and give the outcome of every delivery."""
+    return nightly.run_nightly(Warehouse.copy_of(spark, data_dir, *TABLES), data_dir)
+
+
+def atomic_batch_insert(
+    spark: SparkSession, data_dir: str, batch_size: int = batch_insert.BATCH_SIZE
+) -> DataFrame:
+    """Insert new films, users and sessions in all-or-nothing batches, and show each row's fate."""
+    warehouse = Warehouse.copy_of(spark, data_dir, *EVENTS.parents)
+    return batch_insert.insert_batches(warehouse, data_dir, batch_size)
+
+
+def account_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the inactive accounts, and count every user's rows before and after."""
+    warehouse = Warehouse.copy_of(spark, data_dir, USERS, *children_of(USERS))
+    return erasure.erase_accounts(warehouse)
+
+
 def film_catalog_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog after it is replaced with the valid rows of the film feed."""
     return _reload(spark, data_dir, FILM_FEED)
@@ -74,7 +97,7 @@ def event_log_append(spark: SparkSession, data_dir: str, strict: bool = False) -
     """Append the tracker's deliveries to the log, and give the outcome of each."""
     warehouse = Warehouse.copy_of(spark, data_dir, EVENTS, *EVENTS.parents)
     feed = read_checked(spark, data_dir, EVENT_FEED)
-    return event_log.append_deliveries(warehouse, feed, strict=strict)
+    return event_log.append_deliveries(warehouse, feed, strict=strict).drop("id_clash")
 
 
 def event_log_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +143,20 @@ def current_plan_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Publish the dashboard's tables, and read back the daily one."""
     tables = refresh_dashboard(spark, data_dir, location or scratch_folder(spark, "dashboard"))
-    return tables[DAILY_TABLE].read()
+    return tables.read(DAILY_TABLE)
+
+
+def business_review(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    grains: Sequence[Grain] = review.REVIEW_GRAINS,
+    threshold: int = COMPLETION_PERCENT,
+) -> DataFrame:
+    """Publish the weekly and monthly review, and read back its churn and ad reach."""
+    output = location or scratch_folder(spark, "review")
+    published = review.publish_review(spark, data_dir, output, grains, threshold)
+    return published.read(review.REVIEW_TABLE)
 
 
 def incremental_kpi_refresh(

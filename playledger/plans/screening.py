@@ -52,13 +52,19 @@ def winners(screened: DataFrame, feed: FeedSpec) -> DataFrame:
 
 
 def as_stored(valid: DataFrame, spec: TableSpec) -> DataFrame:
-    """Valid deliveries as table rows: whole seconds, defaults filled in, and declared types."""
+    """Valid deliveries as table rows, without their other columns."""
+    return spec.conform(with_stored_values(valid, spec))
+
+
+def with_stored_values(valid: DataFrame, spec: TableSpec) -> DataFrame:
+    """Valid deliveries with whole seconds, defaults filled in, and the declared types."""
     delivered = [column for column in spec.columns if column.name in valid.columns]
     rows = valid.withColumns(
-        {c.name: round_to_second(c.name) for c in delivered if c.type == TIME}
+        {c.name: F.col(c.name).cast(c.type) for c in delivered}
+        | {c.name: round_to_second(c.name) for c in delivered if c.type == TIME}
         | {c.name: F.coalesce(c.name, F.lit(c.default)) for c in delivered if c.default is not None}
     )
     if spec == SESSIONS and "session_end" not in valid.columns:
         end = shift_time("session_start", "second", F.col("session_duration_seconds"))
         rows = rows.withColumn("session_end", end)
-    return spec.conform(rows)
+    return rows

@@ -1,35 +1,81 @@
 """Resume a job of several writes where it stopped."""
 
+from __future__ import annotations
+
+import json
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
 from itertools import count
 
 from playledger.sources.files import Folder
+from playledger.sources.scratch import work_sets
+from playledger.sources.tables import Table
 from playledger.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+_ARGUMENTS, _END = "arguments.json", "end"
+
+
+@dataclass(frozen=True)
+class Run:
+    """One numbered run of a job. Its `arguments` are stored, so a restart need not repeat them."""
+
+    warehouse: Warehouse
+    name: str
+    arguments: Mapping[str, object]
+
+    @classmethod
+    def history(cls, warehouse: Warehouse, job: str) -> list[Run]:
+        """The runs of a job that were begun, oldest first. Only the last can be unfinished."""
+        runs = []
+        for number in count(1):
+            journal = _journal(warehouse, f"{job}-{number}")
+            if not journal.has(_ARGUMENTS):
+                return runs
+            runs.append(cls(warehouse, f"{job}-{number}", json.loads(journal.read_text(_ARGUMENTS))))
+
+    @classmethod
+    def due(cls, warehouse: Warehouse, job: str, **arguments: object) -> Iterator[Run]:
+        """The runs to finish, in turn: one that was stopped, and a new one with these arguments,
+        unless they are those of the stopped one."""
+        runs = cls.history(warehouse, job)
+        if runs and not runs[-1].is_finished():
+            yield runs[-1]
+            if runs[-1].arguments == arguments:
+                return
+        name = f"{job}-{len(runs) + 1}"
+        _journal(warehouse, name).create_text(_ARGUMENTS, json.dumps(arguments))
+        yield cls(warehouse, name, arguments)
+
+    def is_finished(self) -> bool:
+        return _journal(self.warehouse, self.name).has(_END)
+
+    def work_set(self, name: str) -> Table:
+        """A table for rows that all attempts at the run must agree on. `finish` releases it."""
+        return Table(self.warehouse.spark, f"{self.warehouse.run_folder(self.name)}/{name}")
 
-def run_stages(warehouse: Warehouse, run: str, stages: Mapping[str, Callable[[], object]]) -> None:
-    """Do the stages in order, skipping those that an earlier attempt at this run finished.
+    def finish(self, stages: Mapping[str, Callable[[], object]], *release: Table) -> None:
+        """Do the stages in order, skipping those that an earlier attempt finished.
 
-    A stop can fall between a stage and its marker, so each stage must be safe to repeat at once.
-    """
-    finished = _markers(warehouse, run)
-    for name, work in stages.items():
-        if finished.has(name):
-            logger.info("%s: %s was finished earlier", run, name)
-            continue
-        logger.info("%s: starting %s", run, name)
-        work()
-        finished.create_text(name, "")
+        A stop can fall between a stage and its marker, so each must be safe to repeat at once.
+        """
+        journal = _journal(self.warehouse, self.name)
 
+        def release_work_sets() -> None:
+            for table in release:
+                table.drop()
 
-def open_run(warehouse: Warehouse, job: str, last_stage: str) -> str:
-    """The name of the job's run that stopped before its last stage, or else of a new one."""
-    runs = (f"{job}-{number}" for number in count(1))
-    return next(run for run in runs if not _markers(warehouse, run).has(last_stage))
+        for name, work in {**stages, _END: release_work_sets}.items():
+            if journal.has(name):
+                logger.info("%s: %s was finished earlier", self.name, name)
+                continue
+            logger.info("%s: starting %s", self.name, name)
+            with work_sets():
+                work()
+            journal.create_text(name, "")
 
 
-def _markers(warehouse: Warehouse, run: str) -> Folder:
-    return Folder(warehouse.spark, f"{warehouse.run_folder(run)}/finished")
+def _journal(warehouse: Warehouse, run: str) -> Folder:
+    return Folder(warehouse.spark, f"{warehouse.run_folder(run)}/journal")

@@ -7,55 +7,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.draws import DEFAULT_SEED
-from playledger.plans.stages import run_stages
+from playledger.plans.stages import Run
 from playledger.sources.schemas import EVENTS, PLAN_HISTORY, USERS, TableSpec
 from playledger.sources.scratch import stage
-from playledger.sources.tables import Table
 from playledger.sources.warehouse import Warehouse
 from playledger.subscriptions import lifecycle
 
 logger = logging.getLogger(__name__)
 
+UPGRADES_REPORT = "upgrades"
+
 
 def run_upgrades(
     warehouse: Warehouse,
-    run_time: datetime,
+    run_time: datetime | None = None,
     percent: int = lifecycle.UPGRADE_PERCENT,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Upgrade a sample of the Free users who finished a film, and return what was written.
 
-    The candidates are stored first, and every later write works from that stored set. The
-    arguments identify the run: called again with the same ones, it does only what is left.
+    A run that was stopped is finished first, with the arguments that it began with. Without a
+    `run_time` that is all; otherwise, or if there is none, a new run follows, by default as of
+    now. Arguments that an earlier run had give its result again and write nothing.
     """
-    run = f"upgrades-{run_time:%Y%m%dT%H%M%S}-{percent}-{seed}"
-    events, history, users = map(warehouse.table, (EVENTS, PLAN_HISTORY, USERS))
-    candidates = Table(warehouse.spark, f"{warehouse.run_folder(run)}/candidates")
-
-    def pick() -> None:
-        picked = lifecycle.upgrade_candidates(events.read(), users.read(), percent, seed)
-        candidates.replace(lifecycle.number_candidates(picked))
-        logger.info("%s: %d candidates", run, candidates.read().count())
-
-    def log_events() -> None:
-        events.append(lifecycle.upgrade_events(candidates.read(), events.read()), run)
-
-    def record_changes() -> None:
-        changes = lifecycle.record_plan_changes(candidates.read(), history.read(), run_time)
-        history.append(changes, run)
+    earlier = Run.history(warehouse, "upgrades")
+    if earlier and not earlier[-1].is_finished():
+        resumed = _upgrade(earlier[-1])
+        if run_time is None:
+            return resumed
 
-    def update_users() -> None:
-        users.replace(lifecycle.apply_upgrades(users.read(), candidates.read()))
-
-    stages = {
-        "candidates": pick,
-        "events": log_events,
-        "plan_history": record_changes,
-        "users": update_users,
-        "backfill": lambda: backfill_plan_history(warehouse),
-    }
-    run_stages(warehouse, run, stages)
-    return _read_back(warehouse, run, candidates.read())
+    run_time = run_time or datetime.now().replace(microsecond=0)
+    arguments = {"run_time": run_time.isoformat(), "percent": percent, "seed": seed}
+    repeated = [run for run in earlier if run.arguments == arguments]
+    (run,) = repeated or Run.due(warehouse, "upgrades", **arguments)
+    return _upgrade(run)
 
 
 def backfill_plan_history(warehouse: Warehouse) -> None:
@@ -88,6 +73,40 @@ def repair_current_plans(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _upgrade(run: Run) -> DataFrame:
+    """The candidates are stored first, and every later write works from that stored set."""
+    warehouse, percent, seed = run.warehouse, run.arguments["percent"], run.arguments["seed"]
+    run_time = datetime.fromisoformat(run.arguments["run_time"])
+    events, history, users = map(warehouse.table, (EVENTS, PLAN_HISTORY, USERS))
+    candidates, report = run.work_set("candidates"), warehouse.report(UPGRADES_REPORT)
+
+    def pick() -> None:
+        picked = lifecycle.upgrade_candidates(events.read(), users.read(), percent, seed)
+        candidates.replace(lifecycle.number_candidates(picked))
+        logger.info("%s: %d candidates", run.name, candidates.read().count())
+
+    def log_events() -> None:
+        events.append(lifecycle.upgrade_events(candidates.read(), events.read()), run.name)
+
+    def record_changes() -> None:
+        changes = lifecycle.record_plan_changes(candidates.read(), history.read(), run_time)
+        history.append(changes, run.name)
+
+    def update_users() -> None:
+        users.replace(lifecycle.apply_upgrades(users.read(), candidates.read()))
+
+    stages = {
+        "candidates": pick,
+        "events": log_events,
+        "plan_history": record_changes,
+        "users": update_users,
+        "backfill": lambda: backfill_plan_history(warehouse),
+        "report": lambda: report.put(_read_back(warehouse, run.name, candidates.read()), run.name),
+    }
+    run.finish(stages, candidates)
+    return report.read(only=[run.name])
+
+
 def _read_back(warehouse: Warehouse, run: str, candidates: DataFrame) -> DataFrame:
     """Each candidate with the event, the history row and the plan that are now stored for it."""
 

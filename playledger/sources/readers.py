@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from playledger.sources.day_folders import DayFilter, any_layout, on_days
 from playledger.sources.files import Folder
 from playledger.sources.schemas import FeedSpec, SchemaMismatch, TableSpec
 from playledger.sources.tables import Table
@@ -27,9 +28,13 @@ def locate(spark: SparkSession, data_dir: str, spec: Spec) -> dict[str, str]:
     return {"base": f"{data_dir}/{spec.dataset}.parquet"}
 
 
-def read_table(spark: SparkSession, data_dir: str, spec: Spec) -> DataFrame:
-    """A table or feed under its declared schema."""
-    return spark.read.schema(spec.schema).parquet(*locate(spark, data_dir, spec).values())
+def read_table(
+    spark: SparkSession, data_dir: str, spec: Spec, days: DayFilter | None = None
+) -> DataFrame:
+    """A table or feed under its declared schema. Days that `days` rejects may be left out."""
+    paths = locate(spark, data_dir, spec).values()
+    paths = on_days(spark, paths, days) if days else paths
+    return any_layout(spark).schema(spec.schema).parquet(*paths)
 
 
 def read_checked(spark: SparkSession, data_dir: str, spec: Spec) -> DataFrame:
@@ -39,7 +44,7 @@ def read_checked(spark: SparkSession, data_dir: str, spec: Spec) -> DataFrame:
     """
     if paths := locate(spark, data_dir, spec).values():
         declared = {field.name: field.dataType.simpleString() for field in spec.schema}
-        found = dict(spark.read.parquet(*paths).dtypes)
+        found = dict(any_layout(spark).parquet(*paths).dtypes)
         faults = [
             f"{name} should be {declared.get(name, 'absent')} but is {found.get(name, 'absent')}"
             for name in declared | found

@@ -49,12 +49,13 @@ class ColumnSpec:
 class TableSpec:
     """A stored table: `name` in a warehouse, `dataset` in a folder of Parquet exports.
 
-    The first column is the primary key.
+    The first column is the primary key. A warehouse files the rows by the day of `dated_by`.
     """
 
     name: str
     dataset: str
     columns: tuple[ColumnSpec, ...]
+    dated_by: str | None = None
 
     @property
     def key(self) -> str:
@@ -175,6 +176,7 @@ EVENTS = TableSpec(
         ColumnSpec("percent_watched", DecimalType(5, 2), required=False),
         ColumnSpec("search_query", TEXT, required=False, max_length=200),
     ),
+    dated_by="event_time",
 )
 
 # Parents come before their children.

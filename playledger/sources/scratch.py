@@ -1,12 +1,17 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_held: ContextVar[list[DataFrame] | None] = ContextVar("work_sets", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -28,4 +33,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def stage(rows: DataFrame) -> DataFrame:
     """Compute rows once, so that every later use sees the same ones without their lineage."""
     _shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    staged = rows.checkpoint()
+    if (held := _held.get()) is not None:
+        held.append(staged)
+    return staged
+
+
+@contextmanager
+def work_sets() -> Iterator[None]:
+    """Release everything that is staged inside this block when it ends, also on an error.
+
+    Only the checkpoints that those calls wrote are removed. Nothing may read them afterwards.
+    """
+    held = []
+    token = _held.set(held)
+    try:
+        yield
+    finally:
+        _held.reset(token)
+        for staged in held:
+            spark = staged.sparkSession
+            folder = staged._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+            path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -19,6 +19,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from playledger.sources.day_folders import DayFilter, any_layout, on_days, write_by_day
 from playledger.sources.files import Folder
 from playledger.sources.schemas import TableSpec
 
@@ -26,12 +27,22 @@ _DATA = "data/"
 
 
 class Table:
-    """Named Parquet folders, its *parts*, read as one. With a `spec`, writes conform to it."""
-
-    def __init__(self, spark: SparkSession, location: str, spec: TableSpec | None = None):
+    """Named Parquet folders, its *parts*, read as one.
+
+    With a `spec`, writes conform to it. With `dated_by`, they are filed by that column's day.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        spec: TableSpec | None = None,
+        dated_by: str | None = None,
+    ):
         self.spark = spark
         self.location = location
         self._spec = spec
+        self._dated_by = dated_by
         self._versions = Folder(spark, f"{location}/versions")
 
     def exists(self) -> bool:
@@ -45,11 +56,15 @@ class Table:
         """The schema as published, constraints included."""
         return self._schema_of(self._current())
 
-    def read(self, only: Collection[str] | None = None) -> DataFrame:
-        """The rows as of now, unaffected by later writes. `only` limits them to some parts."""
+    def read(self, only: Collection[str] | None = None, days: DayFilter | None = None) -> DataFrame:
+        """The rows as of now, unaffected by later writes. `only` limits them to some parts.
+
+        The rows of days that `days` rejects may be left out.
+        """
         version = self._current()
         folders = [at for part, at in version["parts"].items() if only is None or part in only]
-        return self.spark.read.schema(self._schema_of(version)).parquet(*folders)
+        folders = on_days(self.spark, folders, days) if days else folders
+        return any_layout(self.spark).schema(self._schema_of(version)).parquet(*folders)
 
     def create(self, schema: StructType) -> None:
         """Make the table empty, with this schema."""
@@ -69,9 +84,15 @@ class Table:
         schema, written = self.draft(rows, split_by=split_by)
         self.publish(schema, self.parts() | written)
 
-    def put(self, rows: DataFrame, part: str, replacing: Collection[str] = ()) -> None:
+    def put(
+        self,
+        rows: DataFrame,
+        part: str,
+        replacing: Collection[str] = (),
+        page_rows: int | None = None,
+    ) -> None:
         """Store `rows` as the part `part`, in place of any of that name and those `replacing`."""
-        schema, written = self.draft(rows, part)
+        schema, written = self.draft(rows, part, page_rows=page_rows)
         kept = {name: at for name, at in self.parts().items() if name not in replacing}
         self.publish(schema, kept | written)
 
@@ -81,15 +102,25 @@ class Table:
             self.put(rows, part or uuid4().hex)
 
     def draft(
-        self, rows: DataFrame, part: str = "base", split_by: str | None = None
+        self,
+        rows: DataFrame,
+        part: str = "base",
+        split_by: str | None = None,
+        page_rows: int | None = None,
     ) -> tuple[StructType, dict[str, str]]:
         """Write rows without showing them yet, and return the arguments for `publish`.
 
         With `split_by`, each value of that column names a part and the column is not stored.
+        `page_rows` shortens the Parquet pages of a plain part, for rows that are looked up by key.
         """
         folder = f"{self.location}/{_DATA}{uuid4().hex}"
         if split_by is None:
-            (self._spec.conform(rows) if self._spec else rows).write.parquet(folder)
+            rows = self._spec.conform(rows) if self._spec else rows
+            if self._dated_by:
+                write_by_day(rows, self._dated_by, folder)
+            else:
+                options = {"parquet.page.row.count.limit": page_rows} if page_rows else {}
+                rows.write.options(**options).parquet(folder)
             return self._spec.schema if self._spec else rows.schema, {part: folder}
         rows.write.partitionBy(split_by).parquet(folder)
         prefix = f"{split_by}="

@@ -14,15 +14,19 @@ from playledger.sources.tables import Table
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables under `location`, a folder on storage that all executors share."""
+    """The tables under `location`, a folder on storage that all executors share.
+
+    Filing the log `by_day` costs a shuffle at each write, which a scratch copy does without.
+    """
 
     spark: SparkSession
     location: str
+    by_day: bool = True
 
     @classmethod
     def copy_of(cls, spark: SparkSession, data_dir: str, *specs: TableSpec) -> Warehouse:
         """A scratch warehouse that starts with these tables of a data folder."""
-        copy = cls(spark, scratch_folder(spark, "warehouse"))
+        copy = cls(spark, scratch_folder(spark, "warehouse"), by_day=False)
         copy.adopt(data_dir, *specs)
         return copy
 
@@ -35,7 +39,8 @@ class Warehouse:
             self.table(spec).publish(spec.schema, locate(self.spark, data_dir, spec))
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.location}/{spec.name}", spec)
+        dated_by = spec.dated_by if self.by_day else None
+        return Table(self.spark, f"{self.location}/{spec.name}", spec, dated_by)
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()

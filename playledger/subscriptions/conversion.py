@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.columns import is_event
-from playledger.functions.times import day_of, seconds_between
+from playledger.functions.times import Grain, day_of, period_start, seconds_between
 from playledger.operators.ordered import ordered, smallest
 from playledger.operators.rows import stack
 from playledger.operators.summaries import (
@@ -57,23 +57,23 @@ def upgrade_conversion(events: DataFrame, timeline: PlanTimeline) -> DataFrame:
     )
 
 
-def subscription_growth(timeline: PlanTimeline) -> DataFrame:
-    """Per calendar day: entries to Premium, exits from it, and the subscribers at the day's end."""
+def subscription_growth(timeline: PlanTimeline, grain: Grain = "day") -> DataFrame:
+    """Per day, week or month: entries to Premium, exits from it, and the subscribers at its end."""
     premium = timeline.intervals().where(F.col("plan") == PREMIUM)
     moves = (
         premium.unpivot([], ["valid_from", "valid_to"], "edge", "time")
         .where(F.col("time").isNotNull())
         .select(
-            day_of("time").alias("day"),
+            period_start("time", grain).alias(grain),
             (F.col("edge") == "valid_from").cast("int").alias("entries"),
             (F.col("edge") == "valid_to").cast("int").alias("exits"),
         )
     )
-    signup_days = timeline.users.select(day_of("signup_datetime").alias("day"))
+    signups = timeline.users.select(period_start("signup_datetime", grain).alias(grain))
     return (
-        fill_calendar(add_up(["day"], moves, signup_days), "day")
+        fill_calendar(add_up([grain], moves, signups), grain, grain)
         .withColumn("net_change", F.col("entries") - F.col("exits"))
-        .withColumn("premium_base", running_total("net_change", "day"))
+        .withColumn("premium_base", running_total("net_change", grain))
     )
 
 

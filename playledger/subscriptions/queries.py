@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playledger.functions.times import Grain
 from playledger.sources.readers import read_tables
 from playledger.sources.schemas import CONTENT, EVENTS, PLAN_HISTORY, USERS
 from playledger.subscriptions import conversion, lifecycle
@@ -37,10 +38,10 @@ def upgrade_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion.upgrade_conversion(events, PlanTimeline(users, history, events))
 
 
-def subscription_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily Premium entries and exits, and the running subscriber base."""
+def subscription_growth(spark: SparkSession, data_dir: str, grain: Grain = "day") -> DataFrame:
+    """Premium entries and exits per day, week or month, and the running subscriber base."""
     timeline = PlanTimeline(*read_tables(spark, data_dir, USERS, PLAN_HISTORY, EVENTS))
-    return conversion.subscription_growth(timeline)
+    return conversion.subscription_growth(timeline, grain)
 
 
 def upgrade_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
