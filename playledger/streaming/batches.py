@@ -1,17 +1,22 @@
 """What all streaming jobs share: starting a query, and writing each micro-batch once."""
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playledger.sources.scratch import work_sets
 from playledger.sources.tables import Table
 
-MAX_SMALL_PARTS = 24
+# This many parts of one size are merged into one of the next, so their number stays logarithmic.
+MAX_SMALL_PARTS = 6
 
-_BATCH_PREFIX = "batch-"
-_MERGED_PREFIX = "merged-"
+# A lookup reads whole Parquet pages, so the parts that streams write have short ones.
+PAGE_ROWS = 1_000
+
+_PREFIX = "streamed-"
 
 
 def start_stream(
@@ -25,8 +30,13 @@ def start_stream(
     With `every`, such as "1 minute", the query keeps running. Without it, the query works through
     what has arrived and stops. After a failure the last batch is handled again.
     """
+
+    def handle_and_release(batch: DataFrame, batch_id: int) -> None:
+        with work_sets():
+            handle(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_release)
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
@@ -39,23 +49,22 @@ def write_batch(
 ) -> str:
     """Store a batch's rows as a part of a table, and return the part's name.
 
-    A replayed batch replaces its earlier attempt. It cannot simply be skipped, because a stateful
-    query commits its state only when the batch is read to the end.
-
-    Rows are ordered by `cluster_by`, the column that later batches look them up by. Every so often
-    the small parts are passed through `compact` and merged.
+    A replayed batch replaces its earlier attempt. Rows are ordered by `cluster_by`, the column
+    that later batches look them up by. Earlier parts pass through `compact` when they are merged.
     """
-    part = f"{_BATCH_PREFIX}{batch}"
-    small = [name for name in table.parts() if name.startswith(_BATCH_PREFIX) and name != part]
-    if len(small) >= MAX_SMALL_PARTS:
-        merged = compact(table.read(only=small))
+    part = f"{_PREFIX}0-{batch}"
+    for level in count():
+        alike = [n for n in table.parts() if n.startswith(f"{_PREFIX}{level}-") and n != part]
+        if len(alike) < MAX_SMALL_PARTS:
+            break
+        merged = compact(table.read(only=alike))
         # The hash spreads a value that fills many rows over several tasks.
         merged = merged.orderBy(cluster_by, F.xxhash64(*merged.columns))
-        table.put(merged, f"{_MERGED_PREFIX}{batch}", replacing=small)
-    table.put(rows.sortWithinPartitions(cluster_by), part)
+        table.put(merged, f"{_PREFIX}{level + 1}-{batch}", alike, PAGE_ROWS)
+    table.put(rows.sortWithinPartitions(cluster_by), part, page_rows=PAGE_ROWS)
     return part
 
 
 def streamed_parts(table: Table) -> list[str]:
     """The parts of a table that `write_batch` wrote."""
-    return [name for name in table.parts() if name.startswith((_BATCH_PREFIX, _MERGED_PREFIX))]
+    return [name for name in table.parts() if name.startswith(_PREFIX)]

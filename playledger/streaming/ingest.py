@@ -20,13 +20,15 @@ from playledger.quality.constraints import required_columns
 from playledger.sources.schemas import EVENT_FEED, EVENTS, TEXT
 from playledger.sources.scratch import stage
 from playledger.sources.tables import Table
-from playledger.streaming.batches import start_stream, streamed_parts, write_batch
+from playledger.streaming.batches import PAGE_ROWS, start_stream, streamed_parts, write_batch
 from playledger.subscriptions.lifecycle import recovered_history
 from playledger.vocabulary import SUBSCRIPTION_UPGRADE
 
 LATE = "late"
 MAX_DELAY = timedelta(hours=72)
 
+_SORTED_PART = "by-user"
+
 
 class EventIngest:
     """Tracker deliveries go to `log` once per event, or to `set_aside` with a reason.
@@ -60,11 +62,16 @@ class EventIngest:
 
 
 class PlanHistoryRecorder:
-    """Upgrade events become rows of `history`, one per user and time that it does not have yet."""
+    """Upgrade events become rows of `history`, one per user and time that it does not have yet.
+
+    A stream that goes beyond one batch sorts the history by user, once, so that later batches read
+    only their own users' pages of it.
+    """
 
     def __init__(self, history: Table, checkpoint: str):
         self.history = history
         self._checkpoint = checkpoint
+        self._last_part = None
 
     def follow(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume."""
@@ -72,18 +79,31 @@ class PlanHistoryRecorder:
         upgrades = upgrades.select("user_id", "event_time", "event_id")
         return start_stream(upgrades, self.handle, self._checkpoint, every)
 
-    def handle(self, batch: DataFrame, _batch_id: int) -> None:
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch of upgrades."""
+        if batch_id:
+            self._sort_other_parts()
         keys = ["user_id", "event_time"]
-        history = self.history.read()
-        recorded = history.withColumnRenamed("change_time", "event_time")
-        new = unseen_rows(recorded, stage(first_per_key(batch, keys, ["event_id"])), keys)
-        write_batch(self.history, recovered_history(new, history), uuid4().hex, "user_id")
+        recorded = self.history.read().withColumnRenamed("change_time", "event_time")
+        new = stage(unseen_rows(recorded, stage(first_per_key(batch, keys, ["event_id"])), keys))
+        if new.isEmpty():
+            return
+        # While the part that this stream wrote last is the newest, it holds the highest id.
+        newest = list(self.history.parts())[-1:]
+        numbered = self.history.read(only=newest if newest == [self._last_part] else None)
+        rows = recovered_history(new, numbered)
+        self._last_part = write_batch(self.history, rows, uuid4().hex, "user_id")
 
     def recorded(self) -> DataFrame:
         """The rows that streams have added to the history."""
         return self.history.read(only=streamed_parts(self.history))
 
+    def _sort_other_parts(self) -> None:
+        others = self.history.parts().keys() - streamed_parts(self.history)
+        if others - {_SORTED_PART}:
+            rows = self.history.read(only=others).orderBy("user_id", "plan_change_id")
+            self.history.put(rows, _SORTED_PART, others, PAGE_ROWS)
+
 
 def _append_unseen(table: Table, rows: DataFrame, key: str) -> None:
     if table.parts():

@@ -3,7 +3,8 @@
 Events reach the log days or months late. A watermark would drop those, and a state store without
 one would keep every session ever seen on the executors. So the state is kept in Parquet instead.
 Each micro-batch is condensed and stored, and only the result rows that it touches are computed
-again, from the stored rows that share their scope.
+again, from the stored rows that share their scope. The state is sorted by scope and merged in
+levels, so a batch reads a few pages for each scope it touches, not the whole past.
 """
 
 from abc import ABC, abstractmethod
@@ -47,6 +48,10 @@ class LiveReport(ABC):
     def restate(self, condensed: DataFrame) -> DataFrame:
         """The report's rows for some scopes, given all their condensed rows so far."""
 
+    def combine(self, condensed: DataFrame) -> DataFrame:
+        """Fewer rows that say the same as the condensed rows of several batches."""
+        return condensed
+
     def follow(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume keeping the report up to date."""
         if not self._revisions.exists():
@@ -55,7 +60,8 @@ class LiveReport(ABC):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch. Both writes are named after it, so a replay adds nothing."""
-        part = write_batch(self._condensed, self.condense(batch), batch_id, self.scope[0])
+        condensed = self.condense(batch)
+        part = write_batch(self._condensed, condensed, batch_id, self.scope[0], self.combine)
         touched = self._condensed.read(only=[part])
         if earlier := self._condensed.parts().keys() - {part}:
             older = matching_rows(self._condensed.read(only=earlier), touched, self.scope)

@@ -1,6 +1,6 @@
 """The live reports: hourly engagement, session progress, ad matches, trending titles and plans."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +12,9 @@ from playledger.operators.lookup import matching_rows
 from playledger.operators.ordered import ordered, smallest, total
 from playledger.operators.rows import last_per_key, stack
 from playledger.operators.sequences import furthest_step
+from playledger.operators.summaries import add_up
 from playledger.sources.schemas import USERS
+from playledger.sources.scratch import stage
 from playledger.streaming.live import LiveReport
 from playledger.vocabulary import (
     AD_START,
@@ -52,17 +54,22 @@ class HourlyEngagement(LiveReport):
         return stream.select("session_id", "user_id", "event_type", hour)
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        visits = batch.groupBy("session_id", "user_id", "hour_start").agg(
-            F.count("*").alias("events"),
-            *(F.count_if(is_event(kind)).alias(name) for name, kind in self._COUNTED.items()),
+        visits = stage(
+            batch.groupBy("session_id", "user_id", "hour_start").agg(
+                F.count("*").alias("events"),
+                *(F.count_if(is_event(kind)).alias(name) for name, kind in self._COUNTED.items()),
+            )
         )
         return (
-            with_device(visits, matching_rows(self._sessions, batch, ["session_id"]))
+            with_device(visits, matching_rows(self._sessions, visits, ["session_id"]))
             .fillna(UNKNOWN, "device_type")
             .withColumn("day", day_of("hour_start"))
             .drop("session_id")
         )
 
+    def combine(self, condensed: DataFrame) -> DataFrame:
+        return add_up([*self.scope, "user_id"], condensed)
+
     def restate(self, condensed: DataFrame) -> DataFrame:
         return condensed.groupBy(*self.keys).agg(
             F.sum("events").alias("events"),
@@ -84,13 +91,28 @@ class SessionProgress(LiveReport):
         return stream.select("session_id", "event_time", "event_type", "event_id")
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        # A late opening can make any event of the session count, so none can be forgotten.
-        return batch
+        counted = {"events": F.lit(1).cast("long"), "last_event_time": F.col("event_time")}
+        return batch.withColumns(counted)
+
+    def combine(self, condensed: DataFrame) -> DataFrame:
+        """A late opening can make any step count, so each type and second of a step stays.
+
+        All other events of a session fold into one row.
+        """
+        is_step = is_event(*(event_type for step in SESSION_STEPS for event_type in step))
+        moment = (F.when(is_step, F.col(name)).alias(name) for name in ("event_time", "event_type"))
+        return condensed.groupBy("session_id", *moment).agg(
+            F.min("event_id").alias("event_id"), *self._totals()
+        )
+
+    @staticmethod
+    def _totals() -> list[Column]:
+        return [F.sum("events").alias("events"), F.max("last_event_time").alias("last_event_time")]
 
     def restate(self, condensed: DataFrame) -> DataFrame:
         return (
             condensed.groupBy("session_id")
-            .agg(F.count("*").alias("events"), F.max("event_time").alias("last_event_time"))
+            .agg(*self._totals())
             .join(session_steps(condensed), "session_id", "left")
             .select("session_id", *furthest_step(SESSION_STEPS), "events", "last_event_time")
         )
@@ -145,8 +167,8 @@ class AdMatches(LiveReport):
 class TrendingTitles(LiveReport):
     """The most started films in 24-hour windows that begin every six hours.
 
-    The counts are a streaming aggregation. Its state has one entry per window and film, so it
-    grows with the calendar and the catalog but not with traffic, and needs no watermark.
+    Each batch adds its own counts per window and film to the stored ones, so the executors hold
+    no state, and what is stored grows with the calendar and the catalog but not with traffic.
     """
 
     schema = (
@@ -162,21 +184,23 @@ class TrendingTitles(LiveReport):
         self._top = top
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        window = F.window("event_time", "24 hours", "6 hours")
-        return title_events(stream, PLAY_START).groupBy(window, "content_id").count()
+        return title_events(stream, PLAY_START).select("event_time", "content_id")
 
     def condense(self, batch: DataFrame) -> DataFrame:
+        counts = batch.groupBy(F.window("event_time", "24 hours", "6 hours"), "content_id").count()
         start = F.col("window.start")
-        return batch.withColumns({"day": day_of(start), "window_start": start}).drop("window")
+        return counts.withColumns({"day": day_of(start), "window_start": start}).drop("window")
+
+    def combine(self, condensed: DataFrame) -> DataFrame:
+        return add_up([*self.scope, "content_id"], condensed)
 
     def restate(self, condensed: DataFrame) -> DataFrame:
         most_started = Window.partitionBy("window_start").orderBy(
             F.desc("play_starts"), "content_id"
         )
         return (
-            # Each batch reports the counts so far, which never fall.
             condensed.groupBy("window_start", "content_id")
-            .agg(F.max("count").alias("play_starts"))
+            .agg(F.sum("count").alias("play_starts"))
             .withColumn("title_rank", F.row_number().over(most_started))
             .where(F.col("title_rank") <= self._top)
             .join(self._films, "content_id", "left")
@@ -222,6 +246,8 @@ class CurrentPlans(LiveReport):
     def condense(self, batch: DataFrame) -> DataFrame:
         return last_per_key(batch, self.keys, ["last_change_time", "last_change_id"])
 
+    combine = condense
+
     def restate(self, condensed: DataFrame) -> DataFrame:
         users = matching_rows(self._users, condensed, self.keys).drop("current_plan")
         changed = users.join(self.condense(condensed), "user_id")
