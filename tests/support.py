@@ -1,7 +1,9 @@
 """Build small tables, and compare results with DuckDB."""
 
+import json
 from datetime import datetime, timedelta
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -9,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from playledger.sources.files import Folder
 from playledger.sources.readers import inline_table
 from playledger.sources.schemas import EVENTS, FEEDS, TABLES
 
@@ -123,7 +126,7 @@ def assert_same(result, expected):
     for got, wanted in zip(tuples(result), tuples(expected)):
         if got != wanted:
             close = (pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted)
-            assert got == tuple(close)
+            assert got == tuple(close), f"got {got}, wanted {wanted}"
 
 
 def physical_plan(rows):
@@ -131,6 +134,32 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_read(spark, scratch, action):
+    """How many rows all the jobs of an action read from tables, by Spark's event log."""
+    context, folder = spark.sparkContext._jsc.sc(), Path(scratch, uuid4().hex)
+    folder.mkdir()
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    listener = getattr(spark._jvm, "org.apache.spark.scheduler.EventLoggingListener")(
+        "log",
+        spark._jvm.scala.Option.empty(),
+        spark._jvm.java.net.URI(folder.as_uri()),
+        plain.set("spark.eventLog.rolling.enabled", "false"),
+        context.hadoopConfiguration(),
+    )
+    listener.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(listener)
+    try:
+        action()
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+    lines = (folder / "log").read_text().splitlines()
+    tasks = (json.loads(line) for line in lines if '"SparkListenerTaskEnd"' in line)
+    return sum(t["Task Metrics"]["Input Metrics"]["Records Read"] for t in tasks if "Task Metrics" in t)
+
+
 class Stop(Exception):
     """Stands for a crash."""
 
@@ -145,3 +174,12 @@ def stop_at(monkeypatch, owner, method, call):
         return original(*args, **kwargs)
 
     monkeypatch.setattr(owner, method, failing)
+
+
+def through_stops(job, *files_until_stop):
+    """Crash a job just before its n-th version or marker file, for each n, and then let it end."""
+    for files in files_until_stop:
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
+            stop_at(patch, Folder, "create_text", files)
+            job()
+    return job()

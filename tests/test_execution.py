@@ -7,21 +7,114 @@ import pytest
 from pyspark.sql import functions as F
 
 from playledger.engagement import queries as engagement
+from playledger.engagement.event_report import events_by_region
+from playledger.engagement.plays import starts_with_segment
+from playledger.functions.times import shift_time, wall_clock
+from playledger.journeys import funnels
 from playledger.journeys import queries as journeys
 from playledger.operators.lookup import matching_rows, without_match
-from playledger.operators.skew import PIECE
+from playledger.operators.skew import MIN_PIECE_ROWS_SETTING, PIECE
+from playledger.plans.daily_activity import DailyActivity
+from playledger.plans.screening import screen
+from playledger.quality import audits
 from playledger.quality import queries as quality
 from playledger.sampling import queries as sampling
+from playledger.sources.readers import read_table
+from playledger.sources.schemas import EVENT_FEED, EVENTS, PLAN_HISTORY, SESSIONS, USERS
 from playledger.sources.scratch import scratch_folder
+from playledger.sources.warehouse import Warehouse
 from playledger.subscriptions import queries as subscriptions
-from tests.support import physical_plan
+from playledger.subscriptions.lifecycle import upgrade_candidates
+from tests.support import at, event, frame, physical_plan, rows_read, tuples
+
+# A caller's plain session without broadcasts, with the byte limits scaled down to the test data.
+PLAIN_JOINS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.shuffle.partitions": "32",
+}
 
 
 def test_the_funnel_filters_in_the_scan_and_shuffles_the_log_once(spark, sample_dir):
     plan = physical_plan(journeys.funnel_dropoff(spark, sample_dir))
     assert "PushedFilters: [In(event_type" in plan
     assert "search_query" not in plan and "user_id" not in plan
-    assert plan.count("FileScan") == plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize(("hot_session", "passes"), [(False, 2), (True, 3)])
+def test_how_often_all_jobs_of_the_funnel_read_the_log(
+    spark, sample_dir, tmp_path, settings, hot_session, passes
+):
+    events = read_table(spark, sample_dir, EVENTS)
+    if hot_session:
+        events = events.withColumn("session_id", F.expr("if(event_id % 3 = 0, 0, session_id)"))
+    uncut, results = tuples(funnels.funnel_dropoff(events)), []
+    settings({MIN_PIECE_ROWS_SETTING: "5000"})
+    read = rows_read(spark, tmp_path, lambda: results.extend(tuples(funnels.funnel_dropoff(events))))
+    assert read == pytest.approx(passes * events.count(), abs=10) and results == uncut
+
+
+def test_one_day_of_a_warehouse_is_read_without_the_others(spark, sample_dir, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.adopt(sample_dir, USERS)
+    warehouse.table(EVENTS).replace(read_table(spark, sample_dir, EVENTS))
+    small_part = warehouse.read(EVENTS).count() / 20
+
+    def report(data_dir):
+        period = {"after": at(), "until": at(hours=23)}
+        return tuples(engagement.parameterized_event_report(spark, data_dir, **period))
+
+    assert report(warehouse.location) == report(sample_dir) != []
+    assert rows_read(spark, tmp_path, lambda: report(warehouse.location)) < small_part
+
+    activity = DailyActivity(spark, str(tmp_path / "activity"))
+    activity.build(warehouse.location)
+    feed = frame(spark, EVENT_FEED, [event("browse", feed_id=1, event_id=10**12)])
+    assert 0 < rows_read(spark, tmp_path, lambda: activity.refresh(feed)) < small_part
+
+
+USER_JOINS = {
+    "upgrade_candidates": lambda t: upgrade_candidates(t[EVENTS], t[USERS], percent=100),
+    "starts_with_segment": lambda t: starts_with_segment(t[EVENTS], t[USERS], t[SESSIONS]),
+    "events_by_region": lambda t: events_by_region(
+        t[EVENTS], t[USERS], ["play_start"], "Free", at(), at(days=999)
+    ),
+    "screen": lambda t: screen(t[SESSIONS], SESSIONS, t),
+    "funnel_by_segment": lambda t: funnels.funnel_by_segment(t[EVENTS], t[SESSIONS], t[USERS]),
+    "timeline_audit": lambda t: audits.session_timeline_audit(t[SESSIONS], t[EVENTS], t[USERS]),
+    "history_audit": lambda t: audits.plan_history_audit(t[PLAN_HISTORY], t[USERS]),
+}
+
+
+@pytest.mark.parametrize("name", USER_JOINS)
+def test_a_join_splits_a_user_with_a_third_of_the_rows_in_any_session(spark, settings, name):
+    settings(PLAIN_JOINS | {MIN_PIECE_ROWS_SETTING: "1000"})
+    number = F.col("id")
+    values = {
+        "user_id": F.when(number % 3 == 0, 0).otherwise(number % 1_000),
+        "event_type": F.when(number % 2 == 0, "play_start").otherwise("play_complete"),
+        "timestamp_ntz": shift_time(wall_clock(at()), "second", F.pmod(F.hash(number), 10**7)),
+        "string": F.lit("Free"),
+        "boolean": F.lit(True),
+        "bigint": F.xxhash64(number),
+    }
+
+    def table(spec, size, **own):
+        chosen = values | own
+        columns = {
+            c.name: chosen.get(c.name, chosen.get(c.type.simpleString(), F.lit(1)))
+            for c in spec.columns
+        }
+        return spec.conform(spark.range(0, size, 1, 4).withColumns(columns))
+
+    tables = {spec: table(spec, 24_000) for spec in (EVENTS, SESSIONS, PLAN_HISTORY)}
+    result = USER_JOINS[name](tables | {USERS: table(USERS, 1_000, user_id=number)})
+    assert result.toArrow().num_rows
+    assert re.search(r"Join\(skew=true\) \[user_id", physical_plan(result))
 
 
 @pytest.mark.parametrize(
@@ -46,6 +139,7 @@ def test_keyed_draws_need_no_shuffle(spark, sample_dir, query):
         journeys.user_upgrade_funnel,
         journeys.event_transitions,
         journeys.search_conversion,
+        journeys.visit_reconstruction,
         journeys.watchlist_backlog,
         engagement.completion_rate,
         engagement.ad_load_vs_completion,
@@ -65,15 +159,7 @@ def test_no_window_holds_a_dominant_key_whole(spark, awkward_dir, tiny_pieces, q
 
 
 def test_spark_can_split_an_anti_join_on_a_dominant_key(spark, settings):
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-            "spark.sql.shuffle.partitions": "64",
-        }
-    )
+    settings(PLAIN_JOINS | {"spark.sql.shuffle.partitions": "64"})
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     rows = spark.range(0, 60_000, 1, 8).withColumns({"key": key, "text": F.md5(F.hex("id"))})
     unmatched = without_match(rows, rows.where("id < 59997"), ["key"])

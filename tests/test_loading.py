@@ -227,7 +227,7 @@ def test_a_strict_append_writes_all_or_nothing(warehouse, event_feed):
 
 def test_a_rebuild_replaces_the_log_only_when_it_has_succeeded(spark, warehouse, monkeypatch):
     warehouse.table(SESSIONS).append(frame(spark, SESSIONS, [session(0)]))
-    stop_at(monkeypatch, Table, "publish", call=2)
+    stop_at(monkeypatch, Table, "publish", call=1)
     with pytest.raises(Stop):
         event_log.rebuild_log(warehouse)
     assert warehouse.read(EVENTS).count() == 2

@@ -14,11 +14,13 @@ from playledger.functions.times import day_of
 from playledger.models import ad_policy, commands, queries, segments
 from playledger.models.completion import CompletionModel
 from playledger.models.logistic import ProbabilityModel
+from playledger.models.recommendations import Recommender
 from playledger.models.user_outcomes import churn_risk, user_snapshot
-from playledger.sources.readers import read_tables
+from playledger.sources.readers import inline_table, read_tables
 from playledger.sources.schemas import CONTENT, EVENTS, PLAN_HISTORY, SESSIONS, USERS
+from playledger.sources.scratch import stage
 from playledger.subscriptions.timeline import PlanTimeline
-from tests.support import assert_same, duck, event, frame, log, session, tuples, user
+from tests.support import assert_same, duck, event, film, frame, log, session, tuples, user
 
 CUTOFF = queries.DEFAULT_CUTOFF
 
@@ -144,6 +146,22 @@ def test_recommendations_from_a_catalog_that_is_nearly_used_up(spark, awkward_di
     assert min(map(len, lists.values())) < 10
 
 
+@pytest.mark.parametrize("task_cells", [150, 10**6])
+def test_every_affinity_votes_however_the_work_is_divided(spark, task_cells):
+    watched = np.random.default_rng(0).random((40, 25)) < 0.4
+    seen = inline_table(spark, np.argwhere(watched).tolist(), "user_id long, content_id long")
+    model = Recommender.fit(seen, frame(spark, CONTENT, map(film, range(25))))
+
+    viewers = watched.sum(axis=0)
+    affinities = watched.T.astype(float) @ watched / (viewers[:, None] + 10)
+    scores = np.where(watched, -1, watched @ affinities + viewers / viewers.sum())
+    assert tuples(model.recommend(seen, 3, task_cells)) == [
+        (user_id, rank, content_id, pytest.approx(row[content_id]))
+        for user_id, row in enumerate(scores)
+        for rank, content_id in enumerate(np.argsort(-row)[:3], 1)
+    ]
+
+
 def test_segments_are_close_to_the_best_of_many_starts(spark, large_dir):
     rows = queries.viewer_segments(spark, large_dir).toArrow().to_pandas()
     points = rows[list(segments.SHARES)].to_numpy()
@@ -172,24 +190,35 @@ def test_few_distinct_mixes(spark, mixes):
     assert {row[0] for row in tuples(found, "segment")} == set(range(1, min(mixes, 4) + 1))
 
 
-def test_the_ad_policy_spares_the_segment_that_ads_drive_away(spark):
-    random, events, sessions = Random(1), [], []
-    for user_id in range(1_000):
-        device, ads = ("TV", "Mobile")[user_id % 2], user_id % 5
+def test_the_ad_policy_finds_planted_optima_and_otherwise_changes_nothing(spark):
+    # The chance of coming back by ad load. On the last device it does not depend on the load, and
+    # those who come back only browse, so there ads neither cost nor earn anything.
+    returns = {
+        "TV": (0.95, 0.75, 0.55, 0.35, 0.15),
+        "Mobile": (0.97, 0.97, 0.97, 0.97, 0.97),
+        "Web": (0.97, 0.97, 0.97, 0.55, 0.25),
+        "Console": (0.6, 0.6, 0.6, 0.6, 0.6),
+    }
+    random, events, sessions, size = Random(1), [], [], 12_000
+    for user_id in range(size):
+        device, ads = list(returns)[user_id % 4], random.choice([0, 0, 0, 0, 1, 1, 2, 2, 3, 4])
         own = {"user_id": user_id, "session_id": user_id, "content_id": 1}
         sessions.append(session(user_id, user_id=user_id, device_type=device))
         events += [event("play_start", **own), *[event("ad_start", 60, **own)] * ads]
-        if random.random() < (0.95 - 0.2 * ads if device == "TV" else 0.9):
-            events.append(event("play_start", 10 * 86_400, **own | {"content_id": 2}))
-    users = frame(spark, USERS, [user(user_id) for user_id in range(1_000)])
+        if random.random() < returns[device][ads]:
+            kind = "browse" if device == "Console" else "play_start"
+            events.append(event(kind, 10 * 86_400, **own | {"content_id": 2}))
+    users = frame(spark, USERS, map(user, range(size)))
     timeline = PlanTimeline(users, frame(spark, PLAN_HISTORY, []))
 
-    prices = ad_policy.Prices(retained_user=15)
-    policy = ad_policy.ad_load_policy(
-        log(spark, *events), frame(spark, SESSIONS, sessions), timeline, CUTOFF, prices
-    )
+    tables = stage(log(spark, *events)), stage(frame(spark, SESSIONS, sessions))
+    prices = ad_policy.Prices(retained_user=15, upgrade=0)
+    policy = ad_policy.ad_load_policy(*tables, timeline, CUTOFF, prices)
+    assert set(tuples(policy.where("is_present"), "ad_load")) == {(1,)}
     chosen = dict(tuples(policy.where("recommended"), "device_type", "ad_load"))
-    assert chosen["TV"] <= 1 and chosen["Mobile"] >= 3
+    assert chosen == {"TV": 0, "Web": 2, "Mobile": 4, "other": 1}
+    unaffected = policy.where("device_type = 'other'")
+    assert all(low <= 0 <= high for low, high in tuples(unaffected, "gain_low", "gain_high"))
 
 
 SCORING = [queries.upgrade_propensity, queries.churn_risk, queries.play_completion_model]

@@ -82,7 +82,7 @@ def test_both_ways_of_the_as_of_join(spark, tiny_pieces, monkeypatch, versions_t
 def test_a_calendar_gains_its_quiet_periods(spark):
     counts = [(date(2025, 3, 3), 4), (date(2025, 3, 24), 1)]
     weeks = inline_table(spark, counts, "week date, n long")
-    filled = tuples(fill_calendar(weeks, "week", step_days=7))
+    filled = tuples(fill_calendar(weeks, "week", grain="week"))
     assert [(week.day, n) for week, n in filled] == [(3, 4), (10, 0), (17, 0), (24, 1)]
 
 

@@ -10,6 +10,7 @@ from playledger.functions.times import wall_clock
 from playledger.plans import dashboard
 from playledger.plans.access_paths import ACCESS_PATHS, AccessPathStore
 from playledger.plans.daily_activity import DailyActivity
+from playledger.sources.files import Folder
 from playledger.sources.readers import read_table
 from playledger.sources.schemas import EVENT_FEED, EVENTS
 from playledger.sources.tables import Table
@@ -34,9 +35,10 @@ def test_the_dashboard_feeds_change_together_or_not_at_all(
     spark, awkward_dir, empty_dir, tmp_path, monkeypatch
 ):
     tables = dashboard.refresh_dashboard(spark, awkward_dir, str(tmp_path))
-    stop_at(monkeypatch, dashboard, "monetization_metrics", call=1)
-    with pytest.raises(Stop):
-        dashboard.refresh_dashboard(spark, empty_dir, str(tmp_path))
+    for owner, step in ((dashboard, "monetization_metrics"), (Folder, "create_text")):
+        with monkeypatch.context() as patch, pytest.raises(Stop):
+            stop_at(patch, owner, step, call=1)
+            dashboard.refresh_dashboard(spark, empty_dir, str(tmp_path))
 
     feeds = {
         "engagement_kpis": engagement_sql.ENGAGEMENT_KPIS,
@@ -45,10 +47,12 @@ def test_the_dashboard_feeds_change_together_or_not_at_all(
         "monetization_metrics": engagement_sql.MONETIZATION_METRICS,
     }
     for name, sql in feeds.items():
-        assert_same(tables[name].read(), duck(awkward_dir, sql))
+        assert_same(tables.read(name), duck(awkward_dir, sql))
 
+    # One file switches all five, so there is no second one to stop before.
+    stop_at(monkeypatch, Folder, "create_text", call=2)
     dashboard.refresh_dashboard(spark, empty_dir, str(tmp_path))
-    assert all(table.read().isEmpty() for table in tables.values())
+    assert [tables.read(name).count() for name in tables.names()] == [0] * 5
 
 
 def test_a_refresh_rewrites_only_the_days_that_gained_events(spark, tmp_path, monkeypatch):

@@ -7,14 +7,20 @@ from random import Random
 import pytest
 
 from playledger.engagement import ads, devices, plays, titles
+from playledger.engagement.activity import viewing_around_upgrade
 from playledger.engagement.event_report import events_by_region
 from playledger.journeys import funnels, markov, paths
+from playledger.journeys.search import search_conversion
+from playledger.journeys.visits import reconstruct_visits
+from playledger.operators.sampling import uniform_assign
 from playledger.operators.sequences import step_times
 from playledger.quality.inspection import catalog_profile
+from playledger.sampling.experiments import experiment_readout
 from playledger.sources.readers import read_table
 from playledger.sources.schemas import CONTENT, EVENTS, PLAN_HISTORY, SESSIONS, USERS
+from playledger.sources.scratch import stage
 from playledger.subscriptions.timeline import PlanTimeline
-from tests.support import at, duck, event, film, frame, log, session, tuples, user
+from tests.support import at, duck, event, film, frame, log, physical_plan, session, tuples, user
 
 UPGRADE = "subscription_upgrade"
 WEEK = 7 * 86_400
@@ -157,7 +163,20 @@ def test_overlong_paths_are_spelled_out_when_they_reach_the_chart(spark, top):
     ]
 
 
-def test_the_markov_chain_equals_the_limit_of_long_walks(spark, awkward_dir):
+def test_long_paths_that_only_share_a_length_are_not_spelled_out(spark, tiny_pieces):
+    journeys = [["a>b"], ["a", "b"], *([*"ab" * 20, f"end {number}"] for number in range(5))]
+    events = (
+        event(kind, second, session_id=number)
+        for number, journey in enumerate(journeys)
+        for second, kind in enumerate(journey)
+    )
+    chart = paths.top_session_paths(log(spark, *events), top=1, usual_steps=3)
+    assert tuples(chart) == [(1, "a>b", 2, 2 / 7)]
+    assert "collect_list" not in physical_plan(chart)
+
+
+@pytest.mark.parametrize("tile_size", [5, 1_024])
+def test_the_markov_chain_equals_the_limit_of_long_walks(spark, awkward_dir, tile_size):
     in_order = """
         SELECT list(event_type ORDER BY event_time, event_id) FROM app_events GROUP BY session_id"""
     moves = {}
@@ -175,7 +194,8 @@ def test_the_markov_chain_equals_the_limit_of_long_walks(spark, awkward_dir):
         return chance
 
     chance = chances()
-    result = tuples(markov.journey_upgrade_probability(read_table(spark, awkward_dir, EVENTS)))
+    events = read_table(spark, awkward_dir, EVENTS)
+    result = tuples(markov.journey_upgrade_probability(events, tile_size))
     assert [row[0] for row in result] == sorted(moves.keys() - {"began"})
     for state, *numbers in result:
         expected = [len(moves[state]), chance[state], chance["began"], chances(state)["began"]]
@@ -190,3 +210,78 @@ def test_markov_states_that_never_or_always_lead_to_an_upgrade(spark):
     ]
     assert markov.journey_upgrade_probability(log(spark, event(UPGRADE))).isEmpty()
     assert markov.journey_upgrade_probability(log(spark)).isEmpty()
+
+
+def test_a_chain_of_five_thousand_event_types(spark):
+    # Each type follows home twice. Once it leads back home, and once on to an upgrade or out.
+    # With s the chance from home, s = 2/3 (s/2 + 1/4), so s = 1/4.
+    size, events = 5_000, []
+    for number in range(size):
+        walks = (["home", str(number), "home"], ["home", str(number), *[UPGRADE] * (number % 2)])
+        for session_id, walk in enumerate(walks, 2 * number):
+            events += [event(kind, n, session_id=session_id) for n, kind in enumerate(walk)]
+    *types, home = tuples(markov.journey_upgrade_probability(stage(log(spark, *events))))
+
+    assert home[1:] == pytest.approx((3 * size, 1 / 4, 1 / 4, 0)) and len(types) == size
+    for name, *numbers in types:
+        upgrades = int(name) % 2
+        without = (size / 2 - upgrades) / (2 * size + 1)
+        assert numbers == pytest.approx([2, 1 / 8 + upgrades / 2, 1 / 4, without], abs=1e-12)
+
+
+def test_a_visit_continues_through_a_pause_of_exactly_half_an_hour(spark, tiny_pieces):
+    loop = [event("browse", 3_601 + second, session_id=2 + second % 2) for second in range(100)]
+    events = log(spark, event("b"), event("a"), event("c", 1_800), *loop, event("d", user_id=2))
+    assert tuples(reconstruct_visits(events)) == [
+        (1, 1, at(0), at(1_800), "b", "c", 3, 1, None),
+        (1, 2, at(3_601), at(3_700), "browse", "browse", 100, 2, 1_801),
+        (2, 1, at(0), at(0), "d", "d", 1, 1, None),
+    ]
+
+
+def test_a_search_is_credited_up_to_the_end_of_each_window(spark):
+    events = log(
+        spark,
+        event("content_view", 0),
+        event("search", 0, search_query=" Snow  OWL"),
+        event("search", 1, search_query="snow owl", user_id=2),
+        event("search", 2),
+        event("content_view", 121),
+        event("play_start", 300),
+    )
+    assert tuples(search_conversion(events)) == [
+        ("", 1, 1, 1, 1, 1.0, 1.0),
+        ("snow owl", 2, 2, 1, 1, 0.5, 0.5),
+    ]
+
+
+def test_the_readout_of_two_users_against_two(spark):
+    assigned = uniform_assign(frame(spark, USERS, map(user, range(20))), "arm", "user_id", 2, "arm")
+    ranked = [user_id for _, user_id in tuples(assigned, "arm", "user_id")]
+    starts = dict(zip(ranked[:2] + ranked[-2:], (0, 6, 9, 17)))
+    events = [event("play_start", user_id=u) for u, count in starts.items() for _ in range(count)]
+    readout = experiment_readout(frame(spark, USERS, map(user, starts)), log(spark, *events))
+    assert tuples(readout) == [
+        ("completions", 2, 2, 0.0, 0.0, 0.0, None),
+        ("play_starts", 2, 2, 3.0, 13.0, 5.0, 2.0),
+        ("sessions", 2, 2, 0.5, 1.0, 0.5, 1.0),
+        ("upgraded", 2, 2, 0.0, 0.0, 0.0, None),
+    ]
+
+
+def test_a_shared_account_cannot_flip_the_trend_around_upgrades(spark):
+    plays_by_user = {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (0, 0), 9: (97, 0)}
+    events = [event("browse", days * 86_400) for days in (-7, 7)]
+    for user_id, (before, after) in plays_by_user.items():
+        events.append(event(UPGRADE, user_id=user_id))
+        for content_id, days in enumerate([-1] * before + [1] * after):
+            own = {"user_id": user_id, "session_id": user_id, "content_id": content_id}
+            events.append(event("play_start", days * 86_400, **own))
+    events, users = log(spark, *events), frame(spark, USERS, map(user, plays_by_user))
+
+    def report(*shared):
+        weeks = viewing_around_upgrade(events, plays.build_plays(events), users, 1, shared)
+        return tuples(weeks.drop("viewers", "watch_seconds_per_user"))
+
+    assert report() == [(-1, 5, 0.875, 1.0, 20.0, 0.97), (1, 5, 1.125, 3.0, 1.8, 1 / 3)]
+    assert report(9) == [(-1, 4, 0.5, 1.0, 0.75, 1 / 3), (1, 4, 1.5, 3.0, 2.25, 1 / 3)]

@@ -4,14 +4,16 @@ import os
 from collections import namedtuple
 
 import pytest
+from pyspark.sql import functions as F
 
+from playledger.functions.times import wall_clock
 from playledger.sources.readers import read_stream, read_table
 from playledger.sources.schemas import CONTENT, EVENT_FEED, EVENTS, PLAN_HISTORY, SESSIONS, USERS
 from playledger.sources.tables import Table
 from playledger.sources.warehouse import Warehouse
 from playledger.streaming import batches, duckdb_sql, reports
 from playledger.streaming.ingest import EventIngest, PlanHistoryRecorder
-from tests.support import Stop, assert_same, duck, stop_at, tuples, write_rows
+from tests.support import Stop, assert_same, at, duck, rows_read, stop_at, tuples, write_rows
 
 FILES = 4
 
@@ -118,3 +120,43 @@ def test_a_report_is_empty_until_the_first_file_arrives(spark, tmp_path):
         assert query.isActive and report.read().isEmpty()
     finally:
         query.stop()
+
+
+def test_work_per_batch_does_not_climb_with_fifty_batches_of_history(spark, tmp_path):
+    report, size = reports.SessionProgress(spark, str(tmp_path / "job")), 10_000
+
+    def take_in(number):
+        """New sessions open, and three from all over the past get a late event."""
+        new = spark.range(number * size, (number + 1) * size, 1, 1).select("id", F.lit("app_open"))
+        late = spark.range(0, 3, 1, 1).select(F.col("id") * (number * size // 3), F.lit("browse"))
+        batch = new.union(late).toDF("session_id", "event_type")
+        placed = {"event_time": wall_clock(at(number)), "event_id": F.col("session_id")}
+        report.handle(batch.withColumns(placed), number)
+
+    read = {}
+    for number in range(50):
+        if number in (9, 49):
+            read[number] = rows_read(spark, tmp_path, lambda: take_in(number))
+        else:
+            take_in(number)
+    assert read[49] < 1.25 * read[9]
+    for state in ("condensed", "revisions"):
+        assert len(Table(spark, str(tmp_path / "job" / state)).parts()) <= batches.MAX_SMALL_PARTS
+    assert tuples(report.read().agg(F.count("*"), F.sum("events"))) == [(50 * size, 50 * size + 150)]
+
+
+def test_later_batches_of_upgrades_read_little_of_the_history(spark, tmp_path):
+    history = Warehouse(spark, str(tmp_path)).table(PLAN_HISTORY)
+    old = spark.range(100_000).selectExpr("id AS plan_change_id", "id * 7919 % 100000 AS user_id")
+    plans = {"from_plan": F.lit("Free"), "to_plan": F.lit("Premium")}
+    history.replace(old.withColumns(plans | {"change_time": wall_clock(at())}))
+    recorder = PlanHistoryRecorder(history, str(tmp_path / "job"))
+
+    def take_in(number):
+        upgrades = spark.range(0, 100_000, 40_000).select("id", wall_clock(at(number)), F.lit(1))
+        recorder.handle(upgrades.toDF("user_id", "event_time", "event_id"), number)
+
+    take_in(0)
+    take_in(1)
+    assert rows_read(spark, tmp_path, lambda: take_in(2)) < 5_000
+    assert tuples(recorder.recorded(), "plan_change_id") == [(100_000 + n,) for n in range(6)]

@@ -120,8 +120,8 @@ def test_a_second_repair_changes_no_plan(warehouse):
     "stops",
     [
         pytest.param([], id="unbroken"),
-        pytest.param([1, 3, 3, 3, 3], id="before each write"),
-        pytest.param([2, 4, 3, 3, 4], id="after each write"),
+        pytest.param([1, 2, 3, 3, 3, 3, 3, 3], id="before each write"),
+        pytest.param([3, 4, 3, 3, 4, 4, 4], id="after each write"),
     ],
 )
 def test_an_upgrade_run_ends_the_same_wherever_it_was_stopped(warehouse, monkeypatch, stops):
