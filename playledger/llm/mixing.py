@@ -12,6 +12,7 @@ lookup by pattern and needs no sort of the texts.
 
 from collections import defaultdict, deque
 from collections.abc import Hashable, Mapping, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -32,7 +33,33 @@ Pattern = tuple[Hashable, ...]
 _ROUTES = pa.schema({"pattern": pa.list_(pa.string()), "source": pa.string(), "end": pa.int64()})
 
 
-def mix_sources(
+@dataclass(frozen=True)
+class MixPlan:
+    """The `stretches` of each pattern, and the expressions for a document's pattern and draw."""
+
+    stretches: DataFrame
+    pattern: Column
+    draw: Column
+    max_epochs: int
+
+    def apply(self, docs: DataFrame) -> DataFrame:
+        """Add `serves`: for each time that the mix takes a document, the source it counts for.
+
+        This needs no sizes, so a plan made from a narrow table applies to the full documents.
+        """
+        plan = spare_name(docs, "plan")
+
+        def stretch_at(epoch: Column) -> Column:
+            place = F.struct(epoch.cast("long").alias("epoch"), self.draw.alias("draw"))
+            return F.get(F.filter(F.col(plan)["stretches"], lambda one: place < one["until"]), 0)
+
+        epochs = F.sequence(F.lit(0), F.lit(self.max_epochs - 1))
+        serves = F.array_compact(F.transform(epochs, stretch_at))["source"]
+        planned = look_up(docs, self.pattern, self.stretches, plan)
+        return planned.withColumn("serves", serves).drop(plan)
+
+
+def plan_mix(
     docs: DataFrame,
     targets: DataFrame,
     sources: ColumnOrName,
@@ -40,8 +67,8 @@ def mix_sources(
     identity: Sequence[ColumnOrName] = ("doc_id",),
     max_epochs: int = MAX_EPOCHS,
     seed: int = 0,
-) -> DataFrame:
-    """Add `serves`: for each time that the mix takes a document, the source that it counts for.
+) -> MixPlan:
+    """Decide which documents are taken, how often and for which of their sources.
 
     `sources` is an array of names and `targets` has the columns `source` and `target`, in the
     unit of `size`. Documents are taken whole and at most `max_epochs` times, so a source that
@@ -64,14 +91,7 @@ def mix_sources(
         lots.groupBy("pattern").agg(F.sum("n_rows").alias("n_rows"), F.sum("size").alias("supply"))
     )
     stretches = _stretches(lots, patterns, _routes(patterns, targets, max_epochs))
-    plan = spare_name(docs, "plan")
-
-    def stretch_at(epoch: Column) -> Column:
-        place = F.struct(epoch.cast("long").alias("epoch"), draw.alias("draw"))
-        return F.get(F.filter(F.col(plan)["stretches"], lambda one: place < one["until"]), 0)
-
-    taken = F.array_compact(F.transform(F.sequence(F.lit(0), F.lit(max_epochs - 1)), stretch_at))
-    return look_up(docs, pattern, stretches, plan).withColumn("serves", taken["source"]).drop(plan)
+    return MixPlan(stretches, pattern, draw, max_epochs)
 
 
 def rotating_weights(

@@ -84,7 +84,7 @@ def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     docs = read_dataset(spark, data_dir, "documents")
     sized = stage(docs.select("doc_id", "source", word_count("text").alias("size")))
     targets = mixing.capped_targets(mixing.rotating_weights(sized, "source", "size"))
-    mixed = mixing.mix_sources(sized, targets, F.array("source"), "size", seed=seed)
+    mixed = mixing.plan_mix(sized, targets, F.array("source"), "size", seed=seed).apply(sized)
     copies = F.size("serves")
     return look_up(mixed, F.col("source"), targets.withColumnRenamed("source", "key"), "own").select(
         *("doc_id", "size", "own.source_size", "own.target"),

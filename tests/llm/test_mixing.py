@@ -4,7 +4,7 @@ from itertools import product
 
 import pytest
 
-from playledger.llm.mixing import capped_targets, mix_sources, rotating_weights, route_tokens
+from playledger.llm.mixing import capped_targets, plan_mix, rotating_weights, route_tokens
 from playledger.sources.readers import inline_table
 from tests.llm.support import records, with_clashes
 from tests.support import tuples
@@ -12,6 +12,10 @@ from tests.support import tuples
 DOCS = "doc_id long, tags array<string>, words long"
 
 
+def mix_sources(docs, *arguments, **options):
+    return plan_mix(docs, *arguments, **options).apply(docs)
+
+
 def targets(spark, rows):
     return inline_table(spark, rows.items(), "source string, target double")
 
