@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from playledger.llm.columns import word_count
 from playledger.llm.host_rules import drop_rejected
-from playledger.llm.mixing import capped_targets, mix_sources, rotating_weights
+from playledger.llm.mixing import capped_targets, plan_mix, rotating_weights
 from playledger.llm.packing import manifest, pack_documents
 from playledger.llm.pii.detector import mask_personal_data
 from playledger.llm.simhash import drop_near_duplicates
 from playledger.llm.tables import DOCUMENT_COLUMNS, read_dataset
 from playledger.llm.tokens import word_encoder
 from playledger.session import build_session
-from playledger.sources.scratch import scratch_folder
+from playledger.sources.scratch import scratch_folder, stage, work_sets
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,9 +44,10 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     The sources, null among them, weigh 1, 2 and 3 in turn and share as many words as came in.
     """
-    docs, size = docs.select(*DOCUMENT_COLUMNS), word_count("text")
-    targets = capped_targets(rotating_weights(docs, "source", size))
-    mixed = mix_sources(docs, targets, F.array("source"), size)
+    sized = stage(docs.select("doc_id", "source", word_count("text").alias("size")))
+    targets = capped_targets(rotating_weights(sized, "source", "size"))
+    plan = plan_mix(sized, targets, F.array("source"), "size")
+    mixed = plan.apply(docs.select(*DOCUMENT_COLUMNS))
     return mixed.withColumn("serves", F.explode("serves")).drop("serves")
 
 
@@ -69,7 +70,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "corpus")
     docs = read_dataset(spark, sf_dir, "documents")
     for name, apply_stage in STAGES:
-        apply_stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        with work_sets():
+            apply_stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
