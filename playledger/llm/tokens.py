@@ -2,60 +2,114 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from array import array
+from functools import partial
 from pathlib import Path
 
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
 
-_REMEMBERED_WORDS = 680_000
+_REMEMBERED_WORDS = 690_000
 _LONGEST_REMEMBERED_WORD = 40
 
+# How a word-level vocabulary prepares text: lower case, no white space, and letters, digits and
+# punctuation apart. With these steps, the ids of a text are those of its words in turn.
+_WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_WORD_SPLITTERS = [
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+
+# Lower-case Latin-1 letters, then ASCII punctuation without the apostrophe.
+_PLAIN_WORD = re.compile(r"([a-zß-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
+
+# Byte-level vocabularies spell the bytes that do not print as the characters from U+0100 on.
+_BYTE_SPELLING = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
+
 
 class TextEncoder:
     """Encodes UTF-8 text as little-endian 32-bit ids, followed by `end_id`.
 
-    The file is read here and travels with the encoder, so executors need no copy of it.
-
-    Set `word_by_word` for a tokenizer that drops white space and never looks across it. Its ids
-    for a text are those of the words in turn, and remembering them is several times faster.
+    The file is read here and travels with the encoder, so executors need no copy of it. A
+    word-level vocabulary is applied word by word from memory, which gives the same ids many times
+    faster.
     """
 
-    def __init__(self, path: str, end_id: int, word_by_word: bool = False):
-        self._pieces = _Pieces(Path(path).read_text(encoding="utf-8"))
+    def __init__(self, path: str, end_id: int):
+        self._definition = Path(path).read_text(encoding="utf-8")
         self._end = end_id.to_bytes(ID_BYTES, "little")
-        self._word_by_word = word_by_word
+        self._whole = self._words = None
+
+        settings = json.loads(self._definition)
+        self._special = [token["content"].encode().lower() for token in settings["added_tokens"]]
+        self._is_word_level = (
+            settings["normalizer"] == {"type": "Sequence", "normalizers": _WORD_NORMALIZERS}
+            and settings["pre_tokenizer"] == {"type": "Sequence", "pretokenizers": _WORD_SPLITTERS}
+            and not any(token["normalized"] for token in settings["added_tokens"])
+        )
 
     def encode(self, text: bytes) -> bytes:
-        pieces = text.split() if self._word_by_word else [text]
-        return b"".join(map(self._pieces.__getitem__, pieces)) + self._end
+        if self._whole is None:
+            self._load()
+        lowered = text.lower()
+        if self._is_word_level and not any(token in lowered for token in self._special):
+            return b"".join(map(self._words.__getitem__, lowered.split())) + self._end
+        return self._whole(text) + self._end
+
+    def _load(self) -> None:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._whole, self._words = partial(_ids, tokenizer), _Words(tokenizer)
 
 
 def word_encoder(folder: str | None = None) -> TextEncoder:
     """The default encoder, from a folder of vocabularies or else the one in `TOKENIZER_DIR`."""
-    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return TextEncoder(path, end_id=2, word_by_word=True)
-
-
-class _Pieces(dict):
-    """Ids by piece of text. Frequent words turn up early, so a full memory just stops growing."""
-
-    def __init__(self, definition: str):
-        self._definition = definition
-        self._tokenizer = None
-
-    def __missing__(self, piece: bytes) -> bytes:
-        if self._tokenizer is None:
-            # Spark already runs one task per core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        text = piece.decode(errors="replace")
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        ids = array("I", encoding.ids).tobytes()
-        if len(self) < _REMEMBERED_WORDS and len(piece) <= _LONGEST_REMEMBERED_WORD:
-            self[piece] = ids
+    return TextEncoder(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 2)
+
+
+def _ids(tokenizer: Tokenizer, text: bytes) -> bytes:
+    (found,) = tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+    return array("I", found.ids).tobytes()
+
+
+class _Words(dict):
+    """Ids by word. Frequent words turn up early, so a full memory just stops growing.
+
+    Preparing a word costs far more than merging it, and a plain word needs no preparing.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._merge = tokenizer.model.tokenize
+
+    def __missing__(self, word: bytes) -> bytes:
+        if word.isalpha():
+            ids = self._merged(word.decode())
+        elif not (plain := _PLAIN_WORD.fullmatch(word.decode(errors="replace"))):
+            ids = _ids(self._tokenizer, word)
+        elif all(plain.groups()):
+            ids = self[word[: -len(plain[2])]] + self[word[-len(plain[2]) :]]
+        else:
+            ids = self._merged(word.decode("latin-1").translate(_BYTE_SPELLING))
+        if len(self) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED_WORD:
+            self[word] = ids
         return ids
+
+    def _merged(self, spelling: str) -> bytes:
+        return array("I", [token.id for token in self._merge(spelling)]).tobytes()
