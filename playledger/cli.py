@@ -39,13 +39,11 @@ def public_functions(module_name: str) -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with a subcommand for each public function of `COMMAND_MODULES`."""
-    parser = argparse.ArgumentParser(
-        prog="playledger", description="Viewer behaviour and subscription analytics."
-    )
+def build_parser(modules: Sequence[str] = COMMAND_MODULES) -> argparse.ArgumentParser:
+    """A parser with a subcommand for each public function of these modules."""
+    parser = argparse.ArgumentParser(prog="playledger", description="Run a report or job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for module in COMMAND_MODULES:
+    for module in modules:
         for name, function in public_functions(module).items():
             about = inspect.getdoc(function)
             command = commands.add_parser(name, help=about.splitlines()[0], description=about)
@@ -58,9 +56,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[str] = COMMAND_MODULES) -> None:
     """Run one command, and print or write its result."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(modules).parse_args(argv))
     function = arguments.pop("function")
     output, output_format, show = map(arguments.pop, ("output", "format", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
