@@ -81,13 +81,14 @@ def pack_documents(
     return _in_pools(rows, pool_bytes).groupBy("pool").applyInArrow(pack, schema)
 
 
-def manifest(sequences: DataFrame) -> DataFrame:
-    """One row per piece of `pack_documents`, with a checksum of the ids that it points at."""
+def list_pieces(sequences: DataFrame) -> DataFrame:
+    """One row per piece of `pack_documents`, with its own `ids` and their checksum."""
     own_ids = F.substr("ids", F.col("offset") * ID_BYTES + 1, F.col("length") * ID_BYTES)
     return sequences.select("sequence_id", "ids", F.inline("pieces")).select(
         *("doc_id", "start", "length"),
         F.crc32(own_ids).alias("ids_crc32"),
         *("doc_tokens", "sequence_id", "offset"),
+        own_ids.alias("ids"),
     )
 
 

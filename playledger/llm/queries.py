@@ -99,7 +99,7 @@ def packed_pieces(
 ) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens, and list where each piece lies."""
     docs = read_dataset(spark, data_dir, "documents")
-    return packing.manifest(packing.pack_documents(docs, word_encoder(tokenizer_dir)))
+    return packing.list_pieces(packing.pack_documents(docs, word_encoder(tokenizer_dir))).drop("ids")
 
 
 def embedding_neighbours(

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from playledger.llm.packing import Piece, attention_cost, balance, manifest, pack_documents
+from playledger.llm.packing import Piece, attention_cost, balance, list_pieces, pack_documents
 from playledger.llm.tokens import TextEncoder, word_encoder
 from tests.llm.support import documents, odd_rows, prose, records, with_clashes
 from tests.support import tuples
@@ -75,7 +75,7 @@ def test_documents_can_be_read_back_from_their_sequences(spark):
     ids_of = {(doc_id, len(ids)): ids for doc_id, ids in truth}
 
     placed, filled = Counter(), defaultdict(int)
-    for piece in sorted(records(manifest(packed)), key=lambda piece: piece["offset"]):
+    for piece in sorted(records(list_pieces(packed)), key=lambda piece: piece["offset"]):
         document, start = (piece["doc_id"], piece["doc_tokens"]), piece["start"]
         ids = ids_of[document][start : start + piece["length"]].tobytes()
         assert piece["ids_crc32"] == zlib.crc32(ids)
@@ -93,7 +93,7 @@ def test_documents_can_be_read_back_from_their_sequences(spark):
 def test_the_layout_of_the_input_does_not_matter(spark):
     docs = documents(spark, [(n, prose(n % 5)) for n in range(40)])
     one, other = (
-        tuples(manifest(pack_documents(rows, word_encoder(), 256, pool_bytes=8_000)))
+        tuples(list_pieces(pack_documents(rows, word_encoder(), 256, pool_bytes=8_000)))
         for rows in (docs, docs.repartition(3))
     )
     assert one == other
