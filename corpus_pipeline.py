@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from playledger.llm.columns import word_count
 from playledger.llm.host_rules import drop_rejected
 from playledger.llm.mixing import capped_targets, plan_mix, rotating_weights
-from playledger.llm.packing import manifest, pack_documents
+from playledger.llm.packing import list_pieces, pack_documents
 from playledger.llm.pii.detector import mask_personal_data
 from playledger.llm.simhash import drop_near_duplicates
 from playledger.llm.tables import DOCUMENT_COLUMNS, read_dataset
@@ -52,8 +52,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeats included, and list the pieces of the sequences."""
-    return manifest(pack_documents(docs, word_encoder()))
+    """Pack every row, repeats included, and return the pieces of the sequences with their ids."""
+    return list_pieces(pack_documents(docs, word_encoder()))
 
 
 STAGES = [
