@@ -24,7 +24,7 @@ _VACANT = np.iinfo(np.int64).max
 
 @dataclass(frozen=True)
 class PrunedGraph:
-    """Unit `vectors`, their out-`edges` padded with `NO_NODE`, and the nodes where searches start."""
+    """Unit `vectors`, their out-`edges` padded with `NO_NODE`, and where searches start."""
 
     vectors: np.ndarray
     edges: np.ndarray
@@ -32,7 +32,16 @@ class PrunedGraph:
 
     @classmethod
     def build(cls, vectors: np.ndarray, degree: int, width: int, relaxation: float) -> PrunedGraph:
-        """Link vectors that come in random order. Every node can be reached from the entries."""
+        """Link the vectors in a fixed random order. All can be reached from the entries."""
+        order = np.random.default_rng(0).permutation(len(vectors))
+        shuffled = cls._insert_all(vectors[order], degree, width, relaxation)
+        edges = np.append(order, NO_NODE).astype(np.int32)[shuffled.edges]
+        return cls(vectors, edges[np.argsort(order)], order[shuffled.entries])
+
+    @classmethod
+    def _insert_all(
+        cls, vectors: np.ndarray, degree: int, width: int, relaxation: float
+    ) -> PrunedGraph:
         # Rows have room to spare, so that most back edges need no pruning right away.
         edges = np.full((len(vectors), degree + degree // 2), NO_NODE, np.int32)
         done = 1
@@ -51,7 +60,7 @@ class PrunedGraph:
         return cls(vectors, edges, _covering_entries(edges, graph.entries))
 
     def search(self, queries: np.ndarray, width: int) -> np.ndarray:
-        """For each query, the nodes that a beam of this width expands, nearest first."""
+        """For each query, the nodes that a beam of this width expands, by distance and number."""
         rows = np.arange(len(queries))[:, None]
         seen = np.zeros((len(queries), len(self.vectors) + 1), bool)
         seen[:, NO_NODE] = seen[:, self.entries] = True

@@ -32,9 +32,9 @@ RELAXATION = 1.2
 class GraphIndex:
     """Two plain tables, which can be stored and read back.
 
-    `nodes` has a row per distinct `direction`, with its `dimensions`, `shard`, `place` in that
-    shard, `unit` vector, `edges` and whether it is an `entry`. `members` has every indexed row:
-    `id`, the original `vector` and its `direction`.
+    `nodes` has a row per distinct `direction`, with its `dimensions`, `unit` vector, smallest
+    `first_id`, `shard`, `place` in that shard, `edges` and whether it is an `entry`. `members` has
+    every indexed row: `id`, the original `vector` and its `direction`.
     """
 
     nodes: DataFrame
@@ -59,7 +59,7 @@ def build_index(
     """
 
     def link(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("direction")
+        shard = shard.sort_by([("first_id", "ascending"), ("direction", "ascending")])
         graph = PrunedGraph.build(_matrix(shard["unit"]), degree, width, relaxation)
         places = np.arange(len(shard), dtype=np.int32)
         edges = pa.FixedSizeListArray.from_arrays(graph.edges.ravel(), degree)
@@ -70,10 +70,12 @@ def build_index(
         )
 
     rows = _usable(vectors, vec_id, embedding)
-    directions = stage(rows.select("dimensions", "direction", "unit").distinct())
+    directions = stage(
+        rows.groupBy("dimensions", "direction", "unit").agg(F.min("id").alias("first_id"))
+    )
     shard = F.pmod(F.xxhash64("direction"), _parts_by_length(directions, shard_rows))
     schema = (
-        "dimensions int, direction binary, unit array<float>, shard long,"
+        "dimensions int, direction binary, unit array<float>, first_id long, shard long,"
         " place int, edges array<int>, entry boolean"
     )
     shards = directions.withColumn("shard", shard).groupBy("dimensions", "shard")
@@ -99,7 +101,8 @@ def nearest_neighbours(
     """
     asked = _usable(queries, vec_id, embedding)
     # One more than k of each, since one of them may be the query itself.
-    found = _first(_search_shards(index.nodes, asked, k + 1, width, block_rows), "asked", k + 1)
+    found = _search_shards(index.nodes, asked, k + 1, width, block_rows)
+    found = _first(found, "asked", k + 1, "first_id")
     by_id = Window.partitionBy("direction").orderBy("id")
     members = index.members.distinct().withColumn("turn", F.dense_rank().over(by_id))
 
@@ -129,8 +132,8 @@ def _search_shards(
             graph = PrunedGraph(_matrix(shard["unit"]), _matrix(shard["edges"]), entries)
             query, node = graph.nearest(points, count, width)
             scores = np.einsum("nd,nd->n", points[query], graph.vectors[node], dtype=np.float64)
-        found = [block["direction"].take(query), shard["direction"].take(node), scores]
-        return pa.table(found, ["asked", "direction", "score"])
+        found = shard.select(["direction", "first_id"]).take(node).append_column("score", [scores])
+        return found.append_column("asked", block["direction"].take(query))
 
     directions = stage(asked.select("dimensions", "direction", "unit").distinct())
     blocks = _parts_by_length(directions, block_rows)
@@ -145,7 +148,7 @@ def _search_shards(
         nodes.withColumn("block", every(blocks))
         .groupBy(*tile)
         .cogroup(in_blocks.withColumn("shard", every(shards)).groupBy(*tile))
-        .applyInArrow(search, "asked binary, direction binary, score double")
+        .applyInArrow(search, "direction binary, first_id long, score double, asked binary")
     )
 
 
@@ -156,7 +159,7 @@ def _usable(rows: DataFrame, vec_id: ColumnOrName, embedding: ColumnOrName) -> D
     unit = let(length, lambda by: F.transform(vector, lambda x: (x / by + 0.0).cast("float")))
     halves = (F.lpad(F.hex(F.xxhash64(F.lit(seed), "unit")), 16, "0") for seed in (1, 2))
     return stage(
-        rows.select(as_column(vec_id), as_column(embedding).cast("array<double>"))
+        rows.select(as_column(vec_id).cast("long"), as_column(embedding).cast("array<double>"))
         .toDF("id", "vector")
         .where(F.isnotnull("id") & (length > 0) & (length < float("inf")))
         .withColumns({"dimensions": F.size(vector), "unit": unit})
@@ -176,7 +179,7 @@ def _by_length(values: list[tuple[int, int]]) -> Column:
     return F.coalesce(known[F.col("dimensions")], F.lit(1)).cast("long")
 
 
-def _first(rows: DataFrame, key: str, count: int, tie: str = "direction") -> DataFrame:
+def _first(rows: DataFrame, key: str, count: int, tie: str) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("score"), tie))
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 

@@ -24,8 +24,8 @@ def test_pruning_prefers_a_far_neighbour_in_a_new_direction():
 def test_recall_against_brute_force_across_shards_and_blocks(spark):
     draw = np.random.default_rng(0)
     clustered = draw.normal(size=(20, 32))[draw.integers(20, size=1_000)]
-    points = np.vstack([draw.normal(size=(2_000, 32)), clustered + draw.normal(size=(1_000, 32)) / 20])
-    points = points.astype(np.float32).astype(float)
+    clustered += draw.normal(size=(1_000, 32)) / 20
+    points = np.vstack([draw.normal(size=(2_000, 32)), clustered]).astype(np.float32).astype(float)
     vectors = inline_table(spark, enumerate(points.tolist()), VECTORS)
     index = build_index(vectors, shard_rows=1_200)
     assert index.nodes.count() == len(points)
@@ -43,8 +43,10 @@ def test_copies_ties_and_unusable_vectors(spark):
     rows = [*enumerate(unusable), (None, [1.0, 0.0]), (7, [0.0, 1.0]), (7, [0.0, 1.0])]
     rows += [(8, [1.0, 0.0, 0.0]), (9, [-2.0, 0.0, 0.0]), (10, [5.0])]
     rows += [(vec_id, [float(vec_id), 0.0]) for vec_id in range(100, 2_100)]
+    rows += enumerate(np.eye(30).tolist(), 3_000)
     vectors = with_clashes(inline_table(spark, rows, VECTORS))
-    found = nearest_neighbours(build_index(vectors), vectors.where("vec_id <= 101"), k=2)
+    queries = vectors.where("vec_id <= 101 OR vec_id = 3000")
+    found = nearest_neighbours(build_index(vectors), queries, k=2)
     assert tuples(found) == [
         (7, 1, 100, 0.0),
         (7, 2, 101, 0.0),
@@ -54,4 +56,6 @@ def test_copies_ties_and_unusable_vectors(spark):
         (100, 2, 102, 1.0),
         (101, 1, 100, 1.0),
         (101, 2, 102, 1.0),
+        (3_000, 1, 3_001, 0.0),
+        (3_000, 2, 3_002, 0.0),
     ]
