@@ -7,7 +7,7 @@ one before. Sources that share no document are solved apart, in different tasks.
 
 The documents of a pattern are then laid out in a seeded order, pass after pass, and each source
 takes one stretch. A stretch is kept as its end points in that order, so applying the plan is a
-lookup by pattern and needs no sort of the texts.
+lookup by pattern. Nothing is sorted but the thin slices of the order in which a stretch ends.
 """
 
 from collections import defaultdict, deque
@@ -24,10 +24,14 @@ from playledger.llm.joins import look_up
 from playledger.operators.components import connected_components
 from playledger.operators.numbering import number_rows
 from playledger.operators.ordered import ordered, total
+from playledger.operators.summaries import running_total
 from playledger.sources.scratch import stage
 
 MAX_EPOCHS = 3
 
+# Draws have 62 bits, of which the first eight name a slice.
+_DRAW_BITS, _BITS_WITHIN_SLICE = 62, 54
+
 Pattern = tuple[Hashable, ...]
 
 _ROUTES = pa.schema({"pattern": pa.list_(pa.string()), "source": pa.string(), "end": pa.int64()})
@@ -81,7 +85,7 @@ def plan_mix(
     """
     names = F.coalesce(as_column(sources).cast("array<string>"), F.array().cast("array<string>"))
     pattern = F.sort_array(F.array_distinct(names))
-    draw = F.xxhash64(F.lit(seed), *identity)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 64 - _DRAW_BITS)
     lots = stage(
         docs.groupBy(pattern.alias("pattern"), draw.alias("draw")).agg(
             F.count("*").alias("n_rows"), F.coalesce(F.sum(size), F.lit(0)).alias("size")
@@ -210,25 +214,36 @@ def _routes(patterns: DataFrame, targets: DataFrame, max_epochs: int) -> DataFra
 
 def _stretches(lots: DataFrame, patterns: DataFrame, routes: DataFrame) -> DataFrame:
     """Per pattern, its stretches in order, each `until` the first (epoch, draw) that it leaves."""
-    routed = stage(
-        routes.groupBy("pattern")
-        .agg(F.collect_list(F.struct("source", "end")).alias("routes"))
-        .join(patterns, "pattern")
-        .withColumnRenamed("pattern", "key")
+    lots = lots.withColumn("slice", F.shiftright("draw", _BITS_WITHIN_SLICE))
+    slices = (
+        lots.groupBy("pattern", "slice")
+        .agg(F.count("*").alias("lots"), F.sum("size").alias("tokens"))
+        .withColumn("start", running_total("tokens", "slice", "pattern") - F.col("tokens"))
     )
-    laid_out = ordered(lots, ["pattern"], ["draw"]).earlier(before=total("size")).rows
-    middle = F.coalesce("before", F.lit(0)) + F.col("size") / 2
-    beyond = middle >= F.col("end") % F.col("supply")
-    ends = (
-        look_up(laid_out, F.col("pattern"), routed, "whole")
-        .select("draw", "before", "size", "whole.*", F.inline("whole.routes"))
-        .groupBy("key", "n_rows", "supply", "source", "end")
-        .agg(F.min(F.when(beyond, F.col("draw"))).alias("draw"))
+
+    place, depth = F.struct("pattern", "slice"), F.col("end") % F.col("supply") - F.col("start")
+    epoch = F.expr("`end` div supply").alias("epoch")
+    ending = F.struct("n_rows", "source", "end", epoch, depth.alias("depth"))
+    endings = stage(
+        routes.join(patterns, "pattern")
+        .join(slices, "pattern")
+        .where((depth >= 0) & (depth < F.col("tokens")))
+        .groupBy(place.alias("key"))
+        .agg(F.max("lots").alias("n_rows"), F.collect_list(ending).alias("each"))
     )
-    until = F.struct(
-        (F.expr("`end` div supply") + F.isnull("draw").cast("long")).alias("epoch"),
-        F.coalesce("draw", F.lit(-(2**63))).alias("draw"),
+    near = stage(look_up(lots, place, endings, "endings").where(F.isnotnull("endings")))
+
+    # A document falls to the stretch in which its middle lies.
+    inside = F.coalesce("before", F.lit(0)) + F.col("size") / 2 < F.col("depth")
+    slice_start = F.shiftleft("slice", _BITS_WITHIN_SLICE)
+    first_left = F.when(inside, F.col("draw") + 1).otherwise(slice_start)
+    stretch = F.struct("end", F.struct("epoch", "draw").alias("until"), "source")
+    return stage(
+        ordered(near, ["pattern", "slice"], ["draw"])
+        .earlier(before=total("size"))
+        .rows.select("pattern", "slice", "draw", "before", "size", F.inline("endings.each"))
+        .groupBy("pattern", "n_rows", "source", "end", "epoch")
+        .agg(F.max(first_left).alias("draw"))
+        .groupBy(F.col("pattern").alias("key"), "n_rows")
+        .agg(F.sort_array(F.collect_list(stretch)).alias("stretches"))
     )
-    stretch = F.struct("end", until.alias("until"), "source")
-    in_order = F.sort_array(F.collect_list(stretch)).alias("stretches")
-    return stage(ends.groupBy("key", "n_rows").agg(in_order))
