@@ -5,8 +5,8 @@ risk on the bad ones follows by subtraction. That estimate can turn negative and
 overfitting, so it is held at zero (Kiryo et al., "Positive-Unlabeled Learning with Non-Negative
 Risk Estimator", 2017).
 
-The features describe the shape of a text and not its words, so a trusted set on a few topics or
-in a few languages does not make all others look bad.
+The features describe the shape of a text and, coarsely, its vocabulary. There are few enough of
+them to learn from a hundred trusted texts.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from math import log, sqrt
 from operator import eq
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +27,12 @@ from playledger.functions.columns import ColumnOrName, as_column
 from playledger.llm.columns import WORD, or_empty
 from playledger.llm.training import balanced_sample
 
-MAX_TRAINING_ROWS = 12_000
+MAX_TRAINING_ROWS = 8_000
 
-_STEPS = 600
-_LEARNING_RATE = 0.05
+_SHAPE_FEATURES, _WORD_BUCKETS = 16, 256
+
+_STEPS = 400
+_LEARNING_RATE = 0.08
 _WEIGHT_DECAY = 2e-3
 _LARGEST_DEVIATION = 4.0
 _PRIOR_RANGE = (0.05, 0.95)
@@ -40,7 +43,7 @@ _CUSHION_WORDS, _CUSHION_CHARS = 2, 10
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A logistic model of how far each feature lies above or below that of trusted texts."""
+    """A logistic model of the words, and of how far the shape departs from the trusted texts'."""
 
     prior: float
     centre: np.ndarray
@@ -76,8 +79,8 @@ def fit_quality_model(
         return pa.array((text_features(item.as_py()) for item in texts), pa.list_(pa.float64()))
 
     own_text = as_column(text).cast("string")
-    examples = trusted.select(own_text, F.lit(True)).union(unlabelled.select(own_text, F.lit(False)))
-    examples = examples.toDF("text", "label").where(F.col("text").rlike(WORD))
+    good, unknown = trusted.select(own_text, F.lit(True)), unlabelled.select(own_text, F.lit(False))
+    examples = good.union(unknown).toDF("text", "label").where(F.col("text").rlike(WORD))
     sample = balanced_sample(examples, max_rows, seed)
     rows = sorted(sample.select("priority", "label", features("text")).collect())
     positive, mixed = (np.array([r[2] for r in rows if r.label == side]) for side in (True, False))
@@ -99,7 +102,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text: ColumnOrName = "te
 
 
 def text_features(text: str) -> list[float]:
-    """Shares of character classes, word lengths, and measures of repetition and layout."""
+    """The shape (character classes, word lengths, repetition, layout), then hashed word shares."""
     words = text.split()
     lines = [line for line in map(str.strip, text.split("\n")) if line]
     frequencies = Counter(words)
@@ -113,6 +116,8 @@ def text_features(text: str) -> list[float]:
 
     letters, digits, blanks = share(str.isalpha), share(str.isdigit), share(str.isspace)
     stops, outbursts = share(".,;:'\"()-。、，".__contains__), share("!?".__contains__)
+    buckets = [crc32(word.lower().encode()) % _WORD_BUCKETS for word in frequencies]
+    usage = np.bincount(np.array(buckets, int), list(frequencies.values()), _WORD_BUCKETS)
     return [
         share(str.isupper),
         digits,
@@ -130,6 +135,7 @@ def text_features(text: str) -> list[float]:
         (len(lines) - len(set(lines))) / (len(lines) + 1),
         sum(line[-1] not in '.?"。' for line in lines) / (len(lines) + 1),
         log(n_words),
+        *(2 * np.sqrt(usage / n_words)).tolist(),
     ]
 
 
@@ -138,9 +144,10 @@ def fit_features(
 ) -> QualityModel:
     """Minimise the non-negative logistic risk on rows of `text_features`."""
     if not len(positive) or not len(mixed):
-        width = len(text_features(""))
-        return QualityModel(0.5, np.zeros(width), np.ones(width), np.zeros(2 * width + 1))
-    centre, scale = np.median(positive, axis=0), mixed.std(axis=0) + 0.01
+        weights = np.zeros(2 * _SHAPE_FEATURES + _WORD_BUCKETS + 1)
+        return QualityModel(0.5, np.zeros(_SHAPE_FEATURES), np.ones(_SHAPE_FEATURES), weights)
+    centre = np.median(positive[:, :_SHAPE_FEATURES], axis=0)
+    scale = mixed[:, :_SHAPE_FEATURES].std(axis=0) + 0.01
     positive, mixed = _deviations(positive, centre, scale), _deviations(mixed, centre, scale)
     prior = estimate_prior(positive, mixed) if prior is None else prior
 
@@ -180,9 +187,10 @@ def estimate_prior(positive: np.ndarray, mixed: np.ndarray) -> float:
 
 
 def _deviations(features: np.ndarray, centre: np.ndarray, scale: np.ndarray) -> np.ndarray:
-    standard = (features - centre) / scale
+    shape, vocabulary = np.hsplit(features, [len(centre)])
+    standard = (shape - centre) / scale
     sides = np.clip(np.hstack([standard, -standard]), 0, _LARGEST_DEVIATION)
-    return np.column_stack([sides, np.ones(len(sides))])
+    return np.column_stack([sides, vocabulary, np.ones(len(sides))])
 
 
 def _risk(inputs: np.ndarray, weights: np.ndarray, label: int) -> tuple[float, np.ndarray]:
