@@ -43,7 +43,9 @@ def parse(text: Column) -> Column:
     )
 
 
-def violations(value: Column, schema: Schema, wildcard: str | None = None, path: str = "$") -> Column:
+def violations(
+    value: Column, schema: Schema, wildcard: str | None = None, path: str = "$"
+) -> Column:
     """The keywords that a variant breaks, each as `<path>: <keyword>`. A null breaks none.
 
     A string that starts with `wildcard` stands for a value that is not known yet, and passes. A
@@ -108,7 +110,7 @@ def _rules(value: Column, text: Column, schema: Schema) -> list[tuple[str, Colum
         "minItems": lambda least: items >= least,
         "maxItems": lambda most: items <= most,
     }
-    rules = [(keyword, test(schema[keyword])) for keyword, test in tests.items() if keyword in schema]
+    rules = [(name, test(schema[name])) for name, test in tests.items() if name in schema]
     rules += [(f"required {n}", F.array_contains(names, n)) for n in schema.get("required", ())]
     if schema.get("additionalProperties") is False:
         declared = F.forall(names, lambda name: name.isin(*schema.get("properties", ())))

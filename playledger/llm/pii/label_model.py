@@ -28,8 +28,8 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     for _ in range(_MAX_STEPS):
         personal = _sigmoid(votes @ _logit(reliability))[:, None]
         right = counts @ ((votes > 0) * personal + (votes < 0) * (1 - personal))
-        cast = counts @ (votes != 0)
-        updated = np.maximum((right + _PRIOR_VOTES * PRIOR_RELIABILITY) / (cast + _PRIOR_VOTES), 0.5)
+        cast = counts @ (votes != 0) + _PRIOR_VOTES
+        updated = np.maximum((right + _PRIOR_VOTES * PRIOR_RELIABILITY) / cast, 0.5)
         reliability, change = updated, np.abs(updated - reliability).max()
         if change < _TOLERANCE:
             break

@@ -4,7 +4,6 @@ Everything here stays within the row, and takes time near linear in the text and
 """
 
 import codecs
-from collections.abc import Callable
 from operator import add
 
 from pyspark.sql import Column

@@ -28,7 +28,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of every document, with a quarter of them held out of training."""
     docs = read_dataset(spark, data_dir, "documents").withColumn("held_out", fold("doc_id", 4) == 2)
     model = language.fit_language_model(docs.where(~F.col("held_out")))
-    return language.identify_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
+    texts = docs.select("doc_id", "held_out", "text")
+    return language.identify_languages(texts, model).drop("text")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     training = docs.where(~F.col("held_out"))
     good = read_dataset(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id")
     trusted = training.join(broadcast_if_small(good), "doc_id", "left_semi")
-    return pu_quality.score_quality(docs, pu_quality.fit_quality_model(trusted, training)).drop("text")
+    model = pu_quality.fit_quality_model(trusted, training)
+    return pu_quality.score_quality(docs, model).drop("text")
 
 
 def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +87,8 @@ def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     sized = stage(docs.select("doc_id", "source", word_count("text").alias("size")))
     targets = mixing.capped_targets(mixing.rotating_weights(sized, "source", "size"))
     mixed = mixing.plan_mix(sized, targets, F.array("source"), "size", seed=seed).apply(sized)
-    copies = F.size("serves")
-    return look_up(mixed, F.col("source"), targets.withColumnRenamed("source", "key"), "own").select(
+    copies, by_source = F.size("serves"), targets.withColumnRenamed("source", "key")
+    return look_up(mixed, F.col("source"), by_source, "own").select(
         *("doc_id", "size", "own.source_size", "own.target"),
         (F.col("size") * copies).alias("taken"),
         copies.alias("copies"),
@@ -99,7 +101,8 @@ def packed_pieces(
 ) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens, and list where each piece lies."""
     docs = read_dataset(spark, data_dir, "documents")
-    return packing.list_pieces(packing.pack_documents(docs, word_encoder(tokenizer_dir))).drop("ids")
+    sequences = packing.pack_documents(docs, word_encoder(tokenizer_dir))
+    return packing.list_pieces(sequences).drop("ids")
 
 
 def embedding_neighbours(

@@ -199,8 +199,8 @@ def _article_parts(path: list[Node], tallies: dict[Node, Tally], threshold: floa
 def _furniture(nodes: list[Node], tallies: dict[Node, Tally]) -> set[Node]:
     """The nodes that the markup sets apart from the article, with all below them.
 
-    Two kinds are spared: a wrapper that holds the headline and most of the page, whatever its
-    name, and the headline in an article's own header.
+    Two kinds are spared: an article, or a wrapper of the headline, that holds most of the page,
+    whatever its name, and the headline in an article's own header.
     """
     sizes, headed = dict.fromkeys(nodes, 0), set()
     for node in reversed(nodes[1:]):
@@ -214,7 +214,7 @@ def _furniture(nodes: list[Node], tallies: dict[Node, Tally]) -> set[Node]:
         if node.parent in found:
             found.add(node)
         elif node.tag != "h1" and (node.parent in article_headers or _named_furniture(node)):
-            if node not in headed:
+            if node not in headed and node.tag != "article":
                 found.add(node)
             elif 2 * sizes[node] <= sizes[nodes[0]] or node.tag in ("header", "nav"):
                 (article_headers if tallies[node].declared else found).add(node)

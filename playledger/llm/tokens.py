@@ -84,7 +84,8 @@ def word_encoder(folder: str | None = None) -> TextEncoder:
 
 
 def _ids(tokenizer: Tokenizer, text: bytes) -> bytes:
-    (found,) = tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+    decoded = text.decode(errors="replace")
+    (found,) = tokenizer.encode_batch_fast([decoded], add_special_tokens=False)
     return array("I", found.ids).tobytes()
 
 

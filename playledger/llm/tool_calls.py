@@ -80,12 +80,11 @@ def transcripts(lines: DataFrame, part_lines: int = PART_LINES) -> DataFrame:
     A conversation of more than `part_lines` lines continues in further rows, numbered by `part`.
     """
     in_order = F.sort_array(F.collect_list(F.struct("position", "json")))["json"]
+    faults = F.sort_array(F.array_distinct(F.flatten(F.collect_set("faults"))))
     return lines.groupBy("conv_id", F.floor(F.col("position") / part_lines).alias("part")).agg(
         F.count("*").alias("n_lines"),
         F.count_if(F.col("kind") == "call").alias("n_calls"),
-        F.array_join(F.sort_array(F.array_distinct(F.flatten(F.collect_set("faults")))), "; ").alias(
-            "faults"
-        ),
+        F.array_join(faults, "; ").alias("faults"),
         F.concat(F.lit('{"messages":['), F.array_join(in_order, ","), F.lit("]}")).alias("json"),
     )
 
@@ -109,7 +108,7 @@ def _normalise(messages: DataFrame) -> DataFrame:
 
 
 def _calls(log: DataFrame) -> DataFrame:
-    """A row per call, with its `slot` and `layer`, and the ids it needs from `outside` its message."""
+    """A row per call: its `slot` and `layer`, and the ids it needs from `outside` its message."""
     ids = F.col("calls")["id"]
     needs = F.transform(
         "calls",
@@ -124,7 +123,8 @@ def _calls(log: DataFrame) -> DataFrame:
     )
     each = F.arrays_zip("calls", _layers(inside).alias("layer"), outside.alias("outside"))
     return log.select("conv_id", "turn", "message", F.posexplode(each).alias("slot", "of")).select(
-        *("conv_id", "turn", "message", "slot", "of.calls.name", "of.calls.arguments", "of.outside"),
+        *("conv_id", "turn", "message", "slot"),
+        *("of.calls.name", "of.calls.arguments", "of.outside"),
         F.col("of.calls.id").alias("call_id"),
         F.coalesce("of.layer", F.lit(_CYCLE_LAYER)).alias("layer"),
     )

@@ -19,13 +19,14 @@ def prose(seed, words=60):
     draw = random.Random(seed)
     syllables = [first + second for first in "bdfklmnprst" for second in "aeiou"]
     tokens = ["".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(words)]
-    return "\n".join(" ".join(tokens[at : at + 12]).capitalize() + "." for at in range(0, words, 12))
+    lines = (" ".join(tokens[at : at + 12]) for at in range(0, words, 12))
+    return "\n".join(f"{line.capitalize()}." for line in lines)
 
 
 def documents(spark, rows):
     """A table of documents from (id, text) or (id, text, source)."""
     padded = [(*row, "site")[:3] for row in rows]
-    return inline_table(spark, [(i, t, "en", s, t and len(t) or 0) for i, t, s in padded], DOCUMENTS)
+    return inline_table(spark, [(i, t, "en", s, len(t or "")) for i, t, s in padded], DOCUMENTS)
 
 
 def odd_rows():

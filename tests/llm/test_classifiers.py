@@ -68,7 +68,8 @@ def test_nine_languages_mixtures_and_odd_rows(spark):
 
 def test_languages_of_held_out_documents(spark, sample_dir):
     found = queries.document_languages(spark, sample_dir).where("held_out")
-    rows = tuples(found.join(read_dataset(spark, sample_dir, "documents"), "doc_id"), "lang", "lang_pred")
+    truth = read_dataset(spark, sample_dir, "documents")
+    rows = tuples(found.join(truth, "doc_id"), "lang", "lang_pred")
     assert len(rows) > 200 and np.mean([lang == guess for lang, guess in rows]) > 0.98
 
 
@@ -99,6 +100,7 @@ def test_junk_is_learned_from_unlabelled_text(spark):
 
 def test_quality_of_held_out_documents(spark, sample_dir):
     found = queries.quality_scores(spark, sample_dir).where("held_out")
-    rows = tuples(found.join(read_dataset(spark, sample_dir, "labels"), "doc_id"), "quality", "predicted")
+    truth = read_dataset(spark, sample_dir, "labels")
+    rows = tuples(found.join(truth, "doc_id"), "quality", "predicted")
     for label in (0, 1):
         assert np.mean([guess == label for quality, guess in rows if quality == label]) > 0.9

@@ -66,7 +66,8 @@ def test_the_seed_and_not_the_layout_decides(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, 5), (2, [], 5), (3, ["other"], 5), (4, ["empty"], None), *[(None, ["a"], 5)] * 2]
+    rows = [(1, None, 5), (2, [], 5), (3, ["other"], 5), (4, ["empty"], None)]
+    rows += [(None, ["a"], 5)] * 2
     docs = with_clashes(inline_table(spark, rows, DOCS))
     mixed = mix_sources(docs, targets(spark, {"a": 20.0, "empty": 9.0}), "tags", "words")
     assert mixed.columns == docs.columns

@@ -85,8 +85,8 @@ def test_documents_can_be_read_back_from_their_sequences(spark):
         placed.update((*document, start + at) for at in range(piece["length"]))
     assert placed == Counter((i, len(ids), at) for i, ids in truth for at in range(len(ids)))
     assert max(filled.values()) == 512 and sum(filled.values()) > 0.97 * 512 * len(filled)
-    repeats = {s >> 32 for s, row in sequences.items() if any(p["doc_id"] == 9 for p in row["pieces"])}
-    assert len(repeats) > 1
+    repeats = (s for s, row in sequences.items() for p in row["pieces"] if p["doc_id"] == 9)
+    assert len({sequence_id >> 32 for sequence_id in repeats}) > 1
     packed.unpersist()
 
 

@@ -29,7 +29,7 @@ PLAIN_FORMATS = {
 
 MASKED = {
     "Write to ann@example.com or +1 (202) 555-0143.": "Write to [EMAIL] or [PHONE].",
-    "🙂 4111 1111 1111 1111﻿🙂 from 10.0.0.1": "🙂 [CARD]﻿🙂 from [IP]",
+    "🙂 4111 1111 1111 1111\ufeff🙂 from 10.0.0.1": "🙂 [CARD]\ufeff🙂 from [IP]",
     "a.10.0.0.1@example.com!": "[EMAIL]!",
     "Ask Dr. Maria Exampleton today.": "Ask Dr. [NAME] today.",
     "Please call 202-555-0143 soon.": "Please call [NUMBER] soon.",
@@ -53,7 +53,8 @@ def model(spark):
 
 def test_checked_formats_match_the_plain_patterns(spark, model):
     draw = random.Random(0)
-    parts = [*"a@.+- (1é🙂\n", "@b.c", ".25", ".300", "10.0.0.1", "4111111111111111", "+12025550143"]
+    parts = [*"a@.+- (1é🙂\n", "@b.c", ".25", ".300", "10.0.0.1"]
+    parts += ["4111111111111111", "+12025550143"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(600)]
     found = find_personal_data(with_clashes(documents(spark, enumerate(texts))), model)
     assert not re.search("Python|Arrow", physical_plan(found))

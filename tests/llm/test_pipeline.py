@@ -28,7 +28,8 @@ def empty_corpus(spark, tmp_path_factory):
 
 def test_every_stage_takes_effect(spark, tmp_path):
     rows = [(n, prose(n, 300), "abc"[n % 3]) for n in range(30)]
-    rows += [(40, "too short", "a"), (41, rows[1][1], "b"), (42, f"{prose(42)} ann@example.com", "c")]
+    rows += [(40, "too short", "a"), (41, rows[1][1], "b")]
+    rows.append((42, f"{prose(42)} ann@example.com", "c"))
     docs, seen = documents(spark, rows), []
     for name, apply_stage in corpus_pipeline.STAGES:
         apply_stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / name))

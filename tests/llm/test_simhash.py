@@ -26,7 +26,8 @@ def brute_fingerprint(text):
     words = re.findall(r"[^ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     starts = range(max(len(words) - 3, bool(words)))
     hashes = [xxh64_intdigest(" ".join(words[at : at + 4]).encode(), 42) for at in starts]
-    return signed(sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes)))
+    majority = (b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+    return signed(sum(1 << bit for bit in majority))
 
 
 def components(nodes, links):

@@ -12,7 +12,9 @@ from playledger.sources.readers import inline_table
 from tests.llm.support import with_clashes
 from tests.support import physical_plan, tuples
 
-LOG = f"conv_id long, turn long, role string, text string, tool_calls {CALLS_TYPE}, tool_call_id string"
+LOG = f"""
+    conv_id long, turn long, role string, text string,
+    tool_calls {CALLS_TYPE}, tool_call_id string"""
 TOOLS = {"f": {"type": "object", "properties": {"n": {"type": "integer"}}}}
 
 
