@@ -83,7 +83,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         options = {"choices": get_args(kind)}
     elif get_origin(kind) is Sequence:
         (item,) = get_args(kind)
-        options = {"nargs": "+"} | ({"choices": get_args(item)} if get_args(item) else {"type": item})
+        each = {"choices": get_args(item)} if get_args(item) else {"type": item}
+        options = {"nargs": "+", **each}
     elif get_origin(kind) is Mapping:
         options = {"type": json.loads, "metavar": "JSON"}
     else:

@@ -56,7 +56,7 @@ def count_first_upgrades(events: DataFrame, grain: Grain = "day") -> DataFrame:
 def monetization_metrics(
     events: DataFrame, plays: DataFrame, timeline: PlanTimeline, grain: Grain = "day"
 ) -> DataFrame:
-    """Per period with an event: ads shown to Free users, their reach, Free plays, first upgrades."""
+    """Per period with an event: ads to Free users, their reach, Free plays, first upgrades."""
     columns = ("user_id", "event_time", "event_id", "is_ad")
     moments = [
         events.where(is_event(AD_START)).select("user_id", "event_time", "event_id", F.lit(True)),

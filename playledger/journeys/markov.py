@@ -47,7 +47,8 @@ def journey_upgrade_probability(events: DataFrame, tile_size: int = TILE_SIZE) -
     identity = every.select(_cell("id", "id", F.lit(1.0)))
     lines = [(F.lit(_START), "id"), ("id", F.lit(_SUCCESS)), ("id", "id")]
     wanted = stack(every.select(*line).toDF("row", "column") for line in lines)
-    inverse = stage(inverse_cells(identity.union(_less_moves(moves, states)), size, wanted, tile_size))
+    cells = identity.union(_less_moves(moves, states))
+    inverse = stage(inverse_cells(cells, size, wanted, tile_size))
 
     def value_where(condition: Column) -> Column:
         return F.max(F.when(condition, F.col("value")))

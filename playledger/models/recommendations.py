@@ -101,11 +101,12 @@ class Recommender:
 
         viewers = seen.withColumn("shard", one_of(shards, "user_id"))
         model = stack([self.affinities, self.popularity]).withColumn("shard", each_of(shards))
+        model = model.withColumn("block", one_of(blocks, "candidate"))
         best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "content_id")
         return (
             viewers.withColumn("block", each_of(blocks))
             .groupBy("shard", "block")
-            .cogroup(model.withColumn("block", one_of(blocks, "candidate")).groupBy("shard", "block"))
+            .cogroup(model.groupBy("shard", "block"))
             .applyInArrow(best_in_block, "user_id long, content_id long, score double")
             .withColumn("title_rank", F.row_number().over(best_first))
             .where(F.col("title_rank") <= top)

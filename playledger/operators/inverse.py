@@ -61,7 +61,7 @@ def inverse_cells(
 
 
 def _eliminate(tiles: DataFrame, block: int, blocks: int, side: int) -> DataFrame:
-    """One pass in place: the block's column, which would become the identity, takes the inverse's."""
+    """One pass in place: the column that would become the identity's takes the inverse's."""
 
     def combine(formula: Callable[..., np.ndarray | None], **inputs: DataFrame) -> DataFrame:
         def apply(table: pa.Table) -> pa.Table:
@@ -74,7 +74,8 @@ def _eliminate(tiles: DataFrame, block: int, blocks: int, side: int) -> DataFram
         return named.groupBy("down", "across").applyInArrow(apply, _TILE)
 
     def copied_along(axis: str, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(axis, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1))))
+        every_block = F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1))
+        return rows.withColumn(axis, F.explode(every_block))
 
     def scale(pivot, own=None, corner=None):
         if corner is not None:

@@ -88,7 +88,8 @@ def date_span(rows: DataFrame, time: str) -> tuple[Column, Column]:
 def fill_calendar(counts: DataFrame, date: str, grain: Grain = "day") -> DataFrame:
     """Add rows of zeros for the periods missing between the first and last of a summary."""
     following = F.lead(date).over(Window.orderBy(date))
-    spans = counts.withColumn("_span", F.coalesce(periods_between(date, following, grain), F.lit(1)))
+    span = F.coalesce(periods_between(date, following, grain), F.lit(1))
+    spans = counts.withColumn("_span", span)
     given = F.col("_offset") == 0
     return spans.withColumn("_offset", F.explode(F.sequence(F.lit(0), F.col("_span") - 1))).select(
         add_periods(date, "_offset", grain).alias(date),

@@ -257,7 +257,7 @@ ACCOUNT_ERASURE = """
         UNION ALL SELECT 'plan_history', user_id, false FROM plan_history
         UNION ALL
         SELECT 'app_events', user_id,
-               session_id IN (SELECT session_id FROM app_sessions SEMI JOIN accounts USING (user_id))
+               session_id IN (SELECT session_id FROM app_sessions WHERE user_id IN (FROM accounts))
         FROM app_events)
     SELECT table_name, user_id, erased, count(*) AS rows_before,
            count(*) FILTER (erased OR in_erased_session) AS rows_removed,
@@ -275,7 +275,8 @@ BUSINESS_REVIEW = f"""
     WITH {PLAN_CHANGES}, {LOG_DAYS},
     periods AS (
         SELECT DISTINCT grain, date_trunc(grain, day)::TIMESTAMP AS opens, opens + span AS closes
-        FROM log_days, (VALUES ('week', INTERVAL 7 DAY), ('month', INTERVAL 1 MONTH)) g(grain, span)),
+        FROM log_days,
+             (VALUES ('week', INTERVAL 7 DAY), ('month', INTERVAL 1 MONTH)) g(grain, span)),
     bases AS (
         SELECT grain, opens, count(*) FILTER (was) AS opening_base,
                count(*) FILTER (stays AND NOT was) AS gained,

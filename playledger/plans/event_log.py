@@ -97,8 +97,8 @@ def delivery_outcomes(
         APPENDED,
     )
     marked = screened.join(broadcast_if_small(contested), "event_id", "left")
-    clash = F.isnull("reason") & describes_other_event("stored")
-    return stage(marked.select(*screened.columns, outcome.alias("outcome"), clash.alias("id_clash")))
+    clash = (F.isnull("reason") & describes_other_event("stored")).alias("id_clash")
+    return stage(marked.select(*screened.columns, outcome.alias("outcome"), clash))
 
 
 def append_deliveries(
@@ -119,7 +119,7 @@ def append_deliveries(
     warehouse.quarantine(EVENT_FEED).put(outcomes.where(~appended), load or load_name(event_feed))
     warehouse.table(EVENTS).append(as_stored(outcomes.where(appended), EVENTS))
     if clashes := outcomes.where("id_clash").count():
-        logger.warning("%d deliveries were quarantined because other events have their ids", clashes)
+        logger.warning("%d deliveries were quarantined, as other events have their ids", clashes)
     stored_percent = F.col("percent_watched").try_cast(EVENTS.schema["percent_watched"].dataType)
     return outcomes.select(
         "feed_id",

@@ -29,7 +29,9 @@ REVIEW_TABLE = "review"
 REVIEW_GRAINS = ("week", "month")
 
 
-def churn_and_reach(events: DataFrame, timeline: PlanTimeline, grains: Sequence[Grain]) -> DataFrame:
+def churn_and_reach(
+    events: DataFrame, timeline: PlanTimeline, grains: Sequence[Grain]
+) -> DataFrame:
     """Per grain and period of the log: the subscribers won and lost, and the Free users reached.
 
     A subscriber is gained or lost if their plan at the period's end differs from that at its
@@ -37,10 +39,11 @@ def churn_and_reach(events: DataFrame, timeline: PlanTimeline, grains: Sequence[
     """
     premium = stage(timeline.intervals().where(F.col("plan") == PREMIUM))
     is_free = F.col("plan") == FREE
+    free_ads = F.count_if(is_free & is_event(AD_START))
     days = stage(
         timeline.attach(events.select("user_id", "event_time", "event_id", "event_type"))
         .groupBy("user_id", day_of("event_time").alias("day"))
-        .agg(F.bool_or(is_free).alias("free"), F.count_if(is_free & is_event(AD_START)).alias("ads"))
+        .agg(F.bool_or(is_free).alias("free"), free_ads.alias("ads"))
     )
     return stack(_one_grain(premium, days, grain) for grain in dict.fromkeys(grains))
 
@@ -69,10 +72,8 @@ def publish_review(
             partial(cohort_retention, users, events),
         )
         review = churn_and_reach(events, timeline, grains)
-        reports = {
-            REVIEW_TABLE: lambda: review,
-            "completion_rate": partial(completion_rate, events, sessions, films, timeline, threshold),
-        }
+        completion = partial(completion_rate, events, sessions, films, timeline, threshold)
+        reports = {REVIEW_TABLE: lambda: review, "completion_rate": completion}
         reports |= {f"{f.func.__name__}_by_{g}": partial(f, g) for f in by_grain for g in grains}
         published.replace(reports)
     return published

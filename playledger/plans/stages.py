@@ -34,7 +34,8 @@ class Run:
             journal = _journal(warehouse, f"{job}-{number}")
             if not journal.has(_ARGUMENTS):
                 return runs
-            runs.append(cls(warehouse, f"{job}-{number}", json.loads(journal.read_text(_ARGUMENTS))))
+            arguments = json.loads(journal.read_text(_ARGUMENTS))
+            runs.append(cls(warehouse, f"{job}-{number}", arguments))
 
     @classmethod
     def due(cls, warehouse: Warehouse, job: str, **arguments: object) -> Iterator[Run]:

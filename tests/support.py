@@ -157,7 +157,8 @@ def rows_read(spark, scratch, action):
         listener.stop()
     lines = (folder / "log").read_text().splitlines()
     tasks = (json.loads(line) for line in lines if '"SparkListenerTaskEnd"' in line)
-    return sum(t["Task Metrics"]["Input Metrics"]["Records Read"] for t in tasks if "Task Metrics" in t)
+    metrics = (task["Task Metrics"] for task in tasks if "Task Metrics" in task)
+    return sum(measured["Input Metrics"]["Records Read"] for measured in metrics)
 
 
 class Stop(Exception):

@@ -17,7 +17,8 @@ from tests.support import at, change, event, film, frame, log, numbered, session
 
 def test_a_replay_is_told_from_a_duplicate_key(spark):
     rows = numbered([film(1), film(2), film(2), film(None), film(3)], "feed_id")
-    assert tuples(constraints.key_violations(frame(spark, FILM_FEED, [*rows, rows[0]]), CONTENT)) == [
+    feed = frame(spark, FILM_FEED, [*rows, rows[0]])
+    assert tuples(constraints.key_violations(feed, CONTENT)) == [
         (1, 1, "replayed", 2, 1),
         (2, 2, "duplicate_key", 2, 2),
         (4, None, "null_key", 1, 1),
@@ -65,7 +66,8 @@ def test_the_timeline_audit(spark):
         event("browse", 999, session_id=404),
     )
     users = frame(spark, USERS, [user(1, signup_datetime=at(5))])
-    assert tuples(audits.session_timeline_audit(frame(spark, SESSIONS, sessions), events, users)) == [
+    found = audits.session_timeline_audit(frame(spark, SESSIONS, sessions), events, users)
+    assert tuples(found) == [
         ("before_signup", 1, 5),
         ("before_signup", 2, 5),
         ("duration_mismatch", 3, 7),
@@ -78,7 +80,8 @@ def test_the_timeline_audit(spark):
 
 
 def test_the_history_audit(spark):
-    history = [change(2, 10), change(3, 10), change(1, 20, "Premium", "Free"), change(4, 0, user_id=9)]
+    history = [change(2, 10), change(3, 10), change(1, 20, "Premium", "Free")]
+    history.append(change(4, 0, user_id=404))
     users = frame(spark, USERS, [user(1, "Premium", signup_datetime=at(10))])
     assert tuples(audits.plan_history_audit(frame(spark, PLAN_HISTORY, history), users)) == [
         ("broken_chain", 3, 1),
@@ -113,8 +116,8 @@ def test_the_grammar_audit(spark):
 def test_lateness_bands_include_their_upper_end(spark):
     delays = [(1, 0), (1, 60), (2, 61), (None, -1), (None, None)]
     rows = [
-        {"event_id": event_id, "received_at": at(), "event_time": None if late is None else at(-late)}
-        for event_id, late in delays
+        {"event_id": key, "received_at": at(), "event_time": None if late is None else at(-late)}
+        for key, late in delays
     ]
     report = audits.feed_lateness_report(frame(spark, EVENT_FEED, numbered(rows, "feed_id") * 2))
     assert [row[1:] for row in tuples(report)] == [

@@ -1,5 +1,6 @@
 """The warehouse commands, with their default arguments, can be stopped, repeated and chained."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -50,7 +51,7 @@ def warehouse(spark, tmp_path):
 
 
 def feeds(folder, **rows):
-    return write_tables(folder, **{name: numbered(listed, "feed_id") for name, listed in rows.items()})
+    return write_tables(folder, **{name: numbered(rows[name], "feed_id") for name in rows})
 
 
 def checkpoints(spark):
@@ -102,7 +103,10 @@ def test_the_nightly_run_ends_the_same_after_stops_and_reruns(spark, warehouse,
     feed_dir = feeds(
         tmp_path / "feeds",
         film_feed=[film(1, title="Old"), film(1), film(2, genre=None)],
-        user_feed=[user(2, "Premium", is_active=None, signup_datetime=at()), user(3, is_active=None)],
+        user_feed=[
+            user(2, "Premium", is_active=None, signup_datetime=at()),
+            user(3, is_active=None),
+        ],
         session_feed=[session(3, user_id=3, session_start=at(0.5)), session(4, user_id=404)],
         event_feed=[
             event("subscription_upgrade", 7, event_id=9, user_id=3, session_id=3),
@@ -132,7 +136,8 @@ def test_the_nightly_run_ends_the_same_after_stops_and_reruns(spark, warehouse,
         tuple(user(3).values()),
     ]
     assert stored[SESSIONS][2:] == [tuple(session(3, 1, 601, user_id=3).values())]
-    assert stored[PLAN_HISTORY][1:] == [(2, 3, at(7), "Free", "Premium", "Recovered From Event Log")]
+    recovered = (2, 3, at(7), "Free", "Premium", "Recovered From Event Log")
+    assert stored[PLAN_HISTORY][1:] == [recovered]
 
     again = tuples(commands.run_nightly(spark, warehouse.location, feed_dir), "outcome")
     assert not {("inserted",), ("updated",)} & set(again)
@@ -154,8 +159,8 @@ def test_one_bad_row_keeps_only_its_own_batch_out(spark, warehouse, tmp_path):
         user_feed=[user(1, region=None), user(3, is_active=None), user(4), user(5), user(4)],
         session_feed=[session(3, user_id=3), session(4, user_id=4), session(5, user_id=5)],
     )
-    summary = through_stops(lambda: commands.insert_batches(spark, warehouse.location, feed_dir, 2), 7)
-    assert tuples(summary) == [
+    insert = partial(commands.insert_batches, spark, warehouse.location, feed_dir, batch_size=2)
+    assert tuples(through_stops(insert, 7)) == [
         ("session_feed", False, None, 1),
         ("session_feed", False, "unknown_parent", 1),
         ("session_feed", True, None, 1),

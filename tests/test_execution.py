@@ -52,10 +52,15 @@ def test_how_often_all_jobs_of_the_funnel_read_the_log(
     events = read_table(spark, sample_dir, EVENTS)
     if hot_session:
         events = events.withColumn("session_id", F.expr("if(event_id % 3 = 0, 0, session_id)"))
-    uncut, results = tuples(funnels.funnel_dropoff(events)), []
+    results = []
+
+    def report():
+        results.append(tuples(funnels.funnel_dropoff(events)))
+
+    report()
     settings({MIN_PIECE_ROWS_SETTING: "5000"})
-    read = rows_read(spark, tmp_path, lambda: results.extend(tuples(funnels.funnel_dropoff(events))))
-    assert read == pytest.approx(passes * events.count(), abs=10) and results == uncut
+    assert rows_read(spark, tmp_path, report) == pytest.approx(passes * events.count(), abs=10)
+    assert results[0] == results[1]
 
 
 def test_one_day_of_a_warehouse_is_read_without_the_others(spark, sample_dir, tmp_path):

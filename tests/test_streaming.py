@@ -142,7 +142,8 @@ def test_work_per_batch_does_not_climb_with_fifty_batches_of_history(spark, tmp_
     assert read[49] < 1.25 * read[9]
     for state in ("condensed", "revisions"):
         assert len(Table(spark, str(tmp_path / "job" / state)).parts()) <= batches.MAX_SMALL_PARTS
-    assert tuples(report.read().agg(F.count("*"), F.sum("events"))) == [(50 * size, 50 * size + 150)]
+    totals = report.read().agg(F.count("*"), F.sum("events"))
+    assert tuples(totals) == [(50 * size, 50 * (size + 3))]
 
 
 def test_later_batches_of_upgrades_read_little_of_the_history(spark, tmp_path):
