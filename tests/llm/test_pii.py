@@ -46,6 +46,16 @@ HARMLESS = [
 ]
 
 
+def plain_spans(text):
+    found = (
+        (kind, *match.span())
+        for kind, (pattern, passes) in PLAIN_FORMATS.items()
+        for match in re.finditer(pattern, text)
+        if passes(match[0])
+    )
+    return sorted(found, key=lambda span: span[1])
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return fit_span_model(documents(spark, enumerate([*MASKED, *HARMLESS])))
@@ -59,14 +69,8 @@ def test_checked_formats_match_the_plain_patterns(spark, model):
     found = find_personal_data(with_clashes(documents(spark, enumerate(texts))), model)
     assert not re.search("Python|Arrow", physical_plan(found))
     for row in records(found):
-        expected = [
-            (kind, *match.span())
-            for kind, (pattern, passes) in PLAIN_FORMATS.items()
-            for match in re.finditer(pattern, row["text"])
-            if passes(match[0])
-        ]
         spans = [(s["kind"], s["start"], s["end"]) for s in row["spans"]]
-        assert [s for s in spans if s[0] in PLAIN_FORMATS] == sorted(expected, key=lambda s: s[1])
+        assert [s for s in spans if s[0] in PLAIN_FORMATS] == plain_spans(row["text"])
 
 
 def test_masking_replaces_personal_data_and_nothing_else(spark, model):
