@@ -91,7 +91,7 @@ def fit_language_model(
     examples = docs.select(
         as_column(text).cast("string").alias("text"), as_column(lang).cast("string").alias("label")
     )
-    sample = balanced_sample(examples.where(F.col("text").rlike(r"\p{L}")), max_rows, seed)
+    sample = balanced_sample(examples, max_rows, seed).where(F.col("text").rlike(r"\p{L}"))
     rows = sorted(sample.select("priority", "label", views("text")).collect())
 
     languages = sorted({label for _, label, _ in rows})

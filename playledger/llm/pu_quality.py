@@ -71,7 +71,7 @@ def fit_quality_model(
 
     `unlabelled` is the corpus as it comes, good texts included, and `prior` is their share; it is
     estimated unless given. Null and blank texts teach nothing, and repeated ones count once. If
-    either side is empty, the model gives every text 0.5.
+    either side is empty, the model gives 0.5 to every text that is not blank.
     """
 
     @F.arrow_udf("array<double>")
@@ -80,8 +80,8 @@ def fit_quality_model(
 
     own_text = as_column(text).cast("string")
     good, unknown = trusted.select(own_text, F.lit(True)), unlabelled.select(own_text, F.lit(False))
-    examples = good.union(unknown).toDF("text", "label").where(F.col("text").rlike(WORD))
-    sample = balanced_sample(examples, max_rows, seed)
+    examples = good.union(unknown).toDF("text", "label")
+    sample = balanced_sample(examples, max_rows, seed).where(F.col("text").rlike(WORD))
     rows = sorted(sample.select("priority", "label", features("text")).collect())
     positive, mixed = (np.array([r[2] for r in rows if r.label == side]) for side in (True, False))
     return fit_features(positive, mixed, prior)

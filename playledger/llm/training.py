@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.columns import ColumnOrName, as_column
+from playledger.sources.scratch import stage
 
 _DRAWS = 2**53
 
@@ -18,9 +19,9 @@ def balanced_sample(examples: DataFrame, max_rows: int, seed: int = 0) -> DataFr
 
     A rare label keeps all its rows, and rows with a null are left out. A text is drawn by its own
     hash, so its copies count once and the choice does not depend on partitions. The added
-    `priority` puts the rows in a repeatable random order.
+    `priority` puts the rows in a repeatable random order. The texts are read once.
     """
-    examples = examples.select("text", "label").dropna()
+    examples = examples.select("text", "label").where(F.isnotnull("label"))
     sizes = examples.groupBy("label").count().collect()
     if not sizes:
         return examples.withColumn("priority", F.lit(0.0))
@@ -30,9 +31,9 @@ def balanced_sample(examples: DataFrame, max_rows: int, seed: int = 0) -> DataFr
     )
     draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(_DRAWS)) / _DRAWS
     drawn = examples.withColumn("priority", draw * oversupply[F.col("label")])
-    drawn = drawn.where(F.col("priority") < 1)
+    drawn = stage(drawn.where(F.isnotnull("text") & (F.col("priority") < 1)).distinct())
 
     # The draw meets the bound only on average; the priorities alone show where to stop.
-    ranked = drawn.select("priority", "label").distinct().orderBy("priority").limit(max_rows + 1)
+    ranked = drawn.select("priority").orderBy("priority").limit(max_rows + 1)
     count, last = ranked.agg(F.count("*"), F.max("priority")).first()
-    return drawn.where(F.col("priority") < (last if count > max_rows else 1)).distinct()
+    return drawn.where(F.col("priority") < (last if count > max_rows else 1))
