@@ -4,7 +4,8 @@ With A the member-by-set incidence matrix, the overlaps are the cells of A'A. A
 emit a row for every two sets of every member, which is quadratic for a member of most sets.
 Here the product is computed tile by tile. Sets are numbered and grouped into blocks, a member
 travels as one short list per block, and each task adds its members into one tile of counters at
-a time. A task needs the same memory whatever its members are, and emits each cell once.
+a time. A task needs the same memory whatever its members are, and shuffles each row of a tile
+as one pair of arrays.
 """
 
 from collections.abc import Callable, Iterator
@@ -47,9 +48,12 @@ def set_overlaps(
         .agg(F.collect_list((F.col("index") % block_size).cast("int")).alias("offsets"))
     )
     tiles = _tile_inputs(lists, member, several_blocks=set_count > block_size)
+    tile_rows = "row long, column_block long, column array<int>, shared array<long>"
     cells = (
-        tiles.mapInArrow(_tile_counter(block_size), "row long, column long, shared long")
-        .groupBy("row", "column")
+        tiles.mapInArrow(_tile_counter(block_size), tile_rows)
+        .repartition("row", "column_block")
+        .select("row", "column_block", F.inline(F.arrays_zip("column", "shared")))
+        .groupBy("row", "column_block", "column")
         .agg(F.sum("shared").alias("shared"))
         .where(F.col("shared") >= min_shared)
     )
@@ -104,12 +108,17 @@ def _tile_counter(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
             counts = np.zeros((size, size), np.int64)
             for _, members in runs:
                 add_members(counts, members)
-            rows, columns = np.nonzero(counts)
-            shared = counts[rows, columns]
-            rows, columns = rows + row_block * size, columns + column_block * size
-            upper = rows < columns
+            rows, columns = np.nonzero(np.triu(counts, 1) if row_block == column_block else counts)
+            present, starts = np.unique(rows, return_index=True)
+            bounds = np.append(starts, len(rows)).astype(np.int32)
+            numbers = (columns + column_block * size).astype(np.int32)
             yield pa.record_batch(
-                {"row": rows[upper], "column": columns[upper], "shared": shared[upper]}
+                {
+                    "row": present + row_block * size,
+                    "column_block": np.full(len(present), column_block),
+                    "column": pa.ListArray.from_arrays(bounds, numbers),
+                    "shared": pa.ListArray.from_arrays(bounds, counts[rows, columns]),
+                }
             )
 
     return count_tiles

@@ -1,5 +1,6 @@
 """Erase accounts from the warehouse, with every row that depends on them."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ from playledger.quality.constraints import ConstraintViolation
 from playledger.sources.schemas import EVENTS, PLAN_HISTORY, SESSIONS, USERS, TableSpec
 from playledger.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 ERASURE_REPORT = "erasure"
 
 # Children come before their parents, so a stop between two writes leaves no orphan.
@@ -32,14 +35,13 @@ def erase_accounts(warehouse: Warehouse, accounts: DataFrame | None = None) -> D
     """
     request = "inactive" if accounts is None else load_name(accounts.select("user_id"))
     for run in Run.due(warehouse, "erasure", request=request):
-        # A run that stopped before it stored its accounts has written nothing, and erases nobody.
-        is_own = run.arguments["request"] == request
-        inactive = warehouse.read(USERS).where(~F.col("is_active"))
-        _erase(run, (inactive if accounts is None else accounts).where(F.lit(is_own)))
+        wanted = warehouse.read(USERS).where(~F.col("is_active")) if accounts is None else accounts
+        _erase(run, wanted if run.arguments["request"] == request else None)
     return warehouse.report(ERASURE_REPORT).read()
 
 
-def _erase(run: Run, accounts: DataFrame) -> None:
+def _erase(run: Run, accounts: DataFrame | None) -> None:
+    """`accounts` is None for the stopped run of another request, which has its own sets."""
     warehouse = run.warehouse
     users, sessions, before = map(run.work_set, ("accounts", "sessions", "rows_before"))
 
@@ -57,7 +59,10 @@ def _erase(run: Run, accounts: DataFrame) -> None:
         )
 
     def fix_sets() -> None:
-        users.replace(accounts.select(F.col("user_id").cast("long")).distinct())
+        if accounts is None:
+            logger.warning("%s stopped before it erased anything; repeat its request", run.name)
+        listed = warehouse.read(USERS).limit(0) if accounts is None else accounts
+        users.replace(listed.select(F.col("user_id").cast("long")).distinct())
         owned = warehouse.read(SESSIONS).join(users.read(), "user_id", "left_semi")
         sessions.replace(owned.select("session_id"))
         before.replace(row_counts("rows_before"))

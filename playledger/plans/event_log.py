@@ -19,6 +19,7 @@ from playledger.plans.loading import load_name
 from playledger.plans.screening import as_stored, screen
 from playledger.quality.constraints import ConstraintViolation
 from playledger.quality.inspection import table_summary
+from playledger.session import side_by_side
 from playledger.sources.schemas import EVENT_FEED, EVENTS, SESSIONS, TableSpec
 from playledger.sources.scratch import stage
 from playledger.sources.warehouse import Warehouse
@@ -177,9 +178,11 @@ def rebuild_log(warehouse: Warehouse) -> DataFrame:
     log, record = warehouse.table(EVENTS), warehouse.report("events_rebuild")
     schema, parts = record.draft(rebuilt_log(warehouse.read(SESSIONS), log.read()))
     rebuilt = warehouse.spark.read.schema(schema).parquet(*parts.values())
-    log.replace(rebuilt)
-    record.publish(schema, parts)
-    warehouse.report("events_summary").replace(table_summary(rebuilt, EVENTS))
+    summary = warehouse.report("events_summary")
+    contents = {log: lambda: rebuilt, summary: lambda: table_summary(rebuilt, EVENTS)}
+    drafts = side_by_side(warehouse.spark, lambda table: table.draft(contents[table]()), contents)
+    for table, draft in zip((log, summary, record), (*drafts, (schema, parts))):
+        table.publish(*draft)
     return rebuilt
 
 

@@ -2,14 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playledger.functions.columns import sum_or_zero
 from playledger.operators.rows import top_n
 from playledger.operators.summaries import share_of_total
 from playledger.sources.schemas import EVENTS, SESSIONS, USERS, TableSpec
-from playledger.sources.scratch import stage
 from playledger.vocabulary import EVERY
 
 # The columns that hold a handful of labels each.
@@ -45,12 +43,17 @@ def frequency_table(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def table_summary(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """A table's row count, as the label "*", and the frequencies of its category columns."""
+    count = F.count("*")
+    total = rows.agg(
+        F.lit(EVERY).alias("column_name"),
+        F.lit(EVERY).alias("label"),
+        count.alias("row_count"),
+        F.when(count > 0, 1.0).alias("share"),
+        F.lit(1).alias("label_rank"),
+    )
     if spec not in CATEGORY_COLUMNS:
-        return _total(rows, F.count("*"))
-    # Each column's labels cover every row, so the total needs no scan of its own.
-    labels = stage(frequency_table(rows, CATEGORY_COLUMNS[spec]))
-    of_one_column = labels.where(F.col("column_name") == CATEGORY_COLUMNS[spec][0])
-    return _total(of_one_column, sum_or_zero("row_count")).unionByName(labels)
+        return total
+    return total.unionByName(frequency_table(rows, CATEGORY_COLUMNS[spec]))
 
 
 def first_rows(rows: DataFrame, spec: TableSpec, n: int = 10) -> DataFrame:
@@ -66,13 +69,3 @@ def key_usage(rows: DataFrame, spec: TableSpec) -> DataFrame:
         F.min(spec.key).alias("lowest_id"),
         F.coalesce(F.max(spec.key), F.lit(0)).alias("high_water_mark"),
     )
-
-
-def _total(rows: DataFrame, count: Column) -> DataFrame:
-    return rows.agg(
-        F.lit(EVERY).alias("column_name"),
-        F.lit(EVERY).alias("label"),
-        count.alias("row_count"),
-        F.when(count > 0, 1.0).alias("share"),
-        F.lit(1).alias("label_rank"),
-    )
