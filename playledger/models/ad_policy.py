@@ -74,7 +74,8 @@ def ad_load_policy(
 
     The loads on offer are 0 to `highest_load` and the present one, the segment's rounded mean.
     Users who had more count with their true load. `gain` is the value per user over that of the
-    present load, with its interval, and `observed_users` how many users had about that load.
+    present load, with its interval, and `observed_users` how many users had about that load. If
+    none had, there is nothing to estimate from and the figures are null.
     """
     viewers = stage(_free_viewers(events, sessions, timeline, cutoff))
     products = _cross_products(viewers, highest_load)
@@ -177,12 +178,14 @@ def _weigh_loads(
     rates, gains, margins = assess(whole)
     for at, load in enumerate(loads):
         played, finished, retained, upgraded = np.clip(rates[at], 0, 1)
-        yield (
-            *(load, users, totals[min(load, highest_load)]),
+        estimates = (
             *(min(finished / played, 1.0) if played else None, retained, upgraded),
             *(rates[at] @ worth[at], gains[at], gains[at] - margins[at], gains[at] + margins[at]),
-            *(confirmed[at], confirmed[at] - holdout_doubt[at], at == base, at == choice),
+            *(confirmed[at], confirmed[at] - holdout_doubt[at]),
         )
+        observed = totals[min(load, highest_load)]
+        shown = estimates if observed else [None] * len(estimates)
+        yield load, users, observed, *shown, at == base, at == choice
 
 
 def _least_squares(products: np.ndarray, knots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
