@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playledger.functions.columns import sum_or_zero
 from playledger.sources.scratch import stage
 
-# Entries are a key and a few numbers, so this is some 50 MB.
-MAX_BROADCAST_ENTRIES = 500_000
+# A table is measured as JSON, which is about its size in memory and counts long keys in full.
+MAX_BROADCAST_BYTES = 64 << 20
 
 _HOT_KEYS = 4_096
 
@@ -15,12 +16,13 @@ def look_up(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFr
     """Add the struct `name`: the row of `table` with the same key, or null. Null keys match.
 
     `table` is staged and has one row per `key`, with `n_rows`, the number of rows that share it.
-    A table that is counted small is broadcast. Otherwise only its most frequent keys are, and the
+    A table that measures small is broadcast. Otherwise only its most frequent keys are, and the
     rest, none of which holds more than a 4,096th of the rows, go through a shuffle.
     """
     entries = table.select(F.struct("*").alias(name))
     matches = key.eqNullSafe(F.col(name)["key"])
-    if table.count() <= MAX_BROADCAST_ENTRIES:
+    (size,) = entries.agg(sum_or_zero(F.octet_length(F.to_json(name)))).first()
+    if size <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(entries), matches, "left")
 
     hot = F.broadcast(stage(entries.orderBy(F.col(name)["n_rows"].desc()).limit(_HOT_KEYS)))

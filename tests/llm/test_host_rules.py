@@ -75,7 +75,7 @@ def test_the_prior_recovers_a_known_beta_distribution():
 
 
 def test_dropping_tells_equal_ids_apart_also_without_a_whole_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ENTRIES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "_HOT_KEYS", 1)
     rows = [*odd_rows(), (5, "short", "b")]
     docs = with_clashes(documents(spark, rows))
