@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from playledger.functions.columns import ColumnOrName, as_column
 from playledger.llm.columns import let
 from playledger.llm.pruned_graph import PrunedGraph
+from playledger.operators.lookup import broadcast_if_small
 from playledger.sources.scratch import stage
 
 SHARD_ROWS = 8_192
@@ -102,9 +103,11 @@ def nearest_neighbours(
     asked = _usable(queries, vec_id, embedding)
     # One more than k of each, since one of them may be the query itself.
     found = _search_shards(index.nodes, asked, k + 1, width, block_rows)
-    found = _first(found, "asked", k + 1, "first_id")
-    by_id = Window.partitionBy("direction").orderBy("id")
-    members = index.members.distinct().withColumn("turn", F.dense_rank().over(by_id))
+    found = stage(_first(found, "asked", k + 1, "first_id"))
+    reached = broadcast_if_small(found.select("direction"))
+    turn = F.dense_rank().over(Window.partitionBy("direction").orderBy("id"))
+    members = index.members.join(reached, "direction", "left_semi").distinct()
+    members = members.withColumn("turn", turn)
 
     own, other = F.col("query.vector"), F.col("member.vector")
     cosine = _dot(own, other) / (F.sqrt(_dot(own, own)) * F.sqrt(_dot(other, other)))
