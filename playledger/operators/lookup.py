@@ -12,8 +12,8 @@ from playledger.sources.scratch import stage
 MAX_BROADCAST_ROWS = 2_000_000
 
 # A batch's keys are pushed down as up to this many ranges. Two that nearly touch become one.
-_KEY_RANGES = 256
-_NEGLIGIBLE_GAP = 1 / 4_096
+_KEY_RANGES = 64
+_NEGLIGIBLE_GAP = 1 / 1_024
 
 
 def broadcast_if_small(rows: DataFrame, size: int | None = None) -> DataFrame:

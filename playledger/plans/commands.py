@@ -14,6 +14,7 @@ from playledger.functions.draws import DEFAULT_SEED
 from playledger.plans import batch_insert, erasure, event_log, loading, nightly, upgrades
 from playledger.sources.readers import inline_table, read_checked
 from playledger.sources.schemas import EVENT_FEED, FEEDS, PLAN_HISTORY, TABLES, USER_FEED
+from playledger.sources.scratch import work_sets
 from playledger.sources.warehouse import Warehouse
 from playledger.subscriptions.lifecycle import UPGRADE_PERCENT
 
@@ -99,7 +100,10 @@ def dedupe_events(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def rebuild_events(spark: SparkSession, warehouse: str) -> DataFrame:
     """Rebuild the log with one opening event per session and gap-free ids."""
-    return event_log.rebuild_log(Warehouse(spark, warehouse)).groupBy("event_type").count()
+    target = Warehouse(spark, warehouse)
+    with work_sets():
+        event_log.rebuild_log(target)
+    return target.report("events_summary").read()
 
 
 def add_completions(spark: SparkSession, warehouse: str, seed: int = DEFAULT_SEED) -> DataFrame:

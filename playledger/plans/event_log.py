@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -117,9 +118,15 @@ def append_deliveries(
         raise ConstraintViolation(f"{invalid} deliveries are invalid, so none was appended")
 
     appended = F.col("outcome") == APPENDED
-    warehouse.quarantine(EVENT_FEED).put(outcomes.where(~appended), load or load_name(event_feed))
-    warehouse.table(EVENTS).append(as_stored(outcomes.where(appended), EVENTS))
-    if clashes := outcomes.where("id_clash").count():
+    quarantine, log = warehouse.quarantine(EVENT_FEED), warehouse.table(EVENTS)
+    jobs = (
+        lambda: quarantine.put(outcomes.where(~appended), load or load_name(event_feed)),
+        lambda: log.draft(as_stored(outcomes.where(appended), EVENTS), uuid4().hex),
+        outcomes.where("id_clash").count,
+    )
+    _, (schema, added), clashes = side_by_side(warehouse.spark, lambda job: job(), jobs)
+    log.publish(schema, log.parts() | added)
+    if clashes:
         logger.warning("%d deliveries were quarantined, as other events have their ids", clashes)
     stored_percent = F.col("percent_watched").try_cast(EVENTS.schema["percent_watched"].dataType)
     return outcomes.select(
@@ -175,13 +182,14 @@ def rebuild_log(warehouse: Warehouse) -> DataFrame:
     The log gets only its declared columns. The old ids stay in the report `events_rebuild` and the
     counts in `events_summary`; both are published last, so neither can describe an absent log.
     """
-    log, record = warehouse.table(EVENTS), warehouse.report("events_rebuild")
-    schema, parts = record.draft(rebuilt_log(warehouse.read(SESSIONS), log.read()))
-    rebuilt = warehouse.spark.read.schema(schema).parquet(*parts.values())
-    summary = warehouse.report("events_summary")
-    contents = {log: lambda: rebuilt, summary: lambda: table_summary(rebuilt, EVENTS)}
-    drafts = side_by_side(warehouse.spark, lambda table: table.draft(contents[table]()), contents)
-    for table, draft in zip((log, summary, record), (*drafts, (schema, parts))):
+    rebuilt = stage(rebuilt_log(warehouse.read(SESSIONS), warehouse.read(EVENTS)))
+    contents = {
+        warehouse.table(EVENTS): rebuilt,
+        warehouse.report("events_rebuild"): rebuilt.select("event_id", "source_event_id"),
+        warehouse.report("events_summary"): table_summary(rebuilt, EVENTS),
+    }
+    drafts = side_by_side(warehouse.spark, lambda table: table.draft(contents[table]), contents)
+    for table, draft in zip(contents, drafts):
         table.publish(*draft)
     return rebuilt
 

@@ -15,6 +15,7 @@ from playledger.journeys import queries as journeys
 from playledger.operators.lookup import matching_rows, without_match
 from playledger.operators.skew import MIN_PIECE_ROWS_SETTING, PIECE
 from playledger.plans.daily_activity import DailyActivity
+from playledger.plans.queries import event_log_rebuild
 from playledger.plans.screening import screen
 from playledger.quality import audits
 from playledger.quality import queries as quality
@@ -63,6 +64,13 @@ def test_how_often_all_jobs_of_the_funnel_read_the_log(
     assert results[0] == results[1]
 
 
+def test_a_rebuild_reads_its_tables_three_times(spark, sample_dir, tmp_path, settings):
+    settings({MIN_PIECE_ROWS_SETTING: "5000"})
+    stored = sum(read_table(spark, sample_dir, spec).count() for spec in (EVENTS, SESSIONS))
+    read = rows_read(spark, tmp_path, lambda: event_log_rebuild(spark, sample_dir).count())
+    assert read == pytest.approx(3 * stored, abs=10)
+
+
 def test_one_day_of_a_warehouse_is_read_without_the_others(spark, sample_dir, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     warehouse.adopt(sample_dir, USERS)

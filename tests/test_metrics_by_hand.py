@@ -100,6 +100,11 @@ def test_upgrade_attribution(spark, story):
     assert credited == [(1, at(100), 1, "Drama", 10, 1, 1)]
 
 
+def test_a_running_subscription_is_censored_on_the_last_day(spark, story):
+    curve = tuples(subscriptions.premium_tenure_curve(spark, story))
+    assert curve == [(18, 2, 1, 0, 0.5), (29, 1, 0, 1, 0.5)]
+
+
 def test_watchlist_intent(spark, story):
     assert tuples(journeys.watchlist_intent(spark, story)) == [
         ("all", "all", 2, 1, 0.5, 2, 1, 0.5),
