@@ -105,8 +105,8 @@ def write_tables(folder, **rows):
 def duck(data_dir, sql):
     """The result of DuckDB SQL over a data folder, as an Arrow table."""
     with duckdb.connect() as connection:
-        for spec in (*TABLES, *FEEDS):
-            connection.read_parquet(f"{data_dir}/{spec.dataset}.parquet").create_view(spec.dataset)
+        for dataset in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(dataset)).create_view(dataset.stem)
         return connection.sql(sql).to_arrow_table()
 
 
