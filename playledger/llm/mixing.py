@@ -10,7 +10,7 @@ takes one stretch. A stretch is kept as its end points in that order, so applyin
 lookup by pattern. Nothing is sorted but the thin slices of the order in which a stretch ends.
 """
 
-from collections import defaultdict, deque
+from collections import Counter, defaultdict, deque
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -34,6 +34,9 @@ _DRAW_BITS, _BITS_WITHIN_SLICE = 62, 54
 
 Pattern = tuple[Hashable, ...]
 
+# Holds the tokens that no source has taken yet.
+_SPARE = object()
+
 _ROUTES = pa.schema({"pattern": pa.list_(pa.string()), "source": pa.string(), "end": pa.int64()})
 
 
@@ -148,40 +151,62 @@ def route_tokens(
 
     A token of a pattern's k-th pass costs k. Nothing else costs anything, so the successive
     shortest paths are all augmenting paths of the first pass, then those of the second, and so on.
+    A path runs from source to source, and each step moves tokens of all the patterns that the two
+    share. So more patterns make a search longer, but do not call for more searches.
     """
-    suppliers = defaultdict(list)
-    for pattern in supply:
+    holders = {pattern: Counter() for pattern in supply}
+    usable = defaultdict(list)
+    for pattern, shares in holders.items():
         for source in pattern:
-            suppliers[source].append(pattern)
-    flow, spare, missing = defaultdict(int), defaultdict(int), dict(quotas)
-
-    def augment(needy: Hashable) -> bool:
-        """Draw on spare tokens, if need be through sources that can swap theirs for others."""
-        paths, queue, before = {needy: ([], [])}, deque([needy]), missing[needy]
-        while queue and missing[needy] == before:
-            source = queue.popleft()
-            raised, lowered = paths[source]
-            for pattern in suppliers[source]:
-                amount = min(spare[pattern], missing[needy], *(flow[arc] for arc in lowered))
-                spare[pattern] -= amount
-                missing[needy] -= amount
-                for arc in [*raised, (pattern, source)]:
-                    flow[arc] += amount
-                for arc in lowered:
-                    flow[arc] -= amount
-                for other in pattern:
-                    if other not in paths and flow[pattern, other]:
-                        paths[other] = [*raised, (pattern, source)], [*lowered, (pattern, other)]
-                        queue.append(other)
-        return missing[needy] < before
+            usable[source].append(shares)
 
+    missing = dict(quotas)
     for _ in range(max_epochs):
         for pattern, tokens in supply.items():
-            spare[pattern] += tokens
+            holders[pattern][_SPARE] += tokens
+        exhausted = set()
         for source in quotas:
-            while missing[source] > 0 and augment(source):
-                pass
-    return {arc: tokens for arc, tokens in flow.items() if tokens}
+            while missing[source] > 0 and source not in exhausted:
+                missing[source] -= _augment(usable, source, missing[source], exhausted)
+    return {
+        (pattern, source): tokens
+        for pattern, shares in holders.items()
+        for source, tokens in shares.items()
+        if tokens and source is not _SPARE
+    }
+
+
+def _augment(
+    usable: Mapping[Hashable, list[Counter]], needy: Hashable, wanted: int, exhausted: set
+) -> int:
+    """Give a source spare tokens, if need be through others that swap theirs, and say how many.
+
+    `usable` lists, for each pattern of a source, who holds how much of it. If nothing spare can be
+    reached, the sources that were asked join `exhausted`.
+    """
+    takers, room, queue = {}, {needy: wanted}, deque([needy])
+    while queue and _SPARE not in room:
+        taker, offers = queue.popleft(), Counter()
+        for shares in usable[taker]:
+            offers.update(shares)
+        for giver, tokens in offers.items():
+            if tokens and giver not in room and giver not in exhausted:
+                takers[giver], room[giver] = taker, min(tokens, room[taker])
+                queue.append(giver)
+    if _SPARE not in room:
+        exhausted.update(room)
+        return 0
+
+    giver = _SPARE
+    while giver in takers:
+        taker, owed = takers[giver], room[_SPARE]
+        for shares in usable[taker]:
+            if moved := min(owed, shares[giver]):
+                shares[giver] -= moved
+                shares[taker] += moved
+                owed -= moved
+        giver = taker
+    return room[_SPARE]
 
 
 def _routes(patterns: DataFrame, targets: DataFrame, max_epochs: int) -> DataFrame:

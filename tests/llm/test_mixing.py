@@ -39,6 +39,22 @@ def test_the_flow_is_the_largest_and_then_the_cheapest(seed):
     assert merit(route_tokens(supply, quotas, 3)) == best
 
 
+def test_tens_of_thousands_of_patterns_fill_tight_quotas_without_a_repeat():
+    draw = random.Random(0)
+    patterns = (tuple(sorted(draw.sample(range(30), draw.randint(1, 6)))) for _ in range(50_000))
+    supply = {pattern: draw.randint(1, 1_000) for pattern in patterns}
+    quotas = Counter()
+    for pattern, tokens in supply.items():
+        quotas[draw.choice(pattern)] += tokens
+
+    used, served = Counter(), Counter()
+    for (pattern, source), tokens in route_tokens(supply, quotas, 3).items():
+        assert source in pattern and tokens > 0
+        used[pattern] += tokens
+        served[source] += tokens
+    assert (used, served) == (supply, quotas)
+
+
 def test_shared_documents_go_where_they_save_repeats(spark, tiny_pieces):
     tags = [["news"]] * 100 + [["news", "english", "news"]] * 100 + [["rare"]] * 10 + [[None]] * 20
     docs = inline_table(spark, ((n, names, 10) for n, names in enumerate(tags)), DOCS)
