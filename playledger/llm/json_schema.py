@@ -2,6 +2,8 @@
 
 import json
 from collections.abc import Mapping
+from functools import partial, reduce
+from operator import getitem
 from typing import Any
 
 from pyspark.sql import Column
@@ -11,12 +13,21 @@ from playledger.llm.columns import let
 
 Schema = Mapping[str, Any]
 
-_ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
+_ANNOTATIONS = {
+    *("$schema", "$comment", "$defs", "definitions", "title", "description", "default"),
+    *("examples", "format", "deprecated", "readOnly", "writeOnly", "discriminator"),
+}
 _KEYWORDS = {
-    *("type", "enum", "minimum", "maximum", "minLength", "maxLength", "pattern"),
-    *("items", "minItems", "maxItems", "properties", "required", "additionalProperties"),
+    *("type", "enum", "const", "$ref", "allOf", "anyOf", "oneOf", "not"),
+    *("minimum", "maximum", "exclusiveMinimum", "exclusiveMaximum", "multipleOf"),
+    *("minLength", "maxLength", "pattern"),
+    *("items", "prefixItems", "minItems", "maxItems", "uniqueItems"),
+    *("properties", "required", "additionalProperties", "minProperties", "maxProperties"),
 }
 
+# Decimal fractions are not exact in binary, so a quotient this close to a whole number is one.
+_WHOLE_TOLERANCE = 1e-14
+
 # How the JSON text of each type begins.
 _OPENINGS = {
     "object": r"^\{",
@@ -43,29 +54,55 @@ def parse(text: Column) -> Column:
     )
 
 
-def violations(
-    value: Column, schema: Schema, wildcard: str | None = None, path: str = "$"
-) -> Column:
+def violations(value: Column, schema: Schema, wildcard: str | None = None) -> Column:
     """The keywords that a variant breaks, each as `<path>: <keyword>`. A null breaks none.
 
     A string that starts with `wildcard` stands for a value that is not known yet, and passes. A
-    schema with a keyword that is not supported raises `ValueError`.
+    schema raises `ValueError` if it has a keyword that is not supported, or a `$ref` that is
+    recursive or points outside it.
     """
-    if unsupported := schema.keys() - _KEYWORDS - _ANNOTATIONS:
-        raise ValueError(f"{path}: unsupported schema keywords {sorted(unsupported)}")
+    return _check(value, _expanded(schema, schema), wildcard, "$")
 
+
+def _expanded(schema: Schema | bool, root: Schema, trail: tuple[str, ...] = ()) -> Schema:
+    """The schema with its references and its boolean subschemas written out."""
+    if isinstance(schema, bool):
+        return {} if schema else {"not": {}}
+    if unsupported := schema.keys() - _KEYWORDS - _ANNOTATIONS:
+        raise ValueError(f"unsupported schema keywords {sorted(unsupported)}")
+
+    expand, plain = partial(_expanded, root=root, trail=trail), dict(schema)
+    for keyword, inner in schema.items():
+        if keyword in ("items", "not") or (keyword == "additionalProperties" and inner):
+            plain[keyword] = expand(inner)
+        elif keyword in ("allOf", "anyOf", "oneOf", "prefixItems"):
+            plain[keyword] = list(map(expand, inner))
+        elif keyword == "properties":
+            plain[keyword] = {name: expand(one) for name, one in inner.items()}
+    if (pointer := plain.pop("$ref", None)) is not None:
+        if pointer in trail:
+            raise ValueError(f"the reference {pointer} is recursive")
+        target = _expanded(_pointed_at(pointer, root), root, (*trail, pointer))
+        plain["allOf"] = [*plain.get("allOf", ()), target]
+    return plain
+
+
+def _pointed_at(pointer: str, root: Schema) -> Schema | bool:
+    steps = (step.replace("~1", "/").replace("~0", "~") for step in pointer.split("/"))
+    try:
+        return reduce(getitem, steps, {"#": root})
+    except (KeyError, TypeError):
+        raise ValueError(f"the reference {pointer} names no definition of the schema") from None
+
+
+def _check(value: Column, schema: Schema, wildcard: str | None, path: str) -> Column:
     def check(own: Column, text: Column) -> Column:
-        rules = _rules(own, text, schema)
+        rules = _rules(own, text, schema) + _choices(own, text, schema, wildcard)
         broken = (F.when(~holds, f"{path}: {keyword}") for keyword, holds in rules)
         found = [F.array_compact(F.array(*broken).cast("array<string>"))]
-        if "items" in schema:
-            found.append(_each(_as(own, text, "array"), schema["items"], wildcard, f"{path}[]"))
-        fields, declared = _as(own, text, "object"), schema.get("properties", {})
-        for name, inner in declared.items():
-            found.append(violations(fields[name], inner, wildcard, f"{path}.{name}"))
-        if isinstance(others := schema.get("additionalProperties"), Mapping):
-            extra = F.map_values(F.map_filter(fields, lambda name, _: ~name.isin(*declared)))
-            found.append(_each(extra, others, wildcard, f"{path}.*"))
+        found += [_check(own, inner, wildcard, path) for inner in schema.get("allOf", ())]
+        found += _in_items(_as(own, text, "array"), schema, wildcard, path)
+        found += _in_fields(_as(own, text, "object"), schema, wildcard, path)
 
         pending = text.startswith(f'"{wildcard}') if wildcard else F.lit(False)
         everything = F.array_distinct(F.flatten(F.array_compact(F.array(*found))))
@@ -74,8 +111,50 @@ def violations(
     return let(value, lambda own: let(F.to_json(own), lambda text: check(own, text)))
 
 
+def _in_items(items: Column, schema: Schema, wildcard: str | None, path: str) -> list[Column]:
+    leading = schema.get("prefixItems", ())
+    found = [
+        _check(F.get(items, at), inner, wildcard, f"{path}[{at}]")
+        for at, inner in enumerate(leading)
+    ]
+    if "items" in schema:
+        rest = F.filter(items, lambda _, at: at >= len(leading))
+        found.append(_each(rest, schema["items"], wildcard, f"{path}[]"))
+    return found
+
+
+def _in_fields(fields: Column, schema: Schema, wildcard: str | None, path: str) -> list[Column]:
+    declared = schema.get("properties", {})
+    found = [_check(fields[n], inner, wildcard, f"{path}.{n}") for n, inner in declared.items()]
+    if others := schema.get("additionalProperties"):
+        extra = F.map_values(F.map_filter(fields, lambda name, _: ~name.isin(*declared)))
+        found.append(_each(extra, others, wildcard, f"{path}.*"))
+    return found
+
+
 def _each(values: Column, schema: Schema, wildcard: str | None, path: str) -> Column:
-    return F.flatten(F.transform(values, lambda item: violations(item, schema, wildcard, path)))
+    return F.flatten(F.transform(values, lambda item: _check(item, schema, wildcard, path)))
+
+
+def _choices(
+    value: Column, text: Column, schema: Schema, wildcard: str | None
+) -> list[tuple[str, Column]]:
+    """Whether the value fits the right number of alternatives.
+
+    A part that is not known yet fits anything, so a value with one may fit too many.
+    """
+
+    def fitting(options: list[Schema]) -> Column:
+        faults = F.array(*(F.size(_check(value, option, wildcard, "")) for option in options))
+        return F.size(F.filter(faults, lambda count: count == 0))
+
+    undecided = text.contains(f'"{wildcard}') if wildcard else F.lit(False)
+    tests = {
+        "anyOf": lambda options: fitting(options) > 0,
+        "oneOf": lambda options: let(fitting(options), lambda n: (n == 1) | (undecided & (n > 1))),
+        "not": lambda option: undecided | (fitting([option]) == 0),
+    }
+    return [(name, test(schema[name])) for name, test in tests.items() if name in schema]
 
 
 def _as(value: Column, text: Column, kind: str) -> Column:
@@ -99,16 +178,30 @@ def _rules(value: Column, text: Column, schema: Schema) -> list[tuple[str, Colum
     def canonical(choice: Any) -> Column:
         return F.to_json(F.parse_json(F.lit(json.dumps(choice))))
 
+    def is_multiple(step: float) -> Column:
+        return let(number / step, lambda q: F.abs(q - F.rint(q)) <= _WHOLE_TOLERANCE * F.abs(q))
+
+    def has_no_repeats(required: bool) -> Column:
+        texts = F.transform(_as(value, text, "array"), lambda item: F.to_json(item))
+        return F.array_size(F.array_distinct(texts)) == items if required else F.lit(True)
+
     tests = {
         "type": has_type,
         "enum": lambda choices: text.isin(*map(canonical, choices)),
+        "const": lambda only: text == canonical(only),
         "minimum": lambda least: number >= least,
         "maximum": lambda most: number <= most,
+        "exclusiveMinimum": lambda below: number > below,
+        "exclusiveMaximum": lambda above: number < above,
+        "multipleOf": is_multiple,
         "minLength": lambda least: F.length(string) >= least,
         "maxLength": lambda most: F.length(string) <= most,
         "pattern": string.rlike,
         "minItems": lambda least: items >= least,
         "maxItems": lambda most: items <= most,
+        "uniqueItems": has_no_repeats,
+        "minProperties": lambda least: F.array_size(names) >= least,
+        "maxProperties": lambda most: F.array_size(names) <= most,
     }
     rules = [(name, test(schema[name])) for name, test in tests.items() if name in schema]
     rules += [(f"required {n}", F.array_contains(names, n)) for n in schema.get("required", ())]

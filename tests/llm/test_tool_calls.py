@@ -139,5 +139,47 @@ def test_schema_keywords(spark):
         "n", F.when(value.isNotNull(), violations(value, schema))
     )
     assert tuples(checked) == list(enumerate(cases.values()))
-    with pytest.raises(ValueError, match="oneOf"):
-        violations(value, {"oneOf": []})
+
+
+def test_alternatives_references_and_tuples(spark):
+    schema = {
+        "$defs": {"price": {"exclusiveMinimum": 0, "exclusiveMaximum": 100, "multipleOf": 0.01}},
+        "minProperties": 1,
+        "maxProperties": 2,
+        "properties": {
+            "limit": {"anyOf": [{"$ref": "#/$defs/price", "type": "number"}, {"type": "null"}]},
+            "pair": {"prefixItems": [{"const": "EUR"}, {"$ref": "#/$defs/price"}], "items": False},
+            "tags": {"uniqueItems": True, "items": {"not": {"const": ""}}},
+            "by": {"oneOf": [{"items": {"type": "integer"}}, {"items": {"minimum": 5}}]},
+        },
+    }
+    cases = {
+        '{"limit": 19.99, "pair": ["EUR", 0.07]}': [],
+        '{"limit": null, "by": [1]}': [],
+        '{"limit": "$ref:a", "by": ["$ref:b"]}': [],
+        '{"limit": 0, "by": [7]}': ["$.limit: anyOf", "$.by: oneOf"],
+        '{"limit": "1", "by": [1.5]}': ["$.limit: anyOf", "$.by: oneOf"],
+        '{"pair": ["USD", 0.005]}': ["$.pair[0]: const", "$.pair[1]: multipleOf"],
+        '{"pair": ["EUR", 100, 1]}': ["$.pair[1]: exclusiveMaximum", "$.pair[]: not"],
+        '{"tags": [{"a": 1, "b": 2}, {"b": 2, "a": 1.0}]}': ["$.tags: uniqueItems"],
+        '{"tags": [1, "1", ""]}': ["$.tags[]: not"],
+        "{}": ["$: minProperties"],
+        '{"a": 1, "b": 2, "c": 3}': ["$: maxProperties"],
+    }
+    checked = inline_table(spark, enumerate(cases), "n long, text string").select(
+        "n", violations(parse(F.col("text")), schema, "$ref:")
+    )
+    assert tuples(checked) == list(enumerate(cases.values()))
+
+
+@pytest.mark.parametrize(
+    ("schema", "complaint"),
+    [
+        ({"items": {"patternProperties": {}}}, "patternProperties"),
+        ({"items": {"$ref": "#"}}, "recursive"),
+        ({"$ref": "other.json#/price"}, "no definition"),
+    ],
+)
+def test_a_schema_that_cannot_be_checked_is_refused(spark, schema, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        violations(parse(F.lit("{}")), schema)
