@@ -8,7 +8,8 @@ run on executors.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,9 @@ RULE_NAMES = ("too_short", "repetitive", "symbols", "repeated_lines", "shouting"
 # The weight of a prior, in documents, lies between these.
 _WEAKEST_PRIOR, _STRONGEST_PRIOR = 2.0, 1_000.0
 
+# The labels under which country registries hand out names, as in `co.uk` and `com.au`.
+_REGISTRY_LABELS = "ac|co|com|edu|go|gob|gouv|gov|ne|net|or|org"
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -157,6 +161,22 @@ def host_name(address: ColumnOrName) -> Column:
     return F.nullif(F.regexp_extract(F.lower(F.trim(or_empty(address))), pattern, 1), F.lit(""))
 
 
+def domain_name(address: ColumnOrName, shared: Sequence[str] = ()) -> Column:
+    """The `host_name` without subdomains, so that a site cannot spread its failures over many.
+
+    Pass it as `host`. The subdomains of a `shared` domain, such as a blog service, are sites of
+    their own. IP addresses and names without a dot stay whole.
+    """
+    suffixes = [re.escape(domain.lower()) for domain in shared]
+    suffixes += [rf"(?:{_REGISTRY_LABELS})\.[a-z]{{2}}", r"[^.0-9][^.]*"]
+    registered = rf"(?:^|\.)([^.]+\.(?:{'|'.join(suffixes)}))\.?$"
+    return let(
+        host_name(address),
+        lambda host: F.when(host.rlike(registered), F.regexp_extract(host, registered, 1))
+        .otherwise(host),
+    )
+
+
 def text_measures(text: ColumnOrName) -> Column:
     """A struct of counts over the whole text, all zero for a null one.
 

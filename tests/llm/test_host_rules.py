@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from playledger.llm import joins
-from playledger.llm.host_rules import BetaPrior, drop_rejected, judge_documents
+from playledger.llm.host_rules import BetaPrior, domain_name, drop_rejected, judge_documents
 from tests.llm.support import documents, odd_rows, prose, records, with_clashes
 from tests.support import tuples
 
@@ -83,3 +83,25 @@ def test_dropping_tells_equal_ids_apart_also_without_a_whole_broadcast(spark, mo
     assert kept.columns == docs.columns
     expected = [row for row in rows if brute_measures(row[1])[0] >= 10]
     assert Counter(tuples(kept, "doc_id", "text", "source")) == Counter(expected)
+
+
+def test_subdomains_count_for_their_domain(spark):
+    cases = {
+        "https://a.b.Example.com:8080/x.y": "example.com",
+        "shop.example.co.uk.": "example.co.uk",
+        "http://www.ann.blogs.example/post": "ann.blogs.example",
+        "http://192.0.2.1/": "192.0.2.1",
+        "news": "news",
+        "": None,
+        None: None,
+    }
+    docs = documents(spark, enumerate(cases))
+    named = docs.select("doc_id", domain_name("text", shared=["blogs.example"]))
+    assert tuples(named) == list(enumerate(cases.values()))
+
+
+def test_a_site_with_one_page_per_subdomain_is_blocked_as_a_domain(spark):
+    farm = [(n, "buy now" if n else prose(n), f"p{n}.farm.example") for n in range(40)]
+    sound = [(n, prose(n), f"p{n}.site{n % 4}.example") for n in range(40, 80)]
+    judged = judge_documents(documents(spark, farm + sound), host=domain_name("source"))
+    assert tuples(judged.where("kept"), "doc_id") == [(n,) for n in range(40, 80)]
