@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.columns import ColumnOrName, as_column
-from playledger.llm.columns import or_empty, spare_name
+from playledger.llm.columns import decodable, spare_name
 from playledger.llm.shipping import Shipped
 from playledger.llm.training import balanced_sample
 
@@ -92,7 +92,7 @@ def fit_language_model(
         as_column(text).cast("string").alias("text"), as_column(lang).cast("string").alias("label")
     )
     sample = balanced_sample(examples, max_rows, seed).where(F.col("text").rlike(r"\p{L}"))
-    rows = sorted(sample.select("priority", "label", views("text")).collect())
+    rows = sorted(sample.select("priority", "label", views(decodable("text"))).collect())
 
     languages = sorted({label for _, label, _ in rows})
     training = [
@@ -114,7 +114,8 @@ def identify_languages(
 
     The whole text counts. It is ambiguous if its score leads by less than `min_margin`; an exact
     tie goes to the language that sorts first. A text that is null or has no letter is `und` and
-    ambiguous with score 0, and so is every text if the model learned no language.
+    ambiguous with score 0, and so is every text if the model learned no language. Bytes that are
+    not UTF-8 read as U+FFFD.
     """
     shipped = Shipped(docs.sparkSession, model)
 
@@ -125,7 +126,7 @@ def identify_languages(
     verdict = spare_name(docs, "verdict")
     outputs = {name: F.col(verdict)[name] for name in ("lang_pred", "score", "runner_up")}
     outputs["ambiguous"] = F.col(verdict)["margin"] < min_margin
-    return docs.withColumn(verdict, identify(or_empty(text))).withColumns(outputs).drop(verdict)
+    return docs.withColumn(verdict, identify(decodable(text))).withColumns(outputs).drop(verdict)
 
 
 def codebook(languages: int, seed: int = 0) -> np.ndarray:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.columns import ColumnOrName
-from playledger.llm.columns import let, or_empty, running
+from playledger.llm.columns import decodable, let, running
 from playledger.llm.pii.label_model import estimate_reliabilities, fit_classifier
 from playledger.llm.pii.labelers import FEATURES, KINDS, LABELERS, candidates, features, is_certain
 from playledger.llm.pii.spans import mask
@@ -42,7 +42,7 @@ class SpanModel:
 
         Emails, IP addresses, cards and phones that pass their checks always stay, with score 1,
         even where they overlap. Other candidates need the threshold, and go if they lie inside an
-        earlier span. A null text has no spans.
+        earlier span. A null text has no spans, and bytes that are not UTF-8 read as U+FFFD.
         """
 
         def scored(span: Column) -> Column:
@@ -60,7 +60,7 @@ class SpanModel:
 
             return F.transform(F.filter(spans, stays), lambda span: span.dropFields("precedence"))
 
-        judged = F.transform(candidates(or_empty(text)), scored)
+        judged = F.transform(let(decodable(text), candidates), scored)
         return let(
             F.sort_array(F.filter(judged, lambda span: span["score"] >= threshold)),
             lambda spans: let(running(spans["end"], F.greatest), lambda r: outermost(spans, r)),
@@ -73,7 +73,7 @@ def fit_span_model(docs: DataFrame, text: ColumnOrName = "text") -> SpanModel:
     Each labeler votes one way or abstains, so at most 2^7 x 8 x 2^5 distinct feature rows are
     collected. With no candidates, the model is a plain weighted vote.
     """
-    rows = F.explode(F.transform(candidates(or_empty(text)), features)).alias("features")
+    rows = F.explode(F.transform(let(decodable(text), candidates), features)).alias("features")
     counted = sorted(docs.select(rows).groupBy("features").count().collect())
     table = np.array([row[0] for row in counted], float).reshape(-1, len(FEATURES))
     counts = np.array([row[1] for row in counted], float)

@@ -9,7 +9,7 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from playledger.llm.columns import let, running
+from playledger.llm.columns import decodable, let, running
 
 CONTEXT_CHARS = 48
 
@@ -61,10 +61,11 @@ def mask(text: Column, spans: Column) -> Column:
             placeholder = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
             return F.when(span["start"] >= done, F.concat(cut(done, span["start"]), placeholder))
 
-        return F.concat_ws("", F.transform(spans, up_to), cut(F.array_max(reach), F.length(text)))
+        rest = cut(F.array_max(reach), F.shiftright(F.length(wide), 2))
+        return F.concat_ws("", F.transform(spans, up_to), rest)
 
     masked = let(
-        F.encode(text, "UTF-32"),
+        F.encode(decodable(text), "UTF-32"),
         lambda wide: let(running(spans["end"], F.greatest), lambda reach: rebuild(wide, reach)),
     )
     return F.when(F.size(spans) > 0, masked).otherwise(text)

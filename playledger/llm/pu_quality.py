@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.columns import ColumnOrName, as_column
-from playledger.llm.columns import WORD, or_empty
+from playledger.llm.columns import WORD, decodable
 from playledger.llm.training import balanced_sample
 
 MAX_TRAINING_ROWS = 8_000
@@ -82,7 +82,7 @@ def fit_quality_model(
     good, unknown = trusted.select(own_text, F.lit(True)), unlabelled.select(own_text, F.lit(False))
     examples = good.union(unknown).toDF("text", "label")
     sample = balanced_sample(examples, max_rows, seed).where(F.col("text").rlike(WORD))
-    rows = sorted(sample.select("priority", "label", features("text")).collect())
+    rows = sorted(sample.select("priority", "label", features(decodable("text"))).collect())
     positive, mixed = (np.array([r[2] for r in rows if r.label == side]) for side in (True, False))
     return fit_features(positive, mixed, prior)
 
@@ -90,14 +90,15 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel, text: ColumnOrName = "text") -> DataFrame:
     """Add `score`, the chance that the whole text is good, and `predicted`: 1 from 0.5 up, else 0.
 
-    A null, empty or blank text scores 0, and equal texts score alike.
+    A null, empty or blank text scores 0, and equal texts score alike. Bytes that are not UTF-8
+    read as U+FFFD.
     """
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         return pa.array((model.score(item.as_py()) for item in texts), pa.float64())
 
-    scored = docs.withColumn("score", score(or_empty(text)))
+    scored = docs.withColumn("score", score(decodable(text)))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.columns import ColumnOrName
-from playledger.llm.columns import or_empty
+from playledger.llm.columns import decodable
 from playledger.llm.html_tree import HEADINGS, Node, parse
 
 # Element names, ARIA roles and the words in classes and ids that mark page furniture.
@@ -72,14 +72,14 @@ def extract_main_text(pages: DataFrame, html: ColumnOrName = "html") -> DataFram
     """Add `text`, the `main_text` of the whole page, and its `n_chars` to every row.
 
     A page that is null, empty or all furniture has an empty text, and repeated pages the same
-    one. Pages are independent, so nothing is shuffled.
+    one. Bytes that are not UTF-8 read as U+FFFD. Pages are independent, so nothing is shuffled.
     """
 
     @F.arrow_udf("string")
     def extract(sources: pa.Array) -> pa.Array:
         return pa.array((main_text(item.as_py()) for item in sources), pa.string())
 
-    extracted = pages.withColumn("text", extract(or_empty(html)))
+    extracted = pages.withColumn("text", extract(decodable(html)))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
