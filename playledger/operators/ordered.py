@@ -9,7 +9,7 @@ This is a window function that stays parallel when one key dominates::
 
 Ordinary groups go through a plain window. An oversized group is cut into pieces (see `skew`),
 each piece gets its own window, and a table with one row per piece carries in what the other
-pieces contribute. The rows are shuffled once, however many steps are chained.
+pieces contribute. Rows with keys are shuffled once, however many steps are chained.
 
 Each step reads the oversized groups once more to build its table. Begin a chain of several steps
 with `staged()`, and they are read from a copy instead of being filtered out of the whole input.
@@ -107,12 +107,21 @@ class OrderedGroups:
         same_piece = [F.col(name).eqNullSafe(F.col("_into")[name]) for name in partition]
 
         def in_pieces(rows: DataFrame) -> DataFrame:
-            # Without the repartition, Spark would settle for rows already clustered by key alone.
-            rows = rows.repartition(*partition).withColumns(local)
+            rows = self._spread(rows).withColumns(local)
             return rows.join(carry, same_piece, "left").withColumns(merged).select(*rows.columns)
 
         return self._apply(in_pieces)
 
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Shuffle by piece. Spark would settle for rows that are already clustered by key alone.
+
+        The pieces of a single group are dealt out in turn, since hashing piles some on one task.
+        """
+        if self._keys:
+            return rows.repartition(*self._keys, PIECE)
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return rows.repartitionById(min(partitions, len(self._cuts.points) + 1), PIECE)
+
     def _carry(self, columns: Mapping[str, Running], backward: bool) -> DataFrame:
         """What each piece inherits from the rest of its group. `Cuts` bounds the row count."""
         values = (
