@@ -96,6 +96,11 @@ def band_lookup(rows: DataFrame, value: str, bands: DataFrame) -> DataFrame:
     return found.drop("_cell", "low", "high")
 
 
+def is_sampled(key: str, percent: Column | int, salt: str, seed: int = DEFAULT_SEED) -> Column:
+    """Whether a row belongs to the `bernoulli_sample` with these arguments."""
+    return draw_between(key, salt, 1, 100, seed) <= percent
+
+
 def bernoulli_sample(
     rows: DataFrame, key: str, percent: Column | int, salt: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -103,7 +108,7 @@ def bernoulli_sample(
 
     Rows with one key stay or go together, and a smaller sample lies within a larger one.
     """
-    return rows.where(draw_between(key, salt, 1, 100, seed) <= percent)
+    return rows.where(is_sampled(key, percent, salt, seed))
 
 
 def stratified_sample(

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from playledger.functions.draws import DEFAULT_SEED
 from playledger.plans.stages import Run
 from playledger.sources.schemas import EVENTS, PLAN_HISTORY, USERS, TableSpec
-from playledger.sources.scratch import stage
+from playledger.sources.scratch import stage, work_sets
+from playledger.sources.tables import Table
 from playledger.sources.warehouse import Warehouse
 from playledger.subscriptions import lifecycle
 
@@ -45,9 +46,7 @@ def run_upgrades(
 
 def backfill_plan_history(warehouse: Warehouse) -> None:
     """Append a history row for every logged upgrade of the users who have no history at all."""
-    history = warehouse.read(PLAN_HISTORY)
-    missing = lifecycle.upgrades_without_history(warehouse.read(EVENTS), history)
-    warehouse.table(PLAN_HISTORY).append(lifecycle.recovered_history(missing, history))
+    _backfill(warehouse.table(PLAN_HISTORY), warehouse.read(EVENTS))
 
 
 def repair_current_plans(warehouse: Warehouse) -> DataFrame:
@@ -74,19 +73,30 @@ def repair_current_plans(warehouse: Warehouse) -> DataFrame:
 
 
 def _upgrade(run: Run) -> DataFrame:
-    """The candidates are stored first, and every later write works from that stored set."""
+    if not run.is_finished():
+        with work_sets():
+            _finish_upgrade(run)
+    return run.warehouse.report(UPGRADES_REPORT).read(only=[run.name])
+
+
+def _finish_upgrade(run: Run) -> None:
+    """The candidates are stored first, and every later write works from that stored set.
+
+    Each attempt scans the log once, and so sees the ids that other jobs have taken since a stop.
+    """
     warehouse, percent, seed = run.warehouse, run.arguments["percent"], run.arguments["seed"]
     run_time = datetime.fromisoformat(run.arguments["run_time"])
     events, history, users = map(warehouse.table, (EVENTS, PLAN_HISTORY, USERS))
     candidates, report = run.work_set("candidates"), warehouse.report(UPGRADES_REPORT)
+    excerpt = stage(lifecycle.upgrade_excerpt(events.read(), percent, seed))
 
     def pick() -> None:
-        picked = lifecycle.upgrade_candidates(events.read(), users.read(), percent, seed)
+        picked = lifecycle.upgrade_candidates(excerpt, users.read(), percent, seed)
         candidates.replace(lifecycle.number_candidates(picked))
         logger.info("%s: %d candidates", run.name, candidates.read().count())
 
     def log_events() -> None:
-        events.append(lifecycle.upgrade_events(candidates.read(), events.read()), run.name)
+        events.append(lifecycle.upgrade_events(candidates.read(), excerpt), run.name)
 
     def record_changes() -> None:
         changes = lifecycle.record_plan_changes(candidates.read(), history.read(), run_time)
@@ -100,11 +110,16 @@ def _upgrade(run: Run) -> DataFrame:
         "events": log_events,
         "plan_history": record_changes,
         "users": update_users,
-        "backfill": lambda: backfill_plan_history(warehouse),
+        "backfill": lambda: _backfill(history, excerpt),
         "report": lambda: report.put(_read_back(warehouse, run.name, candidates.read()), run.name),
     }
     run.finish(stages, candidates)
-    return report.read(only=[run.name])
+
+
+def _backfill(history: Table, events: DataFrame) -> None:
+    recorded = history.read()
+    missing = lifecycle.upgrades_without_history(events, recorded)
+    history.append(lifecycle.recovered_history(missing, recorded))
 
 
 def _read_back(warehouse: Warehouse, run: str, candidates: DataFrame) -> DataFrame:

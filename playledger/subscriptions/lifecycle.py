@@ -6,16 +6,16 @@ functions here only compute rows; `plans.upgrades` writes them.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.columns import ColumnOrName, as_column, is_event
 from playledger.functions.draws import DEFAULT_SEED, draw_between
-from playledger.functions.times import round_to_second, shift_time, wall_clock
+from playledger.functions.times import day_of, round_to_second, shift_time, wall_clock
 from playledger.operators.lookup import without_match
 from playledger.operators.numbering import continue_ids, high_water_mark, number_rows
 from playledger.operators.rows import last_per_key, stack, update_from
-from playledger.operators.sampling import bernoulli_sample
+from playledger.operators.sampling import is_sampled
 from playledger.sources.scratch import stage
 from playledger.vocabulary import (
     ENGAGEMENT_UPGRADE,
@@ -47,6 +47,31 @@ def first_upgrades(events: DataFrame) -> DataFrame:
     return upgrades.groupBy("user_id").agg(F.min("event_time").alias("upgrade_time"))
 
 
+def upgrade_calendar(events: DataFrame) -> DataFrame:
+    """A short stand-in for the log, with the same days and the same `first_upgrades`.
+
+    It has each user's earliest upgrade of a day, and one row for all of that day's other events.
+    """
+    upgrade = is_event(SUBSCRIPTION_UPGRADE)
+    kept = (F.when(upgrade, F.col(name)).alias(name) for name in ("user_id", "event_type"))
+    by_day = events.groupBy(day_of("event_time").alias("day"), *kept)
+    return by_day.agg(F.min("event_time").alias("event_time")).drop("day")
+
+
+def upgrade_excerpt(
+    events: DataFrame, percent: int = UPGRADE_PERCENT, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """A short stand-in for the log in an upgrade run, from one scan.
+
+    It has the sampled completions, the upgrades, and one row with the largest id of all the rest.
+    """
+    needed = _is_sampled_completion(percent, seed) | is_event(SUBSCRIPTION_UPGRADE)
+    columns = ("user_id", "session_id", "event_time", "event_type")
+    kept = (F.when(needed, F.col(name)).alias(name) for name in columns)
+    by_event = events.groupBy(F.when(needed, F.col("event_id")), *kept)
+    return by_event.agg(F.max("event_id").alias("event_id")).select("event_id", *columns)
+
+
 def upgrade_candidates(
     events: DataFrame, users: DataFrame, percent: int = UPGRADE_PERCENT, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -55,10 +80,9 @@ def upgrade_candidates(
     One row per user, session and `anchor_time`, with the `upgrade_time` that follows it.
     Completions are sampled one by one, so a user can be picked more than once.
     """
-    completions = events.where(is_event(PLAY_COMPLETE))
     delay = draw_between(F.min("event_id"), "delay", *UPGRADE_DELAY, seed)
     moments = (
-        bernoulli_sample(completions, "event_id", percent, "upgrade", seed)
+        events.where(_is_sampled_completion(percent, seed))
         .withColumnRenamed("event_time", "anchor_time")
         .groupBy("user_id", "session_id", "anchor_time")
         .agg(shift_time("anchor_time", "second", delay).alias("upgrade_time"))
@@ -130,6 +154,10 @@ def latest_plan_evidence(history: DataFrame, events: DataFrame) -> DataFrame:
     return latest.drop("plan_change_id")
 
 
+def _is_sampled_completion(percent: int, seed: int) -> Column:
+    return is_event(PLAY_COMPLETE) & is_sampled("event_id", percent, "upgrade", seed)
+
+
 def _as_upgrades(numbered: DataFrame, time: ColumnOrName, reason: str) -> DataFrame:
     return numbered.select(
         "plan_change_id",

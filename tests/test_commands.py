@@ -72,6 +72,18 @@ def test_a_stopped_upgrade_run_adds_each_candidate_once(spark, warehouse, monkey
     assert checkpoints(spark) <= before
 
 
+def test_a_resumed_upgrade_run_numbers_on_from_events_loaded_meanwhile(
+    spark, warehouse, monkeypatch
+):
+    stop_at(monkeypatch, lifecycle, "upgrade_events", call=1)
+    with pytest.raises(Stop):
+        commands.run_upgrades(spark, warehouse.location, percent=100)
+    warehouse.table(EVENTS).append(frame(spark, EVENTS, [event("browse", event_id=5)]))
+
+    commands.run_upgrades(spark, warehouse.location)
+    assert tuples(warehouse.read(EVENTS), "event_id") == [(n,) for n in range(1, 7)]
+
+
 def test_a_rebuilt_log_has_only_its_declared_columns(spark, warehouse, monkeypatch):
     stop_at(monkeypatch, Table, "publish", call=1)
     with pytest.raises(Stop):
