@@ -10,8 +10,8 @@ from playledger.engagement.plays import (
     with_plan,
 )
 from playledger.functions.columns import is_event
-from playledger.functions.times import Grain, period_start
-from playledger.operators.rows import stack
+from playledger.functions.times import Grain, day_of, period_start
+from playledger.operators.rows import first_per_key
 from playledger.operators.summaries import add_up, count_by_segment
 from playledger.subscriptions.lifecycle import first_upgrades
 from playledger.subscriptions.timeline import PlanTimeline
@@ -53,32 +53,41 @@ def count_first_upgrades(events: DataFrame, grain: Grain = "day") -> DataFrame:
     return by_period.agg(F.count("*").alias("first_upgrades"))
 
 
+def free_viewing(events: DataFrame, timeline: PlanTimeline) -> DataFrame:
+    """Per `day` and user, the `free_ads` and `free_plays`, from one scan of the log."""
+    is_ad = is_event(AD_START)
+    rows = events.where(is_ad | (is_event(PLAY_START) & F.isnotnull("content_id")))
+    # The starts of a play fold into the first, while each ad keeps a key of its own.
+    keyed = rows.withColumn("ad_id", F.when(is_ad, F.col("event_id")))
+    keys, order = ["session_id", "content_id", "ad_id"], ["event_time", "event_id"]
+    moments = first_per_key(keyed.select(*keys, *order, "user_id"), keys, order)
+    return (
+        timeline.attach(moments, like=rows)
+        .where(F.col("plan") == FREE)
+        .groupBy(day_of("event_time").alias("day"), "user_id")
+        .agg(F.count("ad_id").alias("free_ads"), F.count_if(F.isnull("ad_id")).alias("free_plays"))
+    )
+
+
 def monetization_metrics(
-    events: DataFrame, plays: DataFrame, timeline: PlanTimeline, grain: Grain = "day"
+    viewing: DataFrame, calendar: DataFrame, grain: Grain = "day"
 ) -> DataFrame:
-    """Per period with an event: ads to Free users, their reach, Free plays, first upgrades."""
-    columns = ("user_id", "event_time", "event_id", "is_ad")
-    moments = [
-        events.where(is_event(AD_START)).select("user_id", "event_time", "event_id", F.lit(True)),
-        plays.select("user_id", "play_time", "start_id", F.lit(False)),
-    ]
-    planned = timeline.attach(
-        stack(frame.toDF(*columns) for frame in moments),
-        like=events.where(is_event(AD_START, PLAY_START)),
-    )
-    ads = F.count_if("is_ad")
+    """Per period with an event: ads to Free users, their reach, Free plays, first upgrades.
+
+    `viewing` is the log's `free_viewing`, and `calendar` the log or its `upgrade_calendar`.
+    """
+    ads = F.sum("free_ads")
     free_users = (
-        planned.where(F.col("plan") == FREE)
-        .groupBy(period_start("event_time", grain).alias(grain), "user_id")
+        viewing.groupBy(period_start("day", grain).alias(grain), "user_id")
         .agg(
             ads.alias("free_ads"),
             (ads > 0).cast("int").alias("free_users_reached"),
-            F.count_if(~F.col("is_ad")).alias("free_plays"),
+            F.sum("free_plays").alias("free_plays"),
         )
         .drop("user_id")
     )
-    periods = events.select(period_start("event_time", grain).alias(grain))
-    return add_up([grain], periods, free_users, count_first_upgrades(events, grain)).select(
+    periods = calendar.select(period_start("event_time", grain).alias(grain))
+    return add_up([grain], periods, free_users, count_first_upgrades(calendar, grain)).select(
         grain,
         "free_ads",
         "free_users_reached",

@@ -11,8 +11,9 @@ from playledger.engagement.plays import build_plays
 from playledger.functions.times import Grain
 from playledger.sources.readers import read_table, read_tables
 from playledger.sources.schemas import CONTENT, EVENTS, PLAN_HISTORY, SESSIONS, USERS
-from playledger.sources.scratch import scratch_folder
+from playledger.sources.scratch import scratch_folder, stage
 from playledger.sources.tables import Table
+from playledger.subscriptions.lifecycle import upgrade_calendar
 from playledger.subscriptions.timeline import PlanTimeline
 from playledger.vocabulary import ADD_WATCHLIST, COMPLETION_PERCENT, CONTENT_VIEW, FREE, PLAY_START
 
@@ -65,8 +66,9 @@ def ad_load_vs_completion(spark: SparkSession, data_dir: str) -> DataFrame:
 def monetization_metrics(spark: SparkSession, data_dir: str, grain: Grain = "day") -> DataFrame:
     """Ad volume and reach on the Free plan, and first upgrades, per day, week or month."""
     events = read_table(spark, data_dir, EVENTS)
-    timeline = _timeline(spark, data_dir, events)
-    return ads.monetization_metrics(events, build_plays(events), timeline, grain)
+    calendar = stage(upgrade_calendar(events))
+    viewing = ads.free_viewing(events, _timeline(spark, data_dir, calendar))
+    return ads.monetization_metrics(viewing, calendar, grain)
 
 
 def engagement_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

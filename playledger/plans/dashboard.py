@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.engagement.activity import engagement_kpis
-from playledger.engagement.ads import count_first_upgrades, monetization_metrics
+from playledger.engagement.ads import count_first_upgrades, free_viewing, monetization_metrics
 from playledger.engagement.devices import device_breakdown
 from playledger.engagement.plays import build_plays, play_totals
 from playledger.functions.columns import is_event
@@ -15,6 +15,7 @@ from playledger.sources.readers import read_tables
 from playledger.sources.schemas import EVENTS, PLAN_HISTORY, SESSIONS, USERS
 from playledger.sources.scratch import stage, work_sets
 from playledger.subscriptions.conversion import subscription_growth
+from playledger.subscriptions.lifecycle import upgrade_calendar
 from playledger.subscriptions.timeline import PlanTimeline
 from playledger.vocabulary import AD_START, MOBILE, TV, WEB
 
@@ -24,15 +25,19 @@ _DEVICE_COLUMNS = {"mobile_sessions": MOBILE, "web_sessions": WEB, "tv_sessions"
 
 
 def daily_overview(
-    events: DataFrame, plays: DataFrame, sessions: DataFrame, users: DataFrame
+    events: DataFrame, plays: DataFrame, calendar: DataFrame, sessions: DataFrame, users: DataFrame
 ) -> DataFrame:
-    """The headline numbers for every day from the log's first to its last."""
+    """The headline numbers for every day from the log's first to its last.
+
+    `calendar` is the log or its `upgrade_calendar`.
+    """
     activity = events.groupBy(day_of("event_time").alias("day")).agg(
         F.count_distinct("user_id").alias("active_users"),
         F.count_if(is_event(AD_START)).alias("ads"),
     )
     viewing = plays.groupBy(day_of("play_time").alias("day")).agg(*play_totals())
-    logged = fill_calendar(add_up(["day"], activity, viewing, count_first_upgrades(events)), "day")
+    upgrades = count_first_upgrades(calendar)
+    logged = fill_calendar(add_up(["day"], activity, viewing, upgrades), "day")
 
     visits = sessions.groupBy(day_of("session_start").alias("day")).agg(
         F.count("*").alias("sessions"),
@@ -65,16 +70,16 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, output: str) -> Report
     )
     published = ReportSet(spark, output)
     with work_sets():
-        plays = stage(build_plays(events))
-        timeline = PlanTimeline(users, history, events)
-        growth = subscription_growth(timeline)
+        plays, calendar = stage(build_plays(events)), stage(upgrade_calendar(events))
+        timeline = PlanTimeline(users, history, calendar)
+        growth, viewing = subscription_growth(timeline), free_viewing(events, timeline)
         published.replace(
             {
-                DAILY_TABLE: lambda: daily_overview(events, plays, sessions, users),
+                DAILY_TABLE: lambda: daily_overview(events, plays, calendar, sessions, users),
                 "engagement_kpis": lambda: engagement_kpis(events, plays),
                 "subscription_growth": lambda: growth,
                 "device_breakdown": lambda: device_breakdown(sessions),
-                "monetization_metrics": lambda: monetization_metrics(events, plays, timeline),
+                "monetization_metrics": lambda: monetization_metrics(viewing, calendar),
             }
         )
     return published

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.engagement.activity import cohort_retention
-from playledger.engagement.ads import monetization_metrics
-from playledger.engagement.plays import build_plays, completion_rate
+from playledger.engagement.ads import free_viewing, monetization_metrics
+from playledger.engagement.plays import completion_rate
 from playledger.functions.columns import is_event
 from playledger.functions.times import Grain, day_of, period_start
 from playledger.operators.rows import stack
@@ -22,6 +22,7 @@ from playledger.sources.readers import read_tables
 from playledger.sources.schemas import CONTENT, EVENTS, PLAN_HISTORY, SESSIONS, USERS
 from playledger.sources.scratch import stage, work_sets
 from playledger.subscriptions.conversion import subscription_growth
+from playledger.subscriptions.lifecycle import upgrade_calendar
 from playledger.subscriptions.timeline import PlanTimeline
 from playledger.vocabulary import AD_START, COMPLETION_PERCENT, FREE, PREMIUM
 
@@ -65,10 +66,11 @@ def publish_review(
     )
     published = ReportSet(spark, output)
     with work_sets():
-        timeline, plays = PlanTimeline(users, history, events), stage(build_plays(events))
+        calendar = stage(upgrade_calendar(events))
+        timeline = PlanTimeline(users, history, calendar)
         by_grain = (
             partial(subscription_growth, timeline),
-            partial(monetization_metrics, events, plays, timeline),
+            partial(monetization_metrics, stage(free_viewing(events, timeline)), calendar),
             partial(cohort_retention, users, events),
         )
         review = churn_and_reach(events, timeline, grains)

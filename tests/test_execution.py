@@ -1,6 +1,7 @@
 """Properties of the physical plans that matter at scale."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -13,9 +14,10 @@ from playledger.functions.times import shift_time, wall_clock
 from playledger.journeys import funnels
 from playledger.journeys import queries as journeys
 from playledger.operators.lookup import matching_rows, without_match
+from playledger.operators.numbering import number_rows
 from playledger.operators.skew import MIN_PIECE_ROWS_SETTING, PIECE
 from playledger.plans.daily_activity import DailyActivity
-from playledger.plans.queries import event_log_rebuild
+from playledger.plans.queries import event_log_rebuild, subscription_upgrade_run
 from playledger.plans.screening import screen
 from playledger.quality import audits
 from playledger.quality import queries as quality
@@ -71,6 +73,26 @@ def test_a_rebuild_reads_its_tables_three_times(spark, sample_dir, tmp_path, set
     assert read == pytest.approx(3 * stored, abs=10)
 
 
+@pytest.mark.parametrize(
+    ("query", "passes"), [(subscription_upgrade_run, 1), (engagement.monetization_metrics, 2)]
+)
+def test_how_often_a_job_reads_the_log(spark, sample_dir, tmp_path, query, passes):
+    read = rows_read(spark, tmp_path, lambda: query(spark, sample_dir).toArrow())
+    # The users and their history make up the fraction.
+    assert passes <= read / read_table(spark, sample_dir, EVENTS).count() < passes + 0.2
+
+
+def test_numbering_shuffles_the_rows_once_and_evenly(spark, settings):
+    settings({MIN_PIECE_ROWS_SETTING: "1000"})
+    numbered = number_rows(spark.range(0, 80_000, 1, 4), "number", ["id"], start=0)
+    placed = numbered.withColumn("task", F.spark_partition_id())
+    rows = placed.toArrow()
+    assert rows["number"].to_pylist() == rows["id"].to_pylist()
+    assert max(Counter(rows["task"].to_pylist()).values()) < 1.4 * 80_000 / 8
+    final_plan = physical_plan(placed).split("Initial Plan")[0]
+    assert len(re.findall(r"\bExchange ", final_plan)) == 1
+
+
 def test_one_day_of_a_warehouse_is_read_without_the_others(spark, sample_dir, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     warehouse.adopt(sample_dir, USERS)
