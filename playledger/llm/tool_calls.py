@@ -109,18 +109,21 @@ def _normalise(messages: DataFrame) -> DataFrame:
 
 def _calls(log: DataFrame) -> DataFrame:
     """A row per call: its `slot` and `layer`, and the ids it needs from `outside` its message."""
-    ids = F.col("calls")["id"]
+    # A generator keeps Spark from listing the ids again for every reference.
+    log, ids = log.withColumn("ids", F.explode(F.array(F.col("calls")["id"]))), F.col("ids")
     needs = F.transform(
         "calls",
         lambda call: F.regexp_extract_all(or_empty(call["arguments"]), F.lit(_REFERENCE_PATTERN)),
     )
-    outside = F.transform(needs, lambda wanted: F.array_except(wanted, ids))
-    inside = F.transform(
-        needs,
-        lambda wanted: F.transform(
-            F.array_intersect(wanted, ids), lambda one: F.array_position(ids, one).cast("int") - 1
-        ),
-    )
+
+    def slots(wanted: Column) -> Column:
+        found = F.transform(wanted, lambda one: F.array_position(ids, one).cast("int") - 1)
+        return F.filter(found, lambda slot: slot >= 0)
+
+    def strangers(wanted: Column) -> Column:
+        return F.array_distinct(F.filter(wanted, lambda one: F.array_position(ids, one) == 0))
+
+    inside, outside = F.transform(needs, slots), F.transform(needs, strangers)
     each = F.arrays_zip("calls", _layers(inside).alias("layer"), outside.alias("outside"))
     return log.select("conv_id", "turn", "message", F.posexplode(each).alias("slot", "of")).select(
         *("conv_id", "turn", "message", "slot"),
@@ -142,7 +145,10 @@ def _layers(parents: Column) -> Column:
             return F.zip_with(layers, graph, settle)
 
         unplaced = F.transform(graph, lambda _: F.lit(None).cast("int"))
-        return F.aggregate(F.transform(graph, lambda _, number: number), unplaced, advance)
+        # Each link of a chain takes one call that waits and one that is waited for.
+        waiting = F.size(F.filter(graph, lambda waits_for: F.size(waits_for) > 0))
+        deepest = F.least(waiting, F.size(F.array_distinct(F.flatten(graph))))
+        return F.aggregate(F.sequence(F.lit(0), deepest), unplaced, advance)
 
     return let(parents, sort)
 

@@ -105,6 +105,13 @@ def test_a_long_conversation_is_written_as_canonical_parts(spark, tiny_pieces):
     assert messages[2] == {"content": "ok", "name": "f", "role": "tool", "tool_call_id": "c0"}
 
 
+def test_one_message_may_fan_out_into_thousands_of_calls(spark):
+    fan = [after(f"c{n}", "first") for n in range(20_000)]
+    log = inline_table(spark, [say(1, 0, "", after("last", "c0"), call("first"), *fan)], LOG)
+    names = [outline(line)[2] for line in tuples(link_tool_calls(log, TOOLS))]
+    assert names == ["", "first", *(one["id"] for one in fan), "last"]
+
+
 def test_an_empty_log_without_tool_columns(spark):
     log = inline_table(spark, [], LOG).drop("tool_calls", "tool_call_id")
     assert transcripts(link_tool_calls(log, {})).isEmpty()
